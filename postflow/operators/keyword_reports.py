@@ -9,7 +9,7 @@ from postflow.functions.text import fold_name, matches_keyword, one_line, tokens
 from postflow.functions.times import utc_day
 from postflow.operators.keywords import KeywordMatcher
 from postflow.operators.posts import keep_matching, latest_posts
-from postflow.plans.materialize import materialize, materialize_measured
+from postflow.plans.materialize import materialize, measure
 
 # Sketches of 2^14 registers, whose estimates have a standard error of 0.8%.
 REACH_PRECISION = 14
@@ -117,11 +117,12 @@ def suggestions(
         .agg(F.count_if("matches").alias("matching_posts"), F.count("*").alias("all_posts"))
         .where(matching > 0)
     )
-    tallies, totals = materialize_measured(tallies, "token-tallies", matching=F.max(matching))
+    tallies = materialize(tallies, "token-tallies")
+    all_matching = measure(tallies, most=F.max(matching)).most or 0
     order = [F.desc("match_rate"), matching.desc(), token]
     best = (
         tallies.where((token != _EVERY_ROW) & ~token.contains(keyword))
-        .where(matching * one_post_in >= (totals["matching"] or 0))
+        .where(matching * one_post_in >= all_matching)
         .withColumn("match_rate", matching / F.col("all_posts"))
         .orderBy(*order)
         .limit(count)
@@ -166,5 +167,6 @@ def frequent_tokens(statuses: DataFrame, one_row_in: int = 200) -> DataFrame:
         .groupBy("token")
         .agg(F.count("*").alias("status_rows"))
     )
-    tallies, totals = materialize_measured(tallies, "token-tallies", texts=F.max(rows))
-    return tallies.where((F.col("token") != _EVERY_ROW) & (rows * one_row_in >= (totals["texts"] or 0)))
+    tallies = materialize(tallies, "token-tallies")
+    texts = measure(tallies, most=F.max(rows)).most or 0
+    return tallies.where((F.col("token") != _EVERY_ROW) & (rows * one_row_in >= texts))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import fold_name, mentions
-from postflow.plans.materialize import materialize, materialize_measured
+from postflow.plans.materialize import materialize, measure
 
 DAMPING = 0.85
 
@@ -49,13 +49,14 @@ def influence(
     while True:
         for _ in range(STEPS_PER_QUERY):
             state = _hand_on(state, routes)
-        state, seen = materialize_measured(state, "scores", moving=F.max("moving"), total=F.sum("total"))
-        if (seen["moving"] or 0.0) <= tolerance / (1 + tolerance):
+        state = materialize(state, "scores")
+        seen = measure(state, moving=F.max("moving"), total=F.sum("total"))
+        if (seen.moving or 0.0) <= tolerance / (1 + tolerance):
             break
     return accounts.join(state, "account").select(
         F.col("account").alias("screen_name"),
         "mentioned_by",
-        (F.col("total") / F.lit(seen["total"])).alias("score"),
+        (F.col("total") / F.lit(seen.total)).alias("score"),
     )
 
 
@@ -108,8 +109,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
     adoptions = []
     for seed in itertools.count():
         adoptions.append(_adopt_nearby(edges, seed))
-        edges, seen = materialize_measured(_redraw(edges, adoptions[-1]), "edges", left=F.count("*"))
-        if not seen["left"]:
+        edges = materialize(_redraw(edges, adoptions[-1]), "edges")
+        if edges.isEmpty():
             break
 
     members = adoptions.pop()

@@ -1,0 +1,145 @@
+"""The arithmetic of the theme model, on one Arrow batch of posts at a time.
+
+Every post has one theme. Each of its words comes from that theme with probability
+``THEME_SHARE``, and otherwise from the everyday words of the post's language; this keeps
+themes from being mere languages. Posts are split into two halves, and each is judged by what
+was learnt from the other, so a theme that only fits noise finds no support.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+THEME_SHARE = 0.3
+
+# Each theme is padded with this many words of the average theme.
+SMOOTHING_WORDS = 30.0
+
+# Posts are processed in pieces of about this many words, which bounds a task's memory.
+WORDS_PER_PIECE = 30_000
+
+
+@dataclass(frozen=True)
+class Posts:
+    """Some posts, and a flat list of their words with the index of the ``post`` of each."""
+
+    ids: np.ndarray
+    post: np.ndarray
+    word: np.ndarray
+    language: np.ndarray
+    half: np.ndarray
+
+    @staticmethod
+    def pieces(batch: pa.RecordBatch) -> Iterator[Posts]:
+        words_so_far = np.cumsum(batch["words"].value_lengths().to_numpy())
+        starts = np.flatnonzero(np.diff(words_so_far // WORDS_PER_PIECE, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            piece = batch.slice(start, end - start)
+            post = np.repeat(np.arange(len(piece)), piece["words"].value_lengths().to_numpy())
+            yield Posts(
+                piece["id"].to_numpy(),
+                post,
+                piece["words"].flatten().to_numpy(),
+                piece["language"].to_numpy()[post],
+                piece["half"].to_numpy()[post],
+            )
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Weighted counts, which add up over posts and are also the model that they imply."""
+
+    theme_words: np.ndarray
+    """By theme, half and word."""
+    everyday_words: np.ndarray
+    """By language and word."""
+    posts: np.ndarray
+    """By theme."""
+
+    @staticmethod
+    def zeros(themes: int, languages: int, words: int) -> Tally:
+        return Tally(np.zeros((themes, 2, words)), np.zeros((languages, words)), np.zeros(themes))
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([self.theme_words.ravel(), self.everyday_words.ravel(), self.posts])
+
+    def refilled(self, flat: np.ndarray) -> Tally:
+        """A tally of this shape with the values of ``flat``."""
+        themed, everyday, posts = np.split(flat, np.cumsum([self.theme_words.size, self.everyday_words.size]))
+        return Tally(themed.reshape(self.theme_words.shape), everyday.reshape(self.everyday_words.shape), posts)
+
+    def seeded_by(self, posts: Posts, seeds: np.ndarray) -> Tally:
+        """A first tally: each theme is the company that its seed word keeps."""
+        is_seed = posts.word == seeds[:, None]
+        holds_seed = np.stack([np.bincount(posts.post, row, len(posts.ids)) for row in is_seed])
+        return self._count(posts, holds_seed[:, posts.post] * ~is_seed, np.ones(len(posts.word)), holds_seed)
+
+    def expected_of(self, posts: Posts) -> Tally:
+        """The counts that ``posts`` are expected to contribute under this model."""
+        members, from_theme = self.judge(posts)
+        themed = members[:, posts.post] * from_theme
+        return self._count(posts, themed, 1 - themed.sum(axis=0), members)
+
+    def judge(self, posts: Posts) -> tuple[np.ndarray, np.ndarray]:
+        """By theme: each post's chance of having it, and each word's of then stemming from it."""
+        in_theme, in_language = self._word_chances
+        themed = in_theme[:, 1 - posts.half, posts.word]
+        either = themed + in_language[posts.language, posts.word]
+        evidence = [np.bincount(posts.post, row, len(posts.ids)) for row in np.log(either)]
+        scores = np.stack(evidence) + np.log(self.posts + 0.01)[:, None]
+        chances = np.exp(scores - scores.max(axis=0))
+        return chances / chances.sum(axis=0), themed / either
+
+    def simplified(self, alike: float, least_share: float) -> Tally:
+        """The themes that are worth keeping, largest first.
+
+        Themes with a cosine similarity of ``alike`` are merged. Any but the largest is dropped
+        if it is as similar to some language's everyday words, or has too small a share of posts.
+        """
+        words, posts = self.theme_words.copy(), self.posts.copy()
+        while len(words) > 1:
+            directions = _unit(words.sum(axis=1))
+            similarity = np.triu(directions @ directions.T, 1)
+            kept, merged = np.unravel_index(similarity.argmax(), similarity.shape)
+            if similarity[kept, merged] < alike:
+                break
+            words[kept] += words[merged]
+            posts[kept] += posts[merged]
+            words, posts = np.delete(words, merged, axis=0), np.delete(posts, merged)
+        is_distinct = (_unit(words.sum(axis=1)) @ _unit(self.everyday_words).T).max(axis=1) < alike
+        is_worthy = is_distinct & (posts >= least_share * posts.sum())
+        is_worthy[posts.argmax()] = True
+        order = [theme for theme in np.argsort(-posts, kind="stable") if is_worthy[theme]]
+        return Tally(words[order], self.everyday_words, posts[order])
+
+    def typical_words(self, count: int) -> np.ndarray:
+        """For each theme, the words that most set it apart from all posts together."""
+        counts = self.theme_words.sum(axis=1)
+        themes = _shares(counts + 1e-9)
+        overall = _shares(counts.sum(axis=0) + self.everyday_words.sum(axis=0) + 1e-9)
+        return np.argsort(-themes * np.log(themes / overall), axis=1, kind="stable")[:, :count]
+
+    @cached_property
+    def _word_chances(self) -> tuple[np.ndarray, np.ndarray]:
+        average = _shares(self.theme_words.sum(axis=(0, 1)) + 0.01)
+        in_theme = THEME_SHARE * _shares(self.theme_words + SMOOTHING_WORDS * average)
+        return in_theme, (1 - THEME_SHARE) * _shares(self.everyday_words + 0.01)
+
+    def _count(self, posts: Posts, themed: np.ndarray, everyday: np.ndarray, members: np.ndarray) -> Tally:
+        words = self.everyday_words.shape[1]
+        by_half = [np.bincount(posts.half * words + posts.word, row, 2 * words) for row in themed]
+        by_language = np.bincount(posts.language * words + posts.word, everyday, self.everyday_words.size)
+        return self.refilled(np.concatenate([*by_half, by_language, members.sum(axis=1)]))
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / (np.linalg.norm(vectors, axis=-1, keepdims=True) + 1e-12)
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=-1, keepdims=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 
 from postflow.session import scratch_folder
 from postflow.sources.parquet import write_parquet
@@ -21,10 +21,10 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(
-    rows: DataFrame, label: str, **aggregates: Column
-) -> tuple[DataFrame, dict[str, object]]:
-    """Materialize ``rows`` and compute a few aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *[agg.alias(name) for name, agg in aggregates.items()])
-    return materialize(observed, label), observation.get
+def measure(rows: DataFrame, **aggregates: Column) -> Row:
+    """A few aggregates over all of ``rows``, for a job to decide its next step by.
+
+    This is a query of its own rather than an ``Observation``, after which Spark 4.1 can no
+    longer send fitted ML models to the executors of the same session.
+    """
+    return rows.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()]).collect()[0]

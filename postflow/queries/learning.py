@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.operators import mentions
-from postflow.queries.workspace import Workspace
+from postflow.operators import countries, mentions, retweets, themes
+from postflow.queries.workspace import KEYWORD, Workspace
+
+# The models learn from the posts created before this time, and judge the later ones.
+SPLIT_AT = datetime(2024, 3, 9, tzinfo=UTC)
 
 
 def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +21,18 @@ def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups that mentions connect, which sets closed rings apart from the main conversation."""
     return mentions.connected_groups(mentions.mention_links(Workspace(spark, data_dir).table("statuses")))
+
+
+def predict_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new post's chance of a retweet, so that a publisher can put promising ones first."""
+    return retweets.retweet_chances(Workspace(spark, data_dir).table("statuses"), SPLIT_AT)
+
+
+def infer_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new post's likely country, which most posts do not give."""
+    return countries.likely_countries(Workspace(spark, data_dir).table("statuses"), SPLIT_AT)
+
+
+def discover_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes among the keyword's posts and their typical words: where to split its topic."""
+    return themes.find_themes(Workspace(spark, data_dir).table("statuses"), KEYWORD).summary()

@@ -10,7 +10,7 @@ from postflow.sources.parquet import stream_path
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Each line in ``raw_line``, byte for byte, with its ``file_name``."""
+    """Each line in ``raw_line``, byte for byte, with its ``file_name`` and when the file ``landed_at``."""
     return _with_file_names(spark.read.text(path, lineSep="\n"))
 
 
@@ -28,4 +28,8 @@ def land_feed(lines: DataFrame, path: str) -> None:
 
 
 def _with_file_names(lines: DataFrame) -> DataFrame:
-    return lines.select("_metadata.file_name", F.col("value").alias("raw_line"))
+    return lines.select(
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("raw_line"),
+    )

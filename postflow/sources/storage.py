@@ -87,3 +87,14 @@ class Location:
             return not staging.exists()
         finally:
             self._file_system.delete(staging._hadoop_path, True)
+
+
+class Marker:
+    """An empty folder that stands for as long as its maker wants it to."""
+
+    def __init__(self, parent: Location, name: str):
+        self._location = parent / name
+        self._location.make_folder()
+
+    def remove(self) -> None:
+        self._location._file_system.delete(self._location._hadoop_path, False)

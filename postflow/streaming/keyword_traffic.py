@@ -73,7 +73,8 @@ def watch_spikes(
     of a finished hour once, that of the running hour again as its count grows. Should old
     rows turn up later, the alerts they bear on are corrected.
     """
-    deliveries = require_columns(statuses, "text", "received_at").select("text", "received_at")
+    require_columns(statuses, "text", "received_at")
+    deliveries = statuses.select("text", "received_at").where(F.col("received_at").isNotNull())
     run.claim(alerts.root)
 
     def write(batch: DataFrame, batch_id: int) -> bool:

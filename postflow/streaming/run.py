@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+import time
 import uuid
 from dataclasses import dataclass
 from datetime import timedelta
@@ -16,6 +18,7 @@ from postflow.session import settings
 from postflow.sources.parquet import WRITE_SETTINGS
 from postflow.sources.storage import Location
 from postflow.sources.tables import OWNER_FOLDER
+from postflow.streaming.lease import Lease
 
 SHARED = "shared"
 FAILOVER = "failover"
@@ -57,7 +60,8 @@ class Run:
 
     ``mode`` decides what happens when the job is started while it is already active:
     ``exclusive`` refuses, ``failover`` stops the earlier run and takes over, and ``shared``
-    joins the active run, whose tasks already share each batch among them.
+    joins the active run, whose tasks already share each batch among them. If the active run
+    is in another application, ``failover`` and ``shared`` stand by until it ends.
     """
 
     progress: str
@@ -114,16 +118,39 @@ class Run:
             **WRITE_SETTINGS,
             "spark.sql.streaming.stopActiveRunOnRestart": str(self.mode == FAILOVER).lower(),
         }
-        with settings(spark, chosen):
-            return writer.queryName(name).option("checkpointLocation", self.progress).start()
-
-
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for all the queries to end. If one fails, the others are stopped."""
+        lease = Lease(progress)
+        lease.acquire(stand_by=self.mode != EXCLUSIVE)
+        try:
+            with settings(spark, chosen):
+                query = writer.queryName(name).option("checkpointLocation", self.progress).start()
+        except BaseException:
+            lease.release()
+            raise
+        lease.hold_during(query)
+        return query
+
+
+def await_all(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
+    """Wait until the queries have ended or ``stop`` is set. If one fails, all are stopped."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running and not (stop and stop.is_set()):
+            query = running.pop(0)
+            if not query.awaitTermination(1):
+                running.append(query)
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        for query in running:
+            stop_between_batches(query)
+
+
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Let the running batch finish, so that all that has been read is stored, and stop."""
+
+    def finished_batch() -> int | None:
+        progress = query.lastProgress
+        return progress and progress.batchId
+
+    before = finished_batch()
+    while query.isActive and query.status["isTriggerActive"] and finished_batch() == before:
+        time.sleep(0.05)
+    query.stop()

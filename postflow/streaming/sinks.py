@@ -44,22 +44,23 @@ def to_table(
     run: Run,
     delta_of: Transform = lambda batch: batch,
     mode: str = "append",
-    compact_every: int | None = COMPACT_EVERY,
+    compact: bool = True,
 ) -> StreamingQuery:
-    """Write ``delta_of`` each batch to ``table`` as one step."""
+    """Write ``delta_of`` each batch to ``table`` as one step, and ``compact`` it now and then."""
     run.claim(table.root)
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         written = table.write_step(delta_of(batch), batch_id)
-        compact_if_due(table.using(batch.sparkSession), compact_every)
+        if compact:
+            compact_if_due(table.using(batch.sparkSession))
         return written
 
     return for_each_batch(stream, run, write, mode)
 
 
-def compact_if_due(table: Table, compact_every: int | None = COMPACT_EVERY) -> None:
-    """Compact ``table`` if that many steps lie on top of its base."""
-    if compact_every and len(table.version().steps) >= compact_every:
+def compact_if_due(table: Table) -> None:
+    """Compact ``table`` if enough steps lie on top of its base."""
+    if len(table.version().steps) >= COMPACT_EVERY:
         table.compact()
 
 

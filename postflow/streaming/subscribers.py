@@ -112,7 +112,7 @@ def receive_records(
 ) -> StreamingQuery:
     """Decode each unread message under the table's record schema. Bad ones are flagged and kept."""
     decoded = decode_records(subscription.select(messages), table.schema["record"].dataType)
-    return to_table(decoded.select(*table.schema.names), table, run, compact_every=None)
+    return to_table(decoded.select(*table.schema.names), table, run, compact=False)
 
 
 def refilter_content(
@@ -139,4 +139,4 @@ def validate_records(
 
 def archive_messages(messages: DataFrame, archive: MessageArchive, run: Run) -> StreamingQuery:
     """Append every message to ``archive``, whose own jobs decide when to rewrite it."""
-    return to_table(with_day(messages), archive, run, compact_every=None)
+    return to_table(with_day(messages), archive, run, compact=False)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from postflow.session import CHECKPOINT_DIR, build_session
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,19 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables():
+    return awkward.tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory, awkward_tables) -> str:
+    return awkward.write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory, awkward_tables) -> str:
+    emptied = {name: table.slice(0, 0) for name, table in awkward_tables.items()}
+    return awkward.write_tables(tmp_path_factory.mktemp("empty"), emptied, files=1)

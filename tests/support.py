@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postflow.schemas import MESSAGE, STATUS
+from postflow.streaming.run import Run
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
 
@@ -123,3 +124,15 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> int
 def plan_of(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
+
+
+def drain(folder: Path, name: str = "job") -> Run:
+    return Run(str(folder / "progress" / name), until_drained=True)
+
+
+def forget_last_commit(run: Run) -> None:
+    """Leave the progress as a crash would between storing a batch and recording that."""
+    commits = Path(run.progress) / "commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdecimal())
+    for path in [*commits.glob(str(last)), *commits.glob(f".{last}.*")]:
+        path.unlink()

@@ -18,6 +18,7 @@ from postflow.queries import (
     upkeep,
     upkeep_sql,
 )
+from postflow.queries.catalog import QUERIES
 from tests.support import assert_matches_sql
 
 MODULES = (
@@ -41,3 +42,14 @@ EXACT_QUERIES = [
 @pytest.mark.parametrize("query, sql", EXACT_QUERIES)
 def test_on_the_sample_tables(spark, medium_data, query, sql):
     assert assert_matches_sql(query(spark, medium_data), sql, medium_data) > 0
+
+
+@pytest.mark.parametrize("query, sql", EXACT_QUERIES)
+def test_on_awkward_rows(spark, awkward_data, query, sql):
+    assert assert_matches_sql(query(spark, awkward_data), sql, awkward_data) > 0
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables_give_no_rows(spark, empty_data, name):
+    expected = [("total", None, None, 0, 0, 0, 0)] if name == "engagement_rollup" else []
+    assert QUERIES[name](spark, empty_data).collect() == expected
