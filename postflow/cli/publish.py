@@ -20,6 +20,7 @@ from postflow.cli.options import (
 from postflow.operators import publishing
 from postflow.operators.keywords import KeywordMatcher
 from postflow.schemas import ROUTE, STATUS
+from postflow.sources.feed import read_feed
 from postflow.sources.parquet import read_parquet
 from postflow.sources.topics import TopicStore, read_messages
 from postflow.streaming import publishers
@@ -96,6 +97,13 @@ def replay(spark, args):
     _publish_named(spark, args, publishing.replayed(read_messages(spark, args.source), args.start, args.end))
 
 
+@command(required("--source", "folder of raw feed files"), STORE, _NAME)
+def retract(spark, args):
+    """Mark the posts that the feed has deleted as deleted on the store's record topics."""
+    marks = publishing.deletion_marks(read_messages(spark, args.destination), read_feed(spark, args.source))
+    _publish_named(spark, args, marks)
+
+
 def _quarantine(args) -> str | None:
     return publishing.QUARANTINE_TOPIC if args.raw_feed else None
 
@@ -105,4 +113,13 @@ def _publish_named(spark, args, messages) -> None:
     print(f"{args.name} is published" if is_new else f"{args.name} was published before; nothing is added")
 
 
-COMMANDS = (publish_text, publish_records, publish_routes, publish_once, publish_fresh, backfill, replay)
+COMMANDS = (
+    publish_text,
+    publish_records,
+    publish_routes,
+    publish_once,
+    publish_fresh,
+    backfill,
+    replay,
+    retract,
+)

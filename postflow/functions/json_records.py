@@ -5,39 +5,47 @@ as epoch milliseconds. Reading is strict. Names are case-sensitive, unknown fiel
 ignored, absent ones are null, and of a name given twice the last counts. An integer has no
 quotes, fraction or exponent, and a string has quotes.
 
-``from_json`` cannot enforce that: it takes any value for a string and overlooks whatever
-follows the object. So the text is parsed once into a variant, which keeps each value's JSON
-type, and the fields are checked against the schema from there.
+``from_json`` is fast but lenient: it takes any value for a string, and it cannot tell a wrong
+field from broken syntax. So its result is used only where it leaves no doubt, which is for
+nearly every sound record. The others are read again, field by field, from a variant.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflow.errors import SchemaMismatch
 from postflow.functions import times
+from postflow.functions.binding import let
+from postflow.functions.json_values import (
+    TIMESTAMP_TYPES,
+    Typed,
+    as_struct,
+    as_timestamp,
+    json_object,
+    let_last_name_count,
+    read_members,
+)
 from postflow.plans.barrier import with_computed_once
+from postflow.schemas import LONG, STRING, extended, record
 
-JSON_WHITE_SPACE = " \t\r\n"
-
-# JSON has no spelling for these floating-point values, so they travel as strings.
-_SPECIAL_FLOATS = ("NaN", "Infinity", "-Infinity")
-
+# The types of which from_json accepts no value that the strict rules reject.
+_SAFE_TYPES = (T.IntegralType, T.BooleanType, T.FloatType, T.DoubleType)
 
-class Typed(NamedTuple):
-    """A JSON value read under a Spark type."""
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
-    value: Column
-    fits: Column
+# How the text of a JSON value begins, or reads, if it is not a string.
+_NOT_A_STRING = r"^(?:[\[{]|-?\d[\d.eE+-]*\z|true\z|false\z)"
 
 
-def record_json(record: Column, schema: T.StructType) -> Column:
+def record_json(value: Column, schema: T.StructType) -> Column:
     """The JSON text of a struct column."""
-    return F.to_json(_with_epoch_millis(record, schema), {"ignoreNullFields": "false"})
+    return F.to_json(_with_epoch_millis(value, schema), {"ignoreNullFields": "false"})
 
 
 def _with_epoch_millis(value: Column, data_type: T.DataType) -> Column:
@@ -45,130 +53,84 @@ def _with_epoch_millis(value: Column, data_type: T.DataType) -> Column:
         return F.unix_millis(value)
     if isinstance(data_type, T.TimestampNTZType):
         return F.unix_millis(times.as_instant(value))
+    if "timestamp" not in data_type.simpleString():
+        return value
     if isinstance(data_type, T.StructType):
         fields = [_with_epoch_millis(value[f.name], f.dataType).alias(f.name) for f in data_type]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, T.ArrayType):
         return F.transform(value, lambda item: _with_epoch_millis(item, data_type.elementType))
-    if isinstance(data_type, T.MapType):
-        return F.transform_values(
-            value, lambda _, item: _with_epoch_millis(item, data_type.valueType)
-        )
-    return value
+    return F.transform_values(value, lambda _, item: _with_epoch_millis(item, data_type.valueType))
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` as a variant where it is exactly one JSON object, and null elsewhere.
+def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add a column that is built on ``read_record`` or ``json_object``, parsing each row once."""
+    let_last_name_count(rows.sparkSession)
+    return with_computed_once(rows, name, parsed)
 
-    Spark's parser stops after the first value. To make it read to the end, the text is
-    parsed as the first item of an array whose second item is the text's own hash; the hash
-    is found in second place only if nothing stood in between.
 
-    Turns on ``spark.sql.variant.allowDuplicateKeys`` for the session, since Spark reads
-    that setting only when the plan runs.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    source, seal, framed = F.col("_json"), F.col("_seal"), F.col("_framed")
-    opens_object = F.ltrim(source, F.lit(JSON_WHITE_SPACE)).startswith("{")
-    array = F.concat(F.lit("["), source, F.lit(","), seal.cast("string"), F.lit("]"))
-    sealed = F.try_variant_get(framed, "$[1]", "bigint") == seal
-    parsed = (
-        rows.withColumn("_json", text)
-        .withColumn("_seal", F.xxhash64(source))
-        .withColumn("_framed", F.when(opens_object, F.try_parse_json(array)))
-    )
-    only_object = F.when(sealed, F.try_variant_get(framed, "$[0]", "variant"))
-    return with_computed_once(parsed, name, only_object).drop("_json", "_seal", "_framed")
-
-
-def member(json_object: Column, name: str) -> Column:
-    """One member of a variant object as a variant, null if it is absent."""
-    quote = "'" if '"' in name else '"'
-    return F.try_variant_get(json_object, f"$[{quote}{name}{quote}]", "variant")
-
-
-def is_json_null(value: Column) -> Column:
-    """Whether a variant is absent or the JSON ``null``."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def json_type(value: Column) -> Column:
-    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(F.is_variant_null(value), "null")
-        .when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
-        .otherwise("number")
-    )
-
-
-def read_fields(json_object: Column, schema: T.StructType, iso_times: bool = False) -> Typed:
-    """The members of a variant object as a struct. An offending field is null in it."""
-    fields = [read_value(member(json_object, f.name), f.dataType, iso_times) for f in schema]
-    struct = F.struct(*[field.value.alias(name) for field, name in zip(fields, schema.names)])
-    fits = F.lit(True)
-    for field in fields:
-        fits &= field.fits
-    return Typed(struct, fits)
-
-
-def read_value(value: Column, data_type: T.DataType, iso_times: bool = False) -> Typed:
-    """A variant as ``data_type``. Null fits every type; what does not fit reads as null.
-
-    With ``iso_times``, timestamps are ISO-8601 strings instead of epoch milliseconds.
+def read_record(text: Column, schema: T.StructType, iso_times: bool = False) -> Column:
+    """``text`` as a struct of ``is_object``, ``fits`` and the typed ``record``.
+
+    ``fits`` is true for one JSON object without an offending field. An offending field is null
+    while the others keep their values. With ``iso_times``, timestamps are ISO-8601 strings.
     """
+
+    def result(is_object: Column, fits: Column, value: Column) -> Column:
+        return F.struct(is_object.alias("is_object"), fits.alias("fits"), value.alias("record"))
+
+    def from_variant(parsed: Column) -> Column:
+        value, fits = read_members(parsed, schema, iso_times)
+        return result(parsed.isNotNull(), parsed.isNotNull() & fits, value)
+
+    def read(source: Column) -> Column:
+        careful = let(json_object(source), from_variant)
+        sent_schema = _as_sent(schema, iso_times)
+        if sent_schema is None:
+            return careful
+
+        def trusted(sent: Column) -> Column:
+            value, is_certain = _from_sent(sent, schema, iso_times)
+            quick = result(F.lit(True), F.lit(True), value)
+            return F.when(sent.isNotNull() & is_certain, quick).otherwise(careful)
+
+        return let(_quick_parse(source, sent_schema), trusted)
+
+    return let(text, read)
+
+
+def _as_sent(data_type: T.DataType, iso_times: bool) -> T.DataType | None:
+    """The type under which ``from_json`` is to read a value, or None if it cannot be trusted to."""
+    if isinstance(data_type, T.StructType):
+        fields = {f.name: _as_sent(f.dataType, iso_times) for f in data_type}
+        return None if None in fields.values() else record(**fields)
+    if isinstance(data_type, TIMESTAMP_TYPES):
+        return STRING if iso_times else LONG
+    return data_type if isinstance(data_type, (T.StringType, *_SAFE_TYPES)) else None
+
+
+def _quick_parse(text: Column, schema: T.StructType) -> Column:
+    """The one object in ``text``, sealed as in ``json_object``, or null after any complaint."""
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    envelope = record(items=T.ArrayType(extended(schema, _seal=LONG)), error=STRING)
+
+    def unsealed(parsed: Column) -> Column:
+        is_sealed = F.get(parsed["items"], 1)["_seal"] == seal
+        return F.when(parsed["error"].isNull() & is_sealed, parsed["items"][0])
+
+    return let(F.from_json(sealed, envelope, _STANDARD_JSON), unsealed)
+
+
+def _from_sent(sent: Column, data_type: T.DataType, iso_times: bool) -> Typed:
+    """What ``from_json`` read, in its final type. It ``fits`` only if that is certain."""
     if isinstance(data_type, T.StructType):
-        is_object = F.schema_of_variant(value).startswith("OBJECT")
-        fields = read_fields(value, data_type, iso_times)
-        typed, fits = F.when(is_object, fields.value), is_object & fields.fits
-    elif isinstance(data_type, (T.ArrayType, T.MapType)):
-        typed, fits = _read_collection(value, data_type, iso_times)
-    else:
-        typed = _read_scalar(value, data_type, iso_times)
-        fits = typed.isNotNull()
-    return Typed(typed, is_json_null(value) | fits)
-
-
-def _read_collection(value: Column, data_type: T.ArrayType | T.MapType, iso_times: bool) -> Typed:
-    is_array = isinstance(data_type, T.ArrayType)
-    if not is_array and not isinstance(data_type.keyType, T.StringType):
-        raise SchemaMismatch("only maps with string keys can travel as JSON")
-
-    def read(item: Column) -> Typed:
-        return read_value(item, data_type.elementType if is_array else data_type.valueType, iso_times)
-
-    if is_array:
-        items = value.try_cast("array<variant>")
-        typed = F.transform(items, lambda item: read(item).value)
-    else:
-        entries = value.try_cast("map<string, variant>")
-        items = F.map_values(entries)
-        typed = F.transform_values(entries, lambda _, item: read(item).value)
-    return Typed(typed, F.coalesce(F.forall(items, lambda item: read(item).fits), F.lit(False)))
-
-
-def _read_scalar(value: Column, data_type: T.DataType, iso_times: bool) -> Column:
-    def only(kind: str, target: T.DataType | str) -> Column:
-        return F.when(F.schema_of_variant(value) == kind, value.try_cast(target))
-
-    if isinstance(data_type, T.IntegralType):
-        return only("BIGINT", data_type)
+        fields = [_from_sent(sent[f.name], f.dataType, iso_times) for f in data_type]
+        struct, fits = as_struct(data_type.names, fields)
+        return Typed(F.when(sent.isNotNull(), struct), fits)
+    if isinstance(data_type, TIMESTAMP_TYPES):
+        instant = as_timestamp(sent, data_type, iso_times)
+        return Typed(instant, sent.isNull() | instant.isNotNull())
     if isinstance(data_type, T.StringType):
-        return only("STRING", data_type)
-    if isinstance(data_type, T.BooleanType):
-        return only("BOOLEAN", data_type)
-    if isinstance(data_type, T.FractionalType):
-        is_number = F.substring(F.schema_of_variant(value), 1, 6).isin("BIGINT", "DOUBLE", "DECIMA")
-        special = only("STRING", "string").isin(*_SPECIAL_FLOATS)
-        return F.when(is_number | special, value.try_cast(data_type))
-    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
-        if iso_times:
-            instant = times.instant_from_iso(only("STRING", "string"))
-        else:
-            instant = times.instant_from_millis(only("BIGINT", "bigint"))
-        return instant if isinstance(data_type, T.TimestampType) else times.as_wall_clock(instant)
-    if isinstance(data_type, T.DateType):
-        return only("STRING", data_type)
-    if isinstance(data_type, T.BinaryType):
-        return F.try_to_binary(only("STRING", "string"), F.lit("base64"))
-    raise SchemaMismatch(f"{data_type.simpleString()} cannot travel as JSON")
+        return Typed(sent, sent.isNull() | ~sent.rlike(_NOT_A_STRING))
+    return Typed(sent, F.lit(True))

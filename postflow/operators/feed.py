@@ -2,28 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.json_records import (
-    JSON_WHITE_SPACE,
-    is_json_null,
-    member,
-    read_fields,
-    read_value,
-    with_json_object,
-)
+from postflow.functions.binding import let
+from postflow.functions.json_records import read_record, with_parsed
+from postflow.functions.json_values import JSON_WHITE_SPACE, is_json_null, json_object, member
 from postflow.functions.text import payload_text
-from postflow.plans.barrier import with_computed_once
-from postflow.schemas import (
-    FEED_STATUS,
-    LONG,
-    STATUS,
-    STRING,
-    extended,
-    record,
-    require_columns,
-)
+from postflow.functions.times import HOUR, round_down
+from postflow.schemas import FEED_STATUS, LONG, STATUS, STRING, extended, record, require_columns
 from postflow.sources.tables import Table
 
 BLANK = "blank"
@@ -33,11 +20,11 @@ BAD = "bad"
 
 # Top-level fields by which the feed announces a deletion or a rate limit.
 NOTICE_FIELDS = ("delete", "limit")
+DELETE_NOTICE = record(delete=record(status=record(id=LONG)))
+LIMIT_NOTICE = record(limit=record(track=LONG))
 
 INGESTED_LINE = extended(STATUS, line_id=LONG, file_name=STRING, raw_line=STRING, kind=STRING)
 
-_PARSED_STATUS = record(**{f.name: f.dataType for f in STATUS if f.name != "received_at"})
-
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each ``raw_line``'s ``kind`` and, for a status, its typed columns.
@@ -45,34 +32,57 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     A status is one JSON object with an integer id and no field of the wrong type or range.
     Any other line is ``blank``, a ``notice`` or ``bad``, and has null status columns.
     """
-    line, parsed = F.col("raw_line"), F.col("_object")
-    status, fits = read_fields(parsed, FEED_STATUS, iso_times=True)
-    delete, limit = (~is_json_null(member(parsed, name)) for name in NOTICE_FIELDS)
-    kind = (
-        F.when(F.trim(line, F.lit(JSON_WHITE_SPACE)) == "", BLANK)
-        .when(fits & status["id"].isNotNull(), STATUS_LINE)
-        .when(delete | limit, NOTICE)
-        .otherwise(BAD)
-    )
-    read = with_computed_once(
-        with_json_object(require_columns(lines, "raw_line"), "_object", payload_text(line)),
-        "_read",
-        F.struct(kind.alias("kind"), status.cast(_PARSED_STATUS).alias("status")),
-    )
-    only_statuses = F.when(F.col("_read.kind") == STATUS_LINE, F.col("_read.status"))
-    return read.withColumn("_status", only_statuses).select(*lines.columns, "_read.kind", "_status.*")
+    text = payload_text(F.col("raw_line"))
+
+    def is_notice(parsed: Column) -> Column:
+        return ~F.forall(F.array(*[member(parsed, name) for name in NOTICE_FIELDS]), is_json_null)
+
+    def classified(read: Column) -> Column:
+        is_status = read["fits"] & read["record"]["id"].isNotNull()
+        kind = (
+            F.when(is_status, STATUS_LINE)
+            .when(F.trim(text, F.lit(JSON_WHITE_SPACE)) == "", BLANK)
+            .when(read["is_object"] & let(json_object(text), is_notice), NOTICE)
+            .otherwise(BAD)
+        )
+        return F.struct(kind.alias("kind"), F.when(is_status, read["record"]).alias("status"))
+
+    line = let(read_record(text, FEED_STATUS, iso_times=True), classified)
+    renamed = {"user": "author"}
+    status = [F.col(f"_line.status.{name}").alias(renamed.get(name, name)) for name in FEED_STATUS.names]
+    parsed = with_parsed(require_columns(lines, "raw_line"), "_line", line)
+    return parsed.select(*lines.columns, "_line.kind", *status)
 
 
 def deleted_ids(lines: DataFrame) -> DataFrame:
     """The distinct ``id`` values that the feed's delete notices name."""
     line = F.col("raw_line")
     # Only these lines can spell the field's name, so the rest need not be parsed.
-    candidates = lines.where(line.contains("delete") | line.contains("\\u00"))
-    target = F.try_variant_get("_object", "$.delete.status.id", "variant")
-    named = with_json_object(candidates, "_object", payload_text(line)).select(
-        read_value(target, LONG).value.alias("id")
+    candidates = lines.where(line.contains("delete") | line.contains("\\u006") | line.contains("\\u007"))
+    notices = with_parsed(candidates, "_read", read_record(payload_text(line), DELETE_NOTICE))
+    return notices.select("_read.record.delete.status.id").dropna().distinct()
+
+
+def hourly_health(lines: DataFrame) -> DataFrame:
+    """Per hour of landing: the files, the lines of each kind, and how the feed fell short.
+
+    ``most_withheld`` is the largest number of undelivered posts that a limit notice reported,
+    and ``worst_delay_ms`` the longest time from a status's creation to its landing.
+    """
+    kind, landed = F.col("kind"), F.col("landed_at")
+    notice = read_record(payload_text(F.col("raw_line")), LIMIT_NOTICE)
+    withheld = F.when(kind == NOTICE, notice["record"]["limit"]["track"])
+    counts = {"statuses": STATUS_LINE, "notices": NOTICE, "keep_alives": BLANK, "bad_lines": BAD}
+    return (
+        classify_lines(lines)
+        .groupBy(round_down(landed, HOUR).alias("hour_start"))
+        .agg(
+            F.count_distinct("file_name").alias("files"),
+            *[F.count_if(kind == value).alias(name) for name, value in counts.items()],
+            F.max(withheld).alias("most_withheld"),
+            F.max(F.unix_millis(landed) - F.unix_millis("created_at")).alias("worst_delay_ms"),
+        )
     )
-    return named.where(F.col("id").isNotNull()).distinct()
 
 
 def feed_table(spark: SparkSession, path: str) -> Table:

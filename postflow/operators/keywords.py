@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import fingerprint, has_token, tokens
@@ -13,7 +11,7 @@ from postflow.plans.materialize import materialize
 from postflow.schemas import require_columns
 
 # Up to this many routes are tested one by one against each text. More are joined.
-INLINE_ROUTES = 1000
+INLINE_ROUTES = 500
 
 
 class KeywordMatcher:
@@ -26,7 +24,7 @@ class KeywordMatcher:
         self.routes = (
             require_columns(routes, "keyword", label)
             .where(~F.col("keyword").contains(" "))
-            .select("keyword", F.col(label).alias("label"))
+            .select(F.col(label).alias("label"), "keyword")
         )
         first = self.routes.take(inline_routes + 1)
         self._pairs = sorted(set(map(tuple, first))) if len(first) <= inline_routes else None
@@ -42,18 +40,17 @@ class KeywordMatcher:
         return self._tag_inline(rows) if self.is_inline else self._tag_by_join(rows)
 
     def _tag_inline(self, rows: DataFrame) -> DataFrame:
-        text = F.col("text")
-        routes = F.from_json(
-            F.lit(json.dumps([{"keyword": keyword, "label": label} for keyword, label in self._pairs])),
-            "array<struct<keyword: string, label: string>>",
-        )
-        matching = F.filter(
-            routes,
-            lambda route: F.when(route.keyword == "", has_token(text)).otherwise(
-                text.contains(route.keyword)
-            ),
-        )
-        return with_computed_once(rows, "labels", F.array_distinct(matching.label))
+        """Test each route in turn. Searching bytes is several times faster than searching text."""
+        encoded = F.col("_bytes")
+        tests: dict[str, Column] = {}
+        for label, keyword in self._pairs:
+            test = F.contains(encoded, F.lit(keyword.encode())) if keyword else has_token(F.col("text"))
+            tests[label] = tests[label] | test if label in tests else test
+        no_match = max(tests, key=len, default="") + " "
+        outcomes = F.array(*[F.when(test, label).otherwise(no_match) for label, test in tests.items()])
+        labels = F.array_remove(outcomes.cast("array<string>"), no_match)
+        with_bytes = rows.withColumn("_bytes", F.col("text").cast("binary"))
+        return with_computed_once(with_bytes, "labels", labels).drop("_bytes")
 
     def _tag_by_join(self, rows: DataFrame) -> DataFrame:
         """Cut each distinct token into pieces as long as some keyword, and join on equality.

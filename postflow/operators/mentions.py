@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from postflow.plans.materialize import materialize, measure
 DAMPING = 0.85
 
 # An account with more outgoing links than this has them spread over several tasks.
-LINKS_PER_SHARD = 100_000
+LINKS_PER_SHARD = 10_000
 
 # This many steps of the walk run as one query, and share one shuffle of the links.
-STEPS_PER_QUERY = 10
+STEPS_PER_QUERY = 5
 
 
 def mention_links(statuses: DataFrame) -> DataFrame:
@@ -43,59 +44,73 @@ def influence(
     score by a larger fraction than the largest amount in flight, which gives the stopping rule.
     """
     links = materialize(links, "links")
-    accounts = materialize(_degrees(links, links_per_shard), "accounts")
-    routes = materialize(_routes(links, accounts), "routes")
-    state = accounts.select("account", "shards", F.lit(1.0).alias("total"), F.lit(1.0).alias("moving"))
+    accounts = materialize(_numbered_accounts(links, links_per_shard), "accounts")
+    shards = materialize(_link_shards(links, accounts), "link-shards")
+    state = accounts.select("node", "shards", F.lit(1.0).alias("total"), F.lit(1.0).alias("moving"))
+    most_moving = tolerance / (1 + tolerance)
+    hand_on = _handing_on(shards, least=most_moving / 10)
     while True:
         for _ in range(STEPS_PER_QUERY):
-            state = _hand_on(state, routes)
+            state = hand_on(state)
         state = materialize(state, "scores")
         seen = measure(state, moving=F.max("moving"), total=F.sum("total"))
-        if (seen.moving or 0.0) <= tolerance / (1 + tolerance):
+        if (seen.moving or 0.0) <= most_moving:
             break
-    return accounts.join(state, "account").select(
-        F.col("account").alias("screen_name"),
-        "mentioned_by",
-        (F.col("total") / F.lit(seen.total)).alias("score"),
+    return accounts.join(state, "node").select(
+        "screen_name", "mentioned_by", (F.col("total") / F.lit(seen.total)).alias("score")
     )
 
 
-def _degrees(links: DataFrame, links_per_shard: int) -> DataFrame:
-    ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "account"))
+def _numbered_accounts(links: DataFrame, links_per_shard: int) -> DataFrame:
+    ends = links.select(F.posexplode(F.array("source", "target")).alias("end", "screen_name"))
     outgoing = F.count_if(F.col("end") == 0)
-    return ends.groupBy("account").agg(
+    degrees = ends.groupBy("screen_name").agg(
         outgoing.alias("outgoing"),
         F.count_if(F.col("end") == 1).alias("mentioned_by"),
         F.greatest(F.ceil(outgoing / links_per_shard), F.lit(1)).alias("shards"),
     )
+    return degrees.withColumn("node", F.monotonically_increasing_id())
 
 
-def _routes(links: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The links with their shares, and a link from each account to itself that carries its state."""
-    onward = links.join(accounts, F.col("source") == F.col("account")).select(
-        "account",
-        F.pmod(F.xxhash64("target"), "shards").alias("shard"),
-        "target",
-        (DAMPING / F.col("outgoing")).alias("share"),
+def _link_shards(links: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account's ``targets`` in lists of bounded length. Every account has a shard 0."""
+    targets = accounts.select(F.col("screen_name").alias("target"), F.col("node").alias("target_node"))
+    onward = (
+        links.join(targets, "target")
+        .join(accounts, F.col("source") == F.col("screen_name"))
+        .select("node", "outgoing", F.pmod(F.xxhash64("target"), "shards").alias("shard"), "target_node")
+    )
+    first_shards = accounts.select("node", "outgoing", F.lit(0).alias("shard"))
+    return (
+        onward.unionByName(first_shards, allowMissingColumns=True)
+        .groupBy("node", "shard", "outgoing")
+        .agg(F.collect_list("target_node").alias("targets"))
     )
-    home = accounts.select("account", F.lit(0).alias("shard"), F.col("account").alias("target"), F.lit(0.0))
-    return onward.union(home)
 
 
-def _hand_on(state: DataFrame, routes: DataFrame) -> DataFrame:
-    at_home = F.col("share") == 0
-    received = F.sum(F.col("moving") * F.col("share"))
-    return (
-        state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .join(routes, ["account", "shard"])
-        .groupBy(F.col("target").alias("account"))
-        .agg(
-            F.max(F.when(at_home, F.col("shards"))).alias("shards"),
-            (F.max(F.when(at_home, F.col("total"))) + received).alias("total"),
-            received.alias("moving"),
-        )
+def _handing_on(shards: DataFrame, least: float) -> Callable[[DataFrame], DataFrame]:
+    """One step as a function of the state. An amount under ``least`` waits until more comes in."""
+    moving, is_home = F.col("moving"), F.col("place") == 0
+    is_idle = moving < least
+    handed_on = moving * DAMPING / F.col("outgoing")
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    # An account heads its own list of receivers, which carries its state to the next step.
+    receivers = F.when(is_idle, F.array("node")).otherwise(F.array_prepend("targets", F.col("node")))
+    receiver = F.posexplode(receivers).alias("place", "receiver")
+    home_once = ~is_home | (F.col("shard") == 0)
+    node = F.col("receiver").alias("node")
+    sums = (
+        F.max(F.when(is_home, F.col("shards"))).alias("shards"),
+        F.sum(F.when(is_home, F.col("total")).otherwise(handed_on)).alias("total"),
+        F.sum(F.when(~is_home, handed_on).when(is_idle, moving).otherwise(0.0)).alias("moving"),
     )
 
+    def hand_on(state: DataFrame) -> DataFrame:
+        linked = state.select("*", shard).join(shards, ["node", "shard"])
+        return linked.select("*", receiver).where(home_once).groupBy(node).agg(*sums)
+
+    return hand_on
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """Each account with the first name and the size of its connected group.

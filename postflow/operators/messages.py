@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.functions.json_records import read_fields, record_json, with_json_object
+from postflow.functions.json_records import read_record, record_json, with_parsed
 from postflow.functions.text import payload_text, text_payload
-from postflow.plans.barrier import with_computed_once
 from postflow.schemas import PROPERTIES, require_columns
 
 OK = "ok"
@@ -78,19 +77,14 @@ def decode_records(messages: DataFrame, schema: StructType) -> DataFrame:
     not one JSON object or a field has the wrong type or range, and otherwise ``ok``. An
     offending field is null while the others keep their values.
     """
-    payload, parsed = F.col("payload"), F.col("_object")
-    record, fits = read_fields(parsed, schema)
+    payload = F.col("payload")
     state = (
         F.when(F.coalesce(F.octet_length(payload), F.lit(0)) == 0, EMPTY)
-        .when(parsed.isNotNull() & fits, OK)
+        .when(F.col("_read.fits"), OK)
         .otherwise(CORRUPT)
     )
-    decoded = with_computed_once(
-        with_json_object(messages, "_object", payload_text(payload)),
-        "_decoded",
-        F.struct(state.alias("decode_state"), record.alias("record")),
-    )
-    return decoded.select(*messages.columns, "_decoded.*")
+    decoded = with_parsed(messages, "_read", read_record(payload_text(payload), schema))
+    return decoded.select(*messages.columns, state.alias("decode_state"), "_read.record")
 
 
 def payload_lines(messages: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,17 @@ from postflow.operators import feed, posts
 from postflow.operators.keywords import KeywordMatcher
 from postflow.operators.messages import message, properties, send, with_properties
 from postflow.operators.records import valid_content
-from postflow.schemas import CONTENT_RECORD, INFO_RECORD, require_columns
+from postflow.plans.materialize import materialize
+from postflow.plans.reduce import last_per_key
+from postflow.schemas import (
+    CONTENT_RECORD,
+    CONTENT_TOPIC,
+    INFO_RECORD,
+    INFO_TOPIC,
+    TOPIC_ORDER,
+    require_columns,
+)
+from postflow.sources.topics import of_topics
 
 QUARANTINE_TOPIC = "feed_quarantine"
 REPLAY_SUFFIX = "_replay"
@@ -117,6 +128,23 @@ def refiltered_texts(content: DataFrame, topic: str, keyword: str) -> DataFrame:
     )
 
 
+def deletion_marks(
+    messages: DataFrame, lines: DataFrame, topics: Sequence[str] = (CONTENT_TOPIC, INFO_TOPIC)
+) -> DataFrame:
+    """A null payload for each key of ``topics`` that is still live although the feed deleted its post.
+
+    Once the marks are published, compaction and keyed readers drop those posts, and a rerun
+    finds nothing left to mark. No payload is decoded or shuffled.
+    """
+    deleted = feed.deleted_ids(lines).select(F.col("id").cast("string").alias("msg_key"))
+    keyed = of_topics(messages, *topics).select(
+        "topic", "msg_key", *TOPIC_ORDER, F.col("payload").isNotNull().alias("is_live")
+    )
+    named = keyed.join(materialize(deleted, "deleted-keys"), "msg_key", "left_semi")
+    live = last_per_key(named, ["topic", "msg_key"], TOPIC_ORDER).where("is_live")
+    return send(live, message(F.col("topic"), F.lit(None), F.col("msg_key")))
+
+
 def replayed(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The messages from ``start`` until before ``end``, addressed to ``<topic>_replay``.
 

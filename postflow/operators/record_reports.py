@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.functions.json_records import json_type, with_json_object
+from postflow.functions.json_records import with_parsed
+from postflow.functions.json_values import json_object, json_type
 from postflow.functions.text import fingerprint, payload_text
 from postflow.functions.times import utc_day
 from postflow.operators.records import RECORD_SCHEMAS, valid_content, valid_info
@@ -61,9 +62,8 @@ def field_drift(
 
     ``declared`` tells whether the topic's schema has a field of that name.
     """
-    objects = with_json_object(
-        of_topics(messages, *schemas), "_object", payload_text(F.col("payload"))
-    )
+    parsed = json_object(payload_text(F.col("payload")))
+    objects = with_parsed(of_topics(messages, *schemas), "_object", parsed)
     fields = objects.select(
         "topic",
         "publish_time",

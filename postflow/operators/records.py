@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.functions.json_records import member, read_fields, read_value, with_json_object
+from postflow.functions.binding import let
+from postflow.functions.json_records import read_record, with_parsed
 from postflow.functions.text import payload_text
 from postflow.operators.messages import OK, decode_records, with_properties
-from postflow.plans.barrier import with_computed_once
 from postflow.plans.reduce import last_per_key
 from postflow.schemas import (
     CONTENT,
@@ -20,7 +20,6 @@ from postflow.schemas import (
     INFO,
     INFO_RECORD,
     INFO_TOPIC,
-    LONG,
     MESSAGE,
     TOPIC_ORDER,
 )
@@ -44,8 +43,8 @@ def decode_info(messages: DataFrame) -> DataFrame:
 
 
 def _decode_as(messages: DataFrame, sent: StructType, columns: StructType) -> DataFrame:
-    renamed = decode_records(messages, sent).withColumn("record", F.col("record").cast(columns))
-    return renamed.select(*messages.columns, "decode_state", "record.*")
+    fields = [F.col(f"record.{old}").alias(new) for old, new in zip(sent.names, columns.names)]
+    return decode_records(messages, sent).select(*messages.columns, "decode_state", *fields)
 
 
 def is_valid() -> Column:
@@ -91,21 +90,23 @@ def with_faults(
     type or range, ``no_id``, and ``bad_key`` if the key is not the id in decimal. A null
     payload marks a deletion and is no fault.
     """
-    payload, parsed = F.col("payload"), F.col("_object")
-    fits = F.lit(False)
+    payload = F.col("payload")
+
+    def first_fault(read: Column) -> Column:
+        key = read["record"][key_field].cast("string")
+        return (
+            F.when(F.octet_length(payload) == 0, "empty")
+            .when(~read["is_object"], "not_object")
+            .when(~read["fits"], "bad_field")
+            .when(key.isNull(), "no_id")
+            .when(~key.eqNullSafe(F.col("msg_key")), "bad_key")
+        )
+
+    fault = F.when(payload.isNull(), F.lit(None))
     for topic, schema in schemas.items():
-        fits |= (F.col("topic") == topic) & read_fields(parsed, schema).fits
-    record_id = read_value(member(parsed, key_field), LONG).value
-    fault = (
-        F.when(payload.isNull(), F.lit(None))
-        .when(F.octet_length(payload) == 0, "empty")
-        .when(parsed.isNull(), "not_object")
-        .when(~fits, "bad_field")
-        .when(record_id.isNull(), "no_id")
-        .when(~F.col("msg_key").eqNullSafe(record_id.cast("string")), "bad_key")
-    )
-    checked = with_json_object(of_topics(messages, *schemas), "_object", payload_text(payload))
-    return with_computed_once(checked, "fault", fault).drop("_object")
+        read = read_record(payload_text(payload), schema)
+        fault = fault.when(F.col("topic") == topic, let(read, first_fault))
+    return with_parsed(of_topics(messages, *schemas), "fault", fault)
 
 
 def divert_faulty(

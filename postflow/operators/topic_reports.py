@@ -1,4 +1,4 @@
-"""The health of stored topics: traffic, backlog, silences and unexportable text."""
+"""The health of stored topics: traffic, backlog, retries, silences and unexportable text."""
 
 from __future__ import annotations
 
@@ -92,6 +92,22 @@ def backlog(subscriptions: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def retries_by_producer(messages: DataFrame) -> DataFrame:
+    """Per topic and ``producer`` property: the messages, and those whose ``attempt`` was not the first.
+
+    Messages that name no producer form a group of their own. Payloads are not read.
+    """
+    attempt = F.regexp_extract(F.col("props")["attempt"], r"^[0-9]+\z", 0).try_cast("long")
+    is_retry = attempt > 1
+    return messages.groupBy("topic", F.col("props")["producer"].alias("producer")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(is_retry).alias("retried"),
+        (F.count_if(is_retry) / F.count("*")).alias("retry_share"),
+        F.max(attempt).alias("most_attempts"),
+        F.max(F.when(is_retry, F.col("publish_time"))).alias("last_retry"),
+    )
+
+
 def audit_text_payloads(
     messages: DataFrame, record_topics: Collection[str] = (CONTENT_TOPIC, INFO_TOPIC)
 ) -> DataFrame:

@@ -28,7 +28,7 @@ MOST_ORDERED_FILES = 100_000
 
 
 class MessageArchive(Table):
-    """Messages as they were appended, on top of a base that is laid out by topic and day."""
+    """Messages as they were appended, on top of layers that are laid out by topic and day."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, extended(MESSAGE, utc_day=DATE), ["topic", "utc_day"])
@@ -86,8 +86,13 @@ def expire_archive(
 
 
 def lay_out_by_day(archive: MessageArchive) -> None:
-    """Turn the archive's many small files into few large ones, in one step."""
-    archive.rewrite(in_daily_order)
+    """Turn the small files appended since the last rewrite into few large ones, in one step.
+
+    What has been laid out before is neither read nor written again.
+    """
+    version = archive.version()
+    if version.steps:
+        archive.rewrite(in_daily_order, keep_layers=len(version.layers))
 
 
 def export_ordered(messages: DataFrame, topic: str, destination: LineFiles) -> Location:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters read the column instead of recomputing it.
+    """Add a column that later filters read instead of recomputing it.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it,
     once per mention. It cannot do so through a generator, so the value passes through an
     explode of one element. Filters on other columns still reach the scan.
     """
-    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+    return rows.select("*", F.explode(F.array(value)).alias(name))

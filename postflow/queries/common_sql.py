@@ -120,7 +120,7 @@ last_content AS (SELECT * FROM valid_content QUALIFY {_IS_LAST}),
 last_info AS (SELECT * FROM valid_info QUALIFY {_IS_LAST})"""
 
 FEED_DOCUMENTS = f"""feed_documents AS (
-    SELECT line_id, raw_line, {json_object_or_null("raw_line")} AS doc FROM feed_lines)"""
+    SELECT *, {json_object_or_null("raw_line")} AS doc FROM feed_lines)"""
 
 FEED = rf"""{FEED_DOCUMENTS},
 feed_fields AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.operators import keyword_reports, post_reports, record_reports, topic_reports
+from postflow.operators import feed, keyword_reports, post_reports, record_reports, topic_reports
 from postflow.queries.workspace import KEYWORD, Workspace
 
 
@@ -19,6 +19,16 @@ def subscription_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_reports.backlog(work.table("subscriptions"), work.table("topic_messages"))
 
 
+def producer_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which producers have to send their messages again, read from the properties alone."""
+    return topic_reports.retries_by_producer(Workspace(spark, data_dir).table("topic_messages"))
+
+
+def feed_hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the raw feed delivered each hour, and where it was damaged, throttled or late."""
+    return feed.hourly_health(Workspace(spark, data_dir).table("feed_lines"))
+
+
 def text_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text messages that an export would garble, leave blank or spread over lines."""
     return topic_reports.audit_text_payloads(Workspace(spark, data_dir).table("topic_messages"))

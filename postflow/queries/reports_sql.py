@@ -2,6 +2,7 @@
 
 from postflow.queries.common_sql import (
     DELIVERIES,
+    FEED,
     KEYWORDS,
     MATCHES_STREAM,
     MESSAGES,
@@ -10,6 +11,7 @@ from postflow.queries.common_sql import (
     RECORDS,
     floor_to,
     folded,
+    json_integer,
     matches,
     millis,
     utc,
@@ -40,6 +42,27 @@ SELECT topic || '-subscription' AS subscription_name, count(message_id) AS total
        min(publish_time) FILTER (unread) AS next_publish_time
 FROM paired GROUP BY topic"""
 
+PRODUCER_RETRIES = f"""
+WITH {MESSAGES},
+sent AS (
+    SELECT topic, publish_time, props['producer'] AS producer,
+           CASE WHEN regexp_full_match(props['attempt'], '[0-9]+')
+                THEN try_cast(props['attempt'] AS BIGINT) END AS attempt
+    FROM messages)
+SELECT topic, producer, count(*) AS messages, count(*) FILTER (attempt > 1) AS retried,
+       retried / count(*) AS retry_share, max(attempt) AS most_attempts,
+       max(publish_time) FILTER (attempt > 1) AS last_retry
+FROM sent GROUP BY topic, producer"""
+
+FEED_HOURLY_HEALTH = f"""
+WITH {FEED}
+SELECT {floor_to("landed_at", 3_600_000_000)} AS hour_start, count(DISTINCT file_name) AS files,
+       count(*) FILTER (kind = 'status') AS statuses, count(*) FILTER (kind = 'notice') AS notices,
+       count(*) FILTER (kind = 'blank') AS keep_alives, count(*) FILTER (kind = 'bad') AS bad_lines,
+       max({json_integer("limit.track")}) FILTER (kind = 'notice') AS most_withheld,
+       max({millis("landed_at")} - {millis("created_at")}) FILTER (kind = 'status') AS worst_delay_ms
+FROM feed GROUP BY 1"""
+
 TEXT_PAYLOAD_AUDIT = """
 WITH split AS (
     SELECT topic, payload, coalesce(regexp_extract_all(hex(payload), '..'), []) AS bytes

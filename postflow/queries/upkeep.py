@@ -65,6 +65,14 @@ def replay_topic_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select(source_id, "topic", "msg_key", payload_hex(), _property_count())
 
 
+def retract_deleted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a deletion mark to the record topics for every live post that the feed has deleted."""
+    work = Workspace(spark, data_dir)
+    store = work.store()
+    store.publish(publishing.deletion_marks(work.table("topic_messages"), work.table("feed_lines")))
+    return store.read().select("topic", "msg_key", payload_bytes())
+
+
 def upsert_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the record topics into the post archive, and say what happened to each row."""
     work = Workspace(spark, data_dir)

@@ -34,6 +34,15 @@ SELECT message_id AS source_id, topic || '_replay' AS topic, msg_key, hex(payloa
 FROM messages
 WHERE publish_time >= TIMESTAMP '2024-03-06' AND publish_time < TIMESTAMP '2024-03-08'"""
 
+RETRACT_DELETED_POSTS = f"""
+WITH {FEED_DOCUMENTS}
+SELECT topic, msg_key, NULL::BIGINT AS payload_bytes
+FROM topic_messages
+WHERE topic IN ('tweets_content', 'tweets_info')
+  AND msg_key IN (SELECT ({json_integer("delete.status.id")})::VARCHAR FROM feed_documents)
+QUALIFY row_number() OVER (PARTITION BY topic, msg_key ORDER BY publish_time DESC, message_id DESC) = 1
+    AND payload IS NOT NULL"""
+
 UPSERT_POST_ARCHIVE = f"""
 WITH {LAST_RECORDS}, {_ARCHIVE},
 new_content AS (

@@ -17,6 +17,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

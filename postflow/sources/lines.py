@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.errors import ConcurrentUpdate
-from postflow.sources.storage import Location
-from postflow.sources.tables import OWNER_FOLDER
+from postflow.sources.storage import OWNER_FOLDER, Location
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

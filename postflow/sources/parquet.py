@@ -17,6 +17,8 @@ WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task keeps a file open for each of a few partitions instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Stages that repeat, in a loop or from batch to batch, share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 # Parquet's usual row-group size. A smaller file cannot be split among tasks.

@@ -8,6 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# In a destination that a streaming job writes, this folder names that job's progress.
+OWNER_FOLDER = "_owner"
+
 
 class Location:
     """A file or folder, handled through the session's Hadoop configuration."""
@@ -26,9 +29,12 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -47,7 +53,11 @@ class Location:
         """The sorted names in this folder, none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(e.getPath().getName() for e in self._file_system.listStatus(self._hadoop_path))
+        # The paths are joined inside the JVM, since every call across to it takes its time.
+        entries = self._file_system.listStatus(self._hadoop_path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def size_if_few_files(self, most: int) -> int | None:
         """The bytes here if this is a file, or a flat folder of at most ``most`` data files."""

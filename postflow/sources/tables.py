@@ -2,8 +2,8 @@
 
 ::
 
-    <table>/base-<revision>/   the table as of some step
-    <table>/delta-<step>/      what one step changed
+    <table>/delta-<step>/       what one step changed
+    <table>/base-<revision>/    earlier steps rewritten as one layer, alone or on top of others
 
 Every folder appears by one rename and is never touched again. So a reader sees a table
 wholly before or wholly after a change, a failed job leaves no trace, and a change costs as
@@ -14,6 +14,7 @@ them; ``superseded`` names them for the storage's retention job.
 from __future__ import annotations
 
 import copy
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -27,31 +28,34 @@ from postflow.errors import ConcurrentUpdate, ForeignDestination
 from postflow.plans.reduce import last_per_key
 from postflow.schemas import LONG, STRING, extended
 from postflow.sources.parquet import write_parquet
-from postflow.sources.storage import Location
-
-OWNER_FOLDER = "_owner"
-_NEXT_STEP_FOLDER = "_next_step"
+from postflow.sources.storage import OWNER_FOLDER, Location
 
 CHANGE = "change"
 DELETED = "deleted"
 
+# Holds one name, ``<first step not covered>-<revision of the layer below, or 0>``.
+_LAYER_FOLDER = "_layer"
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that made up a table at one moment."""
+    """The layers, oldest first, and the later steps that made up a table at one moment."""
 
-    base: str | None
-    revision: int
+    layers: tuple[int, ...]
     steps: tuple[int, ...]
     next_step: int
 
+    @property
+    def next_revision(self) -> int:
+        return max(self.layers, default=0) + 1
+
 
 class Table:
     """A table whose deltas add rows."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
@@ -65,20 +69,23 @@ class Table:
 
     def version(self) -> Version:
         names = self.root.names()
-        base = max((name for name in names if name.startswith("base-")), default=None)
-        revision = int(base.split("-")[1]) if base else 0
-        covered = int((self.root / base / _NEXT_STEP_FOLDER).names()[0]) if base else 0
-        written = [int(name.split("-")[1]) for name in names if name.startswith("delta-")]
-        steps = tuple(step for step in written if step >= covered)
-        return Version(base, revision, steps, steps[-1] + 1 if steps else covered)
+        revision = max(_numbers(names, "base-"), default=0)
+        layers, covered = [], 0
+        while revision:
+            layers.insert(0, revision)
+            (label,) = (self.layer(revision) / _LAYER_FOLDER).names()
+            uncovered, revision = map(int, label.split("-"))
+            covered = max(covered, uncovered)
+        steps = tuple(step for step in _numbers(names, "delta-") if step >= covered)
+        return Version(tuple(layers), steps, steps[-1] + 1 if steps else covered)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the current one."""
         version = version or self.version()
-        base = self._read([self.root / version.base], self.schema) if version.base else None
-        if not version.steps:
-            return self.spark.createDataFrame([], self.schema) if base is None else base
-        return self._combine(base, version.steps)
+        layers = [self._read([self.layer(revision)], self.schema) for revision in version.layers]
+        if not version.steps and len(layers) < 2:
+            return layers[0] if layers else self.spark.createDataFrame([], self.schema)
+        return self._combine(layers, version.steps)
 
     def deltas(self, *steps: int) -> DataFrame:
         """The rows that the given steps wrote."""
@@ -100,39 +107,51 @@ class Table:
             raise ConcurrentUpdate(f"{self.root} was changed by another job")
         return version.next_step
 
-    def replace(self, rows: DataFrame, version: Version | None = None) -> None:
-        """Put ``rows`` in the place of ``version``. Steps written since then stay."""
+    def replace(self, rows: DataFrame, version: Version | None = None, keep_layers: int = 0) -> None:
+        """Put ``rows`` in the place of ``version``, but for its ``keep_layers`` oldest layers.
+
+        Steps that have been written since ``version`` stay.
+        """
         version = version or self.version()
+        label = f"{version.next_step}-{max(version.layers[:keep_layers], default=0)}"
 
         def write(path: str) -> None:
             write_parquet(rows.select(*self.schema.names), path, self.partition_by)
-            (Location(self.spark, path) / _NEXT_STEP_FOLDER / str(version.next_step)).make_folder()
+            (Location(self.spark, path) / _LAYER_FOLDER / label).make_folder()
 
-        if not (self.root / f"base-{version.revision + 1:012d}").write_once(write):
+        if not self.layer(version.next_revision).write_once(write):
             raise ConcurrentUpdate(f"{self.root} was rewritten by another job")
 
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the current rows with ``transform`` of them."""
+    def rewrite(self, transform: Transform = lambda rows: rows, keep_layers: int = 0) -> None:
+        """Replace the rows above the ``keep_layers`` oldest layers with ``transform`` of them."""
         version = self.version()
-        self.replace(transform(self.read(version)), version)
+        upper = Version(version.layers[keep_layers:], version.steps, version.next_step)
+        self.replace(transform(self.read(upper)), version, keep_layers)
 
     def compact(self) -> None:
-        """Merge the deltas into a new base, which makes reading cheaper."""
-        self.rewrite(lambda rows: rows)
+        """Merge the deltas and the newest layers into one, which makes reading cheaper.
+
+        Layers are merged like the digits of a binary counter. After n compactions there are
+        about log n of them, and no row has been rewritten more often than that.
+        """
+        self.rewrite(keep_layers=self.version().next_revision.bit_count() - 1)
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer needs."""
-        version = self.version()
-        current = {version.base, *(self._delta(step).name for step in version.steps)}
-        stored = (name for name in self.root.names() if name.startswith(("base-", "delta-")))
-        return [(self.root / name).path for name in stored if name not in current]
+        stored, version = self.root.names(), self.version()
+        layers = [self.layer(n) for n in _numbers(stored, "base-") if n not in version.layers]
+        deltas = [self._delta(n) for n in _numbers(stored, "delta-") if n not in version.steps]
+        return [folder.path for folder in layers + deltas]
 
-    def _combine(self, base: DataFrame | None, steps: tuple[int, ...]) -> DataFrame:
-        return self.deltas(*steps) if base is None else base.union(self.deltas(*steps))
+    def layer(self, revision: int) -> Location:
+        return self.root / f"base-{revision:012d}"
 
     def _delta(self, step: int) -> Location:
         return self.root / f"delta-{step:012d}"
 
+    def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
+        return reduce(DataFrame.union, [*layers, self.deltas(*steps)] if steps else layers)
+
     def _delta_schema(self) -> StructType:
         return self.schema
 
@@ -150,18 +169,12 @@ class FoldedTable(Table):
     ``fold`` keeps the schema, and folding some rows early must not change the final result.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        fold: Callable[[DataFrame], DataFrame],
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold: Transform):
         super().__init__(spark, path, schema)
         self.fold = fold
 
-    def _combine(self, base: DataFrame | None, steps: tuple[int, ...]) -> DataFrame:
-        return self.fold(super()._combine(base, steps)).select(*self.schema.names)
+    def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
+        return self.fold(super()._combine(layers, steps)).select(*self.schema.names)
 
 
 class KeyedTable(Table):
@@ -175,15 +188,18 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.keys = tuple(keys)
 
-    def _combine(self, base: DataFrame | None, steps: tuple[int, ...]) -> DataFrame:
+    def compact(self) -> None:
+        """Write the table anew as a single layer, without the replaced and deleted rows."""
+        self.rewrite()
+
+    def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
         changes = self.deltas(*steps)
         newest = last_per_key(changes, self.keys, ["step"]) if len(steps) > 1 else changes
         stored = newest.where(F.col(CHANGE) != DELETED).select(*self.schema.names)
-        if base is None:
+        if not layers:
             return stored
-        same_key = reduce(
-            lambda a, b: a & b, [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        )
+        (base,) = layers
+        same_key = reduce(operator.and_, [base[key].eqNullSafe(changes[key]) for key in self.keys])
         return base.join(changes, same_key, "left_anti").union(stored)
 
     def _delta_schema(self) -> StructType:
@@ -191,3 +207,7 @@ class KeyedTable(Table):
 
     def _write_delta(self, rows: DataFrame, step: int) -> bool:
         return super()._write_delta(rows.withColumn("step", F.lit(step).cast("long")), step)
+
+
+def _numbers(names: list[str], prefix: str) -> list[int]:
+    return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]

@@ -16,8 +16,7 @@ from postflow.functions.times import MILLISECOND
 from postflow.schemas import BATCH_INTERVAL
 from postflow.session import settings
 from postflow.sources.parquet import WRITE_SETTINGS
-from postflow.sources.storage import Location
-from postflow.sources.tables import OWNER_FOLDER
+from postflow.sources.storage import OWNER_FOLDER, Location
 from postflow.streaming.lease import Lease
 
 SHARED = "shared"
@@ -28,10 +27,12 @@ READ_MODES = (SHARED, FAILOVER, EXCLUSIVE)
 _IDENTITY_FOLDER = "_identity"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# State lives on disk instead of on the heap, and a batch uploads only what it changed.
+# State lives on disk instead of on the heap. A batch uploads only what it changed, and does not
+# look each key up a second time just to count the rows.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a local disk, Spark's usual manager starts several shell commands for every rename.

@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.sources.lines import LineFiles, write_lines
-from postflow.sources.tables import Table
+from postflow.sources.tables import Table, Transform
 from postflow.sources.topics import TopicStore, stamped
 from postflow.streaming.run import Run
 
-# A table is compacted once this many batches have been written on top of its base.
+# A table is compacted once this many batches have been written on top of its layers.
 COMPACT_EVERY = 100
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def to_topics(messages: DataFrame, store: TopicStore, run: Run) -> StreamingQuery:
     """Publish a stream of messages. All topics of a batch become visible together."""
@@ -59,7 +57,7 @@ def to_table(
 
 
 def compact_if_due(table: Table) -> None:
-    """Compact ``table`` if enough steps lie on top of its base."""
+    """Compact ``table`` if enough steps lie on top of its layers."""
     if len(table.version().steps) >= COMPACT_EVERY:
         table.compact()
 

@@ -86,6 +86,8 @@ def topic_messages(rng: random.Random) -> list[dict]:
     rows = []
     for message_id in rng.sample(range(-100, 5000), 1200):
         props = rng.choice([None, {}, {"a": None}, {"a": "", "A": "1"}, {"replay_of": "x", "b": "2"}])
+        if rng.random() < 0.3:
+            props = {"producer": rng.choice(["p", "P", None]), "attempt": rng.choice(["1", "2", "10", "2.5", " 3"])}
         if rng.random() < 0.3:
             payload = rng.choice(RAW_TEXTS) if rng.random() < 0.4 else _text(rng)
             topic, key = rng.choice(TEXT_TOPICS), rng.choice([None, None, None, "k", ""])

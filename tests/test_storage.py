@@ -117,6 +117,17 @@ def test_a_step_is_not_written_again_after_a_compaction(spark, tmp_path):
     assert_same(table.read(), [("a", 3)])
 
 
+def test_compactions_keep_few_layers_and_all_rows(spark, tmp_path):
+    table, layers = Table(spark, tmp_path, PAIRS), []
+    for step in range(8):
+        table.write_step(frame(spark, [("a", step)], PAIRS), step)
+        table.compact()
+        layers.append(table.version().layers)
+        assert table.read().count() == step + 1
+    assert layers == [(1,), (2,), (2, 3), (4,), (4, 5), (4, 6), (4, 6, 7), (8,)]
+    assert len(table.superseded()) == 7 + 8
+
+
 def test_keyed_changes_apply_in_order_also_to_the_null_key(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
     table.replace(frame(spark, [("a", 1), ("b", 1), ("c", 1), (None, 1)], PAIRS))

@@ -40,7 +40,7 @@ def posts(spark, tmp_path, work):
 def test_each_rewritten_file_is_one_topic_and_day_in_topic_order(archive, work):
     upkeep.lay_out_by_day(archive)
     assert_same(archive.read().select(*MESSAGE.names), work.table("topic_messages"))
-    files = list(Path(archive.root.path, archive.version().base).glob("topic=*/utc_day=*/*.parquet"))
+    files = list(Path(archive.layer(1).path).glob("topic=*/utc_day=*/*.parquet"))
     assert sum(pq.read_metadata(path).num_rows for path in files) == archive.read().count()
     for path in files:
         rows = pq.ParquetFile(path).read(["publish_time", "message_id"]).to_pylist()
@@ -49,6 +49,16 @@ def test_each_rewritten_file_is_one_topic_and_day_in_topic_order(archive, work):
         assert {f"utc_day={time.date()}" for time, _ in order} == {path.parent.name}
 
 
+def test_a_later_rewrite_touches_only_the_new_messages(spark, tmp_path, work):
+    archive, messages = MessageArchive(spark, tmp_path), work.table("topic_messages")
+    is_old = F.col("message_id") < 4000
+    for part in (is_old, ~is_old, F.lit(False)):
+        archive.commit(upkeep.with_day(messages.where(part)))
+        upkeep.lay_out_by_day(archive)
+    assert_same(archive.read().select(*MESSAGE.names), messages)
+    assert spark.read.parquet(archive.layer(2).path).count() == messages.where(~is_old).count()
+
+
 def test_compaction_keeps_messages_whole_and_is_idempotent(archive, work):
     upkeep.compact_archive(archive)
     once = archive.read().select(*MESSAGE.names)
