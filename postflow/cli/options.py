@@ -78,7 +78,7 @@ TOPIC = required("--topic", "name of the topic")
 KEYWORD = required("--keyword", "literal, case-sensitive text that a post must contain")
 ROUTES = required("--routes", "Parquet table of topic and keyword")
 SUBSCRIPTIONS = required("--subscriptions", "Parquet table of topic, sub_mode and read_until")
-RAW_FEED = optional("--raw-feed", "the source is a folder of JSON lines, not Parquet", action="store_true")
+RAW_FEED = optional("--raw-feed", "the source is JSON lines, whose statuses are used", action="store_true")
 
 CADENCE = (
     optional("--progress", "folder under which progress is kept; by default in the destination"),
@@ -88,6 +88,9 @@ CADENCE = (
     optional("--tasks", "most tasks, and so files per topic, in one batch", type=positive),
 )
 STREAMING = (*CADENCE, optional("--mode", f"one of {', '.join(READ_MODES)}", type=mode, default=EXCLUSIVE))
+STATE_PARTITIONS = optional(
+    "--state-partitions", "parts of the state, fixed at the first start", type=positive
+)
 
 
 def run_of(args: argparse.Namespace, subscription: Subscription | None = None) -> Run:
@@ -95,7 +98,9 @@ def run_of(args: argparse.Namespace, subscription: Subscription | None = None) -
     root, interval = args.progress or f"{args.destination}/_progress", timedelta(seconds=args.interval)
     if subscription:
         return subscription.run(root, args.until_drained, interval)
-    return Run(f"{root}/{args.job}", args.until_drained, interval, args.mode)
+    return Run(
+        f"{root}/{args.job}", args.until_drained, interval, args.mode, getattr(args, "state_partitions", None)
+    )
 
 
 def status_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -7,6 +7,7 @@ from postflow.cli.options import (
     MESSAGE_SOURCE,
     RAW_FEED,
     ROUTES,
+    STATE_PARTITIONS,
     STATUS_SOURCE,
     STORE,
     STREAMING,
@@ -64,7 +65,7 @@ def publish_routes(spark, args):
     return publishers.publish_routes(status_stream(spark, args), store, topics, run_of(args))
 
 
-@command(*_PUBLISHER, TOPIC, KEYWORD)
+@command(*_PUBLISHER, TOPIC, KEYWORD, STATE_PARTITIONS)
 def publish_once(spark, args):
     """Publish each matching post once, however often the feed delivers it."""
     statuses, store = status_stream(spark, args), TopicStore(spark, args.destination)

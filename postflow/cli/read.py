@@ -50,7 +50,9 @@ def export_ordered(spark, args):
     print(f"exported to {upkeep.export_ordered(read_messages(spark, args.source), args.topic, files)}")
 
 
-@command(MESSAGE_SOURCE, TOPIC, required("--schema", "content, info, or any schema as DDL"), TABLE, *STREAMING)
+@command(
+    MESSAGE_SOURCE, TOPIC, required("--schema", "content, info, or any schema as DDL"), TABLE, *STREAMING
+)
 def receive(spark, args):
     """Subscribe to a topic of JSON records and keep them in a typed table."""
     schema = _NAMED_SCHEMAS.get(args.schema) or StructType.fromDDL(args.schema)

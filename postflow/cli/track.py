@@ -7,6 +7,7 @@ from postflow.cli.options import (
     MESSAGE_SOURCE,
     RAW_FEED,
     ROUTES,
+    STATE_PARTITIONS,
     STATUS_SOURCE,
     STREAMING,
     TABLE,
@@ -39,7 +40,7 @@ _READERS = {
 }
 
 
-@command(*_FROM_STATUSES, KEYWORD)
+@command(*_FROM_STATUSES, KEYWORD, STATE_PARTITIONS)
 def track_windows(spark, args):
     """Count posts and keyword matches per ten minutes and language."""
     table = keyword_traffic.window_table(spark, args.destination)
@@ -54,21 +55,25 @@ def track_spikes(spark, args):
     return keyword_traffic.watch_spikes(status_stream(spark, args), keywords, alerts, run_of(args))
 
 
-@command(*_FROM_STATUSES)
+@command(*_FROM_STATUSES, STATE_PARTITIONS)
 def track_hashtags(spark, args):
     """Rank hashtags by their authors over a sliding hour."""
     table = hashtags.ranking_table(spark, args.destination)
     return hashtags.track_hashtags(status_stream(spark, args), table, run_of(args))
 
 
-@command(*_FROM_STATUSES)
+@command(*_FROM_STATUSES, STATE_PARTITIONS)
 def track_sessions(spark, args):
     """Group each author's posts into sessions of continuous activity."""
     table = sessions.session_table(spark, args.destination)
     return sessions.track_sessions(status_stream(spark, args), table, run_of(args))
 
 
-@command(*_FROM_MESSAGES, optional("--content-topic", "topic of content records", default=CONTENT_TOPIC), _INFO_TOPIC)
+@command(
+    *_FROM_MESSAGES,
+    optional("--content-topic", "topic of content records", default=CONTENT_TOPIC),
+    _INFO_TOPIC,
+)
 def track_pairs(spark, args):
     """Join content and info messages of one post within ten minutes."""
     messages, table = message_stream(spark, args), record_join.pair_table(spark, args.destination)
@@ -79,7 +84,8 @@ def track_pairs(spark, args):
 @command(*_FROM_MESSAGES, _INFO_TOPIC)
 def track_counts(spark, args):
     """Keep each post's current favourite and retweet counts."""
-    reader, table = Subscription(args.info_topic, args.mode), latest_counts.count_table(spark, args.destination)
+    reader = Subscription(args.info_topic, args.mode)
+    table = latest_counts.count_table(spark, args.destination)
     return latest_counts.track_counts(message_stream(spark, args), reader, table, run_of(args, reader))
 
 

@@ -77,7 +77,9 @@ def rewrite_by_day(spark, args):
 @command(MESSAGE_SOURCE, _POST_ARCHIVE)
 def merge_posts(spark, args):
     """Merge the newest content and info records into the post archive."""
-    post_archive.merge_records(post_archive.post_archive(spark, args.archive), read_messages(spark, args.source))
+    post_archive.merge_records(
+        post_archive.post_archive(spark, args.archive), read_messages(spark, args.source)
+    )
 
 
 @command(

@@ -26,7 +26,7 @@ def micros(span: timedelta) -> int:
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also below zero and above 2^53."""
+    """Integer division towards minus infinity, exact also above 2^53."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 

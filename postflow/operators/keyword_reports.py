@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ from postflow.plans.materialize import materialize, measure
 # Sketches of 2^14 registers, whose estimates have a standard error of 0.8%.
 REACH_PRECISION = 14
 
+# A frequent-item sketch is off by at most 3.5 times its items over its counters. With this many
+# counters, that is within 0.05% of the texts for up to 37 tokens per text.
+TOKEN_COUNTERS = 2**18
+_SKETCH_ERROR = 3.5
+_SKETCH_GROUPS = 128
+
 # No token holds a space, so this one can count the rows along with the real tokens.
 _EVERY_ROW = " "
 
@@ -159,14 +167,40 @@ def reach(statuses: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
-def frequent_tokens(statuses: DataFrame, one_row_in: int = 200) -> DataFrame:
-    """The tokens that at least one in ``one_row_in`` texts holds, with the rows that hold them."""
-    rows = F.col("status_rows")
-    tallies = (
-        statuses.select(F.explode(F.array_append(tokens(F.col("text")), _EVERY_ROW)).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("status_rows"))
+def frequent_tokens(
+    statuses: DataFrame, share: float = 0.005, error: float = 0.001, counters: int = TOKEN_COUNTERS
+) -> DataFrame:
+    """The tokens that at least ``share`` of the texts hold, with an estimate of those texts.
+
+    An estimate is off by less than ``error`` times the number of texts, and a token that falls
+    short of ``share`` by more than ``error`` is never reported.
+
+    Frequent-item sketches of a fixed number of ``counters`` are merged in two levels, so the
+    long tail of rare tokens is never shuffled. Their error grows with the tokens per text. If
+    the texts are too long for the promise to hold, the tokens are counted exactly instead.
+    """
+    token = F.col("token")
+    held = statuses.select(F.explode(F.array_append(tokens(F.col("text")), _EVERY_ROW)).alias("token"))
+    tracked = counters * 3 // 4
+    sketched = materialize(
+        held.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(
+            F.call_function("approx_top_k_accumulate", token, F.lit(tracked)).alias("sketch"),
+            F.count_if(token == _EVERY_ROW).alias("texts"),
+            F.count("*").alias("tokens"),
+        )
+        .select("sketch", "texts", "tokens"),
+        "token-sketches",
+    )
+    seen = measure(sketched, texts=F.sum("texts"), tokens=F.sum("tokens"))
+    texts, margin = seen.texts or 0, error / 2
+    if texts and _SKETCH_ERROR * seen.tokens / counters < margin * texts:
+        merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+        at_most = min(math.ceil(seen.tokens / ((share - margin) * texts)), tracked)
+        top = F.call_function("approx_top_k_estimate", merged, F.lit(at_most))
+        tallies = sketched.agg(top.alias("top")).select(F.inline("top"))
+    else:
+        tallies = held.groupBy(token).count()
+    return tallies.toDF("token", "status_rows").where(
+        (token != _EVERY_ROW) & (F.col("status_rows") >= (share - margin) * texts)
     )
-    tallies = materialize(tallies, "token-tallies")
-    texts = measure(tallies, most=F.max(rows)).most or 0
-    return tallies.where((F.col("token") != _EVERY_ROW) & (rows * one_row_in >= texts))

@@ -71,7 +71,9 @@ class Tally:
     def refilled(self, flat: np.ndarray) -> Tally:
         """A tally of this shape with the values of ``flat``."""
         themed, everyday, posts = np.split(flat, np.cumsum([self.theme_words.size, self.everyday_words.size]))
-        return Tally(themed.reshape(self.theme_words.shape), everyday.reshape(self.everyday_words.shape), posts)
+        return Tally(
+            themed.reshape(self.theme_words.shape), everyday.reshape(self.everyday_words.shape), posts
+        )
 
     def seeded_by(self, posts: Posts, seeds: np.ndarray) -> Tally:
         """A first tally: each theme is the company that its seed word keeps."""

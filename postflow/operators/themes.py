@@ -123,9 +123,10 @@ def _encoded(posts: DataFrame, vocabulary: list[str], languages: int) -> DataFra
     """Words and languages as numbers. Rare languages share the number 0."""
     counted = posts.where(F.col("lang").isNotNull()).groupBy("lang").count()
     main = [row.lang for row in counted.orderBy(F.desc("count"), "lang").take(languages)]
+    language = F.array_position(F.lit(main).cast("array<string>"), F.col("lang"))
     numbered = posts.select(
         "id",
-        F.coalesce(F.array_position(F.lit(main).cast("array<string>"), F.col("lang")), F.lit(0)).alias("language"),
+        F.coalesce(language, F.lit(0)).alias("language"),
         # Copies of a text stay in one half, so that they cannot vouch for each other.
         F.pmod(F.xxhash64("words"), F.lit(2)).alias("half"),
         "words",
@@ -172,12 +173,8 @@ def _assigned(encoded: DataFrame, model: Tally) -> DataFrame:
             for piece in Posts.pieces(batch):
                 chances, _ = model.judge(piece)
                 has_words = np.bincount(piece.post, minlength=len(piece.ids)) > 0
-                yield pa.record_batch(
-                    {
-                        "id": piece.ids,
-                        "theme_no": np.where(has_words, chances.argmax(axis=0) + 1, NO_THEME).astype(np.int32),
-                        "confidence": np.where(has_words, chances.max(axis=0), 1.0),
-                    }
-                )
+                theme_no = np.where(has_words, chances.argmax(axis=0) + 1, NO_THEME).astype(np.int32)
+                confidence = np.where(has_words, chances.max(axis=0), 1.0)
+                yield pa.record_batch({"id": piece.ids, "theme_no": theme_no, "confidence": confidence})
 
     return encoded.mapInArrow(assign, "id long, theme_no int, confidence double")

@@ -34,7 +34,7 @@ def millis(instant: str) -> str:
 
 def matches(keyword: str, text: str = "text") -> str:
     """The keyword filter by its definition: some space-separated token contains the keyword."""
-    pieces = f"CASE WHEN {text} = '' THEN [''] ELSE list_filter(string_split({text}, ' '), lambda t: t <> '') END"
+    pieces = f"if({text} = '', [''], list_filter(string_split({text}, ' '), lambda t: t <> ''))"
     return f"coalesce(len(list_filter({pieces}, lambda t: contains(t, {keyword}))) > 0, false)"
 
 

@@ -31,7 +31,9 @@ def export_topic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to the text topic and export it, one message per line."""
     work = Workspace(spark, data_dir)
     reader, export = Subscription(TEXT_TOPIC), LineFiles(spark, work.path("export"))
-    subscribers.export_lines(work.stream("topic_messages"), reader, export, work.drain(reader)).awaitTermination()
+    subscribers.export_lines(
+        work.stream("topic_messages"), reader, export, work.drain(reader)
+    ).awaitTermination()
     return export.read()
 
 
@@ -79,7 +81,9 @@ def decode_content_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     reader = Subscription(CONTENT_TOPIC)
     table = subscribers.received_records(spark, work.path("content"), CONTENT_RECORD)
-    subscribers.receive_records(work.stream("topic_messages"), reader, table, work.drain(reader)).awaitTermination()
+    subscribers.receive_records(
+        work.stream("topic_messages"), reader, table, work.drain(reader)
+    ).awaitTermination()
     return _with_states(table, CONTENT.names)
 
 
@@ -110,7 +114,9 @@ def dead_letter_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate both record topics into clean ones, and list the dead letters with their reasons."""
     work = Workspace(spark, data_dir)
     store = work.store()
-    subscribers.validate_records(work.stream("topic_messages"), store, work.drain("validator")).awaitTermination()
+    subscribers.validate_records(
+        work.stream("topic_messages"), store, work.drain("validator")
+    ).awaitTermination()
     return store.read(records.DEAD_LETTER_TOPIC).select(
         "message_id",
         F.col("props")[records.SOURCE_PROPERTY].alias("topic"),

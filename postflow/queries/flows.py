@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.errors import PostflowError
 from postflow.operators import feed
 from postflow.operators.publishing import QUARANTINE_TOPIC
 from postflow.queries.workspace import KEYWORD, Workspace
@@ -83,7 +84,9 @@ def feed_to_typed_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     info = subscribers.received_records(spark, work.path("info"), INFO_RECORD)
     readers = {Subscription(CONTENT_TOPIC): content, Subscription(INFO_TOPIC): info}
     messages = store.stream()
-    await_all(*[subscribers.receive_records(messages, r, table, work.drain(r)) for r, table in readers.items()])
+    await_all(
+        *[subscribers.receive_records(messages, r, table, work.drain(r)) for r, table in readers.items()]
+    )
 
     content_rows, info_rows = (
         table.read().select("topic", "msg_key", "record.*").toDF("topic", "msg_key", *columns.names)
@@ -144,6 +147,9 @@ def restart_record_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
         publish(INFO_TOPIC + _UNWRITABLE_SUFFIX)
     except StreamingQueryException:
         logger.info("the publisher crashed as rehearsed")
+    else:
+        if not store.read().isEmpty():
+            raise PostflowError(f"{store.root} took an over-long topic name, so no crash was rehearsed")
     catch_up()
 
     # A read of a store keeps the files that it found, so each is a picture of its phase.

@@ -16,7 +16,9 @@ def stream_keyword_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All statuses and the keyword's matches per ten minutes of creation time and language."""
     work = Workspace(spark, data_dir)
     table = keyword_traffic.window_table(spark, work.path("windows"))
-    keyword_traffic.count_windows(work.stream("statuses"), table, KEYWORD, work.drain("windows")).awaitTermination()
+    keyword_traffic.count_windows(
+        work.stream("statuses"), table, KEYWORD, work.drain_with_state("windows", "statuses")
+    ).awaitTermination()
     return table.read()
 
 
@@ -35,7 +37,9 @@ def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five hashtags with most authors in each sliding hour."""
     work = Workspace(spark, data_dir)
     table = hashtags.ranking_table(spark, work.path("rankings"))
-    hashtags.track_hashtags(work.stream("statuses"), table, work.drain("hashtags")).awaitTermination()
+    hashtags.track_hashtags(
+        work.stream("statuses"), table, work.drain_with_state("hashtags", "statuses")
+    ).awaitTermination()
     return table.read()
 
 
@@ -43,7 +47,9 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's stretches of activity without a pause of over thirty minutes."""
     work = Workspace(spark, data_dir)
     table = sessions.session_table(spark, work.path("sessions"))
-    sessions.track_sessions(work.stream("statuses"), table, work.drain("sessions")).awaitTermination()
+    sessions.track_sessions(
+        work.stream("statuses"), table, work.drain_with_state("sessions", "statuses")
+    ).awaitTermination()
     return sessions.current_sessions(table)
 
 
@@ -61,5 +67,7 @@ def stream_latest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's current counts after the info topic's updates and deletions."""
     work = Workspace(spark, data_dir)
     reader, table = Subscription(INFO_TOPIC), latest_counts.count_table(spark, work.path("counts"))
-    latest_counts.track_counts(work.stream("topic_messages"), reader, table, work.drain(reader)).awaitTermination()
+    latest_counts.track_counts(
+        work.stream("topic_messages"), reader, table, work.drain(reader)
+    ).awaitTermination()
     return latest_counts.current_counts(table)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.times import as_instant
 from postflow.operators import post_archive, publishing
 from postflow.operators.keywords import KeywordMatcher
 from postflow.operators.messages import by_property, decode_records, record_messages, text_messages
 from postflow.queries.workspace import KEYWORD, Workspace, payload_as_text, payload_bytes, payload_hex
-from postflow.functions.times import as_instant
 from postflow.schemas import CONTENT_TOPIC, INFO_TOPIC, STATUS, TEXT_TOPIC
 from postflow.sources.topics import of_topics
 from postflow.streaming import publishers
@@ -20,7 +20,9 @@ def publish_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the one-line text of every matching status to the text topic."""
     work = Workspace(spark, data_dir)
     store = work.store()
-    publishers.publish_text(work.stream("statuses"), store, TEXT_TOPIC, KEYWORD, work.drain()).awaitTermination()
+    publishers.publish_text(
+        work.stream("statuses"), store, TEXT_TOPIC, KEYWORD, work.drain()
+    ).awaitTermination()
     return store.read(TEXT_TOPIC).select("topic", "msg_key", payload_as_text())
 
 
@@ -38,7 +40,9 @@ def route_keywords_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream each status to every topic that has a matching route, reading the feed once."""
     work = Workspace(spark, data_dir)
     store, topics = work.store(), KeywordMatcher(work.table("keyword_routes"), label="topic")
-    publishers.publish_routes(work.stream("statuses", spread=True), store, topics, work.drain()).awaitTermination()
+    publishers.publish_routes(
+        work.stream("statuses", spread=True), store, topics, work.drain()
+    ).awaitTermination()
     return store.read().select("topic", payload_as_text())
 
 
@@ -57,7 +61,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     store, topic = work.store(), "tweets_once"
     publishers.publish_first_deliveries(
-        work.stream("statuses"), store, topic, KEYWORD, work.drain()
+        work.stream("statuses"), store, topic, KEYWORD, work.drain_with_state("publisher", "statuses")
     ).awaitTermination()
     return decode_records(store.read(topic), publishers.FIRST_DELIVERY_RECORD).select("msg_key", "record.*")
 
@@ -107,7 +111,13 @@ def publish_unkeyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     store.publish(record_messages(orders, topic, orders.schema))
     received = decode_records(store.read(topic), orders.schema).select("msg_key", "record.*")
     return _with_epoch_millis(received, "o_orderdate").select(
-        "msg_key", "o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate_ms", "o_orderpriority"
+        "msg_key",
+        "o_orderkey",
+        "o_custkey",
+        "o_orderstatus",
+        "o_totalprice",
+        "o_orderdate_ms",
+        "o_orderpriority",
     )
 
 

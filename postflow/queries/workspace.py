@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from postflow import schemas
 from postflow.functions.text import payload_size, payload_text
 from postflow.session import scratch_folder
-from postflow.sources.parquet import read_parquet, spread_if_small, stream_parquet
+from postflow.sources.parquet import is_small, read_parquet, spread_if_small, stream_parquet
 from postflow.sources.topics import TopicStore
 from postflow.streaming.run import Run
 from postflow.streaming.subscribers import Subscription
@@ -63,6 +64,12 @@ class Workspace:
             return job.run(self.path("progress"), until_drained=True)
         return Run(self.path(f"progress/{job}"), until_drained=True)
 
+    def drain_with_state(self, job: str, table: str) -> Run:
+        """The same for a job that keeps state about ``table``. A small one needs few stores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = cores if is_small(self.spark, self._input(table)) else None
+        return replace(self.drain(job), state_partitions=partitions)
+
     def _input(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -27,14 +27,18 @@ ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns that the files hold."""
-    return spark.read.schema(_stored_part(spark, path, schema)).parquet(path)
+    stored = _stored(spark, path, schema)
+    present = present_fields(schema, stored.schema)
+    if all(field.dataType == stored.schema[field.name].dataType for field in present):
+        return stored.select(*present.names)
+    return spark.read.schema(present).parquet(path)
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same as a stream: each file of a folder, present or yet to land, is read once."""
-    reader = spark.readStream.schema(_stored_part(spark, path, schema))
+    reader = spark.readStream.schema(present_fields(schema, _stored(spark, path, schema).schema))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(stream_path(spark, path))
@@ -48,14 +52,14 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return f"{location.path.removesuffix(location.name)}{{{location.name}}}"
 
 
-def _stored_part(spark: SparkSession, path: str, schema: StructType) -> StructType:
+def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The files under their own schema, or under the declared one if there are none yet."""
     try:
-        stored = spark.read.parquet(path).schema
+        return spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return schema
-    return present_fields(schema, stored)
+        return spark.read.schema(schema).parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -64,14 +68,17 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
         rows.write.partitionBy(*partition_by).parquet(path)
 
 
+def is_small(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds too few row groups to keep even half of the cores busy."""
+    files = spark.sparkContext.defaultParallelism // 2
+    size = Location(spark, path).size_if_few_files(files)
+    return size is not None and size <= files * ROW_GROUP_BYTES
+
+
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows of a few small files out to all cores, ahead of heavy per-row work.
 
-    Input that Spark can split by itself is left alone, so this never shuffles more than a
-    row group per core.
+    Input that Spark can split by itself is left alone, so this shuffle cannot grow with the data.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = Location(rows.sparkSession, path).size_if_few_files(cores // 2)
-    if size is None or size > ROW_GROUP_BYTES * (cores // 2):
-        return rows
-    return rows.repartition(cores)
+    spark = rows.sparkSession
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small(spark, path) else rows

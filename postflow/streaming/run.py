@@ -63,12 +63,16 @@ class Run:
     ``exclusive`` refuses, ``failover`` stops the earlier run and takes over, and ``shared``
     joins the active run, whose tasks already share each batch among them. If the active run
     is in another application, ``failover`` and ``shared`` stand by until it ends.
+
+    A job with state splits it into ``state_partitions``, by default the session's shuffle
+    partitions. Spark fixes their number at the first start, so choose it for the years ahead.
     """
 
     progress: str
     until_drained: bool = False
     interval: timedelta = BATCH_INTERVAL
     mode: str = EXCLUSIVE
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "mode", read_mode(self.mode))
@@ -119,6 +123,8 @@ class Run:
             **WRITE_SETTINGS,
             "spark.sql.streaming.stopActiveRunOnRestart": str(self.mode == FAILOVER).lower(),
         }
+        if self.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         lease = Lease(progress)
         lease.acquire(stand_by=self.mode != EXCLUSIVE)
         try:

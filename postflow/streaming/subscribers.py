@@ -77,7 +77,8 @@ def configured_subscriptions(table: DataFrame) -> tuple[list[Subscription], dict
     """
     epoch = datetime.fromtimestamp(0, UTC)
     accepted, rejected = [], {}
-    for topic, mode, until in table.select("topic", "sub_mode", F.unix_micros("read_until")).toLocalIterator():
+    configured = table.select("topic", "sub_mode", F.unix_micros("read_until"))
+    for topic, mode, until in configured.toLocalIterator():
         try:
             read_until = None if until is None else epoch + timedelta(microseconds=until)
             accepted.append(Subscription(topic, mode, read_until))

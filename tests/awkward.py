@@ -21,14 +21,25 @@ LANGS = [None, "", "en", "en", "EN", "ja", "Ａ", "😀"]
 PLACES = [None, None, {"country": None}, {"country": ""}, {"country": "Nordia"}, {"country": "Süd, \"Ost\""}]
 COUNTS = [None, -1, 0, 0, 1, 2, 2**31 - 1]
 WORDS = [
-    "stream", "stream", "upstream!", "Stream", "str\neam", "live", "a\tb", "x\r", "\n", "", " ", "100%", "é",
-    "é", "😀", "\\", '"', "　", "#Live", "#live_1", "##tag", "#٣", "#İz", "#ΟΔΟΣ", "@ann", "@Bot",
-    "@@cy_1", "@nobody", "a@b.c", "\x01",
+    *["stream", "stream", "upstream!", "Stream", "str\neam", "live", "100%"],
+    *["a\tb", "x\r", "\n", "", " ", "\u3000", "\x01", "\\", '"', "\xe9", "e\u0301", "😀"],
+    *["#Live", "#live_1", "##tag", "#٣", "#İz", "#ΟΔΟΣ", "@ann", "@Bot", "@@cy_1", "@nobody", "a@b.c"],
 ]
 KEYWORDS = ["stream", "stream", "Stream", "", "live", "r\ne", "a b", ".", "%", "😀", "\\", "never"]
 TEXT_TOPICS = ["tweets", "tweets", "tweets", "Tweets", "lab/alerts", "007", "", "配信"]
-DAMAGED = [None, b"", b"null", b"[]", b" ", b'{"Id":', b'{"Id":1}x', b'{"Id":1}{"Id":2}', b"\xff", b'{"id":1}']
-RAW_TEXTS = [None, b"", b"\n", b"a\r\nb", b"a\xffb", b"\xf0\x9f", b"\xed\xa0\x80", "�".encode(), b"\x00"]
+DAMAGED = [
+    None,
+    b"",
+    b"null",
+    b"[]",
+    b" ",
+    b'{"Id":',
+    b'{"Id":1}x',
+    b'{"Id":1}{"Id":2}',
+    b"\xff",
+    b'{"id":1}',
+]
+RAW_TEXTS = [None, b"", b"\n", b"a\r\nb", b"a\xffb", b"\xf0\x9f", b"\xed\xa0\x80", "\ufffd".encode(), b"\x00"]
 
 
 def _time(rng: random.Random) -> datetime:
@@ -54,7 +65,9 @@ def statuses(rng: random.Random) -> list[dict]:
         row = {
             "id": HOT_ID if rng.random() < 0.3 else rng.randint(-5, 400),
             "text": _text(rng),
-            "created_at": rng.choice([created] * 18 + [None, datetime(1969, 12, 31, 23, 59, 59, 999_500, UTC)]),
+            "created_at": rng.choice(
+                [created] * 18 + [None, datetime(1969, 12, 31, 23, 59, 59, 999_500, UTC)]
+            ),
             "favorite_count": rng.choice(COUNTS),
             "retweet_count": rng.choice(COUNTS),
             "lang": rng.choice(LANGS),
@@ -74,7 +87,12 @@ def _record(rng: random.Random, topic: str, post_id: int) -> dict:
         dates = [None, -1, 1_709_510_400_000, 253_402_300_799_999]
         fields = {"text": _text(rng), "userScreenName": rng.choice(NAMES), "tweetDate": rng.choice(dates)}
     else:
-        fields = {"favCount": rng.choice([None, 0, 0, 1]), "retweetCount": 0, "tweetLang": "en", "country": None}
+        fields = {
+            "favCount": rng.choice([None, 0, 0, 1]),
+            "retweetCount": 0,
+            "tweetLang": "en",
+            "country": None,
+        }
     record = {"Id": post_id, **fields}
     if rng.random() < 0.2:
         wrong = ["7", 1.0, True, [], {"a": 1}, 2**31, 2**63, 253_402_300_800_000, None]
@@ -87,7 +105,10 @@ def topic_messages(rng: random.Random) -> list[dict]:
     for message_id in rng.sample(range(-100, 5000), 1200):
         props = rng.choice([None, {}, {"a": None}, {"a": "", "A": "1"}, {"replay_of": "x", "b": "2"}])
         if rng.random() < 0.3:
-            props = {"producer": rng.choice(["p", "P", None]), "attempt": rng.choice(["1", "2", "10", "2.5", " 3"])}
+            props = {
+                "producer": rng.choice(["p", "P", None]),
+                "attempt": rng.choice(["1", "2", "10", "2.5", " 3"]),
+            }
         if rng.random() < 0.3:
             payload = rng.choice(RAW_TEXTS) if rng.random() < 0.4 else _text(rng)
             topic, key = rng.choice(TEXT_TOPICS), rng.choice([None, None, None, "k", ""])
@@ -101,11 +122,16 @@ def topic_messages(rng: random.Random) -> list[dict]:
 
 
 def feed_lines(rng: random.Random) -> list[dict]:
-    others = [
-        "", " \t", "\r", "junk", "[1]", "{}", '{"limit":{"track":3}}', '{"limit":null}', '{"delete":{"status":{"id":"3"}}}',
-        '{"delete":{"status":{"id":4.0}}}', '{"Delete":{"status":{"id":5}}}', '{"delete":{"status":{"id":6}}} x',
-        '{"\\u0064elete":{"status":{"id":7}}}', '{"id":8,"text":"stream {\\"delete\\":{\\"status\\":{\\"id\\":8}}}"}',
-        json.dumps({"delete": {"status": {"id": HOT_ID}}}), json.dumps({"id": 9, "delete": {"status": {"id": 9}}}),
+    others = ["", " \t", "\r", "junk", "[1]", "{}", '{"limit":{"track":3}}', '{"limit":null}']
+    others += [
+        '{"delete":{"status":{"id":"3"}}}',
+        '{"delete":{"status":{"id":4.0}}}',
+        '{"Delete":{"status":{"id":5}}}',
+        '{"delete":{"status":{"id":6}}} x',
+        '{"\\u0064elete":{"status":{"id":7}}}',
+        json.dumps({"id": 8, "text": 'stream {"delete":{"status":{"id":8}}}'}),
+        json.dumps({"id": 9, "delete": {"status": {"id": 9}}}),
+        json.dumps({"delete": {"status": {"id": HOT_ID}}}),
     ]
     lines = others * 2
     for _ in range(300):
@@ -119,12 +145,26 @@ def feed_lines(rng: random.Random) -> list[dict]:
             "place": rng.choice(PLACES),
         }
         if rng.random() < 0.25:
-            wrong = ["2024-03-04", "2024-03-04T00:00:00", "2024-02-30T00:00:00Z", 1.5, 2**31, [], {"country": 1}, None]
+            wrong = [
+                "2024-03-04",
+                "2024-03-04T00:00:00",
+                "2024-02-30T00:00:00Z",
+                1.5,
+                2**31,
+                [],
+                {"country": 1},
+                None,
+            ]
             status[rng.choice(list(status))] = rng.choice(wrong)
         line = json.dumps(status, ensure_ascii=rng.random() < 0.5)
         lines.append(line[: rng.randrange(len(line))] if rng.random() < 0.05 else line)
     return [
-        {"line_id": number, "file_name": f"feed-{number % 3}.jsonl", "landed_at": _time(rng), "raw_line": line}
+        {
+            "line_id": number,
+            "file_name": f"feed-{number % 3}.jsonl",
+            "landed_at": _time(rng),
+            "raw_line": line,
+        }
         for number, line in enumerate(lines)
     ]
 
@@ -173,7 +213,7 @@ def tables(seed: int = 0) -> dict[str, pa.Table]:
         "post_archive": arrow_table(post_archive(rng), schemas.ARCHIVED_POST),
         "keyword_routes": arrow_table(routes, schemas.ROUTE),
         "subscriptions": arrow_table(subscriptions, schemas.SUBSCRIPTION),
-        "documents": pa.table({"text": [_text(rng) for _ in range(60)] + ["﻿marked", None, ""]}),
+        "documents": pa.table({"text": [_text(rng) for _ in range(60)] + ["\ufeffmarked", None, ""]}),
         "orders": pa.table(
             {
                 "o_orderkey": range(count),

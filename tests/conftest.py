@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
             # Far from UTC and off the full hour, so that any reliance on the zone shows.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

@@ -78,8 +78,12 @@ def test_from_the_raw_feed_to_line_files(spark, postflow, tmp_path, raw_feed):
         " --until-drained --tasks 1"
     )
     for _ in range(2):
-        postflow("backfill --source @statuses --destination ~/topics --topic old --keyword stream --name once")
-        postflow("export --source ~/topics --topic tweets --destination ~/lines --mode Shared --until-drained")
+        postflow(
+            "backfill --source @statuses --destination ~/topics --topic old --keyword stream --name once"
+        )
+        postflow(
+            "export --source ~/topics --topic tweets --destination ~/lines --mode Shared --until-drained"
+        )
     assert_same(LineFiles(spark, tmp_path / "lines").read(), [("live stream",), ("upstream",)])
     assert (tmp_path / "lines" / "_progress" / "tweets-subscription").is_dir()
     postflow("export-ordered --source ~/topics --topic feed_quarantine --destination ~/lines")
@@ -91,7 +95,9 @@ def test_from_the_raw_feed_to_archives(spark, postflow, tmp_path, raw_feed, caps
         "publish-records --source ~/feed --raw-feed --destination ~/topics --content-topic tweets_content"
         " --info-topic tweets_info --keyword stream --until-drained"
     )
-    postflow("receive --source ~/topics --topic tweets_info --schema info --destination ~/info --until-drained")
+    postflow(
+        "receive --source ~/topics --topic tweets_info --schema info --destination ~/info --until-drained"
+    )
     info = received_records(spark, tmp_path / "info", INFO_RECORD).read()
     assert_same(info.select("msg_key", "record.retweetCount"), [("1", 2), ("2", None)])
 
@@ -142,17 +148,25 @@ def test_the_other_publishers_and_loaders(spark, postflow, tmp_path, awkward_dat
     def topics(folder):
         return TopicStore(spark, tmp_path / folder).read()
 
-    postflow("publish-routes --source @statuses --routes @keyword_routes --destination ~/routed --until-drained")
+    postflow(
+        "publish-routes --source @statuses --routes @keyword_routes --destination ~/routed --until-drained"
+    )
     routed = topics("routed").selectExpr("topic", "string(payload)")
     assert_matches_sql(routed, publishing_sql.ROUTE_KEYWORDS_TO_TOPICS, awkward_data)
 
-    postflow("publish-once --source @statuses --destination ~/once --topic t --keyword stream --until-drained")
+    postflow(
+        "publish-once --source @statuses --destination ~/once --topic t --keyword stream --until-drained"
+    )
     assert topics("once").count() == topics("once").select("msg_key").distinct().count() > 0
 
-    postflow("replay --source @topic_messages --destination ~/again --start 2024-03-06 --end 2024-03-07 --name n")
+    postflow(
+        "replay --source @topic_messages --destination ~/again --start 2024-03-06 --end 2024-03-07 --name n"
+    )
     assert {row.topic[-7:] for row in topics("again").collect()} == {"_replay"}
 
-    postflow("subscribe --source @topic_messages --subscriptions @subscriptions --destination ~/in --until-drained")
+    postflow(
+        "subscribe --source @topic_messages --subscriptions @subscriptions --destination ~/in --until-drained"
+    )
     assert {row.topic for row in topics("in/lab%2Falerts-subscription").collect()} == {"lab/alerts"}
 
     postflow("ingest --source @feed_lines --destination ~/feed")

@@ -49,15 +49,24 @@ def by_python(payload: bytes | None) -> tuple:
     return "ok" if is_ok else "corrupt", *[value if fit else None for fit, value in zip(fits, given_values)]
 
 
+NOT_OBJECTS = [None, b"", b" ", b"null", b"[]", b'[{"Id":1}]', b'"Id"', b'\xef\xbb\xbf{"Id":1}']
+BROKEN = [b'{"Id":', b'{"Id":1,}', b"{'Id':1}", b"{Id:1}", b'{"s":"a\tb"}', b'{"s":"\\x"}', b'{"x":"\\x"}']
+TRAILERS = [b"x", b"}", b"]", b",", b",0]", b'{"Id":2}', b',{"Id":2}', b"/**/", b'],"x":[1', b" \r\n\t"]
+NUMBERS = [b"1.0", b"1e2", b"01", b"-0", b"NaN", b"true", b'"1"', b'""', b"[]", b"2147483648"]
+LIMITS = [2**53 + 1, 2**63 - 1, 2**63, -(2**63), -(2**63) - 1]
+STRINGS = [b"1", b'"1"', b"true", b'"true"', b'{"a":1,"a":2}', b'"{}"', b'["a"]', b'"caf\xe9"', b'""']
+NAMES = [b"{}", b'{"id":1}', b'{"\\u0049d":3}', b'{"Id":1,"_seal":"x"}', b'{"Id":1,"error":"x"}']
+REPEATS = [b'{"Id":"x","Id":2}', b'{"Id":2,"Id":"x"}', b'{"Id":2,"Id":null}', b'{"s":1,"s":"x"}']
+
 EDGE_PAYLOADS = [
-    None, b"", b" ", b"null", b"[]", b'[{"Id":1}]', b'"Id"', b"{}", b' \r\n{"Id":1}\t', b'{"id":1}',
-    b'{"Id":9007199254740993,"x":2}', b'{"Id":9223372036854775807}', b'{"Id":9223372036854775808}',
-    b'{"Id":-9223372036854775808}', b'{"Id":1,"n":2147483648,"s":"kept"}', b'{"Id":"1"}', b'{"Id":1.0}',
-    b'{"Id":1e2}', b'{"Id":01}', b'{"Id":-0}', b'{"Id":NaN}', b'{"Id":true}', b'{"s":1}', b'{"s":{"a":1,"a":2}}',
-    b'{"s":["a"]}', b'{"Id":"x","Id":2}', b'{"Id":2,"Id":"x"}', b'{"Id":2,"Id":null}', b'{"\\u0049d":3}',
-    b'{"Id":', b'{"Id":1,}', b"{'Id':1}", b'{Id:1}', b'{"Id":1}x', b'{"Id":1}}', b'{"Id":1}]', b'{"Id":1},',
-    b'{"Id":1},0]', b'{"Id":1}{"Id":2}', b'{"Id":1},{"Id":2}', b'{"Id":1}/**/', b'\xef\xbb\xbf{"Id":1}',
-    b'{"s":"a\tb"}', b'{"s":"\\x"}', b'{"s":"caf\xe9"}', b'{"s":"\\ud83d\\ude00"}', b'{"s":"","n":null}',
+    *NOT_OBJECTS,
+    *BROKEN,
+    *NAMES,
+    *REPEATS,
+    *[b'{"Id":1}' + trailer for trailer in TRAILERS],
+    *[b'{"Id":%s,"n":%s,"s":"kept"}' % (number, number) for number in NUMBERS],
+    *[b'{"Id":%d}' % number for number in LIMITS],
+    *[b' {"Id":1,"s":%s}' % string for string in [*STRINGS, b'"\\ud83d\\ude00"']],
 ]
 
 
@@ -65,14 +74,14 @@ def test_edge_payloads_decode_by_the_rules(spark):
     assert dict(zip(EDGE_PAYLOADS, decoded(spark, EDGE_PAYLOADS))) == {p: by_python(p) for p in EDGE_PAYLOADS}
 
 
-JSON_FRAGMENTS = ['{', '}', '[', ']', ',', ':', '"', ' ', '"Id":', '"n":', '"s":', '1', '-', '.5', '"x"', 'null']
+def spliced(start: int, length: int, parts: list[str]) -> bytes:
+    sound = '{"Id":12,"n":3,"s":"text"}'
+    return (sound[:start] + "".join(parts) + sound[start + length :]).encode()
+
+
+JSON_FRAGMENTS = [*'{}[],:" 1-', '"Id":', '"n":', '"s":', ".5", '"x"', "null"]
 SPLICED_PAYLOADS = st.builds(
-    lambda start, length, parts: (lambda s: s[:start] + "".join(parts) + s[start + length :])(
-        '{"Id":12,"n":3,"s":"text"}'
-    ).encode(),
-    st.integers(0, 26),
-    st.integers(0, 8),
-    st.lists(st.sampled_from(JSON_FRAGMENTS), max_size=4),
+    spliced, st.integers(0, 26), st.integers(0, 8), st.lists(st.sampled_from(JSON_FRAGMENTS), max_size=4)
 )
 
 
@@ -90,7 +99,10 @@ def test_dates_outside_the_calendar_offend(spark):
 def test_the_record_pair_is_spelled_exactly(spark):
     post = status(2**53 + 1, 'stream\n"é"\\\r\x1f/', None, created_at=at(microseconds=1999), lang=None)
     sent = matching_records(statuses_of(spark, post), "content", "info", "stream")
-    content = r'{"Id":9007199254740993,"text":"stream \"é\"\\\r\u001F/","userScreenName":null,"tweetDate":1709510400001}'
+    content = (
+        r'{"Id":9007199254740993,"text":"stream \"é\"\\\r\u001F/",'
+        r'"userScreenName":null,"tweetDate":1709510400001}'
+    )
     info = '{"Id":9007199254740993,"favCount":0,"retweetCount":0,"tweetLang":null,"country":null}'
     assert_same(
         sent.select("topic", "msg_key", "payload"),
@@ -113,7 +125,8 @@ def test_any_schema_survives_a_round_trip(spark):
     rows = [
         (
             True, -128, 0.1, Decimal("1234567890123456.7891"), date(2024, 2, 29), bytes(range(256)),
-            datetime(1969, 12, 31, 23, 59, 59, 999_000), [(datetime(2024, 3, 4, tzinfo=UTC), 1), (None, None), None],
+            datetime(1969, 12, 31, 23, 59, 59, 999_000),
+            [(datetime(2024, 3, 4, tzinfo=UTC), 1), (None, None), None],
             {"a": ["x", None], "b": None, "": []}, (("w",),),
         ),
         (False, 0, float("-inf"), Decimal(0), None, b"", None, [], {}, (None,)),

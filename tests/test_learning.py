@@ -30,7 +30,9 @@ def assert_is_page_rank(ranked, links):
     for source, target in links:
         follows[place[source], place[target]] = 1
     outgoing = follows.sum(axis=1, keepdims=True)
-    step = np.where(outgoing > 0, 0.85 * follows / np.maximum(outgoing, 1) + 0.15 / len(accounts), 1 / len(accounts))
+    step = np.where(
+        outgoing > 0, 0.85 * follows / np.maximum(outgoing, 1) + 0.15 / len(accounts), 1 / len(accounts)
+    )
     exact = np.linalg.solve(np.eye(len(accounts)) - step.T + 1, np.ones(len(accounts)))
     rows = sorted(ranked.collect())
     assert [row.screen_name for row in rows] == accounts
@@ -41,13 +43,20 @@ def assert_is_page_rank(ranked, links):
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_influence_is_page_rank(spark, request, data):
     folder = request.getfixturevalue(data)
-    assert_is_page_rank(learning.mention_rank(spark, folder), database(folder).sql(learning_sql.MENTION_LINKS).fetchall())
+    assert_is_page_rank(
+        learning.mention_rank(spark, folder), database(folder).sql(learning_sql.MENTION_LINKS).fetchall()
+    )
 
 
 def test_influence_with_a_sharded_hub_a_ring_and_a_chain(spark):
     fans = [f"fan{number}" for number in range(300)]
     links = [(fan, "hub") for fan in fans] + [("hub", fan) for fan in fans[:100]] + [("hub", "link0")]
-    links += [(f"link{n}", f"link{n + 1}") for n in range(40)] + [("a", "b"), ("b", "c"), ("c", "a"), ("fan0", "a")]
+    links += [(f"link{n}", f"link{n + 1}") for n in range(40)] + [
+        ("a", "b"),
+        ("b", "c"),
+        ("c", "a"),
+        ("fan0", "a"),
+    ]
     assert_is_page_rank(mentions.influence(links_of(spark, links), links_per_shard=7), links)
 
 
@@ -72,7 +81,9 @@ def test_retweet_scores_rank_held_out_posts(spark, medium_data):
 def test_countries_of_held_out_posts_are_mostly_right(spark, medium_data):
     rows = learning.infer_country(spark, medium_data).collect()
     held_out = database(medium_data).sql(SCORED_POSTS).fetchall()
-    assert sorted((row.id, row.given_country) for row in rows) == sorted((post[0], post[2]) for post in held_out)
+    assert sorted(
+        (row.id, row.given_country) for row in rows
+    ) == sorted((post[0], post[2]) for post in held_out)
     assert np.mean([row.predicted_country == row.given_country for row in rows if row.given_country]) >= 0.85
 
 
@@ -92,7 +103,9 @@ def test_what_is_to_be_predicted_does_not_leak(spark, awkward_data):
 
 
 def test_models_cope_with_too_little_to_learn_from(spark):
-    statuses = statuses_of(spark, status(1, retweet_count=3), status(2, None, None, created_at=at(days=6), lang=None))
+    statuses = statuses_of(
+        spark, status(1, retweet_count=3), status(2, None, None, created_at=at(days=6), lang=None)
+    )
     assert_same(retweets.retweet_chances(statuses, SPLIT_AT), [(2, 0.75)])
     assert_same(countries.likely_countries(statuses, SPLIT_AT), [(2, None, None)])
     assert_same(themes.find_themes(statuses, "stream").summary().select("theme_no", "posts"), [(0, 1)])

@@ -61,7 +61,9 @@ def test_a_restart_neither_loses_nor_repeats(spark, tmp_path, source, store):
     run, inbox = drain(tmp_path), TopicStore(spark, tmp_path / "inbox")
 
     def publish_and_read():
-        publishers.publish_records(statuses_in(spark, source), store, "content", "info", "stream", run).awaitTermination()
+        publishers.publish_records(
+            statuses_in(spark, source), store, "content", "info", "stream", run
+        ).awaitTermination()
         to_topics(store.stream(), inbox, drain(tmp_path, "reader")).awaitTermination()
 
     publish_and_read()
@@ -85,7 +87,9 @@ def test_a_crash_in_mid_batch_shows_no_half_pair(spark, tmp_path, source, store)
     blocker.touch()
 
     def publish():
-        publishers.publish_records(statuses_in(spark, source), store, "content", "info", "stream", run).awaitTermination()
+        publishers.publish_records(
+            statuses_in(spark, source), store, "content", "info", "stream", run
+        ).awaitTermination()
 
     with pytest.raises(StreamingQueryException):
         publish()
@@ -98,7 +102,9 @@ def test_a_crash_in_mid_batch_shows_no_half_pair(spark, tmp_path, source, store)
 
 def test_files_that_a_lost_executor_left_are_not_read(spark, tmp_path, source, store):
     land(source, [status(1)], STATUS)
-    publishers.publish_text(statuses_in(spark, source), store, "t", "stream", drain(tmp_path)).awaitTermination()
+    publishers.publish_text(
+        statuses_in(spark, source), store, "t", "stream", drain(tmp_path)
+    ).awaitTermination()
     (written,) = Path(store.live.path).glob("topic=t/*.parquet")
     shutil.copy(written, written.with_name("part-orphan.parquet"))
     inbox = TopicStore(spark, tmp_path / "inbox")
@@ -108,12 +114,18 @@ def test_files_that_a_lost_executor_left_are_not_read(spark, tmp_path, source, s
 
 def test_a_subscriber_gets_live_and_backfilled_messages_once(spark, tmp_path, source, store):
     inbox = TopicStore(spark, tmp_path / "inbox")
-    reader = to_topics(store.stream("t"), inbox, Run(str(tmp_path / "reader"), interval=timedelta(seconds=0.1)))
+    reader = to_topics(
+        store.stream("t"), inbox, Run(str(tmp_path / "reader"), interval=timedelta(seconds=0.1))
+    )
     try:
         land(source, [status(1, "live stream")], STATUS)
-        publishers.publish_text(statuses_in(spark, source), store, "t", "stream", drain(tmp_path)).awaitTermination()
+        publishers.publish_text(
+            statuses_in(spark, source), store, "t", "stream", drain(tmp_path)
+        ).awaitTermination()
         for _ in range(2):
-            store.publish(publishing.matching_texts(statuses_of(spark, status(2, "old\nstream")), "t", "stream"), "old")
+            store.publish(
+                publishing.matching_texts(statuses_of(spark, status(2, "old\nstream")), "t", "stream"), "old"
+            )
         reader.processAllAvailable()
     finally:
         reader.stop()
@@ -135,20 +147,27 @@ def test_destination_and_progress_must_belong_together(spark, tmp_path, source,
     "damage, complaint",
     [
         (lambda table: table.drop_columns("lang"), "lang"),
-        (lambda table: table.drop_columns("author").append_column("author", pa.array([{"name": "x"}])), "author.screen_name"),
+        (
+            lambda table: table.drop_columns("author").append_column("author", pa.array([{"name": "x"}])),
+            "author.screen_name",
+        ),
         (lambda table: table.drop_columns("id").append_column("id", pa.array(["1"])), "id is string"),
     ],
 )
 def test_a_source_without_a_needed_column_is_rejected(spark, tmp_path, source, store, damage, complaint):
     land(source, damage(arrow_table([status(1)], STATUS)))
     with pytest.raises(SchemaMismatch, match=complaint):
-        publishers.publish_records(statuses_in(spark, source), store, "content", "info", "stream", drain(tmp_path))
+        publishers.publish_records(
+            statuses_in(spark, source), store, "content", "info", "stream", drain(tmp_path)
+        )
     assert not store.root.exists()
 
 
 def test_the_text_publisher_needs_only_text(spark, tmp_path, source, store):
     land(source, pa.table({"text": ["a stream"]}))
-    publishers.publish_text(statuses_in(spark, source), store, "t", "stream", drain(tmp_path)).awaitTermination()
+    publishers.publish_text(
+        statuses_in(spark, source), store, "t", "stream", drain(tmp_path)
+    ).awaitTermination()
     assert store.read().count() == 1
 
 
@@ -166,7 +185,9 @@ def test_by_default_a_publisher_keeps_running_and_stops_in_order(spark, tmp_path
 def test_bad_feed_lines_are_quarantined_byte_for_byte(spark, tmp_path, source, store):
     # Made-up feed file with a keep-alive, a notice and two damaged lines.
     bad = [b'{"id":2,"text":"stream', b"\xff stream\r"]
-    (source / "hour.jsonl").write_bytes(b"\n".join([b'{"id":1,"text":"a\\nstream"}\r', b"", b'{"limit":{}}', *bad]))
+    (source / "hour.jsonl").write_bytes(
+        b"\n".join([b'{"id":1,"text":"a\\nstream"}\r', b"", b'{"limit":{}}', *bad])
+    )
     lines = classify_lines(stream_feed(spark, str(source)))
     publishers.publish_text(lines, store, "t", "stream", drain(tmp_path), "bad").awaitTermination()
     assert_same(
@@ -182,7 +203,9 @@ def test_a_post_is_published_once_across_batches_and_restarts(spark, tmp_path, s
         return status(post_id, text, received_at=at(days=day), favorite_count=day)
 
     def publish():
-        publishers.publish_first_deliveries(statuses_in(spark, source), store, "t", "stream", run).awaitTermination()
+        publishers.publish_first_deliveries(
+            statuses_in(spark, source), store, "t", "stream", run
+        ).awaitTermination()
 
     land(source, [delivery(1, 2), delivery(1, 1), delivery(1, 1), delivery(2, 1, "no match yet")], STATUS)
     land(source, [delivery(1, 2), delivery(2, 3), delivery(3, 3)], STATUS)
@@ -196,7 +219,9 @@ def test_a_post_is_published_once_across_batches_and_restarts(spark, tmp_path, s
 
 @pytest.mark.parametrize("inline_routes", [100, 1])
 def test_routes_survive_a_replayed_batch(spark, tmp_path, source, store, inline_routes):
-    routes = frame(spark, [(1, "a/b", "live"), (2, "a/b", "stream"), (3, "c", "m\nl"), (4, "d", "a b")], ROUTE)
+    routes = frame(
+        spark, [(1, "a/b", "live"), (2, "a/b", "stream"), (3, "c", "m\nl"), (4, "d", "a b")], ROUTE
+    )
     topics, run = KeywordMatcher(routes, "topic", inline_routes), drain(tmp_path)
     land(source, [status(1, "stream\nlive"), status(2, "a b"), status(3, None)], STATUS)
     publishers.publish_routes(statuses_in(spark, source), store, topics, run).awaitTermination()

@@ -3,12 +3,13 @@
 import bisect
 
 import pytest
+from pyspark.sql import functions as F
 
-from postflow.operators import record_reports
+from postflow.operators import keyword_reports, record_reports
 from postflow.operators.keywords import KeywordMatcher
 from postflow.queries import reports, reports_sql
 from postflow.queries.workspace import Workspace
-from tests.support import assert_matches_sql, assert_same, database
+from tests.support import assert_matches_sql, assert_same, database, plan_of
 from tests.test_text import some_token_contains
 
 
@@ -38,11 +39,34 @@ def test_lag_percentiles_are_lags_of_nearly_the_right_rank(spark, data):
             assert any(abs(rank - share * len(lags)) <= 0.002 * len(lags) + 1 for rank in ranks)
 
 
-def test_frequent_tokens_are_those_of_one_text_in_two_hundred(spark, data):
+def assert_frequent_tokens(reported, data):
     true = database(data).sql(reports_sql.TRUE_TOKEN_SHARES).fetchall()
-    frequent = [(token, rows) for token, rows, texts in true if 200 * rows >= texts]
-    assert frequent
-    assert_same(reports.approx_frequent_tokens(spark, data), frequent)
+    estimates = dict(reported.collect())
+    assert estimates and len(estimates) == reported.count()
+    for token, rows, texts in true:
+        if token in estimates:
+            assert rows >= 0.004 * texts and abs(estimates.pop(token) - rows) <= 0.001 * texts
+        else:
+            assert rows < 0.005 * texts
+    assert not estimates
+
+
+def test_frequent_tokens_keep_their_promise(spark, data):
+    assert_frequent_tokens(reports.approx_frequent_tokens(spark, data), data)
+
+
+@pytest.mark.parametrize("counters, is_sketched", [(2**15, True), (2**10, False)])
+def test_frequent_tokens_with_more_tokens_than_counters(spark, tmp_path, capsys, counters, is_sketched):
+    # A unique token in every text, and three common ones whose shares lie close to the limits.
+    shares = {"above": 199, "between": 222, "below": 251}
+    common = [F.when(F.col("id") % every == 0, token) for token, every in shares.items()]
+    texts = spark.range(0, 150_000, 1, 3).select(F.concat_ws(" ", "id", *common).alias("text"))
+    texts.write.parquet(str(tmp_path / "statuses.parquet"))
+    reported = keyword_reports.frequent_tokens(
+        Workspace(spark, tmp_path).table("statuses"), counters=counters
+    )
+    assert ("approx_top_k" in plan_of(reported, capsys)) == is_sketched
+    assert_frequent_tokens(reported, tmp_path)
 
 
 @pytest.mark.parametrize("slices", [1, 7, 150])

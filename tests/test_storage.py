@@ -18,7 +18,9 @@ PAIRS = record(key=STRING, value=LONG)
 
 
 def texts(spark, count, topic="t", fail_at=None):
-    payload = F.when(F.col("id") == fail_at, F.raise_error("made-up failure")).otherwise(F.col("id").cast("string"))
+    payload = F.when(
+        F.col("id") == fail_at, F.raise_error("made-up failure")
+    ).otherwise(F.col("id").cast("string"))
     return spark.range(0, count, 1, 4).select(F.lit(topic).alias("topic"), payload.alias("payload"))
 
 
@@ -69,7 +71,9 @@ def test_a_named_publication_happens_once_even_after_a_failure(spark, tmp_path):
 
 def test_topic_names_and_envelopes_come_back_exactly(spark, tmp_path):
     names = ["t", "T", "a/b", "007", "1.0", "", " ", "x=y%2F", "_hidden", "..", "配信"]
-    sent = messages_of(spark, *[stored(n, name, b"\xff", n, at(seconds=n), {"k": None}) for n, name in enumerate(names)])
+    sent = messages_of(
+        spark, *[stored(n, name, b"\xff", n, at(seconds=n), {"k": None}) for n, name in enumerate(names)]
+    )
     TopicStore(spark, tmp_path).publish(sent)
     assert_same(read_messages(spark, str(tmp_path)), sent)
     assert TopicStore(spark, tmp_path).read("T", "").count() == 2
@@ -108,7 +112,9 @@ def test_the_second_of_two_rival_writers_is_refused(spark, tmp_path):
 
 
 def test_a_step_is_not_written_again_after_a_compaction(spark, tmp_path):
-    table = FoldedTable(spark, tmp_path, PAIRS, lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value")))
+    table = FoldedTable(
+        spark, tmp_path, PAIRS, lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value"))
+    )
     rows = frame(spark, [("a", 1)], PAIRS)
     assert table.write_step(rows, 0) and table.write_step(rows, 1)
     table.compact()
@@ -131,7 +137,9 @@ def test_compactions_keep_few_layers_and_all_rows(spark, tmp_path):
 def test_keyed_changes_apply_in_order_also_to_the_null_key(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, PAIRS, ["key"])
     table.replace(frame(spark, [("a", 1), ("b", 1), ("c", 1), (None, 1)], PAIRS))
-    for changes in ([("a", None, DELETED), ("b", 2, "set"), (None, 2, "set")], [("a", 3, "set"), ("b", None, DELETED)]):
+    for changes in (
+        [("a", None, DELETED), ("b", 2, "set"), (None, 2, "set")], [("a", 3, "set"), ("b", None, DELETED)]
+    ):
         table.commit(spark.createDataFrame(changes, f"key string, value long, {CHANGE} string"))
     expected = [("a", 3), ("c", 1), (None, 2)]
     assert_same(table.read(), expected)
@@ -154,5 +162,7 @@ def test_a_fresh_export_replaces_the_old_one_and_deletes_nothing(spark, tmp_path
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     files = LineFiles(spark, tmp_path)
     files.replace(spark.range(0, 5000, 1, 3).select(F.col("id").cast("string")))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+    ):
         assert_same(files.read_numbered(), [(number + 1, str(number)) for number in range(5000)])

@@ -30,7 +30,9 @@ def start(spark, tmp_path, source):
     def start_reader(mode, until_drained=False):
         reader = Subscription("t", mode)
         run = reader.run(str(tmp_path / "progress"), until_drained, timedelta(seconds=0.1))
-        return subscribers.deliver(stream_messages(spark, str(source)), reader, TopicStore(spark, tmp_path / "inbox"), run)
+        return subscribers.deliver(
+            stream_messages(spark, str(source)), reader, TopicStore(spark, tmp_path / "inbox"), run
+        )
 
     yield start_reader
     for query in spark.streams.active:
@@ -49,7 +51,9 @@ def rival_lease(tmp_path, age: int) -> Path:
 
 
 def test_modes_are_read_in_any_case_but_not_trimmed():
-    assert [Subscription("t", mode).mode for mode in (None, "SHARED", "Failover")] == ["exclusive", "shared", "failover"]
+    assert [
+        Subscription("t", mode).mode for mode in (None, "SHARED", "Failover")
+    ] == ["exclusive", "shared", "failover"]
     for mode in ("", " shared", "round_robin"):
         with pytest.raises(UnknownReadMode):
             Subscription("t", mode)
@@ -134,15 +138,25 @@ def test_typed_records_are_received_once(spark, tmp_path):
         store.publish(messages_of(spark, message))
         subscribers.receive_records(store.stream(), reader, table, run).awaitTermination()
         forget_last_commit(run)
-    assert_same(table.read().select("message_id", "decode_state", "record.Id"), [(1, "corrupt", 7), (2, "ok", 8)])
+    assert_same(
+        table.read().select("message_id", "decode_state", "record.Id"), [(1, "corrupt", 7), (2, "ok", 8)]
+    )
 
 
 def test_every_record_message_passes_unchanged_or_becomes_a_dead_letter(spark, tmp_path):
     # Made-up damage, one payload for each fault.
-    faulty = {"empty": b"", "not_object": b"[1]", "bad_field": {"Id": 1, "country": 2}, "no_id": {"id": 1}, "bad_key": {"Id": 2}}
+    faulty = {
+        "empty": b"",
+        "not_object": b"[1]",
+        "bad_field": {"Id": 1, "country": 2},
+        "no_id": {"id": 1},
+        "bad_key": {"Id": 2},
+    }
     sound = [stored(1, INFO_TOPIC, {"Id": 1}, 1, at(hours=1), {"k": None}), stored(2, INFO_TOPIC, None)]
     bad = [stored(10 + n, INFO_TOPIC, payload, 1) for n, payload in enumerate(faulty.values())]
-    messages = stream_messages(spark, land(tmp_path / "messages", [*sound, *bad, stored(3, "text", b"")], MESSAGE))
+    messages = stream_messages(
+        spark, land(tmp_path / "messages", [*sound, *bad, stored(3, "text", b"")], MESSAGE)
+    )
     store, run = TopicStore(spark, tmp_path / "clean"), drain(tmp_path)
     for _ in range(2):
         subscribers.validate_records(messages, store, run).awaitTermination()
