@@ -12,6 +12,7 @@ import sys
 import threading
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.cli import publish, read, report, track, upkeep
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         started = args.command(build_session(), args)
-    except PostflowError as error:
+    except (PostflowError, AnalysisException) as error:
         print(f"postflow: {error}", file=sys.stderr)
         return 1
     if started:

@@ -11,11 +11,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.errors import UnknownReadMode
+from postflow.errors import PostflowError, UnknownReadMode
 from postflow.operators.feed import STATUS_LINE, classify_lines
 from postflow.schemas import BATCH_INTERVAL, STATUS
 from postflow.sources.feed import stream_feed
 from postflow.sources.parquet import stream_parquet
+from postflow.sources.storage import Location
 from postflow.sources.topics import stream_messages
 from postflow.streaming.run import EXCLUSIVE, READ_MODES, Run, read_mode
 from postflow.streaming.subscribers import Subscription
@@ -113,6 +114,9 @@ def status_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The source's messages. A continuous reader may be started ahead of its publisher."""
+    if args.until_drained and not Location(spark, args.source).exists():
+        raise PostflowError(f"there is nothing to drain at {args.source}")
     return _with_tasks(stream_messages(spark, args.source, args.files_per_batch), args)
 
 

@@ -21,7 +21,7 @@ THEME_SHARE = 0.3
 SMOOTHING_WORDS = 30.0
 
 # Posts are processed in pieces of about this many words, which bounds a task's memory.
-WORDS_PER_PIECE = 30_000
+WORDS_PER_PIECE = 50_000
 
 
 @dataclass(frozen=True)
@@ -49,21 +49,26 @@ class Posts:
                 piece["half"].to_numpy()[post],
             )
 
+    def per_post(self, by_word: np.ndarray) -> np.ndarray:
+        """Rows that belong to words, added up for each post."""
+        return _sum_rows(self.post, by_word, len(self.ids))
+
 
 @dataclass(frozen=True)
 class Tally:
-    """Weighted counts, which add up over posts and are also the model that they imply."""
+    """Weighted counts, which add up over posts and are also the model that they imply.
+
+    ``theme_words`` is indexed by half, word and theme, ``everyday_words`` by language and word,
+    and ``posts`` by theme.
+    """
 
     theme_words: np.ndarray
-    """By theme, half and word."""
     everyday_words: np.ndarray
-    """By language and word."""
     posts: np.ndarray
-    """By theme."""
 
     @staticmethod
     def zeros(themes: int, languages: int, words: int) -> Tally:
-        return Tally(np.zeros((themes, 2, words)), np.zeros((languages, words)), np.zeros(themes))
+        return Tally(np.zeros((2, words, themes)), np.zeros((languages, words)), np.zeros(themes))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.theme_words.ravel(), self.everyday_words.ravel(), self.posts])
@@ -77,25 +82,23 @@ class Tally:
 
     def seeded_by(self, posts: Posts, seeds: np.ndarray) -> Tally:
         """A first tally: each theme is the company that its seed word keeps."""
-        is_seed = posts.word == seeds[:, None]
-        holds_seed = np.stack([np.bincount(posts.post, row, len(posts.ids)) for row in is_seed])
-        return self._count(posts, holds_seed[:, posts.post] * ~is_seed, np.ones(len(posts.word)), holds_seed)
+        is_seed = (posts.word[:, None] == seeds).astype(np.float32)
+        holds_seed = posts.per_post(is_seed)
+        return self._count(posts, holds_seed[posts.post] - is_seed, np.ones(len(posts.word)), holds_seed)
 
     def expected_of(self, posts: Posts) -> Tally:
         """The counts that ``posts`` are expected to contribute under this model."""
         members, from_theme = self.judge(posts)
-        themed = members[:, posts.post] * from_theme
-        return self._count(posts, themed, 1 - themed.sum(axis=0), members)
+        themed = members[posts.post] * from_theme
+        return self._count(posts, themed, 1 - themed.sum(axis=1), members)
 
     def judge(self, posts: Posts) -> tuple[np.ndarray, np.ndarray]:
-        """By theme: each post's chance of having it, and each word's of then stemming from it."""
+        """Each post's chance of having each theme, and each word's of then stemming from it."""
         in_theme, in_language = self._word_chances
-        themed = in_theme[:, 1 - posts.half, posts.word]
-        either = themed + in_language[posts.language, posts.word]
-        evidence = [np.bincount(posts.post, row, len(posts.ids)) for row in np.log(either)]
-        scores = np.stack(evidence) + np.log(self.posts + 0.01)[:, None]
-        chances = np.exp(scores - scores.max(axis=0))
-        return chances / chances.sum(axis=0), themed / either
+        themed = in_theme[1 - posts.half, posts.word]
+        either = themed + in_language[posts.language, posts.word][:, None]
+        scores = posts.per_post(np.log(either)) + np.log(self.posts + 0.01).astype(np.float32)
+        return _shares(np.exp(scores - scores.max(axis=1, keepdims=True)), axis=1), themed / either
 
     def simplified(self, alike: float, least_share: float) -> Tally:
         """The themes that are worth keeping, largest first.
@@ -103,45 +106,59 @@ class Tally:
         Themes with a cosine similarity of ``alike`` are merged. Any but the largest is dropped
         if it is as similar to some language's everyday words, or has too small a share of posts.
         """
-        words, posts = self.theme_words.copy(), self.posts.copy()
-        while len(words) > 1:
-            directions = _unit(words.sum(axis=1))
-            similarity = np.triu(directions @ directions.T, 1)
+        totals = self.theme_words.sum(axis=0)
+        products = totals.T @ totals
+        # Each column marks the old themes that make up one new theme.
+        groups = np.eye(len(self.posts))
+        while groups.shape[1] > 1:
+            grouped = groups.T @ products @ groups
+            lengths = np.sqrt(grouped.diagonal()) + 1e-12
+            similarity = np.triu(grouped / np.outer(lengths, lengths), 1)
             kept, merged = np.unravel_index(similarity.argmax(), similarity.shape)
             if similarity[kept, merged] < alike:
                 break
-            words[kept] += words[merged]
-            posts[kept] += posts[merged]
-            words, posts = np.delete(words, merged, axis=0), np.delete(posts, merged)
-        is_distinct = (_unit(words.sum(axis=1)) @ _unit(self.everyday_words).T).max(axis=1) < alike
+            groups[:, kept] += groups[:, merged]
+            groups = np.delete(groups, merged, axis=1)
+
+        posts = self.posts @ groups
+        is_distinct = (_unit(self.everyday_words) @ _unit((totals @ groups).T).T).max(axis=0) < alike
         is_worthy = is_distinct & (posts >= least_share * posts.sum())
         is_worthy[posts.argmax()] = True
         order = [theme for theme in np.argsort(-posts, kind="stable") if is_worthy[theme]]
-        return Tally(words[order], self.everyday_words, posts[order])
+        return Tally(self.theme_words @ groups[:, order], self.everyday_words, posts[order])
 
     def typical_words(self, count: int) -> np.ndarray:
         """For each theme, the words that most set it apart from all posts together."""
-        counts = self.theme_words.sum(axis=1)
-        themes = _shares(counts + 1e-9)
-        overall = _shares(counts.sum(axis=0) + self.everyday_words.sum(axis=0) + 1e-9)
+        counts = self.theme_words.sum(axis=0).T
+        themes = _shares(counts + 1e-9, axis=1)
+        overall = _shares(counts.sum(axis=0) + self.everyday_words.sum(axis=0) + 1e-9, axis=0)
         return np.argsort(-themes * np.log(themes / overall), axis=1, kind="stable")[:, :count]
 
     @cached_property
     def _word_chances(self) -> tuple[np.ndarray, np.ndarray]:
-        average = _shares(self.theme_words.sum(axis=(0, 1)) + 0.01)
-        in_theme = THEME_SHARE * _shares(self.theme_words + SMOOTHING_WORDS * average)
-        return in_theme, (1 - THEME_SHARE) * _shares(self.everyday_words + 0.01)
+        average = _shares(self.theme_words.sum(axis=(0, 2)) + 0.01, axis=0)
+        in_theme = THEME_SHARE * _shares(self.theme_words + SMOOTHING_WORDS * average[:, None], axis=1)
+        in_language = (1 - THEME_SHARE) * _shares(self.everyday_words + 0.01, axis=1)
+        return in_theme.astype(np.float32), in_language.astype(np.float32)
 
     def _count(self, posts: Posts, themed: np.ndarray, everyday: np.ndarray, members: np.ndarray) -> Tally:
-        words = self.everyday_words.shape[1]
-        by_half = [np.bincount(posts.half * words + posts.word, row, 2 * words) for row in themed]
-        by_language = np.bincount(posts.language * words + posts.word, everyday, self.everyday_words.size)
-        return self.refilled(np.concatenate([*by_half, by_language, members.sum(axis=1)]))
+        languages, words = self.everyday_words.shape
+        by_half = _sum_rows(posts.half * words + posts.word, themed, 2 * words)
+        by_language = np.bincount(posts.language * words + posts.word, everyday, languages * words)
+        return self.refilled(np.concatenate([by_half.ravel(), by_language, members.sum(axis=0)]))
+
+
+def _sum_rows(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each key from 0 to ``size - 1``."""
+    width = rows.shape[1]
+    sums = np.zeros(size * width, rows.dtype)
+    np.add.at(sums, (keys[:, None] * width + np.arange(width)).ravel(), rows.ravel())
+    return sums.reshape(size, width)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / (np.linalg.norm(vectors, axis=-1, keepdims=True) + 1e-12)
+    return vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-12)
 
 
-def _shares(counts: np.ndarray) -> np.ndarray:
-    return counts / counts.sum(axis=-1, keepdims=True)
+def _shares(counts: np.ndarray, axis: int) -> np.ndarray:
+    return counts / counts.sum(axis=axis, keepdims=True)

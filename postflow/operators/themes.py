@@ -173,8 +173,8 @@ def _assigned(encoded: DataFrame, model: Tally) -> DataFrame:
             for piece in Posts.pieces(batch):
                 chances, _ = model.judge(piece)
                 has_words = np.bincount(piece.post, minlength=len(piece.ids)) > 0
-                theme_no = np.where(has_words, chances.argmax(axis=0) + 1, NO_THEME).astype(np.int32)
-                confidence = np.where(has_words, chances.max(axis=0), 1.0)
+                theme_no = np.where(has_words, chances.argmax(axis=1) + 1, NO_THEME).astype(np.int32)
+                confidence = np.where(has_words, chances.max(axis=1), 1.0).astype(np.float64)
                 yield pa.record_batch({"id": piece.ids, "theme_no": theme_no, "confidence": confidence})
 
     return encoded.mapInArrow(assign, "id long, theme_no int, confidence double")

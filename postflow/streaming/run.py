@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -100,8 +101,10 @@ class Run:
         if owner.names() != (progress / _IDENTITY_FOLDER).names():
             raise ForeignDestination(f"{destination} belongs to another job's progress than {progress}")
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start ``writer`` under these options."""
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, prepare: Callable[[], object] = lambda: None
+    ) -> StreamingQuery:
+        """Start ``writer`` under these options. ``prepare`` is called once the run is admitted."""
         progress = Location(spark, self.progress)
         name = f"{progress.name}@{self.identity(spark)[:8]}"
         for active in spark.streams.active:
@@ -117,18 +120,11 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds")
-        defaults = {**_STATE_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if progress.is_local() else {})}
-        chosen = {
-            **{key: value for key, value in defaults.items() if spark.conf.get(key, None) is None},
-            **WRITE_SETTINGS,
-            "spark.sql.streaming.stopActiveRunOnRestart": str(self.mode == FAILOVER).lower(),
-        }
-        if self.state_partitions:
-            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         lease = Lease(progress)
         lease.acquire(stand_by=self.mode != EXCLUSIVE)
         try:
-            with settings(spark, chosen):
+            prepare()
+            with settings(spark, self._settings(progress)):
                 query = writer.queryName(name).option("checkpointLocation", self.progress).start()
         except BaseException:
             lease.release()
@@ -136,6 +132,15 @@ class Run:
         lease.hold_during(query)
         return query
 
+    def _settings(self, progress: Location) -> dict[str, str]:
+        """What the query's own copy of the session is to be set to. The user's choices win."""
+        defaults = {**_STATE_DEFAULTS, **(_LOCAL_DISK_DEFAULTS if progress.is_local() else {})}
+        chosen = {key: value for key, value in defaults.items() if progress.spark.conf.get(key, None) is None}
+        chosen["spark.sql.streaming.stopActiveRunOnRestart"] = str(self.mode == FAILOVER).lower()
+        if self.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        return {**chosen, **WRITE_SETTINGS}
+
 
 def await_all(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
     """Wait until the queries have ended or ``stop`` is set. If one fails, all are stopped."""

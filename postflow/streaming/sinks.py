@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postflow.sources.lines import LineFiles, write_lines
 from postflow.sources.tables import Table, Transform
@@ -15,6 +16,8 @@ from postflow.streaming.run import Run
 # A table is compacted once this many batches have been written on top of its layers.
 COMPACT_EVERY = 100
 
+BatchWrite = Callable[[DataFrame, int], bool]
+
 
 def to_topics(messages: DataFrame, store: TopicStore, run: Run) -> StreamingQuery:
     """Publish a stream of messages. All topics of a batch become visible together."""
@@ -68,22 +71,24 @@ def to_lines(lines: DataFrame, destination: LineFiles, run: Run) -> StreamingQue
     The run continues the destination's export if it began it, and otherwise replaces it. Old
     progress may be pointed at a new destination, which then gets only the new lines.
     """
-    export = destination.open_for(run.identity(lines.sparkSession))
+    identity = run.identity(lines.sparkSession)
+    export = functools.cache(lambda: destination.open_for(identity))
 
     def write(batch: DataFrame, batch_id: int) -> bool:
-        return (export / f"batch-{batch_id:012d}").write_once(lambda path: write_lines(batch, path))
+        return (export() / f"batch-{batch_id:012d}").write_once(lambda path: write_lines(batch, path))
 
-    return for_each_batch(lines, run, write)
+    return run.start(lines.sparkSession, _batch_writer(lines, write), prepare=export)
 
 
-def for_each_batch(
-    stream: DataFrame, run: Run, write: Callable[[DataFrame, int], bool], mode: str = "append"
-) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, run: Run, write: BatchWrite, mode: str = "append") -> StreamingQuery:
     """Call ``write`` for each batch. It returns False if it found the batch already stored."""
+    return run.start(stream.sparkSession, _batch_writer(stream, write).outputMode(mode))
+
 
+def _batch_writer(stream: DataFrame, write: BatchWrite) -> DataStreamWriter:
     def process(batch: DataFrame, batch_id: int) -> None:
         if not write(batch, batch_id):
             # The stream's state advances only if the batch is computed, stored or not.
             batch.write.format("noop").mode("append").save()
 
-    return run.start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(process))
+    return stream.writeStream.foreachBatch(process)

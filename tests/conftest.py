@@ -13,7 +13,8 @@ from tests import awkward
 def spark(tmp_path_factory):
     session = build_session(
         "postflow-tests",
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and off the full hour, so that any reliance on the zone shows.

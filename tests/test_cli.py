@@ -70,6 +70,8 @@ def test_a_refusal_is_reported_without_a_traceback(postflow, capsys):
     assert "belongs to another job" in capsys.readouterr().err
     assert postflow("publish-text --source @orders --destination ~/other --topic t --keyword k") == 1
     assert "lacks needed columns: text" in capsys.readouterr().err
+    assert postflow("export --source ~/typo --topic t --destination ~/lines --until-drained") == 1
+    assert "nothing to drain" in capsys.readouterr().err
 
 
 def test_from_the_raw_feed_to_line_files(spark, postflow, tmp_path, raw_feed):

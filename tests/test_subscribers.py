@@ -74,6 +74,16 @@ def test_a_second_exclusive_reader_is_refused(start):
     assert first.isActive and first.name.startswith("t-subscription")
 
 
+def test_a_refused_export_leaves_its_destination_alone(spark, tmp_path, source, start):
+    reader, files = Subscription("t"), LineFiles(spark, tmp_path / "export")
+    files.replace(spark.createDataFrame([("kept",)], "value string"))
+    start("exclusive")
+    with pytest.raises(AlreadyRunning):
+        run = reader.run(str(tmp_path / "progress"))
+        subscribers.export_lines(stream_messages(spark, str(source)), reader, files, run)
+    assert_same(files.read(), [("kept",)])
+
+
 def test_a_failover_reader_continues_where_the_earlier_one_stopped(spark, tmp_path, source, start):
     first = start("failover")
     first.processAllAvailable()
