@@ -26,6 +26,8 @@ RETENTION = timedelta(hours=72)
 # Spark numbers its part files with five digits; more files would not sort by name.
 MOST_ORDERED_FILES = 100_000
 
+_DAILY_ORDER = ("topic", "utc_day", *TOPIC_ORDER)
+
 
 class MessageArchive(Table):
     """Messages as they were appended, on top of layers that are laid out by topic and day."""
@@ -70,7 +72,7 @@ def in_daily_order(messages: DataFrame) -> DataFrame:
 
     The sort is by range, so a busy topic or day is spread over as many files as it needs.
     """
-    return messages.orderBy("topic", "utc_day", *TOPIC_ORDER)
+    return messages.orderBy(*_DAILY_ORDER)
 
 
 def compact_archive(archive: MessageArchive) -> None:
@@ -82,7 +84,9 @@ def expire_archive(
     archive: MessageArchive, subscriptions: DataFrame, retention: timedelta = RETENTION
 ) -> None:
     """Drop the expired messages from ``archive``, in one step and without a shuffle."""
-    archive.rewrite(lambda messages: unexpired(messages, subscriptions, retention))
+    archive.rewrite(
+        lambda messages: unexpired(messages, subscriptions, retention).sortWithinPartitions(*_DAILY_ORDER)
+    )
 
 
 def lay_out_by_day(archive: MessageArchive) -> None:

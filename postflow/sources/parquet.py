@@ -15,12 +15,14 @@ from postflow.sources.storage import Location
 WRITE_SETTINGS = {
     # Spark's default timestamp encoding has no statistics, so no reader could skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task keeps a file open for each of a few partitions instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Stages that repeat, in a loop or from batch to batch, share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
 }
 
+# For partitioned rows in no particular order: a task keeps a file open for each of a few
+# partitions instead of sorting its rows.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 # Parquet's usual row-group size. A smaller file cannot be split among tasks.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflow.schemas import MESSAGE, STRING, record, require_columns
-from postflow.sources.parquet import read_parquet, stream_parquet, write_parquet
+from postflow.session import settings
+from postflow.sources.parquet import UNSORTED_WRITE, read_parquet, stream_parquet, write_parquet
 from postflow.sources.storage import Location
 
 _BATCHED_MESSAGE = StructType(MESSAGE.fields[:-1] + record(batch=STRING, topic=STRING).fields)
@@ -45,7 +46,8 @@ class TopicStore:
         returns False, whereas after a failure it starts afresh.
         """
         folder = self.batches / f"batch={quote(name or uuid.uuid4().hex, safe='')}"
-        return folder.write_once(lambda path: write_parquet(stamped(messages), path, ["topic"]))
+        with settings(messages.sparkSession, UNSORTED_WRITE):
+            return folder.write_once(lambda path: write_parquet(stamped(messages), path, ["topic"]))
 
     def read(self, *topics: str) -> DataFrame:
         """The messages of the given topics, or of all."""

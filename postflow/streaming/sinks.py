@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postflow.session import settings
 from postflow.sources.lines import LineFiles, write_lines
+from postflow.sources.parquet import UNSORTED_WRITE
 from postflow.sources.tables import Table, Transform
 from postflow.sources.topics import TopicStore, stamped
 from postflow.streaming.run import Run
@@ -23,7 +25,8 @@ def to_topics(messages: DataFrame, store: TopicStore, run: Run) -> StreamingQuer
     """Publish a stream of messages. All topics of a batch become visible together."""
     writer = stamped(messages).writeStream.format("parquet").partitionBy("topic")
     run.claim(store.root)
-    return run.start(messages.sparkSession, writer.option("path", store.live.path))
+    with settings(messages.sparkSession, UNSORTED_WRITE):
+        return run.start(messages.sparkSession, writer.option("path", store.live.path))
 
 
 def to_topics_by_batch(

@@ -37,9 +37,7 @@ def posts(spark, tmp_path, work):
     return table
 
 
-def test_each_rewritten_file_is_one_topic_and_day_in_topic_order(archive, work):
-    upkeep.lay_out_by_day(archive)
-    assert_same(archive.read().select(*MESSAGE.names), work.table("topic_messages"))
+def assert_laid_out_by_day(archive):
     files = list(Path(archive.layer(1).path).glob("topic=*/utc_day=*/*.parquet"))
     assert sum(pq.read_metadata(path).num_rows for path in files) == archive.read().count()
     for path in files:
@@ -49,6 +47,12 @@ def test_each_rewritten_file_is_one_topic_and_day_in_topic_order(archive, work):
         assert {f"utc_day={time.date()}" for time, _ in order} == {path.parent.name}
 
 
+def test_each_rewritten_file_is_one_topic_and_day_in_topic_order(archive, work):
+    upkeep.lay_out_by_day(archive)
+    assert_same(archive.read().select(*MESSAGE.names), work.table("topic_messages"))
+    assert_laid_out_by_day(archive)
+
+
 def test_a_later_rewrite_touches_only_the_new_messages(spark, tmp_path, work):
     archive, messages = MessageArchive(spark, tmp_path), work.table("topic_messages")
     is_old = F.col("message_id") < 4000
@@ -61,6 +65,7 @@ def test_a_later_rewrite_touches_only_the_new_messages(spark, tmp_path, work):
 
 def test_compaction_keeps_messages_whole_and_is_idempotent(archive, work):
     upkeep.compact_archive(archive)
+    assert_laid_out_by_day(archive)
     once = archive.read().select(*MESSAGE.names)
     assert_same(once, work.table("topic_messages").join(once, "message_id", "left_semi"))
     assert 0 < once.count() < work.table("topic_messages").count()
@@ -70,6 +75,7 @@ def test_compaction_keeps_messages_whole_and_is_idempotent(archive, work):
 
 def test_expiry_keeps_messages_whole_and_is_idempotent(archive, work):
     upkeep.expire_archive(archive, work.table("subscriptions"))
+    assert_laid_out_by_day(archive)
     once = archive.read().select(*MESSAGE.names)
     assert_same(once, work.table("topic_messages").join(once, "message_id", "left_semi"))
     assert 0 < once.count() < work.table("topic_messages").count()
