@@ -49,9 +49,7 @@ def stream_parquet(
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file stream wants a folder or a pattern, so a single file becomes a pattern for itself."""
     location = Location(spark, path)
-    if not location.is_file():
-        return path
-    return f"{location.path.removesuffix(location.name)}{{{location.name}}}"
+    return location.sibling(f"{{{location.name}}}").path if location.is_file() else path
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

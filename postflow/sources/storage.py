@@ -29,6 +29,9 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def sibling(self, name: str) -> Location:
+        return Location(self.spark, self.path.removesuffix(self.name) + name)
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
@@ -85,7 +88,7 @@ class Location:
         """
         if self.exists():
             return False
-        staging = Location(self.spark, f"{self.path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}")
+        staging = self.sibling(f"_staging-{uuid.uuid4().hex}")
         try:
             write(staging.path)
             if self.exists():

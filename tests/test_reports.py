@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.operators import keyword_reports, record_reports
-from postflow.operators.keywords import KeywordMatcher
+from postflow.operators.keywords import INLINE_ROUTES, KeywordMatcher
 from postflow.queries import reports, reports_sql
 from postflow.queries.workspace import Workspace
 from tests.support import assert_matches_sql, assert_same, database, plan_of
@@ -87,3 +87,14 @@ def test_both_ways_of_matching_follow_the_token_rule(spark, awkward_data, awkwar
         for text in awkward_tables["statuses"]["text"].to_pylist()
     ]
     assert_same(matcher.tag(work.table("statuses").select("text")), expected)
+
+
+@pytest.mark.parametrize("count", [0, INLINE_ROUTES, INLINE_ROUTES + 1])
+@pytest.mark.parametrize("label", ["keyword", "topic"])
+def test_any_number_of_routes(spark, count, label):
+    routes = spark.range(count).select(
+        F.format_string("<%d>", "id").alias("keyword"), F.lit("t").alias("topic")
+    )
+    texts = spark.createDataFrame([("a<7> <499>b",), ("<7 >",)], "text string")
+    matched = {"keyword": ["<499>", "<7>"], "topic": ["t"]}[label] if count else []
+    assert_same(KeywordMatcher(routes, label).tag(texts), [("a<7> <499>b", matched), ("<7 >", [])])

@@ -47,6 +47,11 @@ def test_settings_are_put_back(spark):
     assert spark.conf.getAll == before
 
 
+def test_staging_stays_beside_a_relative_path(spark):
+    assert Location(spark, "records/").sibling("_staging").path == "_staging"
+    assert Location(spark, "hdfs://host/a/records").sibling("_staging").path == "hdfs://host/a/_staging"
+
+
 def test_a_folder_that_appears_meanwhile_is_left_alone(spark, tmp_path):
     def write(path):
         Path(path).mkdir()
