@@ -18,6 +18,9 @@ JSON_WHITE_SPACE = " \t\r\n"
 
 TIMESTAMP_TYPES = (T.TimestampType, T.TimestampNTZType)
 
+# Spark's names for the JSON types. A number has one of several, depending on its form.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+
 # JSON has no spelling for these floating-point values, so they travel as strings.
 _SPECIAL_FLOATS = ("NaN", "Infinity", "-Infinity")
 
@@ -68,15 +71,9 @@ def is_json_null(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
-
-    def named(kind: Column) -> Column:
-        return (
-            F.when(kind == "VOID", "null")
-            .when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
-            .otherwise("number")
-        )
-
-    return let(F.substring_index(F.schema_of_variant(value), "<", 1), named)
+    named = F.create_map(*[F.lit(part) for pair in _JSON_TYPES.items() for part in pair])
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(named, kind), F.lit("number"))
 
 
 def as_struct(names: list[str], fields: list[Typed]) -> Typed:

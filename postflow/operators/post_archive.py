@@ -43,9 +43,13 @@ def merge_records(
     A record applies if the post is new or the record was published after the row's
     ``updated_at``, so a stale message never overwrites newer data and a rerun changes
     nothing. Only the changed rows are written, marked ``inserted`` or ``updated``.
+
+    The archive is first narrowed to the posts in question. If they are few enough to be
+    broadcast, it is scanned but never shuffled.
     """
     version = archive.version()
-    sent = current_posts(messages, content_topic, info_topic).alias("sent")
+    sent = materialize(current_posts(messages, content_topic, info_topic), "sent-posts")
+    stored = archive.read(version).join(sent.select("id"), "id", "left_semi")
     stored_at = F.col("stored.updated_at")
 
     def applied(time_name: str) -> Column:
@@ -54,12 +58,11 @@ def merge_records(
 
     def merged(names: list[str], time: Column) -> list[Column]:
         return [
-            F.when(time.isNotNull(), F.col(f"sent.{name}")).otherwise(F.col(f"stored.{name}")).alias(name)
-            for name in names
+            F.when(time.isNull(), F.col(f"stored.{n}")).otherwise(F.col(f"sent.{n}")).alias(n) for n in names
         ]
 
     content_time, info_time = applied("content_time"), applied("info_time")
-    changes = sent.join(archive.read(version).alias("stored"), "id", "left").select(
+    changes = sent.alias("sent").join(stored.alias("stored"), "id", "left").select(
         "id",
         *merged(CONTENT.names[1:], content_time),
         *merged(INFO.names[1:], info_time),
@@ -76,7 +79,8 @@ def honour_delete_notices(archive: KeyedTable, lines: DataFrame) -> int:
     next ``compact``.
     """
     version = archive.version()
-    named = archive.read(version).select("id").join(deleted_ids(lines), "id", "left_semi")
+    deleted = materialize(deleted_ids(lines), "deleted-ids")
+    named = archive.read(version).select("id").join(deleted, "id", "left_semi")
     blanks = {f.name: F.lit(None).cast(f.dataType) for f in ARCHIVED_POST if f.name != "id"}
     return archive.commit(named.withColumns({**blanks, CHANGE: F.lit(DELETED)}), version)
 

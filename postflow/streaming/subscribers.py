@@ -113,7 +113,7 @@ def receive_records(
 ) -> StreamingQuery:
     """Decode each unread message under the table's record schema. Bad ones are flagged and kept."""
     decoded = decode_records(subscription.select(messages), table.schema["record"].dataType)
-    return to_table(decoded.select(*table.schema.names), table, run, compact=False)
+    return to_table(decoded.select(*table.schema.names), table, run)
 
 
 def refilter_content(
