@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from argparse import Namespace
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from postflow.cli.options import (
     KEYWORD,
     MESSAGE_SOURCE,
@@ -31,7 +36,7 @@ _NAME = required("--name", "name of this publication; submitting it again adds n
 
 
 @command(*_PUBLISHER, TOPIC, KEYWORD)
-def publish_text(spark, args):
+def publish_text(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the one-line text of every post that mentions a keyword.
 
     The bad lines of a raw feed go to the topic feed_quarantine.
@@ -46,7 +51,7 @@ def publish_text(spark, args):
     required("--info-topic", "topic for id, counts, language and country"),
     KEYWORD,
 )
-def publish_records(spark, args):
+def publish_records(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish every post that mentions a keyword as two JSON records, keyed by its id.
 
     The bad lines of a raw feed go to the topic feed_quarantine.
@@ -58,7 +63,7 @@ def publish_records(spark, args):
 
 
 @command(*_PUBLISHER, ROUTES)
-def publish_routes(spark, args):
+def publish_routes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish each post to every topic that has a matching keyword."""
     topics = KeywordMatcher(read_parquet(spark, args.routes, ROUTE), label="topic")
     store = TopicStore(spark, args.destination)
@@ -66,21 +71,21 @@ def publish_routes(spark, args):
 
 
 @command(*_PUBLISHER, TOPIC, KEYWORD, STATE_PARTITIONS)
-def publish_once(spark, args):
+def publish_once(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish each matching post once, however often the feed delivers it."""
     statuses, store = status_stream(spark, args), TopicStore(spark, args.destination)
     return publishers.publish_first_deliveries(statuses, store, args.topic, args.keyword, run_of(args))
 
 
 @command(*_PUBLISHER, TOPIC, KEYWORD)
-def publish_fresh(spark, args):
+def publish_fresh(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish matching posts, sending late and undated ones to side topics."""
     statuses, store = status_stream(spark, args), TopicStore(spark, args.destination)
     return publishers.publish_by_lateness(statuses, store, args.topic, args.keyword, run_of(args))
 
 
 @command(STATUS_SOURCE, STORE, TOPIC, KEYWORD, _NAME)
-def backfill(spark, args):
+def backfill(spark: SparkSession, args: Namespace) -> None:
     """Append the matching stored posts to a text topic, all at once."""
     texts = publishing.matching_texts(read_parquet(spark, args.source, STATUS), args.topic, args.keyword)
     _publish_named(spark, args, texts)
@@ -93,23 +98,23 @@ def backfill(spark, args):
     required("--end", "first publish time not to replay", type=instant),
     _NAME,
 )
-def replay(spark, args):
+def replay(spark: SparkSession, args: Namespace) -> None:
     """Republish a time range of every topic to <topic>_replay."""
     _publish_named(spark, args, publishing.replayed(read_messages(spark, args.source), args.start, args.end))
 
 
 @command(required("--source", "folder of raw feed files"), STORE, _NAME)
-def retract(spark, args):
+def retract(spark: SparkSession, args: Namespace) -> None:
     """Mark the posts that the feed has deleted as deleted on the store's record topics."""
     marks = publishing.deletion_marks(read_messages(spark, args.destination), read_feed(spark, args.source))
     _publish_named(spark, args, marks)
 
 
-def _quarantine(args) -> str | None:
+def _quarantine(args: Namespace) -> str | None:
     return publishing.QUARANTINE_TOPIC if args.raw_feed else None
 
 
-def _publish_named(spark, args, messages) -> None:
+def _publish_named(spark: SparkSession, args: Namespace, messages: DataFrame) -> None:
     is_new = TopicStore(spark, args.destination).publish(messages, args.name)
     print(f"{args.name} is published" if is_new else f"{args.name} was published before; nothing is added")
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from argparse import Namespace
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postflow.cli.options import (
@@ -31,7 +35,7 @@ _NAMED_SCHEMAS = {"content": CONTENT_RECORD, "info": INFO_RECORD}
 
 
 @command(MESSAGE_SOURCE, TOPIC, _EXPORT, *STREAMING)
-def export(spark, args):
+def export(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Subscribe to a topic and write its messages to text files, one per line.
 
     Under the same progress a later run adds the new messages. Under new progress it starts a
@@ -44,7 +48,7 @@ def export(spark, args):
 
 
 @command(MESSAGE_SOURCE, TOPIC, _EXPORT)
-def export_ordered(spark, args):
+def export_ordered(spark: SparkSession, args: Namespace) -> None:
     """Export a whole topic to files that, joined by name, are in topic order."""
     files = LineFiles(spark, args.destination)
     print(f"exported to {upkeep.export_ordered(read_messages(spark, args.source), args.topic, files)}")
@@ -53,7 +57,7 @@ def export_ordered(spark, args):
 @command(
     MESSAGE_SOURCE, TOPIC, required("--schema", "content, info, or any schema as DDL"), TABLE, *STREAMING
 )
-def receive(spark, args):
+def receive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Subscribe to a topic of JSON records and keep them in a typed table."""
     schema = _NAMED_SCHEMAS.get(args.schema) or StructType.fromDDL(args.schema)
     reader = Subscription(args.topic, args.mode)
@@ -62,7 +66,7 @@ def receive(spark, args):
 
 
 @command(MESSAGE_SOURCE, SUBSCRIPTIONS, required("--destination", "folder of inboxes"), *CADENCE)
-def subscribe(spark, args):
+def subscribe(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Run every configured subscription, each delivering to an inbox of its own."""
     readers, _ = subscribers.configured_subscriptions(read_parquet(spark, args.subscriptions, SUBSCRIPTION))
     messages = message_stream(spark, args)
@@ -71,7 +75,7 @@ def subscribe(spark, args):
 
 
 @command(MESSAGE_SOURCE, required("--content-topic", "topic to read"), STORE, TOPIC, KEYWORD, *STREAMING)
-def refilter(spark, args):
+def refilter(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Derive a text topic from a content topic with a second keyword."""
     reader, store = Subscription(args.content_topic, args.mode), TopicStore(spark, args.destination)
     return subscribers.refilter_content(
@@ -80,7 +84,7 @@ def refilter(spark, args):
 
 
 @command(MESSAGE_SOURCE, STORE, *STREAMING)
-def validate(spark, args):
+def validate(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Copy the sound record messages, and divert the others to the topic dead_letters."""
     store = TopicStore(spark, args.destination)
     return subscribers.validate_records(message_stream(spark, args), store, run_of(args))

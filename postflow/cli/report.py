@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import argparse
+from argparse import Namespace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from postflow.cli.options import command, optional, required
 from postflow.queries.catalog import QUERIES
@@ -18,12 +18,12 @@ OUTPUT = optional("--output", "new Parquet folder for the whole result; otherwis
     required("--data", "folder that holds <table>.parquet"),
     OUTPUT,
 )
-def query(spark, args):
+def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of tables."""
     emit(QUERIES[args.name](spark, args.data), args)
 
 
-def emit(rows: DataFrame, args: argparse.Namespace) -> None:
+def emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         write_parquet(rows, args.output)
     else:

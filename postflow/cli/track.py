@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from argparse import Namespace
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from postflow.cli.options import (
     KEYWORD,
     MESSAGE_SOURCE,
@@ -41,14 +46,14 @@ _READERS = {
 
 
 @command(*_FROM_STATUSES, KEYWORD, STATE_PARTITIONS)
-def track_windows(spark, args):
+def track_windows(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count posts and keyword matches per ten minutes and language."""
     table = keyword_traffic.window_table(spark, args.destination)
     return keyword_traffic.count_windows(status_stream(spark, args), table, args.keyword, run_of(args))
 
 
 @command(*_FROM_STATUSES, ROUTES)
-def track_spikes(spark, args):
+def track_spikes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Raise an alert when a keyword's hourly traffic jumps."""
     keywords = KeywordMatcher(read_parquet(spark, args.routes, ROUTE))
     alerts = keyword_traffic.alert_table(spark, args.destination)
@@ -56,14 +61,14 @@ def track_spikes(spark, args):
 
 
 @command(*_FROM_STATUSES, STATE_PARTITIONS)
-def track_hashtags(spark, args):
+def track_hashtags(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Rank hashtags by their authors over a sliding hour."""
     table = hashtags.ranking_table(spark, args.destination)
     return hashtags.track_hashtags(status_stream(spark, args), table, run_of(args))
 
 
 @command(*_FROM_STATUSES, STATE_PARTITIONS)
-def track_sessions(spark, args):
+def track_sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Group each author's posts into sessions of continuous activity."""
     table = sessions.session_table(spark, args.destination)
     return sessions.track_sessions(status_stream(spark, args), table, run_of(args))
@@ -74,7 +79,7 @@ def track_sessions(spark, args):
     optional("--content-topic", "topic of content records", default=CONTENT_TOPIC),
     _INFO_TOPIC,
 )
-def track_pairs(spark, args):
+def track_pairs(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Join content and info messages of one post within ten minutes."""
     messages, table = message_stream(spark, args), record_join.pair_table(spark, args.destination)
     content, info = of_topics(messages, args.content_topic), of_topics(messages, args.info_topic)
@@ -82,7 +87,7 @@ def track_pairs(spark, args):
 
 
 @command(*_FROM_MESSAGES, _INFO_TOPIC)
-def track_counts(spark, args):
+def track_counts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each post's current favourite and retweet counts."""
     reader = Subscription(args.info_topic, args.mode)
     table = latest_counts.count_table(spark, args.destination)
@@ -94,7 +99,7 @@ def track_counts(spark, args):
     required("--table", "folder of the table"),
     OUTPUT,
 )
-def show(spark, args):
+def show(spark: SparkSession, args: Namespace) -> None:
     """Show the present state of a tracked table, or write it to Parquet."""
     emit(_READERS[args.kind](spark, args.table), args)
 

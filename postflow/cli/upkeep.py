@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from argparse import Namespace
 from datetime import timedelta
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from postflow.cli.options import (
     KEYWORD,
     MESSAGE_SOURCE,
@@ -33,26 +37,26 @@ _POST_ARCHIVE = required("--archive", "folder of the post archive")
 
 
 @command(required("--source", "Parquet table of feed lines"), TABLE)
-def ingest(spark, args):
+def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load stored feed lines into a typed table, with the bad ones in quarantine."""
     feed.ingest_feed(read_parquet(spark, args.source, FEED_LINE), feed.feed_table(spark, args.destination))
 
 
 @command(STATUS_SOURCE, required("--destination", "new folder for both tables"), KEYWORD)
-def split_tables(spark, args):
+def split_tables(spark: SparkSession, args: Namespace) -> None:
     """Write the posts that mention a keyword as a content and an info table."""
     post_archive.write_record_tables(read_parquet(spark, args.source, STATUS), args.keyword, args.destination)
 
 
 @command(MESSAGE_SOURCE, TABLE, *STREAMING)
-def archive(spark, args):
+def archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append all messages to an archive that can be compacted, expired and rewritten."""
     table = MessageArchive(spark, args.destination)
     return subscribers.archive_messages(message_stream(spark, args), table, run_of(args))
 
 
 @command(_MESSAGE_ARCHIVE)
-def compact(spark, args):
+def compact(spark: SparkSession, args: Namespace) -> None:
     """Keep only the newest message of each key in a message archive."""
     upkeep.compact_archive(MessageArchive(spark, args.archive))
 
@@ -62,20 +66,20 @@ def compact(spark, args):
     SUBSCRIPTIONS,
     optional("--hours", "retention period", type=positive, default=upkeep.RETENTION // HOUR),
 )
-def expire(spark, args):
+def expire(spark: SparkSession, args: Namespace) -> None:
     """Drop old messages that no subscription waits for from a message archive."""
     subscriptions = read_parquet(spark, args.subscriptions, SUBSCRIPTION)
     upkeep.expire_archive(MessageArchive(spark, args.archive), subscriptions, timedelta(hours=args.hours))
 
 
 @command(_MESSAGE_ARCHIVE)
-def rewrite_by_day(spark, args):
+def rewrite_by_day(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a message archive's small files into large ones, by topic and day."""
     upkeep.lay_out_by_day(MessageArchive(spark, args.archive))
 
 
 @command(MESSAGE_SOURCE, _POST_ARCHIVE)
-def merge_posts(spark, args):
+def merge_posts(spark: SparkSession, args: Namespace) -> None:
     """Merge the newest content and info records into the post archive."""
     post_archive.merge_records(
         post_archive.post_archive(spark, args.archive), read_messages(spark, args.source)
@@ -87,7 +91,7 @@ def merge_posts(spark, args):
     _POST_ARCHIVE,
     optional("--compact", "also write the table anew without the removed rows", action="store_true"),
 )
-def delete_posts(spark, args):
+def delete_posts(spark: SparkSession, args: Namespace) -> None:
     """Remove the posts that the feed's delete notices name from the post archive."""
     table = post_archive.post_archive(spark, args.archive)
     post_archive.honour_delete_notices(table, read_feed(spark, args.source))
@@ -96,7 +100,7 @@ def delete_posts(spark, args):
 
 
 @command(required("--table", "folder of an archive or tracked table"))
-def superseded(spark, args):
+def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a table no longer needs, for the storage's retention job."""
     for path in Table(spark, args.table, record()).superseded():
         print(path)

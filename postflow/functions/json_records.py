@@ -33,6 +33,8 @@ from postflow.schemas import LONG, STRING, extended, record
 # The types of which from_json accepts no value that the strict rules reject.
 _SAFE_TYPES = (T.IntegralType, T.BooleanType, T.FloatType, T.DoubleType)
 
+_SEAL = "_seal"
+_WITH_NULLS = {"ignoreNullFields": "false"}
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -45,7 +47,7 @@ _NOT_A_STRING = r"^(?:[\[{]|-?\d[\d.eE+-]*\z|true\z|false\z)"
 
 def record_json(value: Column, schema: T.StructType) -> Column:
     """The JSON text of a struct column."""
-    return F.to_json(_with_epoch_millis(value, schema), {"ignoreNullFields": "false"})
+    return F.to_json(_with_epoch_millis(value, schema), _WITH_NULLS)
 
 
 def _with_epoch_millis(value: Column, data_type: T.DataType) -> Column:
@@ -90,7 +92,8 @@ def read_record(text: Column, schema: T.StructType, iso_times: bool = False) ->
             return careful
 
         def trusted(sent: Column) -> Column:
-            value, is_certain = _from_sent(sent, schema, iso_times)
+            is_verbatim = F.to_json(sent.dropFields(_SEAL), _WITH_NULLS) == source
+            value, is_certain = _from_sent(sent, schema, iso_times, is_verbatim)
             quick = result(F.lit(True), F.lit(True), value)
             return F.when(sent.isNotNull() & is_certain, quick).otherwise(careful)
 
@@ -112,25 +115,29 @@ def _as_sent(data_type: T.DataType, iso_times: bool) -> T.DataType | None:
 def _quick_parse(text: Column, schema: T.StructType) -> Column:
     """The one object in ``text``, sealed as in ``json_object``, or null after any complaint."""
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    envelope = record(items=T.ArrayType(extended(schema, _seal=LONG)), error=STRING)
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]}"))
+    envelope = record(items=T.ArrayType(extended(schema, **{_SEAL: LONG})), error=STRING)
 
     def unsealed(parsed: Column) -> Column:
-        is_sealed = F.get(parsed["items"], 1)["_seal"] == seal
+        is_sealed = F.get(parsed["items"], 1)[_SEAL] == seal
         return F.when(parsed["error"].isNull() & is_sealed, parsed["items"][0])
 
     return let(F.from_json(sealed, envelope, _STANDARD_JSON), unsealed)
 
 
-def _from_sent(sent: Column, data_type: T.DataType, iso_times: bool) -> Typed:
-    """What ``from_json`` read, in its final type. It ``fits`` only if that is certain."""
+def _from_sent(sent: Column, data_type: T.DataType, iso_times: bool, is_verbatim: Column) -> Typed:
+    """What ``from_json`` read, in its final type. It ``fits`` only if that is certain.
+
+    A string that looks like another JSON value may have been one. It is certain all the same
+    if the record ``is_verbatim``: written out again, it gives exactly the text that was read.
+    """
     if isinstance(data_type, T.StructType):
-        fields = [_from_sent(sent[f.name], f.dataType, iso_times) for f in data_type]
+        fields = [_from_sent(sent[f.name], f.dataType, iso_times, is_verbatim) for f in data_type]
         struct, fits = as_struct(data_type.names, fields)
         return Typed(F.when(sent.isNotNull(), struct), fits)
     if isinstance(data_type, TIMESTAMP_TYPES):
         instant = as_timestamp(sent, data_type, iso_times)
         return Typed(instant, sent.isNull() | instant.isNotNull())
     if isinstance(data_type, T.StringType):
-        return Typed(sent, sent.isNull() | ~sent.rlike(_NOT_A_STRING))
+        return Typed(sent, sent.isNull() | ~sent.rlike(_NOT_A_STRING) | is_verbatim)
     return Typed(sent, F.lit(True))

@@ -23,8 +23,9 @@ WRITE_SETTINGS = {
 # partitions instead of sorting its rows.
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
-# Parquet's usual row-group size. A smaller file cannot be split among tasks.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Input within both limits has too few row groups for Spark to split it among many tasks.
+SMALL_FILES = 4
+SMALL_BYTES = 256 * 1024 * 1024
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -69,16 +70,15 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def is_small(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds too few row groups to keep even half of the cores busy."""
-    files = spark.sparkContext.defaultParallelism // 2
-    size = Location(spark, path).size_if_few_files(files)
-    return size is not None and size <= files * ROW_GROUP_BYTES
+    """Whether ``path`` is just a few small files."""
+    size = Location(spark, path).size_if_few_files(SMALL_FILES)
+    return size is not None and size <= SMALL_BYTES
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal the rows of a few small files out to all cores, ahead of heavy per-row work.
 
-    Input that Spark can split by itself is left alone, so this shuffle cannot grow with the data.
+    Larger input is left for Spark to split, so this shuffle cannot grow with the data.
     """
     spark = rows.sparkSession
     return rows.repartition(spark.sparkContext.defaultParallelism) if is_small(spark, path) else rows

@@ -66,6 +66,7 @@ EDGE_PAYLOADS = [
     *[b'{"Id":1}' + trailer for trailer in TRAILERS],
     *[b'{"Id":%s,"n":%s,"s":"kept"}' % (number, number) for number in NUMBERS],
     *[b'{"Id":%d}' % number for number in LIMITS],
+    *[b'{"Id":1,"n":null,"s":%s}' % string for string in STRINGS],
     *[b' {"Id":1,"s":%s}' % string for string in [*STRINGS, b'"\\ud83d\\ude00"']],
 ]
 

@@ -11,7 +11,7 @@ from postflow.queries import reports
 from postflow.queries.catalog import QUERIES
 from postflow.queries.workspace import Workspace
 from postflow.session import settings
-from postflow.sources.parquet import spread_if_small
+from postflow.sources.parquet import SMALL_FILES, spread_if_small
 from postflow.sources.topics import TopicStore, of_topics
 from tests.support import plan_of
 
@@ -92,7 +92,7 @@ def test_reports_need_no_cross_join_python_or_growing_broadcast(spark, small_dat
 
 def test_only_a_few_small_files_are_spread(spark, tmp_path):
     rows = spark.range(100)
-    for files, is_spread in ((1, True), (spark.sparkContext.defaultParallelism + 1, False)):
+    for files, is_spread in ((1, True), (SMALL_FILES + 1, False)):
         path = str(tmp_path / str(files))
         rows.repartition(files).write.parquet(path)
         assert (spread_if_small(rows, path) is not rows) == is_spread
