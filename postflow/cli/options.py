@@ -26,22 +26,39 @@ Option = tuple[str, dict]
 
 @dataclass(frozen=True)
 class Command:
-    """A function of ``(spark, args)`` and its options. Its name and docstring are the help."""
+    """A function of ``(spark, args)`` and its options. It returns any streams that it started."""
 
+    name: str
+    description: str
     function: Callable
     options: tuple[Option, ...]
 
     def add_to(self, commands) -> None:
-        description = inspect.getdoc(self.function)
-        name = self.function.__name__.replace("_", "-")
-        parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = self.description.splitlines()[0].replace("%", "%%")
+        parser = commands.add_parser(self.name, help=summary, description=self.description)
         for flag, details in self.options:
             parser.add_argument(flag, **details)
-        parser.set_defaults(command=self.function, job=name)
+        parser.set_defaults(command=self.function, job=self.name)
+
+
+@dataclass(frozen=True)
+class Group:
+    """Commands under a common first word."""
+
+    name: str
+    description: str
+    commands: tuple[Command, ...]
+
+    def add_to(self, commands) -> None:
+        parser = commands.add_parser(self.name, help=self.description, description=self.description)
+        members = parser.add_subparsers(metavar="NAME", required=True)
+        for member in self.commands:
+            member.add_to(members)
 
 
 def command(*options: Option) -> Callable[[Callable], Command]:
-    return lambda function: Command(function, options)
+    """Make a function a command, named after it and described by its docstring."""
+    return lambda run: Command(run.__name__.replace("_", "-"), inspect.getdoc(run), run, options)
 
 
 def required(flag: str, help: str, **details) -> Option:
@@ -99,9 +116,8 @@ def run_of(args: argparse.Namespace, subscription: Subscription | None = None) -
     root, interval = args.progress or f"{args.destination}/_progress", timedelta(seconds=args.interval)
     if subscription:
         return subscription.run(root, args.until_drained, interval)
-    return Run(
-        f"{root}/{args.job}", args.until_drained, interval, args.mode, getattr(args, "state_partitions", None)
-    )
+    state_partitions = getattr(args, "state_partitions", None)
+    return Run(f"{root}/{args.job}", args.until_drained, interval, args.mode, state_partitions)
 
 
 def status_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

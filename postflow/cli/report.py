@@ -1,18 +1,107 @@
-"""The command that runs the ready-made queries."""
+"""Commands that compute a result and show it or write it to Parquet."""
 
 from __future__ import annotations
 
 from argparse import Namespace
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from postflow.cli.options import command, optional, required
+from postflow import schemas
+from postflow.cli import options
+from postflow.cli.options import Command, Group, Option, command, instant, optional, required
+from postflow.operators import (
+    countries,
+    feed,
+    keyword_reports,
+    mentions,
+    post_reports,
+    record_reports,
+    records,
+    retweets,
+    themes,
+    topic_reports,
+)
 from postflow.queries.catalog import QUERIES
-from postflow.sources.parquet import write_parquet
+from postflow.sources.parquet import read_parquet, write_parquet
+from postflow.sources.topics import read_messages
 
 OUTPUT = optional("--output", "new Parquet folder for the whole result; otherwise its head is shown")
 
 
+@dataclass(frozen=True)
+class Input:
+    """An option, and how its value becomes an argument of a report."""
+
+    option: Option
+    load: Callable[[SparkSession, Namespace], DataFrame | datetime | str]
+
+
+def _table(option: Option, schema: StructType) -> Input:
+    name = option[0].removeprefix("--")
+    return Input(option, lambda spark, args: read_parquet(spark, getattr(args, name), schema))
+
+
+STATUSES = _table(options.STATUS_SOURCE, schemas.STATUS)
+FEED_LINES = _table(required("--source", "Parquet table of feed lines"), schemas.FEED_LINE)
+ROUTES = _table(options.ROUTES, schemas.ROUTE)
+SUBSCRIPTIONS = _table(options.SUBSCRIPTIONS, schemas.SUBSCRIPTION)
+MESSAGES = Input(options.MESSAGE_SOURCE, lambda spark, args: read_messages(spark, args.source))
+KEYWORD = Input(options.KEYWORD, lambda _, args: args.keyword)
+SPLIT_AT = Input(
+    required("--split-at", "learn from the posts before this time, and judge the rest", type=instant),
+    lambda _, args: args.split_at,
+)
+
+
+def _report(name: str, compute: Callable[..., DataFrame], *inputs: Input) -> Command:
+    """The ready-made query ``name``, on paths and with a keyword of the user's choice."""
+
+    def run(spark: SparkSession, args: Namespace) -> None:
+        emit(compute(*[given.load(spark, args) for given in inputs]), args)
+
+    return Command(name, QUERIES[name].__doc__, run, (*[given.option for given in inputs], OUTPUT))
+
+
+report = Group(
+    "report",
+    "Report on a feed, its keywords and authors, or on topics.",
+    (
+        _report("feed_hourly_health", feed.hourly_health, FEED_LINES),
+        _report("status_field_profile", post_reports.field_profile, STATUSES),
+        _report("topic_throughput", topic_reports.hourly_throughput, MESSAGES),
+        _report("topic_silences", topic_reports.silences, MESSAGES),
+        _report("subscription_backlog", topic_reports.backlog, SUBSCRIPTIONS, MESSAGES),
+        _report("producer_retries", topic_reports.retries_by_producer, MESSAGES),
+        _report("text_payload_audit", topic_reports.audit_text_payloads, MESSAGES),
+        _report("approx_publish_lag", record_reports.publish_lag, MESSAGES),
+        _report("reconcile_record_topics", record_reports.reconcile_pairs, MESSAGES),
+        _report("payload_field_drift", record_reports.field_drift, MESSAGES),
+        _report("count_history", record_reports.count_versions, MESSAGES),
+        _report("rejoin_record_topics", records.rejoined_posts, MESSAGES),
+        _report("matching_tokens", keyword_reports.caught_tokens, STATUSES, KEYWORD),
+        _report("keyword_daily_yield", keyword_reports.daily_yield, STATUSES, ROUTES),
+        _report("keyword_overlap", keyword_reports.overlaps, STATUSES, ROUTES),
+        _report("approx_keyword_reach", keyword_reports.reach, STATUSES, ROUTES),
+        _report("suggest_keywords", keyword_reports.suggestions, STATUSES, KEYWORD),
+        _report("approx_frequent_tokens", keyword_reports.frequent_tokens, STATUSES),
+        _report("engagement_rollup", post_reports.engagement_totals, STATUSES, KEYWORD),
+        _report("top_posts", post_reports.most_engaging, STATUSES, KEYWORD),
+        _report("author_summary", post_reports.author_output, STATUSES, KEYWORD),
+        _report("mention_rank", lambda rows: mentions.influence(mentions.mention_links(rows)), STATUSES),
+        _report(
+            "mention_groups", lambda rows: mentions.connected_groups(mentions.mention_links(rows)), STATUSES
+        ),
+        _report("predict_retweets", retweets.retweet_chances, STATUSES, SPLIT_AT),
+        _report("infer_country", countries.likely_countries, STATUSES, SPLIT_AT),
+        _report("discover_themes", lambda *given: themes.find_themes(*given).summary(), STATUSES, KEYWORD),
+    ),
+)
+
+
 @command(
     ("name", {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"}),
     required("--data", "folder that holds <table>.parquet"),
@@ -30,4 +119,4 @@ def emit(rows: DataFrame, args: Namespace) -> None:
         rows.show(truncate=80)
 
 
-COMMANDS = (query,)
+COMMANDS = (report, query)

@@ -25,7 +25,7 @@ from postflow.cli.options import (
 from postflow.functions.times import HOUR
 from postflow.operators import feed, post_archive, upkeep
 from postflow.operators.upkeep import MessageArchive
-from postflow.schemas import FEED_LINE, STATUS, SUBSCRIPTION, record
+from postflow.schemas import ARCHIVED_POST, FEED_LINE, STATUS, SUBSCRIPTION, record, require_columns
 from postflow.sources.feed import read_feed
 from postflow.sources.parquet import read_parquet
 from postflow.sources.tables import Table
@@ -78,12 +78,18 @@ def rewrite_by_day(spark: SparkSession, args: Namespace) -> None:
     upkeep.lay_out_by_day(MessageArchive(spark, args.archive))
 
 
+@command(required("--source", "Parquet table with one row per post"), _POST_ARCHIVE)
+def load_posts(spark: SparkSession, args: Namespace) -> None:
+    """Make an existing table of posts the content of the post archive."""
+    posts = require_columns(read_parquet(spark, args.source, ARCHIVED_POST), *ARCHIVED_POST.names)
+    post_archive.post_table(spark, args.archive).replace(posts)
+
+
 @command(MESSAGE_SOURCE, _POST_ARCHIVE)
 def merge_posts(spark: SparkSession, args: Namespace) -> None:
     """Merge the newest content and info records into the post archive."""
-    post_archive.merge_records(
-        post_archive.post_archive(spark, args.archive), read_messages(spark, args.source)
-    )
+    table = post_archive.post_table(spark, args.archive)
+    post_archive.merge_records(table, read_messages(spark, args.source))
 
 
 @command(
@@ -93,7 +99,7 @@ def merge_posts(spark: SparkSession, args: Namespace) -> None:
 )
 def delete_posts(spark: SparkSession, args: Namespace) -> None:
     """Remove the posts that the feed's delete notices name from the post archive."""
-    table = post_archive.post_archive(spark, args.archive)
+    table = post_archive.post_table(spark, args.archive)
     post_archive.honour_delete_notices(table, read_feed(spark, args.source))
     if args.compact:
         table.compact()
@@ -113,6 +119,7 @@ COMMANDS = (
     compact,
     expire,
     rewrite_by_day,
+    load_posts,
     merge_posts,
     delete_posts,
     superseded,

@@ -27,7 +27,7 @@ INSERTED = "inserted"
 UPDATED = "updated"
 
 
-def post_archive(spark: SparkSession, path: str) -> KeyedTable:
+def post_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table with one row per post, holding both of its records."""
     return KeyedTable(spark, path, ARCHIVED_POST, ["id"])
 

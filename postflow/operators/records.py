@@ -81,6 +81,19 @@ def current_posts(
     return content.join(info, "id", "full")
 
 
+def rejoined_posts(
+    messages: DataFrame, content_topic: str = CONTENT_TOPIC, info_topic: str = INFO_TOPIC
+) -> DataFrame:
+    """``current_posts`` for readers, who only need to know which of the records exist."""
+    return current_posts(messages, content_topic, info_topic).select(
+        "id",
+        F.col("content_time").isNotNull().alias("has_content"),
+        F.col("info_time").isNotNull().alias("has_info"),
+        *CONTENT.names[1:],
+        *INFO.names[1:],
+    )
+
+
 def with_faults(
     messages: DataFrame, schemas: Mapping[str, StructType] = RECORD_SCHEMAS, key_field: str = "Id"
 ) -> DataFrame:

@@ -128,10 +128,4 @@ def dead_letter_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejoin_record_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per post, from its last valid content and info messages."""
-    return records.current_posts(Workspace(spark, data_dir).table("topic_messages")).select(
-        "id",
-        F.col("content_time").isNotNull().alias("has_content"),
-        F.col("info_time").isNotNull().alias("has_info"),
-        *CONTENT.names[1:],
-        *INFO.names[1:],
-    )
+    return records.rejoined_posts(Workspace(spark, data_dir).table("topic_messages"))

@@ -91,6 +91,6 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _copied_post_archive(work: Workspace) -> KeyedTable:
-    archive = post_archive.post_archive(work.spark, work.path("posts"))
+    archive = post_archive.post_table(work.spark, work.path("posts"))
     archive.replace(work.table("post_archive"))
     return archive

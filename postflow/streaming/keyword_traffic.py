@@ -14,7 +14,7 @@ from postflow.operators.keywords import KeywordMatcher
 from postflow.schemas import LONG, STRING, TIMESTAMP, record, require_columns
 from postflow.sources.tables import CHANGE, DELETED, FoldedTable, KeyedTable
 from postflow.streaming.run import Run
-from postflow.streaming.sinks import compact_if_due, for_each_batch, to_table
+from postflow.streaming.sinks import claim_table, compact_if_due, for_each_batch, to_table
 
 BASELINE_HOURS = 24
 
@@ -75,7 +75,7 @@ def watch_spikes(
     """
     require_columns(statuses, "text", "received_at")
     deliveries = statuses.select("text", "received_at").where(F.col("received_at").isNotNull())
-    run.claim(alerts.root)
+    claim_table(alerts, run)
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         stored = alerts.using(batch.sparkSession)

@@ -19,7 +19,7 @@ from postflow.operators.records import valid_content, valid_info
 from postflow.schemas import BOOLEAN, INT, LONG, STRING, record
 from postflow.sources.tables import FoldedTable, Table
 from postflow.streaming.run import Run
-from postflow.streaming.sinks import compact_if_due, for_each_batch
+from postflow.streaming.sinks import claim_table, compact_if_due, for_each_batch
 
 _PAIR = record(
     content_message_id=LONG,
@@ -63,7 +63,7 @@ def join_records(
             allowMissingColumns=True,
         )
     )
-    run.claim(table.root)
+    claim_table(table, run)
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         pairs = table.using(batch.sparkSession)

@@ -84,7 +84,7 @@ class Run:
         folder.write_once(lambda path: (Location(spark, path) / uuid.uuid4().hex).make_folder())
         return folder.names()[0]
 
-    def claim(self, destination: Location) -> None:
+    def claim(self, destination: Location, holds_batches: Callable[[], bool]) -> None:
         """Bind ``destination`` to this progress, or refuse if either is bound elsewhere.
 
         Sinks skip the batch numbers that they already hold. Under new progress an old
@@ -94,6 +94,8 @@ class Run:
         spark = destination.spark
         progress, owner = Location(spark, self.progress), destination / OWNER_FOLDER
         if not owner.exists():
+            if holds_batches():
+                raise ForeignDestination(f"{destination} holds batches that another job wrote")
             if (progress / "offsets" / "0").exists() or (progress / "commits").names():
                 raise ForeignDestination(f"{progress} records what was written to another destination")
             identity = self.identity(spark)

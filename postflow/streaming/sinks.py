@@ -24,7 +24,7 @@ BatchWrite = Callable[[DataFrame, int], bool]
 def to_topics(messages: DataFrame, store: TopicStore, run: Run) -> StreamingQuery:
     """Publish a stream of messages. All topics of a batch become visible together."""
     writer = stamped(messages).writeStream.format("parquet").partitionBy("topic")
-    run.claim(store.root)
+    claim_store(store, run)
     with settings(messages.sparkSession, UNSORTED_WRITE):
         return run.start(messages.sparkSession, writer.option("path", store.live.path))
 
@@ -33,7 +33,7 @@ def to_topics_by_batch(
     stream: DataFrame, store: TopicStore, run: Run, messages_of: Transform, mode: str = "append"
 ) -> StreamingQuery:
     """The same for messages that take batch operators, such as joins, to compute."""
-    run.claim(store.root)
+    claim_store(store, run)
     identity = run.identity(stream.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> bool:
@@ -51,7 +51,7 @@ def to_table(
     compact: bool = True,
 ) -> StreamingQuery:
     """Write ``delta_of`` each batch to ``table`` as one step, and ``compact`` it now and then."""
-    run.claim(table.root)
+    claim_table(table, run)
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         written = table.write_step(delta_of(batch), batch_id)
@@ -62,6 +62,16 @@ def to_table(
     return for_each_batch(stream, run, write, mode)
 
 
+def claim_store(store: TopicStore, run: Run) -> None:
+    """Make ``run`` the store's one streaming publisher."""
+    run.claim(store.root, lambda: bool((store.live / "_spark_metadata").names()))
+
+
+def claim_table(table: Table, run: Run) -> None:
+    """Make ``run`` the one writer of the table's steps."""
+    run.claim(table.root, lambda: table.has_step(0))
+
+
 def compact_if_due(table: Table) -> None:
     """Compact ``table`` if enough steps lie on top of its layers."""
     if len(table.version().steps) >= COMPACT_EVERY:

@@ -111,7 +111,7 @@ def test_from_the_raw_feed_to_archives(spark, postflow, tmp_path, raw_feed, caps
 
     postflow("merge-posts --source ~/topics --archive ~/posts")
     postflow("delete-posts --source ~/feed --archive ~/posts --compact")
-    posts = post_archive.post_archive(spark, tmp_path / "posts").read()
+    posts = post_archive.post_table(spark, tmp_path / "posts").read()
     assert_same(posts.select("id", "screen_name", "retweet_count"), [(1, "ann", 2)])
 
     postflow("retract --source ~/feed --destination ~/topics --name deletions")
@@ -174,6 +174,9 @@ def test_the_other_publishers_and_loaders(spark, postflow, tmp_path, awkward_dat
     postflow("ingest --source @feed_lines --destination ~/feed")
     assert feed.ingested_statuses(feed.feed_table(spark, tmp_path / "feed")).count() > 0
 
+    postflow("load-posts --source @post_archive --archive ~/posts")
+    assert post_archive.post_table(spark, tmp_path / "posts").read().count() > 0
+
     postflow("split-tables --source @statuses --destination ~/split --keyword stream")
     content, info = post_archive.read_record_tables(spark, tmp_path / "split")
     assert content.count() == info.count() > 0
@@ -182,3 +185,27 @@ def test_the_other_publishers_and_loaders(spark, postflow, tmp_path, awkward_dat
 def test_a_query_is_written_whole(spark, postflow, tmp_path, awkward_data):
     postflow(f"query top_posts --data {awkward_data} --output ~/result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), reports_sql.TOP_POSTS, awkward_data)
+
+
+@pytest.mark.parametrize(
+    "line, sql",
+    [
+        ("matching_tokens --source @statuses --keyword stream", reports_sql.MATCHING_TOKENS),
+        ("keyword_overlap --source @statuses --routes @keyword_routes", reports_sql.KEYWORD_OVERLAP),
+        (
+            "subscription_backlog --source @topic_messages --subscriptions @subscriptions",
+            reports_sql.SUBSCRIPTION_BACKLOG,
+        ),
+    ],
+    ids=["keyword", "routes", "subscriptions"],
+)
+def test_reports_take_their_inputs_from_options(spark, postflow, tmp_path, awkward_data, line, sql):
+    postflow(f"report {line} --output ~/result")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sql, awkward_data)
+
+
+@pytest.mark.parametrize("line", ["--help", "report --help", "report approx_frequent_tokens --help"])
+def test_help_is_shown(postflow, capsys, line):
+    with pytest.raises(SystemExit) as stopped:
+        postflow(line)
+    assert stopped.value.code == 0 and capsys.readouterr().out.startswith("usage:")

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.errors import ConcurrentUpdate
+from postflow.errors import ConcurrentUpdate, ForeignDestination
 from postflow.operators import feed, post_archive, upkeep
 from postflow.operators.upkeep import MessageArchive
 from postflow.queries.workspace import Workspace
@@ -32,7 +32,7 @@ def archive(spark, tmp_path, awkward_data):
 
 @pytest.fixture
 def posts(spark, tmp_path, work):
-    table = post_archive.post_archive(spark, tmp_path / "posts")
+    table = post_archive.post_table(spark, tmp_path / "posts")
     table.replace(work.table("post_archive"))
     return table
 
@@ -53,6 +53,16 @@ def test_each_rewritten_file_is_one_topic_and_day_in_topic_order(archive, work):
     assert_laid_out_by_day(archive)
 
 
+def test_a_stream_and_batch_jobs_cannot_both_number_the_steps(spark, tmp_path, archive, work):
+    messages = upkeep.with_day(work.table("topic_messages"))
+    with pytest.raises(ForeignDestination):
+        archive.commit(messages)
+    loaded = MessageArchive(spark, tmp_path / "loaded")
+    loaded.commit(messages)
+    with pytest.raises(ForeignDestination):
+        subscribers.archive_messages(work.stream("topic_messages"), loaded, drain(tmp_path, "late"))
+
+
 def test_a_later_rewrite_touches_only_the_new_messages(spark, tmp_path, work):
     archive, messages = MessageArchive(spark, tmp_path), work.table("topic_messages")
     is_old = F.col("message_id") < 4000
