@@ -17,7 +17,7 @@ def stream_keyword_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = keyword_traffic.window_table(spark, work.path("windows"))
     keyword_traffic.count_windows(
-        work.stream("statuses"), table, KEYWORD, work.drain_with_state("windows", "statuses")
+        work.stream("statuses"), table, KEYWORD, work.drain("windows")
     ).awaitTermination()
     return table.read()
 
@@ -28,7 +28,7 @@ def stream_keyword_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = keyword_traffic.alert_table(spark, work.path("alerts"))
     keywords = KeywordMatcher(work.table("keyword_routes"))
     keyword_traffic.watch_spikes(
-        work.stream("statuses", spread=True), keywords, alerts, work.drain("spikes")
+        work.stream("statuses"), keywords, alerts, work.drain("spikes")
     ).awaitTermination()
     return alerts.read()
 
@@ -38,7 +38,7 @@ def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = hashtags.ranking_table(spark, work.path("rankings"))
     hashtags.track_hashtags(
-        work.stream("statuses"), table, work.drain_with_state("hashtags", "statuses")
+        work.stream("statuses"), table, work.drain("hashtags")
     ).awaitTermination()
     return table.read()
 
@@ -48,7 +48,7 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = sessions.session_table(spark, work.path("sessions"))
     sessions.track_sessions(
-        work.stream("statuses"), table, work.drain_with_state("sessions", "statuses")
+        work.stream("statuses"), table, work.drain("sessions")
     ).awaitTermination()
     return sessions.current_sessions(table)
 

@@ -41,7 +41,7 @@ def route_keywords_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     store, topics = work.store(), KeywordMatcher(work.table("keyword_routes"), label="topic")
     publishers.publish_routes(
-        work.stream("statuses", spread=True), store, topics, work.drain()
+        work.stream("statuses"), store, topics, work.drain()
     ).awaitTermination()
     return store.read().select("topic", payload_as_text())
 
@@ -61,7 +61,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     store, topic = work.store(), "tweets_once"
     publishers.publish_first_deliveries(
-        work.stream("statuses"), store, topic, KEYWORD, work.drain_with_state("publisher", "statuses")
+        work.stream("statuses"), store, topic, KEYWORD, work.drain("publisher")
     ).awaitTermination()
     return decode_records(store.read(topic), publishers.FIRST_DELIVERY_RECORD).select("msg_key", "record.*")
 
@@ -107,7 +107,7 @@ def publish_raw_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_unkeyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish orders as unkeyed JSON records and decode them again under the same schema."""
     work = Workspace(spark, data_dir)
-    store, topic, orders = work.store(), "order_records", work.table("orders", spread=True)
+    store, topic, orders = work.store(), "order_records", work.table("orders")
     store.publish(record_messages(orders, topic, orders.schema))
     received = decode_records(store.read(topic), orders.schema).select("msg_key", "record.*")
     return _with_epoch_millis(received, "o_orderdate").select(
@@ -124,7 +124,7 @@ def publish_unkeyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream events as JSON records keyed by user, repeats of a key included, and decode them."""
     work = Workspace(spark, data_dir)
-    store, topic, events = work.store(), "event_records", work.stream("events", spread=True)
+    store, topic, events = work.store(), "event_records", work.stream("events")
     messages = record_messages(events, topic, events.schema, key=F.col("user_id"))
     to_topics(messages, store, work.drain()).awaitTermination()
     received = decode_records(store.read(topic), events.schema).select("msg_key", "record.*")
@@ -137,7 +137,7 @@ def mirror_nested_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every status whole, as nested JSON, and show what a typed reader gets."""
     work = Workspace(spark, data_dir)
     store, topic = work.store(), "statuses_full"
-    store.publish(record_messages(work.table("statuses", spread=True), topic, STATUS, key=F.col("id")))
+    store.publish(record_messages(work.table("statuses"), topic, STATUS, key=F.col("id")))
     return (
         decode_records(store.read(topic), STATUS)
         .select("msg_key", "record.*")

@@ -67,19 +67,19 @@ def matching_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_daily_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each route would publish per day, which exposes dead and overly broad keywords."""
     work = Workspace(spark, data_dir)
-    return keyword_reports.daily_yield(work.table("statuses", spread=True), work.table("keyword_routes"))
+    return keyword_reports.daily_yield(work.table("statuses"), work.table("keyword_routes"))
 
 
 def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keywords that catch the same posts, whose publishers could be merged."""
     work = Workspace(spark, data_dir)
-    return keyword_reports.overlaps(work.table("statuses", spread=True), work.table("keyword_routes"))
+    return keyword_reports.overlaps(work.table("statuses"), work.table("keyword_routes"))
 
 
 def approx_keyword_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many authors each keyword reaches, per day and overall."""
     work = Workspace(spark, data_dir)
-    return keyword_reports.reach(work.table("statuses", spread=True), work.table("keyword_routes"))
+    return keyword_reports.reach(work.table("statuses"), work.table("keyword_routes"))
 
 
 def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of at least 0.5% of all texts, with the traffic each would bring as a keyword."""
-    return keyword_reports.frequent_tokens(Workspace(spark, data_dir).table("statuses", spread=True))
+    return keyword_reports.frequent_tokens(Workspace(spark, data_dir).table("statuses"))
 
 
 def status_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

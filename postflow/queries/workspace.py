@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from postflow import schemas
 from postflow.functions.text import payload_size, payload_text
 from postflow.session import scratch_folder
-from postflow.sources.parquet import is_small, read_parquet, spread_if_small, stream_parquet
+from postflow.sources.parquet import read_parquet, stream_parquet
 from postflow.sources.topics import TopicStore
 from postflow.streaming.run import Run
 from postflow.streaming.subscribers import Subscription
@@ -36,20 +35,17 @@ class Workspace:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
-    def table(self, name: str, spread: bool = False) -> DataFrame:
-        """An input table. ``spread`` asks for all cores even if the table is small."""
-        path = self._input(name)
-        if name in TABLE_SCHEMAS:
-            rows = read_parquet(self.spark, path, TABLE_SCHEMAS[name])
-        else:
-            rows = self.spark.read.parquet(path)
-        return spread_if_small(rows, path) if spread else rows
+    def table(self, name: str) -> DataFrame:
+        """An input table."""
+        if name not in TABLE_SCHEMAS:
+            return self.spark.read.parquet(self._input(name))
+        return read_parquet(self.spark, self._input(name), TABLE_SCHEMAS[name])
 
-    def stream(self, name: str, spread: bool = False) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
-        path = self._input(name)
-        rows = stream_parquet(self.spark, path, TABLE_SCHEMAS.get(name) or self.table(name).schema)
-        return spread_if_small(rows, path) if spread else rows
+        return stream_parquet(
+            self.spark, self._input(name), TABLE_SCHEMAS.get(name) or self.table(name).schema
+        )
 
     def path(self, name: str) -> str:
         """A place in this query's own scratch folder."""
@@ -64,12 +60,6 @@ class Workspace:
             return job.run(self.path("progress"), until_drained=True)
         return Run(self.path(f"progress/{job}"), until_drained=True)
 
-    def drain_with_state(self, job: str, table: str) -> Run:
-        """The same for a job that keeps state about ``table``. A small one needs few stores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = cores if is_small(self.spark, self._input(table)) else None
-        return replace(self.drain(job), state_partitions=partitions)
-
     def _input(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.sources.lines import write_lines
-from postflow.sources.parquet import stream_path
+from postflow.sources.parquet import file_stream, stream_path
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -16,9 +16,7 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The same as a stream. A file must be complete when it appears in the folder."""
-    reader = spark.readStream.option("lineSep", "\n")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).option("lineSep", "\n")
     return _with_file_names(reader.text(stream_path(spark, path)))
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from postflow.schemas import present_fields
@@ -23,9 +24,8 @@ WRITE_SETTINGS = {
 # partitions instead of sorting its rows.
 UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
-# Input within both limits has too few row groups for Spark to split it among many tasks.
-SMALL_FILES = 4
-SMALL_BYTES = 256 * 1024 * 1024
+# Spark passes over a file that is a week older than the newest one it has seen. This age is never reached.
+ANY_FILE_AGE = "3650000d"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,12 +41,18 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The same as a stream: each file of a folder, present or yet to land, is read once."""
-    reader = spark.readStream.schema(present_fields(schema, _stored(spark, path, schema).schema))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(
+        present_fields(schema, _stored(spark, path, schema).schema)
+    )
     return reader.parquet(stream_path(spark, path))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once, whatever its modification time."""
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file stream wants a folder or a pattern, so a single file becomes a pattern for itself."""
     location = Location(spark, path)
@@ -67,18 +73,3 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Write ``rows`` to a path that does not exist yet."""
     with settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.partitionBy(*partition_by).parquet(path)
-
-
-def is_small(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is just a few small files."""
-    size = Location(spark, path).size_if_few_files(SMALL_FILES)
-    return size is not None and size <= SMALL_BYTES
-
-
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a few small files out to all cores, ahead of heavy per-row work.
-
-    Larger input is left for Spark to split, so this shuffle cannot grow with the data.
-    """
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small(spark, path) else rows

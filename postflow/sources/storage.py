@@ -62,21 +62,6 @@ class Location:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
-    def size_if_few_files(self, most: int) -> int | None:
-        """The bytes here if this is a file, or a flat folder of at most ``most`` data files."""
-        if not self.exists():
-            return None
-        entries = self._file_system.listStatusIterator(self._hadoop_path)
-        sizes = []
-        while entries.hasNext():
-            entry = entries.next()
-            if entry.getPath().getName().startswith(("_", ".")):
-                continue
-            if entry.isDirectory() or len(sizes) == most:
-                return None
-            sizes.append(entry.getLen())
-        return sum(sizes)
-
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from postflow.schemas import MESSAGE, STRING, record, require_columns
 from postflow.session import settings
-from postflow.sources.parquet import UNSORTED_WRITE, read_parquet, stream_parquet, write_parquet
+from postflow.sources.parquet import UNSORTED_WRITE, file_stream, read_parquet, stream_parquet, write_parquet
 from postflow.sources.storage import Location
 
 _BATCHED_MESSAGE = StructType(MESSAGE.fields[:-1] + record(batch=STRING, topic=STRING).fields)
@@ -65,9 +65,7 @@ class TopicStore:
         parts = []
         for folder, schema in self._parts():
             folder.make_folder()
-            reader = self.spark.readStream.schema(schema)
-            if files_per_batch:
-                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            reader = file_stream(self.spark, files_per_batch).schema(schema)
             parts.append(_identified(reader.parquet(folder.path)))
         return of_topics(parts[0].union(parts[1]), *topics)
 

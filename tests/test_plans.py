@@ -11,7 +11,6 @@ from postflow.queries import reports
 from postflow.queries.catalog import QUERIES
 from postflow.queries.workspace import Workspace
 from postflow.session import settings
-from postflow.sources.parquet import SMALL_FILES, spread_if_small
 from postflow.sources.topics import TopicStore, of_topics
 from tests.support import plan_of
 
@@ -88,11 +87,3 @@ def test_reports_need_no_cross_join_python_or_growing_broadcast(spark, small_dat
     assert not [step for step in steps if re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", step)]
     # The history broadcasts the posts at its slices' borders, two for each slice.
     assert "BroadcastExchange" not in steps or name == "count_history"
-
-
-def test_only_a_few_small_files_are_spread(spark, tmp_path):
-    rows = spark.range(100)
-    for files, is_spread in ((1, True), (SMALL_FILES + 1, False)):
-        path = str(tmp_path / str(files))
-        rows.repartition(files).write.parquet(path)
-        assert (spread_if_small(rows, path) is not rows) == is_spread
