@@ -2,87 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.text import fingerprint, has_token, tokens
+from postflow.functions.text import has_token
 from postflow.plans.barrier import with_computed_once
-from postflow.plans.materialize import materialize
 from postflow.schemas import require_columns
 
-# Up to this many routes are tested one by one against each text. More are joined.
-INLINE_ROUTES = 500
+# No label is written like this in hexadecimal.
+_NO_MATCH = "-"
 
 
 class KeywordMatcher:
     """Finds the routes whose keyword a text mentions, by the rule of ``matches_keyword``.
 
-    ``label`` is the column of ``routes`` to report: the keyword itself, or its topic.
+    ``label`` is the column of ``routes`` to report: the keyword itself, or its topic. The routes
+    are configuration. They are read once and become one projection, which works on a stream and
+    never shuffles. Its cost per text grows with their number.
     """
 
-    def __init__(self, routes: DataFrame, label: str = "keyword", inline_routes: int = INLINE_ROUTES):
-        self.routes = (
-            require_columns(routes, "keyword", label)
-            .where(~F.col("keyword").contains(" "))
-            .select(F.col(label).alias("label"), "keyword")
-        )
-        first = self.routes.take(inline_routes + 1)
-        self._pairs = sorted(set(map(tuple, first))) if len(first) <= inline_routes else None
-
-    @property
-    def is_inline(self) -> bool:
-        """Whether ``tag`` is a plain projection, and so works on a stream."""
-        return self._pairs is not None
+    def __init__(self, routes: DataFrame, label: str = "keyword"):
+        usable = require_columns(routes, "keyword", label).where(~F.col("keyword").contains(" "))
+        self._pairs = sorted({(row[0], row[1]) for row in usable.select(label, "keyword").collect()})
 
     def tag(self, rows: DataFrame) -> DataFrame:
-        """Add ``labels``: the distinct labels of the routes that match ``text``, maybe none."""
+        """Add ``labels``: the distinct labels of the routes that match ``text``, in order, maybe none."""
         require_columns(rows, "text")
-        return self._tag_inline(rows) if self.is_inline else self._tag_by_join(rows)
-
-    def _tag_inline(self, rows: DataFrame) -> DataFrame:
-        """Test each route in turn. Searching bytes is several times faster than searching text."""
-        encoded = F.col("_bytes")
-        tests: dict[str, Column] = {}
-        for label, keyword in self._pairs:
-            test = F.contains(encoded, F.lit(keyword.encode())) if keyword else has_token(F.col("text"))
-            tests[label] = tests[label] | test if label in tests else test
-        no_match = max(tests, key=len, default="") + " "
-        outcomes = F.array(*[F.when(test, label).otherwise(no_match) for label, test in tests.items()])
-        labels = F.array_remove(outcomes.cast("array<string>"), no_match)
-        with_bytes = rows.withColumn("_bytes", F.col("text").cast("binary"))
-        return with_computed_once(with_bytes, "labels", labels).drop("_bytes")
-
-    def _tag_by_join(self, rows: DataFrame) -> DataFrame:
-        """Cut each distinct token into pieces as long as some keyword, and join on equality.
-
-        The work follows the vocabulary and the number of different keyword lengths, not the
-        number of routes. Both lookups are materialized, so that Spark can split the
-        partitions of a very common token or text.
-        """
-        text = F.col("text")
-        lengths = [row[0] for row in self.routes.select(F.length("keyword")).distinct().collect()]
-        pieces = F.concat(
-            *[F.regexp_extract_all("token", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in lengths]
+        # Searching bytes is several times faster than searching text.
+        prepared = rows.withColumns(
+            {"_bytes": F.col("text").cast("binary"), "_any": has_token(F.col("text"))}
         )
-        occurrences = rows.select(
-            fingerprint(text).alias("_text"),
-            F.explode(F.when(text == "", F.array(text)).otherwise(tokens(text))).alias("token"),
-        )
-        token_labels = (
-            occurrences.select("token")
-            .distinct()
-            .select("token", F.explode(F.array_distinct(pieces)).alias("keyword"))
-            .join(self.routes, "keyword")
-            .select("token", "label")
-            .distinct()
-        )
-        text_labels = (
-            occurrences.join(materialize(token_labels, "token-labels"), "token")
-            .groupBy("_text")
-            .agg(F.array_sort(F.collect_set("label")).alias("labels"))
-        )
-        return (
-            rows.withColumn("_text", fingerprint(text))
-            .join(materialize(text_labels, "text-labels"), "_text", "left")
-            .select(*rows.columns, F.coalesce("labels", F.array().cast("array<string>")).alias("labels"))
+        outcomes = F.expr(
+            f"array({', '.join(_outcome(*pair) for pair in self._pairs)})"
+        ).cast("array<string>")
+        labels = F.transform(
+            F.array_distinct(F.array_remove(outcomes, _NO_MATCH)), lambda own: F.unhex(own).cast("string")
         )
+        return with_computed_once(prepared, "labels", labels).drop("_bytes", "_any")
+
+
+def _outcome(label: str, keyword: str) -> str:
+    """One route as SQL. Its texts are written in hexadecimal, so that nothing needs escaping."""
+    test = f"contains(_bytes, X'{keyword.encode().hex()}')" if keyword else "_any"
+    return f"if({test}, '{label.encode().hex()}', '{_NO_MATCH}')"

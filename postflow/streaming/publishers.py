@@ -66,13 +66,10 @@ def publish_routes(
 ) -> StreamingQuery:
     """Serve every configured keyword from one reading of the feed.
 
-    ``topics`` is a matcher over the routes with ``topic`` as its label.
+    ``topics`` is a matcher over the routes with ``topic`` as its label. The routes may change from
+    one run to the next.
     """
-    if topics.is_inline:
-        return to_topics(publishing.routed_texts(statuses, topics), store, run)
-    return to_topics_by_batch(
-        statuses.select("text"), store, run, lambda batch: publishing.routed_texts(batch, topics)
-    )
+    return to_topics(publishing.routed_texts(statuses, topics), store, run)
 
 
 def publish_first_deliveries(

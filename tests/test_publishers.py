@@ -217,14 +217,23 @@ def test_a_post_is_published_once_across_batches_and_restarts(spark, tmp_path, s
     assert sent == {"1": 1, "2": 3, "3": 3, "4": 400} and store.read().count() == 4
 
 
-@pytest.mark.parametrize("inline_routes", [100, 1])
-def test_routes_survive_a_replayed_batch(spark, tmp_path, source, store, inline_routes):
+def test_routes_survive_a_replayed_batch(spark, tmp_path, source, store):
     routes = frame(
         spark, [(1, "a/b", "live"), (2, "a/b", "stream"), (3, "c", "m\nl"), (4, "d", "a b")], ROUTE
     )
-    topics, run = KeywordMatcher(routes, "topic", inline_routes), drain(tmp_path)
+    topics, run = KeywordMatcher(routes, "topic"), drain(tmp_path)
     land(source, [status(1, "stream\nlive"), status(2, "a b"), status(3, None)], STATUS)
     publishers.publish_routes(statuses_in(spark, source), store, topics, run).awaitTermination()
     forget_last_commit(run)
     publishers.publish_routes(statuses_in(spark, source), store, topics, run).awaitTermination()
     assert_same(store.read().select("topic", "payload"), [("a/b", b"stream live"), ("c", b"stream live")])
+
+
+def test_routes_may_grow_and_shrink_under_one_progress(spark, tmp_path, source, store):
+    run = drain(tmp_path)
+    for post_id, count in enumerate((500, 501, 500)):
+        topics = KeywordMatcher(frame(spark, [(n, "t", f"<{n}>") for n in range(count)], ROUTE), "topic")
+        land(source, [status(post_id, f"<{post_id}>")], STATUS)
+        publishers.publish_routes(statuses_in(spark, source), store, topics, run).awaitTermination()
+        forget_last_commit(run)
+    assert_same(store.read().select("payload"), [(b"<0>",), (b"<1>",), (b"<2>",)])

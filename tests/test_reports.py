@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflow.operators import keyword_reports, record_reports
-from postflow.operators.keywords import INLINE_ROUTES, KeywordMatcher
+from postflow.operators.keywords import KeywordMatcher
 from postflow.queries import reports, reports_sql
 from postflow.queries.workspace import Workspace
 from tests.support import assert_matches_sql, assert_same, database, plan_of
@@ -76,11 +76,9 @@ def test_count_versions_do_not_depend_on_the_slices(spark, awkward_data, slices)
     assert_matches_sql(versions, reports_sql.COUNT_HISTORY, awkward_data)
 
 
-@pytest.mark.parametrize("inline_routes", [100, 1])
-def test_both_ways_of_matching_follow_the_token_rule(spark, awkward_data, awkward_tables, inline_routes):
+def test_matching_follows_the_token_rule(spark, awkward_data, awkward_tables):
     work = Workspace(spark, awkward_data)
-    matcher = KeywordMatcher(work.table("keyword_routes"), inline_routes=inline_routes)
-    assert matcher.is_inline == (inline_routes == 100)
+    matcher = KeywordMatcher(work.table("keyword_routes"))
     keywords = sorted(set(awkward_tables["keyword_routes"]["keyword"].to_pylist()))
     expected = [
         (text, [keyword for keyword in keywords if some_token_contains(text, keyword)])
@@ -89,7 +87,7 @@ def test_both_ways_of_matching_follow_the_token_rule(spark, awkward_data, awkwar
     assert_same(matcher.tag(work.table("statuses").select("text")), expected)
 
 
-@pytest.mark.parametrize("count", [0, INLINE_ROUTES, INLINE_ROUTES + 1])
+@pytest.mark.parametrize("count", [0, 500, 5000])
 @pytest.mark.parametrize("label", ["keyword", "topic"])
 def test_any_number_of_routes(spark, count, label):
     routes = spark.range(count).select(
