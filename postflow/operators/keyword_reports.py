@@ -16,8 +16,7 @@ from postflow.plans.materialize import materialize, measure
 # Sketches of 2^14 registers, whose estimates have a standard error of 0.8%.
 REACH_PRECISION = 14
 
-# A frequent-item sketch is off by at most 3.5 times its items over its counters. With this many
-# counters, that is within 0.05% of the texts for up to 37 tokens per text.
+# A frequent-item sketch is off by at most 3.5 times its items over its counters.
 TOKEN_COUNTERS = 2**18
 _SKETCH_ERROR = 3.5
 _SKETCH_GROUPS = 128
@@ -175,32 +174,25 @@ def frequent_tokens(
     An estimate is off by less than ``error`` times the number of texts, and a token that falls
     short of ``share`` by more than ``error`` is never reported.
 
-    Frequent-item sketches of a fixed number of ``counters`` are merged in two levels, so the
-    long tail of rare tokens is never shuffled. Their error grows with the tokens per text. If
-    the texts are too long for the promise to hold, the tokens are counted exactly instead.
+    Frequent-item sketches of ``counters`` are merged in two levels, so the long tail of rare
+    tokens is never shuffled. A sketch's error grows with the tokens it sees. So the tokens per
+    text are measured first, and the vocabulary is divided by hash among enough sketches.
     """
-    token = F.col("token")
-    held = statuses.select(F.explode(F.array_append(tokens(F.col("text")), _EVERY_ROW)).alias("token"))
-    tracked = counters * 3 // 4
-    sketched = materialize(
-        held.groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", token, F.lit(tracked)).alias("sketch"),
-            F.count_if(token == _EVERY_ROW).alias("texts"),
-            F.count("*").alias("tokens"),
-        )
-        .select("sketch", "texts", "tokens"),
-        "token-sketches",
-    )
-    seen = measure(sketched, texts=F.sum("texts"), tokens=F.sum("tokens"))
-    texts, margin = seen.texts or 0, error / 2
-    if texts and _SKETCH_ERROR * seen.tokens / counters < margin * texts:
-        merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-        at_most = min(math.ceil(seen.tokens / ((share - margin) * texts)), tracked)
-        top = F.call_function("approx_top_k_estimate", merged, F.lit(at_most))
-        tallies = sketched.agg(top.alias("top")).select(F.inline("top"))
-    else:
-        tallies = held.groupBy(token).count()
-    return tallies.toDF("token", "status_rows").where(
-        (token != _EVERY_ROW) & (F.col("status_rows") >= (share - margin) * texts)
+    text, token, margin = F.col("text"), F.col("token"), error / 2
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    seen = measure(statuses, texts=F.count(text), tokens=F.coalesce(F.sum(spaces + 1), F.lit(0)))
+    # The promise leaves room for one part to be twice as large as the average.
+    parts = math.floor(_SKETCH_ERROR * seen.tokens / (counters * margin * max(seen.texts, 1))) + 1
+    least, tracked = (share - margin) * seen.texts, counters * 3 // 4
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    at_most = min(math.floor(seen.tokens / max(least, 1)) + 1, tracked)
+    return (
+        statuses.select(F.explode(tokens(text)).alias("token"))
+        .groupBy(F.pmod(F.hash(token), F.lit(parts)).alias("part"), F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(F.call_function("approx_top_k_accumulate", token, F.lit(tracked)).alias("sketch"))
+        .groupBy("part")
+        .agg(F.call_function("approx_top_k_estimate", merged, F.lit(at_most)).alias("top"))
+        .select(F.inline("top"))
+        .toDF("token", "status_rows")
+        .where(F.col("status_rows") >= least)
     )

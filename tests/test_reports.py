@@ -55,8 +55,8 @@ def test_frequent_tokens_keep_their_promise(spark, data):
     assert_frequent_tokens(reports.approx_frequent_tokens(spark, data), data)
 
 
-@pytest.mark.parametrize("counters, is_sketched", [(2**15, True), (2**10, False)])
-def test_frequent_tokens_with_more_tokens_than_counters(spark, tmp_path, capsys, counters, is_sketched):
+@pytest.mark.parametrize("counters", [2**15, 2**10])
+def test_frequent_tokens_with_more_tokens_than_counters(spark, tmp_path, capsys, counters):
     # A unique token in every text, and three common ones whose shares lie close to the limits.
     shares = {"above": 199, "between": 222, "below": 251}
     common = [F.when(F.col("id") % every == 0, token) for token, every in shares.items()]
@@ -65,7 +65,7 @@ def test_frequent_tokens_with_more_tokens_than_counters(spark, tmp_path, capsys,
     reported = keyword_reports.frequent_tokens(
         Workspace(spark, tmp_path).table("statuses"), counters=counters
     )
-    assert ("approx_top_k" in plan_of(reported, capsys)) == is_sketched
+    assert "approx_top_k" in plan_of(reported, capsys)
     assert_frequent_tokens(reported, tmp_path)
 
 
