@@ -41,8 +41,9 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "error",
 }
 
-# How the text of a JSON value begins, or reads, if it is not a string.
-_NOT_A_STRING = r"^(?:[\[{]|-?\d[\d.eE+-]*\z|true\z|false\z)"
+# How the text of a JSON value begins, or reads, if it is not a string. A number that is too large
+# for a double reads as Infinity in quotes.
+_NOT_A_STRING = r'^(?:[\[{]|(?:-?\d[\d.eE+-]*|true|false|"-?Infinity")\z)'
 
 
 def record_json(value: Column, schema: T.StructType) -> Column:

@@ -160,3 +160,10 @@ def test_offending_items_of_collections_are_flagged(spark):
 def test_a_record_column_must_exist(spark):
     with pytest.raises(SchemaMismatch, match="Id"):
         record_messages(spark.range(1), "t", SCHEMA)
+
+
+def test_a_huge_number_is_not_a_string(spark):
+    # Made-up damage: numbers where a text belongs, beside a text that spells the same.
+    payloads = ['{"Id":1,"text":1e400}', '{"Id":1,"text":-1e400}', '{"Id":1,"text":"\\"Infinity\\""}']
+    expected = [("corrupt", 1, None), ("corrupt", 1, None), ("ok", 1, '"Infinity"')]
+    assert decoded(spark, payloads, record(Id=LONG, text=STRING)) == expected
