@@ -17,7 +17,7 @@ from postflow.schemas import BATCH_INTERVAL, STATUS
 from postflow.sources.feed import stream_feed
 from postflow.sources.parquet import stream_parquet
 from postflow.sources.storage import Location
-from postflow.sources.topics import stream_messages
+from postflow.sources.topics import open_stored, stream_messages
 from postflow.streaming.run import EXCLUSIVE, READ_MODES, Run, read_mode
 from postflow.streaming.subscribers import Subscription
 
@@ -89,7 +89,7 @@ def mode(text: str) -> str:
 
 
 STATUS_SOURCE = required("--source", "Parquet file or folder of statuses")
-MESSAGE_SOURCE = required("--source", "topic store, or Parquet file or folder of messages")
+MESSAGE_SOURCE = required("--source", "topic store, archive, or Parquet file or folder of messages")
 STORE = required("--destination", "topic store to publish to")
 TABLE = required("--destination", "folder of the table to keep")
 TOPIC = required("--topic", "name of the topic")
@@ -99,7 +99,10 @@ SUBSCRIPTIONS = required("--subscriptions", "Parquet table of topic, sub_mode an
 RAW_FEED = optional("--raw-feed", "the source is JSON lines, whose statuses are used", action="store_true")
 
 CADENCE = (
-    optional("--progress", "folder under which progress is kept; by default in the destination"),
+    optional(
+        "--progress",
+        "folder under which progress is kept; by default in the source store for a subscription, else in the destination",
+    ),
     optional("--until-drained", "stop once all that has landed is done", action="store_true"),
     optional("--interval", "seconds between batches", type=positive, default=BATCH_INTERVAL.seconds),
     optional("--files-per-batch", "most source files to take in one batch", type=positive),
@@ -111,15 +114,23 @@ STATE_PARTITIONS = optional(
 )
 
 
-def run_of(args: argparse.Namespace, subscription: Subscription | None = None) -> Run:
-    """The job's options, with its progress under its own name or its subscription's."""
+def run_of(args: argparse.Namespace) -> Run:
+    """The job's options, with its progress under its own name."""
     root, interval = args.progress or f"{args.destination}/_progress", timedelta(seconds=args.interval)
-    if subscription:
-        return subscription.run(root, args.until_drained, interval)
     state_partitions = getattr(args, "state_partitions", None)
     return Run(f"{root}/{args.job}", args.until_drained, interval, args.mode, state_partitions)
 
 
+def subscription_run(spark: SparkSession, args: argparse.Namespace, subscription: Subscription) -> Run:
+    """The same for a subscription, whose progress belongs to its topic and not to a destination.
+
+    Plain Parquet files keep no subscriptions, so progress on them stays in the destination.
+    """
+    is_plain = Location(spark, args.source).exists() and open_stored(spark, args.source) is None
+    default = f"{args.destination}/_progress" if is_plain else f"{args.source}/_subscriptions"
+    return subscription.run(args.progress or default, args.until_drained, timedelta(seconds=args.interval))
+
+
 def status_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The source's statuses. Those of a raw feed count as received when their file landed."""
     if args.raw_feed:
@@ -129,11 +140,11 @@ def status_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _with_tasks(stream_parquet(spark, args.source, STATUS, args.files_per_batch), args)
 
 
-def message_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """The source's messages. A continuous reader may be started ahead of its publisher."""
+def message_stream(spark: SparkSession, args: argparse.Namespace, run: Run) -> DataFrame:
+    """The source's messages for ``run``. A continuous reader may be started ahead of its publisher."""
     if args.until_drained and not Location(spark, args.source).exists():
         raise PostflowError(f"there is nothing to drain at {args.source}")
-    return _with_tasks(stream_messages(spark, args.source, args.files_per_batch), args)
+    return _with_tasks(stream_messages(spark, args.source, args.files_per_batch, run.progress), args)
 
 
 def _with_tasks(stream: DataFrame, args: argparse.Namespace) -> DataFrame:

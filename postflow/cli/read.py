@@ -21,6 +21,7 @@ from postflow.cli.options import (
     message_stream,
     required,
     run_of,
+    subscription_run,
 )
 from postflow.operators import upkeep
 from postflow.schemas import CONTENT_RECORD, INFO_RECORD, SUBSCRIPTION
@@ -42,7 +43,8 @@ def export(spark: SparkSession, args: Namespace) -> StreamingQuery:
     fresh export, which replaces the destination's content.
     """
     reader, files = Subscription(args.topic, args.mode), LineFiles(spark, args.destination)
-    query = subscribers.export_lines(message_stream(spark, args), reader, files, run_of(args, reader))
+    run = subscription_run(spark, args, reader)
+    query = subscribers.export_lines(message_stream(spark, args, run), reader, files, run)
     print(f"exporting to {files.current()}", flush=True)
     return query
 
@@ -62,32 +64,37 @@ def receive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     schema = _NAMED_SCHEMAS.get(args.schema) or StructType.fromDDL(args.schema)
     reader = Subscription(args.topic, args.mode)
     table = subscribers.received_records(spark, args.destination, schema)
-    return subscribers.receive_records(message_stream(spark, args), reader, table, run_of(args, reader))
+    run = subscription_run(spark, args, reader)
+    return subscribers.receive_records(message_stream(spark, args, run), reader, table, run)
 
 
 @command(MESSAGE_SOURCE, SUBSCRIPTIONS, required("--destination", "folder of inboxes"), *CADENCE)
 def subscribe(spark: SparkSession, args: Namespace) -> list[StreamingQuery]:
     """Run every configured subscription, each delivering to an inbox of its own."""
     readers, _ = subscribers.configured_subscriptions(read_parquet(spark, args.subscriptions, SUBSCRIPTION))
-    messages = message_stream(spark, args)
-    inboxes = {reader: TopicStore(spark, reader.folder(args.destination)) for reader in readers}
-    return [subscribers.deliver(messages, r, inbox, run_of(args, r)) for r, inbox in inboxes.items()]
+
+    def start(reader: Subscription) -> StreamingQuery:
+        run, inbox = subscription_run(spark, args, reader), TopicStore(spark, reader.folder(args.destination))
+        return subscribers.deliver(message_stream(spark, args, run), reader, inbox, run)
+
+    return [start(reader) for reader in readers]
 
 
 @command(MESSAGE_SOURCE, required("--content-topic", "topic to read"), STORE, TOPIC, KEYWORD, *STREAMING)
 def refilter(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Derive a text topic from a content topic with a second keyword."""
     reader, store = Subscription(args.content_topic, args.mode), TopicStore(spark, args.destination)
+    run = subscription_run(spark, args, reader)
     return subscribers.refilter_content(
-        message_stream(spark, args), reader, store, args.topic, args.keyword, run_of(args, reader)
+        message_stream(spark, args, run), reader, store, args.topic, args.keyword, run
     )
 
 
 @command(MESSAGE_SOURCE, STORE, *STREAMING)
 def validate(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Copy the sound record messages, and divert the others to the topic dead_letters."""
-    store = TopicStore(spark, args.destination)
-    return subscribers.validate_records(message_stream(spark, args), store, run_of(args))
+    store, run = TopicStore(spark, args.destination), run_of(args)
+    return subscribers.validate_records(message_stream(spark, args, run), store, run)
 
 
 COMMANDS = (export, export_ordered, receive, subscribe, refilter, validate)

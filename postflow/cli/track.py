@@ -22,6 +22,7 @@ from postflow.cli.options import (
     required,
     run_of,
     status_stream,
+    subscription_run,
 )
 from postflow.cli.report import OUTPUT, emit
 from postflow.operators.keywords import KeywordMatcher
@@ -81,9 +82,10 @@ def track_sessions(spark: SparkSession, args: Namespace) -> StreamingQuery:
 )
 def track_pairs(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Join content and info messages of one post within ten minutes."""
-    messages, table = message_stream(spark, args), record_join.pair_table(spark, args.destination)
+    run = run_of(args)
+    messages, table = message_stream(spark, args, run), record_join.pair_table(spark, args.destination)
     content, info = of_topics(messages, args.content_topic), of_topics(messages, args.info_topic)
-    return record_join.join_records(content, info, table, run_of(args))
+    return record_join.join_records(content, info, table, run)
 
 
 @command(*_FROM_MESSAGES, _INFO_TOPIC)
@@ -91,7 +93,8 @@ def track_counts(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep each post's current favourite and retweet counts."""
     reader = Subscription(args.info_topic, args.mode)
     table = latest_counts.count_table(spark, args.destination)
-    return latest_counts.track_counts(message_stream(spark, args), reader, table, run_of(args, reader))
+    run = subscription_run(spark, args, reader)
+    return latest_counts.track_counts(message_stream(spark, args, run), reader, table, run)
 
 
 @command(

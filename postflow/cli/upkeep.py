@@ -22,17 +22,19 @@ from postflow.cli.options import (
     required,
     run_of,
 )
+from postflow.errors import PostflowError
 from postflow.functions.times import HOUR
 from postflow.operators import feed, post_archive, upkeep
-from postflow.operators.upkeep import MessageArchive
 from postflow.schemas import ARCHIVED_POST, FEED_LINE, STATUS, SUBSCRIPTION, record, require_columns
+from postflow.sources.archive import MessageArchive
 from postflow.sources.feed import read_feed
+from postflow.sources.lines import LineFiles
 from postflow.sources.parquet import read_parquet
 from postflow.sources.tables import Table
-from postflow.sources.topics import read_messages
+from postflow.sources.topics import open_stored, read_messages
 from postflow.streaming import subscribers
 
-_MESSAGE_ARCHIVE = required("--archive", "folder that the archive command fills")
+_MESSAGE_ARCHIVE = required("--archive", "topic store, or folder that the archive command fills")
 _POST_ARCHIVE = required("--archive", "folder of the post archive")
 
 
@@ -51,14 +53,20 @@ def split_tables(spark: SparkSession, args: Namespace) -> None:
 @command(MESSAGE_SOURCE, TABLE, *STREAMING)
 def archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append all messages to an archive that can be compacted, expired and rewritten."""
-    table = MessageArchive(spark, args.destination)
-    return subscribers.archive_messages(message_stream(spark, args), table, run_of(args))
+    table, run = MessageArchive(spark, args.destination), run_of(args)
+    return subscribers.archive_messages(message_stream(spark, args, run), table, run)
+
+
+def _stored(spark: SparkSession, path: str) -> upkeep.Stored:
+    if (stored := open_stored(spark, path)) is None:
+        raise PostflowError(f"{path} is neither a topic store nor a message archive")
+    return stored
 
 
 @command(_MESSAGE_ARCHIVE)
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Keep only the newest message of each key in a message archive."""
-    upkeep.compact_archive(MessageArchive(spark, args.archive))
+    """Keep only the newest message of each key in a topic store or archive."""
+    upkeep.compact_messages(_stored(spark, args.archive))
 
 
 @command(
@@ -67,15 +75,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     optional("--hours", "retention period", type=positive, default=upkeep.RETENTION // HOUR),
 )
 def expire(spark: SparkSession, args: Namespace) -> None:
-    """Drop old messages that no subscription waits for from a message archive."""
+    """Drop old messages that no subscription waits for from a topic store or archive."""
     subscriptions = read_parquet(spark, args.subscriptions, SUBSCRIPTION)
-    upkeep.expire_archive(MessageArchive(spark, args.archive), subscriptions, timedelta(hours=args.hours))
+    upkeep.expire_messages(_stored(spark, args.archive), subscriptions, timedelta(hours=args.hours))
 
 
 @command(_MESSAGE_ARCHIVE)
 def rewrite_by_day(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a message archive's small files into large ones, by topic and day."""
-    upkeep.lay_out_by_day(MessageArchive(spark, args.archive))
+    """Rewrite the small files of a topic store or archive into large ones, by topic and day."""
+    upkeep.lay_out_by_day(_stored(spark, args.archive))
 
 
 @command(required("--source", "Parquet table with one row per post"), _POST_ARCHIVE)
@@ -105,10 +113,11 @@ def delete_posts(spark: SparkSession, args: Namespace) -> None:
         table.compact()
 
 
-@command(required("--table", "folder of an archive or tracked table"))
+@command(required("--table", "folder of a topic store, archive, tracked table or export"))
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a table no longer needs, for the storage's retention job."""
-    for path in Table(spark, args.table, record()).superseded():
+    """List the folders that are no longer needed, for the storage's retention job."""
+    stored = open_stored(spark, args.table) or Table(spark, args.table, record())
+    for path in stored.superseded() + LineFiles(spark, args.table).superseded():
         print(path)
 
 

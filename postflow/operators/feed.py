@@ -54,13 +54,22 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return parsed.select(*lines.columns, "_line.kind", *status)
 
 
+def _may_be_delete_notice() -> Column:
+    """Only these lines can spell the field's name, so the rest need not be parsed."""
+    line = F.col("raw_line")
+    return line.contains("delete") | line.contains("\\u006") | line.contains("\\u007")
+
+
+def with_deleted_id(lines: DataFrame) -> DataFrame:
+    """Add ``deleted_id``: the post that the line's delete notice names, or null."""
+    named = read_record(payload_text(F.col("raw_line")), DELETE_NOTICE)["record"]["delete"]["status"]["id"]
+    return with_parsed(lines, "deleted_id", F.when(_may_be_delete_notice(), named))
+
+
 def deleted_ids(lines: DataFrame) -> DataFrame:
     """The distinct ``id`` values that the feed's delete notices name."""
-    line = F.col("raw_line")
-    # Only these lines can spell the field's name, so the rest need not be parsed.
-    candidates = lines.where(line.contains("delete") | line.contains("\\u006") | line.contains("\\u007"))
-    notices = with_parsed(candidates, "_read", read_record(payload_text(line), DELETE_NOTICE))
-    return notices.select("_read.record.delete.status.id").dropna().distinct()
+    notices = with_deleted_id(lines.where(_may_be_delete_notice()))
+    return notices.select(F.col("deleted_id").alias("id")).dropna().distinct()
 
 
 def hourly_health(lines: DataFrame) -> DataFrame:

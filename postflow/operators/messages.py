@@ -5,6 +5,8 @@ Building messages is kept apart from storing them, so the rows can go to any sin
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,11 +45,14 @@ def with_properties(props: Column, **values: Column) -> Column:
     return F.map_concat(others, properties(**values))
 
 
-def send(rows: DataFrame, *messages: Column) -> DataFrame:
-    """The given messages for each row, from one reading of the rows and without a shuffle."""
+def send(rows: DataFrame, *messages: Column, order: Sequence[Column] = ()) -> DataFrame:
+    """The given messages for each row, from one reading of the rows and without a shuffle.
+
+    ``order`` gives their ``publish_time`` and ``sequence_no``. Without it, they get the time of storing.
+    """
     if len(messages) == 1:
-        return rows.select(messages[0].alias("message")).select("message.*")
-    return rows.select(F.inline(F.array(*messages)))
+        return rows.withColumn("message", messages[0]).select("message.*", *order)
+    return rows.select(F.inline(F.array(*messages)), *order)
 
 
 def text_messages(

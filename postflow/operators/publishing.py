@@ -32,8 +32,22 @@ REPLAY_SUFFIX = "_replay"
 LATE_AFTER = timedelta(minutes=10)
 
 
+def feed_order(statuses: DataFrame) -> list[Column]:
+    """The place of each delivery in the feed, as far as the rows tell it, for ``send``.
+
+    A parsed feed is ordered by ``received_at`` and ``id``, and a raw one by ``landed_at`` and
+    ``line_id``. Topic order then follows the feed, whatever its files, tasks and batches.
+    """
+    names = ("landed_at", "line_id") if "raw_line" in statuses.columns else ("received_at", "id")
+    return [F.col(name).alias(part) for name, part in zip(names, TOPIC_ORDER) if name in statuses.columns]
+
+
 def matching_texts(
-    statuses: DataFrame, topic: str, keyword: str, quarantine_topic: str | None = None
+    statuses: DataFrame,
+    topic: str,
+    keyword: str,
+    quarantine_topic: str | None = None,
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """One unkeyed message with the one-line text of each status that mentions ``keyword``.
 
@@ -41,7 +55,7 @@ def matching_texts(
     bad lines go to that topic unchanged.
     """
     text = message(topic, one_line(F.col("text")))
-    return _send_matching(statuses, keyword, [text], quarantine_topic)
+    return _send_matching(statuses, keyword, [text], quarantine_topic, order)
 
 
 def matching_records(
@@ -53,29 +67,54 @@ def matching_records(
 ) -> DataFrame:
     """A content and an info message, both keyed by id, for each status that mentions ``keyword``.
 
-    ``quarantine_topic`` is as for ``matching_texts``.
+    They are in ``feed_order``. ``quarantine_topic`` is as for ``matching_texts``.
     """
+    pair = _record_pair(statuses, content_topic, info_topic)
+    return _send_matching(statuses, keyword, pair, quarantine_topic, feed_order(statuses))
+
+
+def feed_changes(
+    lines: DataFrame, content_topic: str, info_topic: str, keyword: str, quarantine_topic: str
+) -> DataFrame:
+    """``matching_records`` of the classified raw feed, and a mark on both topics for each delete notice."""
+    lines = feed.with_deleted_id(require_columns(lines, "kind", "raw_line", "file_name"))
+    deleted = F.col("deleted_id")
+    marks = [message(topic, F.lit(None), deleted) for topic in (content_topic, info_topic)]
+    cases = [
+        (matches_keyword(F.col("text"), keyword), _record_pair(lines, content_topic, info_topic)),
+        (deleted.isNotNull(), marks),
+        (F.col("kind") == feed.BAD, [_bad_line(quarantine_topic)]),
+    ]
+    outgoing = F.concat(*[F.when(test, F.array(*messages)).otherwise(F.array()) for test, messages in cases])
+    return lines.select(F.inline(outgoing), *feed_order(lines))
+
+
+def _record_pair(statuses: DataFrame, content_topic: str, info_topic: str) -> list[Column]:
     require_columns(statuses, *posts.RECORD_SOURCE_COLUMNS)
-    pair = [
+    return [
         message(content_topic, record_json(posts.content_record(), CONTENT_RECORD), F.col("id")),
         message(info_topic, record_json(posts.info_record(), INFO_RECORD), F.col("id")),
     ]
-    return _send_matching(statuses, keyword, pair, quarantine_topic)
+
+
+def _bad_line(topic: str) -> Column:
+    return message(topic, F.col("raw_line"), props=properties(file_name=F.col("file_name")))
 
 
 def _send_matching(
-    statuses: DataFrame, keyword: str, messages: list[Column], quarantine_topic: str | None
+    statuses: DataFrame,
+    keyword: str,
+    messages: list[Column],
+    quarantine_topic: str | None,
+    order: Sequence[Column],
 ) -> DataFrame:
     if quarantine_topic is None:
-        return send(posts.keep_matching(statuses, keyword), *messages)
+        return send(posts.keep_matching(statuses, keyword), *messages, order=order)
     require_columns(statuses, "kind", "raw_line", "file_name")
-    bad_line = message(
-        quarantine_topic, F.col("raw_line"), props=properties(file_name=F.col("file_name"))
-    )
-    outgoing = F.when(F.col("kind") == feed.BAD, F.array(bad_line)).when(
+    outgoing = F.when(F.col("kind") == feed.BAD, F.array(_bad_line(quarantine_topic))).when(
         matches_keyword(F.col("text"), keyword), F.array(*messages)
     )
-    return statuses.select(F.inline(outgoing))
+    return statuses.select(F.inline(outgoing), *order)
 
 
 def tagged_texts(statuses: DataFrame, topic: str, keyword: str) -> DataFrame:
@@ -106,25 +145,26 @@ def texts_by_lateness(
     return send(
         posts.keep_matching(statuses, keyword),
         message(destination, one_line(F.col("text")), F.col("id")),
+        order=feed_order(statuses),
     )
 
 
 def routed_texts(statuses: DataFrame, topics: KeywordMatcher) -> DataFrame:
     """One unkeyed message per status and topic that has at least one matching route."""
-    wanted = topics.tag(statuses.select("text")).select(
-        one_line(F.col("text")).alias("line"), "labels"
-    )
+    wanted = topics.tag(statuses).withColumn("line", one_line(F.col("text")))
     return send(
-        wanted.select("line", F.explode("labels").alias("destination")),
+        wanted.withColumn("destination", F.explode("labels")),
         message(F.col("destination"), F.col("line")),
+        order=feed_order(statuses),
     )
 
 
 def refiltered_texts(content: DataFrame, topic: str, keyword: str) -> DataFrame:
-    """The one-line texts of the valid content messages that mention a second keyword."""
+    """The one-line texts of the valid content messages that mention a second keyword, in their order."""
     return send(
         posts.keep_matching(valid_content(content), keyword),
         message(topic, one_line(F.col("text")), F.col("id")),
+        order=[F.col("publish_time"), F.coalesce("sequence_no", "message_id").alias("sequence_no")],
     )
 
 

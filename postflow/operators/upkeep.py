@@ -1,25 +1,26 @@
 """Looking after stored messages: compaction, retention, layout and ordered export.
 
-Publishers only ever append to a topic store. These jobs work on a ``MessageArchive``, which
-a subscription fills and which can be rewritten while it does.
+The jobs work alike on a topic store and on an archive. Each is one step for readers, and can run
+while messages are appended.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.times import micros, utc_day
+from postflow.functions.times import DAY, micros
 from postflow.operators.messages import payload_lines
-from postflow.operators.topic_reports import is_unread
 from postflow.plans.reduce import last_per_key
-from postflow.schemas import DATE, MESSAGE, TOPIC_ORDER, extended
+from postflow.schemas import TOPIC_ORDER
+from postflow.sources.archive import Draft, MessageArchive, Retired, per_topic
 from postflow.sources.lines import LineFiles
 from postflow.sources.storage import Location
-from postflow.sources.tables import Table, Version
-from postflow.sources.topics import of_topics, with_topic_names
+from postflow.sources.topics import TopicStore, of_topics
+
+Stored = TopicStore | MessageArchive
 
 RETENTION = timedelta(hours=72)
 
@@ -27,21 +28,8 @@ RETENTION = timedelta(hours=72)
 MOST_ORDERED_FILES = 100_000
 
 _DAILY_ORDER = ("topic", "utc_day", *TOPIC_ORDER)
-
-
-class MessageArchive(Table):
-    """Messages as they were appended, on top of layers that are laid out by topic and day."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, extended(MESSAGE, utc_day=DATE), ["topic", "utc_day"])
-
-    def read(self, version: Version | None = None) -> DataFrame:
-        return with_topic_names(super().read(version))
-
-
-def with_day(messages: DataFrame) -> DataFrame:
-    """Messages in the form that an archive stores."""
-    return messages.withColumn("utc_day", utc_day(F.col("publish_time")))
+_EPOCH = datetime.fromtimestamp(0, UTC)
+_EARLIEST = micros(datetime.min.replace(tzinfo=UTC) - _EPOCH)
 
 
 def compacted(messages: DataFrame) -> DataFrame:
@@ -54,19 +42,6 @@ def compacted(messages: DataFrame) -> DataFrame:
     return last.where(F.col("payload").isNotNull()).union(messages.where(~keyed))
 
 
-def unexpired(
-    messages: DataFrame, subscriptions: DataFrame, retention: timedelta = RETENTION
-) -> DataFrame:
-    """The messages within ``retention`` of the newest one, and those a subscription awaits."""
-    newest = messages.agg(F.unix_micros(F.max("publish_time"))).first()[0]
-    if newest is None:
-        return messages
-    recent = F.col("publish_time") >= F.timestamp_micros(F.lit(newest - micros(retention)))
-    readers = subscriptions.select("topic", "read_until", F.lit(True).alias("subscribed"))
-    awaited = F.col("subscribed") & is_unread()
-    return messages.join(readers, "topic", "left").where(recent | awaited).select(*messages.columns)
-
-
 def in_daily_order(messages: DataFrame) -> DataFrame:
     """Archived messages sorted so that each written file is one topic and day, in topic order.
 
@@ -75,28 +50,54 @@ def in_daily_order(messages: DataFrame) -> DataFrame:
     return messages.orderBy(*_DAILY_ORDER)
 
 
-def compact_archive(archive: MessageArchive) -> None:
-    """Drop superseded and deleted keys from ``archive``, in one step."""
-    archive.rewrite(lambda messages: in_daily_order(compacted(messages)))
+def compact_messages(stored: Stored) -> None:
+    """Drop superseded and deleted keys."""
+    draft = stored.draft()
+    draft.commit(in_daily_order(compacted(draft.messages)), None)
+
+
+def expire_messages(stored: Stored, subscriptions: DataFrame, retention: timedelta = RETENTION) -> None:
+    """Drop the messages that are ``retention`` older than the newest, unless a subscription awaits them."""
+    draft = stored.draft()
+    last_day = draft.messages.agg(F.max("utc_day")).first()[0]
+    if last_day is None:
+        return
+    newest = draft.messages.where(F.col("utc_day") == last_day).agg(F.unix_micros(F.max("publish_time")))
+    cutoff = newest.first()[0] - micros(retention)
+    first_unread = F.coalesce(F.unix_micros("read_until") + 1, F.lit(_EARLIEST))
+    awaited = subscriptions.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.min(first_unread))
+    _expire(draft, cutoff, {topic: min(first, cutoff) for topic, first in awaited.collect()})
+
+
+def expire_before(stored: Stored, cutoff: datetime) -> None:
+    """Drop every message that was published before ``cutoff``."""
+    _expire(stored.draft(), micros(cutoff - _EPOCH), {})
+
+
+def _expire(draft: Draft, cutoff: int, by_topic: dict[str, int]) -> None:
+    """Keep what is from its topic's cutoff on, in microseconds. Nothing is shuffled.
+
+    Whole days are retired unread, and later ones stay untouched. Only each topic's day of the
+    cutoff is written again, along with the messages that were not laid out yet.
+    """
 
+    def day(instant: int) -> str:
+        return (_EPOCH + instant // micros(DAY) * DAY).date().isoformat()
 
-def expire_archive(
-    archive: MessageArchive, subscriptions: DataFrame, retention: timedelta = RETENTION
-) -> None:
-    """Drop the expired messages from ``archive``, in one step and without a shuffle."""
-    archive.rewrite(
-        lambda messages: unexpired(messages, subscriptions, retention).sortWithinPartitions(*_DAILY_ORDER)
-    )
+    retired = Retired({topic: day(instant) for topic, instant in by_topic.items()}, day(cutoff))
+    touched = draft.laid_out.where(F.col("utc_day") == retired.last_day()).union(draft.appended)
+    kept = touched.where(F.unix_micros("publish_time") >= per_topic(by_topic, cutoff))
+    draft.commit(kept.sortWithinPartitions(*_DAILY_ORDER), retired)
 
 
-def lay_out_by_day(archive: MessageArchive) -> None:
-    """Turn the small files appended since the last rewrite into few large ones, in one step.
+def lay_out_by_day(stored: Stored) -> None:
+    """Turn the small files appended since the last rewrite into few large ones.
 
     What has been laid out before is neither read nor written again.
     """
-    version = archive.version()
-    if version.steps:
-        archive.rewrite(in_daily_order, keep_layers=len(version.layers))
+    draft = stored.draft()
+    if draft.has_appended:
+        draft.commit(in_daily_order(draft.appended), Retired())
 
 
 def export_ordered(messages: DataFrame, topic: str, destination: LineFiles) -> Location:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators import post_archive, publishing, upkeep
-from postflow.operators.upkeep import MessageArchive
 from postflow.queries.workspace import Workspace, payload_bytes, payload_hex
+from postflow.sources.archive import MessageArchive, with_day
 from postflow.sources.tables import CHANGE, KeyedTable
 
 REPLAY_START = datetime(2024, 3, 6, tzinfo=UTC)
@@ -31,7 +31,7 @@ def expire_read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop messages older than 72 hours, except those that a subscription has yet to read."""
     work = Workspace(spark, data_dir)
     archive = _archived(work, work.table("topic_messages"))
-    upkeep.expire_archive(archive, work.table("subscriptions"))
+    upkeep.expire_messages(archive, work.table("subscriptions"))
     return archive.read().select("message_id", "topic", "msg_key", "publish_time", payload_bytes())
 
 
@@ -48,7 +48,7 @@ def rewrite_topics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archived(work: Workspace, messages: DataFrame) -> MessageArchive:
     archive = MessageArchive(work.spark, work.path("archive"))
-    archive.commit(upkeep.with_day(messages))
+    archive.commit(with_day(messages))
     return archive
 
 

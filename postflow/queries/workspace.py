@@ -11,17 +11,17 @@ from postflow import schemas
 from postflow.functions.text import payload_size, payload_text
 from postflow.session import scratch_folder
 from postflow.sources.parquet import read_parquet, stream_parquet
-from postflow.sources.topics import TopicStore
+from postflow.sources.topics import TopicStore, read_messages, stream_messages
 from postflow.streaming.run import Run
 from postflow.streaming.subscribers import Subscription
 
 # The keyword that the ready-made runs filter by.
 KEYWORD = "stream"
 
+MESSAGE_TABLE = "topic_messages"
 TABLE_SCHEMAS = {
     "statuses": schemas.STATUS,
     "feed_lines": schemas.FEED_LINE,
-    "topic_messages": schemas.MESSAGE,
     "post_archive": schemas.ARCHIVED_POST,
     "keyword_routes": schemas.ROUTE,
     "subscriptions": schemas.SUBSCRIPTION,
@@ -37,12 +37,16 @@ class Workspace:
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
+        if name == MESSAGE_TABLE:
+            return read_messages(self.spark, self._input(name))
         if name not in TABLE_SCHEMAS:
             return self.spark.read.parquet(self._input(name))
         return read_parquet(self.spark, self._input(name), TABLE_SCHEMAS[name])
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
+        if name == MESSAGE_TABLE:
+            return stream_messages(self.spark, self._input(name))
         return stream_parquet(
             self.spark, self._input(name), TABLE_SCHEMAS.get(name) or self.table(name).schema
         )

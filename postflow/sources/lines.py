@@ -4,14 +4,17 @@
 
     <destination>/export-<number>/part-...             a batch export
     <destination>/export-<number>/batch-<id>/part-...  a continuous one
+    <destination>/_CURRENT                             the name of the newest export
 
 The export with the highest number is the destination's content. A fresh export takes the
 next number and so replaces its predecessor in one step; if it fails, the old one is still
-whole. Nothing that the destination held is ever deleted.
+whole. Nothing that the destination held is ever deleted: other tools follow ``_CURRENT``, and
+``superseded`` names the older exports for the retention job of the storage.
 """
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,12 +23,27 @@ from pyspark.sql import functions as F
 from postflow.errors import ConcurrentUpdate
 from postflow.sources.storage import OWNER_FOLDER, Location
 
+CURRENT_FILE = "_CURRENT"
+
+# Spark's text reader drops a byte-order mark that begins a file. This folder names such files.
+_MARKED_FOLDER = "_marked"
+_SPLIT = ["file_path", "file_block_start"]
+
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a single string column to a path that does not exist yet."""
     lines.write.text(path, lineSep="\n")
 
 
+def write_export_lines(lines: DataFrame, path: str) -> None:
+    """The same, noting what ``LineFiles`` needs to read every line back exactly."""
+    write_lines(lines, path)
+    folder = Location(lines.sparkSession, path)
+    for name in folder.names():
+        if name.startswith("part-") and (folder / name).read_bytes(3) == codecs.BOM_UTF8:
+            (folder / _MARKED_FOLDER / name).make_folder()
+
+
 class LineFiles:
     """The destination of text exports."""
 
@@ -40,20 +58,24 @@ class LineFiles:
 
     def replace(self, lines: DataFrame) -> Location:
         """Make ``lines`` the destination's content."""
-        return self._begin(lambda path: write_lines(lines, path))
+        return self._begin(lambda path: write_export_lines(lines, path))
 
     def open_for(self, owner: str) -> Location:
         """The newest export if ``owner`` began it, otherwise a fresh and empty one."""
         current = self.current()
         if current is not None and (current / OWNER_FOLDER / owner).exists():
-            return current
+            return self._point_to(current)
         return self._begin(
             lambda path: (Location(self.spark, path) / OWNER_FOLDER / owner).make_folder()
         )
 
+    def superseded(self) -> list[str]:
+        """The folders of all exports but the newest."""
+        return [self._export(number).path for number in sorted(self._numbers())[:-1]]
+
     def read(self) -> DataFrame:
         """The lines of the newest export in ``line_text``, split at LF only."""
-        return self._files().select(F.col("value").alias("line_text"))
+        return self._lines().select(F.col("value").alias("line_text"))
 
     def read_numbered(self) -> DataFrame:
         """The same with ``line_no``, the position from 1 when the files are joined by name.
@@ -61,40 +83,61 @@ class LineFiles:
         Lines are numbered within each input split, which Spark bounds in size. Only the
         splits' line counts, one row each, are added up in a single task.
         """
-        split = ["file_path", "file_block_start"]
-        lines = self._files().select("value", *[f"_metadata.{name}" for name in split])
-        earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        lines = self._lines()
+        earlier = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         offsets = (
-            lines.groupBy(*split)
+            lines.groupBy(*_SPLIT)
             .count()
-            .select(*split, (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
+            .select(*_SPLIT, (F.sum("count").over(earlier) - F.col("count")).alias("offset"))
         )
-        position = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
+        position = F.row_number().over(Window.partitionBy(*_SPLIT).orderBy("read_order"))
         return (
-            lines.withColumn("read_order", F.monotonically_increasing_id())
-            .withColumn("position", position)
-            .join(offsets, split)
+            lines.withColumn("position", position)
+            .join(offsets, _SPLIT)
             .select(
                 (F.col("offset") + F.col("position")).alias("line_no"),
                 F.col("value").alias("line_text"),
             )
         )
 
-    def _files(self) -> DataFrame:
+    def _lines(self) -> DataFrame:
+        """Each line's ``value``, its input split, and a ``read_order`` that rises within the split."""
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"{self.root} holds no export")
-        return self.spark.read.text(current.path, lineSep="\n", recursiveFileLookup=True)
+        files = self.spark.read.text(current.path, lineSep="\n", recursiveFileLookup=True)
+
+        def lines_of(rows: DataFrame) -> DataFrame:
+            read_order = F.monotonically_increasing_id().alias("read_order")
+            return rows.select("value", *[f"_metadata.{name}" for name in _SPLIT], read_order)
+
+        marks = current.matching(f"{_MARKED_FOLDER}/*") + current.matching(f"batch-*/{_MARKED_FOLDER}/*")
+        if not marks:
+            return lines_of(files)
+        is_marked = F.col("_metadata.file_name").isin([path.rpartition("/")[2] for path in marks])
+        is_first = F.col("read_order") == F.min("read_order").over(Window.partitionBy(*_SPLIT))
+        lost = F.when(is_first & (F.col("file_block_start") == 0), codecs.BOM_UTF8.decode()).otherwise("")
+        restored = lines_of(files.where(is_marked)).withColumn("value", F.concat(lost, "value"))
+        return lines_of(files.where(~is_marked)).union(restored)
 
     def _begin(self, write: Callable[[str], None]) -> Location:
         export = self._export(self._newest_number() + 1)
         if not export.write_once(write):
             raise ConcurrentUpdate(f"another export to {self.root} finished first")
+        return self._point_to(export)
+
+    def _point_to(self, export: Location) -> Location:
+        pointer, name = self.root / CURRENT_FILE, f"{export.name}\n".encode()
+        if not pointer.exists() or pointer.read_bytes() != name:
+            pointer.write_bytes(name)
         return export
 
     def _newest_number(self) -> int:
+        return max(self._numbers(), default=0)
+
+    def _numbers(self) -> list[int]:
         numbers = (name.removeprefix("export-") for name in self.root.names() if name.startswith("export-"))
-        return max((int(number) for number in numbers if number.isdecimal()), default=0)
+        return [int(number) for number in numbers if number.isdecimal()]
 
     def _export(self, number: int) -> Location:
         return self.root / f"export-{number:06d}"

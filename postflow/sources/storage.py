@@ -1,7 +1,8 @@
-"""Paths on any file system that Spark can reach. Nothing here overwrites a file."""
+"""Paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from functools import cached_property
@@ -63,7 +64,36 @@ class Location:
         return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def make_folder(self) -> None:
-        self._file_system.mkdirs(self._hadoop_path)
+        if not self._file_system.mkdirs(self._hadoop_path):
+            raise OSError(f"could not make {self}")
+
+    def read_bytes(self, most: int = 2**31 - 1) -> bytes:
+        """The beginning of this file, or all of a small one."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readNBytes(most))
+        finally:
+            stream.close()
+
+    def write_bytes(self, data: bytes) -> None:
+        """Make ``data`` the content of one of the library's own small files."""
+        stream = self._file_system.create(self._hadoop_path, True)
+        try:
+            stream.write(data)
+        finally:
+            stream.close()
+
+    def read_json(self) -> dict:
+        """The object in this file, or an empty one if there is no file."""
+        return json.loads(self.read_bytes()) if self.exists() else {}
+
+    def write_json(self, value: dict) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
+    def matching(self, pattern: str) -> list[str]:
+        """The paths under this folder that match a glob pattern."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return [entry.getPath().toString() for entry in entries]
 
     def write_once(self, write: Callable[[str], None]) -> bool:
         """Create this folder in one step from what ``write`` puts at the path it is given.

@@ -35,6 +35,7 @@ DELETED = "deleted"
 
 # Holds one name, ``<first step not covered>-<revision of the layer below, or 0>``.
 _LAYER_FOLDER = "_layer"
+_NOTES_FILE = "_notes.json"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -107,10 +108,12 @@ class Table:
             raise ConcurrentUpdate(f"{self.root} was changed by another job")
         return version.next_step
 
-    def replace(self, rows: DataFrame, version: Version | None = None, keep_layers: int = 0) -> None:
+    def replace(
+        self, rows: DataFrame, version: Version | None = None, keep_layers: int = 0, notes: dict | None = None
+    ) -> None:
         """Put ``rows`` in the place of ``version``, but for its ``keep_layers`` oldest layers.
 
-        Steps that have been written since ``version`` stay.
+        Steps that have been written since ``version`` stay. ``notes`` appear together with the rows.
         """
         version = version or self.version()
         label = f"{version.next_step}-{max(version.layers[:keep_layers], default=0)}"
@@ -118,6 +121,8 @@ class Table:
         def write(path: str) -> None:
             write_parquet(rows.select(*self.schema.names), path, self.partition_by)
             (Location(self.spark, path) / _LAYER_FOLDER / label).make_folder()
+            if notes:
+                (Location(self.spark, path) / _NOTES_FILE).write_json(notes)
 
         if not self.layer(version.next_revision).write_once(write):
             raise ConcurrentUpdate(f"{self.root} was rewritten by another job")
@@ -143,6 +148,10 @@ class Table:
         deltas = [self._delta(n) for n in _numbers(stored, "delta-") if n not in version.steps]
         return [folder.path for folder in layers + deltas]
 
+    def notes(self, revision: int) -> dict:
+        """What ``replace`` noted about a layer."""
+        return (self.layer(revision) / _NOTES_FILE).read_json()
+
     def layer(self, revision: int) -> Location:
         return self.root / f"base-{revision:012d}"
 
@@ -173,6 +182,11 @@ class FoldedTable(Table):
         super().__init__(spark, path, schema)
         self.fold = fold
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows of the given keys, without folding any others. ``fold`` must work key by key."""
+        parts = Table(self.spark, self.root.path, self.schema).read()
+        return self.fold(parts.join(keys, keys.columns, "left_semi")).select(*self.schema.names)
+
     def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
         return self.fold(super()._combine(layers, steps)).select(*self.schema.names)
 

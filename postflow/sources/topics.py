@@ -4,37 +4,51 @@
 
     <store>/live/topic=<name>/...                 what the store's streaming publisher sent
     <store>/batches/batch=<name>/topic=<name>/... one folder per batch publication
+    <store>/settled/base-<revision>/...           what upkeep has made of those two so far
 
 ``live`` is Spark's streaming file sink, whose log shows readers whole micro-batches only. A
 batch publication appears by one rename. Either way, messages that were sent together become
 visible together, even across topics, and a reader of one topic opens no other's files.
+
+Those two are the log, which is only ever appended to. Compaction and retention write their result
+to ``settled`` and note how much of the log it covers. Batch readers and new subscribers take
+``settled`` and the rest of the log. A subscriber that began earlier goes on in the log, and so
+never gets a message twice.
 """
 
 from __future__ import annotations
 
 import uuid
-from urllib.parse import quote
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.schemas import MESSAGE, STRING, record, require_columns
+from postflow.schemas import LONG, MESSAGE, STRING, record, require_columns
 from postflow.session import settings
+from postflow.sources.archive import Draft, MessageArchive, pinned_start, with_day, with_topic_names
 from postflow.sources.parquet import UNSORTED_WRITE, file_stream, read_parquet, stream_parquet, write_parquet
 from postflow.sources.storage import Location
+from postflow.sources.tables import Version
+
+# When a row's micro-batch began, in microseconds. It tells the batches of ``live`` apart.
+STORED_AT = "stored_at"
 
+_LIVE_MESSAGE = StructType(MESSAGE.fields[:-1] + record(stored_at=LONG, topic=STRING).fields)
 _BATCHED_MESSAGE = StructType(MESSAGE.fields[:-1] + record(batch=STRING, topic=STRING).fields)
 
 
 class TopicStore:
-    """Any number of append-only topics under one root."""
+    """Any number of topics under one root."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
         self.live = self.root / "live"
         self.batches = self.root / "batches"
+        self.settled = MessageArchive(spark, f"{self.root}/settled")
 
     def exists(self) -> bool:
         return self.live.exists() or self.batches.exists()
@@ -51,35 +65,93 @@ class TopicStore:
 
     def read(self, *topics: str) -> DataFrame:
         """The messages of the given topics, or of all."""
-        parts = [
-            _identified(self.spark.read.schema(schema).parquet(folder.path))
-            for folder, schema in self._parts()
-            if folder.exists()
-        ]
-        if not parts:
-            return self.spark.createDataFrame([], MESSAGE)
-        return of_topics(parts[0] if len(parts) == 1 else parts[0].union(parts[1]), *topics)
-
-    def stream(self, *topics: str, files_per_batch: int | None = None) -> DataFrame:
-        """The same as a stream. It may be started before the first publisher is."""
-        parts = []
-        for folder, schema in self._parts():
-            folder.make_folder()
-            reader = file_stream(self.spark, files_per_batch).schema(schema)
-            parts.append(_identified(reader.parquet(folder.path)))
-        return of_topics(parts[0].union(parts[1]), *topics)
+        version = self.settled.version()
+        covered = self._covered(version)
+        parts = self._log(self._read_live(), self._read_batches(self._publications(), covered), covered)
+        if version.layers:
+            parts.append(self.settled.read(version).select(*MESSAGE.names))
+        return of_topics(self._union(parts), *topics)
+
+    def stream(
+        self, *topics: str, files_per_batch: int | None = None, progress: str | None = None
+    ) -> DataFrame:
+        """The same as a stream. It may be started before the first publisher is.
+
+        ``progress`` is the folder of the run that will read the stream. A new reader then starts
+        from the store as upkeep has left it, and keeps that start for good. Without it, the stream
+        is the whole log.
+        """
+
+        def present() -> dict:
+            version = self.settled.version()
+            return {**self.settled.start(version), "covered": self._covered(version)}
 
-    def _parts(self) -> list[tuple[Location, StructType]]:
-        return [(self.live, MESSAGE), (self.batches, _BATCHED_MESSAGE)]
+        def files(folder: Location, schema: StructType) -> DataFrame:
+            folder.make_folder()
+            return file_stream(self.spark, files_per_batch).schema(schema).parquet(folder.path)
+
+        live, batches = files(self.live, _LIVE_MESSAGE), files(self.batches, _BATCHED_MESSAGE)
+        start = pinned_start(self.spark, progress, present)
+        covered = start.get("covered", {})
+        if covered.get("batches"):
+            batches = batches.where(~F.col("batch").isin([unquote(name) for name in covered["batches"]]))
+        parts = self._log(live, batches, covered) + self.settled.stream_layers(start, files_per_batch)
+        return of_topics(self._union(parts), *topics)
+
+    def draft(self) -> Draft:
+        """The store's messages for upkeep. What is published meanwhile stays in the log."""
+        version = self.settled.version()
+        covered, live, names = self._covered(version), self._read_live(), self._publications()
+        newest = None
+        if live is not None:
+            newest = _after(live, covered).agg(F.max(F.coalesce(STORED_AT, F.lit(0)))).first()[0]
+        batches = self._read_batches(names, covered)
+        appended = with_day(self._union(self._log(live, batches, covered)))
+        covers = {"live": covered.get("live") if newest is None else newest, "batches": names}
+        return self.settled.draft_of(
+            version, appended, newest is not None or batches is not None, {"covered": covers}
+        )
+
+    def superseded(self) -> list[str]:
+        """The folders that only subscribers from before the last upkeep can still need."""
+        covered = set(self._covered(self.settled.version()).get("batches", []))
+        publications = [self.batches / f"batch={name}" for name in self._publications() if name in covered]
+        return self.settled.superseded() + [folder.path for folder in publications]
+
+    def _covered(self, version: Version) -> dict:
+        """The last micro-batch of ``live``, and the names of the publications, that ``version`` holds."""
+        return self.settled.notes(version.layers[-1])["covered"] if version.layers else {}
+
+    def _publications(self) -> list[str]:
+        return [name.removeprefix("batch=") for name in self.batches.names() if name.startswith("batch=")]
+
+    def _read_live(self) -> DataFrame | None:
+        return self.spark.read.schema(_LIVE_MESSAGE).parquet(self.live.path) if self.live.exists() else None
+
+    def _read_batches(self, names: list[str], covered: dict) -> DataFrame | None:
+        paths = [f"{self.batches}/batch={name}" for name in sorted({*names} - {*covered.get("batches", [])})]
+        reader = self.spark.read.schema(_BATCHED_MESSAGE).option("basePath", self.batches.path)
+        return reader.parquet(*paths) if paths else None
+
+    def _log(self, live: DataFrame | None, batches: DataFrame | None, covered: dict) -> list[DataFrame]:
+        parts = [None if live is None else _after(live, covered), batches]
+        return [_identified(part) for part in parts if part is not None]
+
+    def _union(self, parts: list[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], MESSAGE)
+
+
+def _after(live: DataFrame, covered: dict) -> DataFrame:
+    """Every file is of one micro-batch, so Parquet's statistics skip the covered ones."""
+    return live if covered.get("live") is None else live.where(F.col(STORED_AT) > covered["live"])
 
 
 def stamped(messages: DataFrame) -> DataFrame:
     """Messages in their stored form. Those without a publish time get the present one."""
     present = require_columns(messages, "topic", "payload").columns
-    absent = {"publish_time": F.current_timestamp()}
-    defaults = {f.name: absent.get(f.name, F.lit(None)) for f in MESSAGE if f.name not in present}
-    filled = messages.withColumns(defaults) if defaults else messages
-    return filled.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE])
+    values = {name: F.col(name) if name in present else F.lit(None) for name in MESSAGE.names}
+    values["publish_time"] = F.coalesce(values["publish_time"].cast("timestamp"), F.current_timestamp())
+    return messages.select(*[values[f.name].cast(f.dataType).alias(f.name) for f in MESSAGE])
 
 
 def _identified(stored: DataFrame) -> DataFrame:
@@ -89,27 +161,36 @@ def _identified(stored: DataFrame) -> DataFrame:
     return with_topic_names(stored.withColumn("message_id", message_id)).select(*MESSAGE.names)
 
 
-def with_topic_names(messages: DataFrame) -> DataFrame:
-    """Undo the one change that partitioning by topic makes: it reads the empty name as null."""
-    return messages.withColumn("topic", F.coalesce("topic", F.lit("")))
-
-
 def of_topics(messages: DataFrame, *topics: str) -> DataFrame:
     """The messages of the given topics, compared exactly, or all if none is given."""
     return messages.where(F.col("topic").isin(*topics)) if topics else messages
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """The messages of a topic store, or of plain Parquet files with the message schema."""
-    store = TopicStore(spark, path)
-    if store.exists():
-        return store.read()
-    return require_columns(read_parquet(spark, path, MESSAGE), *MESSAGE.names)
+    """The messages of a topic store, of an archive, or of plain Parquet files with the message schema."""
+    stored = open_stored(spark, path)
+    return _whole(read_parquet(spark, path, MESSAGE)) if stored is None else stored.read().select(
+        *MESSAGE.names
+    )
 
 
-def stream_messages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_messages(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, progress: str | None = None
+) -> DataFrame:
     """The same as a stream. A path that does not exist yet is taken to be a future store."""
-    store = TopicStore(spark, path)
-    if store.exists() or not store.root.exists():
-        return store.stream(files_per_batch=files_per_batch)
-    return require_columns(stream_parquet(spark, path, MESSAGE, files_per_batch), *MESSAGE.names)
+    stored = open_stored(spark, path) if Location(spark, path).exists() else TopicStore(spark, path)
+    if stored is None:
+        return _whole(stream_parquet(spark, path, MESSAGE, files_per_batch))
+    return stored.stream(files_per_batch=files_per_batch, progress=progress)
+
+
+def open_stored(spark: SparkSession, path: str) -> TopicStore | MessageArchive | None:
+    """The store or the archive at ``path``, if it is either."""
+    return next((own for own in (TopicStore(spark, path), MessageArchive(spark, path)) if own.exists()), None)
+
+
+def _whole(messages: DataFrame) -> DataFrame:
+    """Plain files may lack the sequence number, but no other part of a message."""
+    if "sequence_no" not in messages.columns:
+        messages = messages.withColumn("sequence_no", F.lit(None).cast(LONG))
+    return require_columns(messages, *MESSAGE.names).select(*MESSAGE.names)

@@ -20,6 +20,7 @@ _DECISION = record(
     fav_count=INT,
     retweet_count=INT,
     publish_time=TIMESTAMP,
+    sequence_no=LONG,
     message_id=LONG,
 )
 

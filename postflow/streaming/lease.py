@@ -1,8 +1,9 @@
 """Keeps two Spark applications from running under the same progress.
 
 Spark knows only the queries of its own application. So a running job also keeps a marker,
-named after its application and the time, beside its progress. The marker goes when the job
-ends, and lapses if the application dies.
+named after its application, the time and its read mode, beside its progress. The marker goes
+when the job ends, and lapses if the application dies. A job that cannot renew its marker is
+stopped before that lapses.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import threading
 import time
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,15 +32,17 @@ STANDBY_POLL_SECONDS = 2
 class Lease:
     """This application's hold on one progress folder."""
 
-    def __init__(self, progress: Location):
+    def __init__(self, progress: Location, mode: str):
         self._progress = progress
+        self._mode = mode
+        self._renewed_at = 0.0
         self._folder = progress / "_leases"
         self._application = progress.spark.sparkContext.applicationId
         self._marker: Marker | None = None
         self._lock = threading.Lock()
 
     def acquire(self, stand_by: bool) -> None:
-        """Take the lease. If another application has it, wait for it or refuse."""
+        """Take the lease. If another application has it in the same mode, ``stand_by`` waits for it."""
         while True:
             # Marking before looking means that of two rivals at least one sees the other.
             self._renew()
@@ -46,9 +50,12 @@ class Lease:
             if rival is None:
                 return
             self.release()
-            if not stand_by:
-                raise AlreadyRunning(f"{self._progress.name} already has a reader in application {rival}")
-            logger.info("%s stands by for application %s", self._progress.name, rival)
+            application, mode = rival
+            if not stand_by or mode != self._mode:
+                raise AlreadyRunning(
+                    f"{self._progress.name} already has a reader in application {application}, whose mode is {mode}"
+                )
+            logger.info("%s stands by for application %s", self._progress.name, application)
             time.sleep(random.uniform(0.5, 1.5) * STANDBY_POLL_SECONDS)
 
     def hold_during(self, query: StreamingQuery) -> None:
@@ -57,7 +64,9 @@ class Lease:
         def hold() -> None:
             try:
                 while not query.awaitTermination(RENEW_SECONDS):
-                    self._renew()
+                    if not self._is_kept():
+                        logger.error("%s has lost its lease and is stopped", self._progress.name)
+                        query.stop()
             except StreamingQueryException:
                 logger.debug("%s has failed; its caller is told why", self._progress.name)
             finally:
@@ -70,19 +79,32 @@ class Lease:
     def release(self) -> None:
         self._replace_marker(None)
 
+    def _is_kept(self) -> bool:
+        """Try to renew. A failure is tried again next time, unless the marker could lapse by then."""
+        if time.time() - self._renewed_at >= LAPSE_SECONDS:
+            return False
+        try:
+            self._renew()
+        except (OSError, Py4JError):
+            logger.warning("%s could not renew its lease", self._progress.name, exc_info=True)
+        return time.time() - self._renewed_at < LAPSE_SECONDS - 2 * RENEW_SECONDS
+
     def _renew(self) -> None:
-        name = f"{self._application}@{int(time.time())}@{uuid.uuid4().hex}"
-        self._replace_marker(Marker(self._folder, name))
+        now = time.time()
+        marker = Marker(self._folder, f"{self._application}@{int(now)}@{self._mode}.{uuid.uuid4().hex}")
+        self._renewed_at = now
+        self._replace_marker(marker)
 
     def _replace_marker(self, marker: Marker | None) -> None:
         with self._lock:
-            if self._marker is not None:
-                self._marker.remove()
-            self._marker = marker
+            old, self._marker = self._marker, marker
+            if old is not None:
+                old.remove()
 
-    def _rival(self) -> str | None:
+    def _rival(self) -> tuple[str, str] | None:
+        """The application and the mode of another live marker."""
         for name in self._folder.names():
-            application, since, _ = name.rsplit("@", 2)
+            application, since, label = name.rsplit("@", 2)
             if application != self._application and time.time() - int(since) < LAPSE_SECONDS:
-                return application
+                return application, label.partition(".")[0]
         return None

@@ -32,7 +32,10 @@ def publish_text(
     quarantine_topic: str | None = None,
 ) -> StreamingQuery:
     """Publish the one-line text of every status that mentions ``keyword``."""
-    return to_topics(publishing.matching_texts(statuses, topic, keyword, quarantine_topic), store, run)
+    texts = publishing.matching_texts(
+        statuses, topic, keyword, quarantine_topic, publishing.feed_order(statuses)
+    )
+    return to_topics(texts, store, run)
 
 
 def publish_records(
@@ -49,6 +52,14 @@ def publish_records(
     return to_topics(pairs, store, run)
 
 
+def publish_changes(
+    lines: DataFrame, store: TopicStore, content_topic: str, info_topic: str, keyword: str, run: Run
+) -> StreamingQuery:
+    """Publish the records and the deletions of the classified raw feed, and quarantine its bad lines."""
+    changes = publishing.feed_changes(lines, content_topic, info_topic, keyword, publishing.QUARANTINE_TOPIC)
+    return to_topics(changes, store, run)
+
+
 def publish_by_lateness(
     statuses: DataFrame,
     store: TopicStore,

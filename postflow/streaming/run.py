@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -63,7 +64,9 @@ class Run:
     ``mode`` decides what happens when the job is started while it is already active:
     ``exclusive`` refuses, ``failover`` stops the earlier run and takes over, and ``shared``
     joins the active run, whose tasks already share each batch among them. If the active run
-    is in another application, ``failover`` and ``shared`` stand by until it ends.
+    is in another application, ``failover`` and ``shared`` stand by until it ends. A
+    newcomer is refused if its mode is not that of the active run, or if it would share that run
+    but has another destination.
 
     A job with state splits it into ``state_partitions``, by default the session's shuffle
     partitions. Spark fixes their number at the first start, so choose it for the years ahead.
@@ -104,25 +107,39 @@ class Run:
             raise ForeignDestination(f"{destination} belongs to another job's progress than {progress}")
 
     def start(
-        self, spark: SparkSession, writer: DataStreamWriter, prepare: Callable[[], object] = lambda: None
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        prepare: Callable[[], object] = lambda: None,
+        destination: str = "",
     ) -> StreamingQuery:
-        """Start ``writer`` under these options. ``prepare`` is called once the run is admitted."""
+        """Start ``writer`` under these options. ``prepare`` is called once the run is admitted.
+
+        A sink that does not ``claim`` its destination names it in ``destination``.
+        """
         progress = Location(spark, self.progress)
-        name = f"{progress.name}@{self.identity(spark)[:8]}"
+        job = f"{progress.name}@{self.identity(spark)[:8]}"
+        name = f"{job} {self.mode} {zlib.crc32(destination.encode()):08x}"
         for active in spark.streams.active:
-            if active.name != name:
+            if not (active.name or "").startswith(f"{job} "):
                 continue
-            if self.mode == SHARED:
+            active_mode = active.name.split()[-2]
+            if self.mode == EXCLUSIVE or self.mode != active_mode:
+                raise AlreadyRunning(f"{progress.name} already has a reader, whose mode is {active_mode}")
+            if self.mode == FAILOVER:
+                active.stop()
+            elif active.name == name:
                 return active
-            if self.mode == EXCLUSIVE:
-                raise AlreadyRunning(f"{progress.name} is exclusive and already has a reader")
-            active.stop()
+            else:
+                raise AlreadyRunning(
+                    f"{progress.name} is shared, but its readers write to another destination"
+                )
 
         if self.until_drained:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval // MILLISECOND} milliseconds")
-        lease = Lease(progress)
+        lease = Lease(progress, self.mode)
         lease.acquire(stand_by=self.mode != EXCLUSIVE)
         try:
             prepare()

@@ -6,13 +6,14 @@ import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postflow.session import settings
-from postflow.sources.lines import LineFiles, write_lines
+from postflow.sources.lines import LineFiles, write_export_lines
 from postflow.sources.parquet import UNSORTED_WRITE
 from postflow.sources.tables import Table, Transform
-from postflow.sources.topics import TopicStore, stamped
+from postflow.sources.topics import STORED_AT, TopicStore, stamped
 from postflow.streaming.run import Run
 
 # A table is compacted once this many batches have been written on top of its layers.
@@ -23,7 +24,8 @@ BatchWrite = Callable[[DataFrame, int], bool]
 
 def to_topics(messages: DataFrame, store: TopicStore, run: Run) -> StreamingQuery:
     """Publish a stream of messages. All topics of a batch become visible together."""
-    writer = stamped(messages).writeStream.format("parquet").partitionBy("topic")
+    stored = stamped(messages).withColumn(STORED_AT, F.unix_micros(F.current_timestamp()))
+    writer = stored.writeStream.format("parquet").partitionBy("topic")
     claim_store(store, run)
     with settings(messages.sparkSession, UNSORTED_WRITE):
         return run.start(messages.sparkSession, writer.option("path", store.live.path))
@@ -88,9 +90,9 @@ def to_lines(lines: DataFrame, destination: LineFiles, run: Run) -> StreamingQue
     export = functools.cache(lambda: destination.open_for(identity))
 
     def write(batch: DataFrame, batch_id: int) -> bool:
-        return (export() / f"batch-{batch_id:012d}").write_once(lambda path: write_lines(batch, path))
+        return (export() / f"batch-{batch_id:012d}").write_once(lambda path: write_export_lines(batch, path))
 
-    return run.start(lines.sparkSession, _batch_writer(lines, write), prepare=export)
+    return run.start(lines.sparkSession, _batch_writer(lines, write), export, destination.root.path)
 
 
 def for_each_batch(stream: DataFrame, run: Run, write: BatchWrite, mode: str = "append") -> StreamingQuery:

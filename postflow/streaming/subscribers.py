@@ -17,7 +17,6 @@ from postflow.errors import UnknownReadMode
 from postflow.operators import records
 from postflow.operators.messages import decode_records, payload_lines
 from postflow.operators.publishing import refiltered_texts
-from postflow.operators.upkeep import MessageArchive, with_day
 from postflow.schemas import (
     BATCH_INTERVAL,
     LONG,
@@ -26,6 +25,7 @@ from postflow.schemas import (
     TIMESTAMP,
     record,
 )
+from postflow.sources.archive import MessageArchive, with_day
 from postflow.sources.lines import LineFiles
 from postflow.sources.tables import Table
 from postflow.sources.topics import TopicStore, of_topics

@@ -7,9 +7,9 @@ import pytest
 
 from postflow import cli
 from postflow.operators import feed, post_archive
-from postflow.operators.upkeep import MessageArchive
 from postflow.queries import live_sql, publishing_sql, reports_sql
 from postflow.schemas import INFO_RECORD
+from postflow.sources.archive import MessageArchive
 from postflow.sources.lines import LineFiles
 from postflow.sources.topics import TopicStore
 from postflow.streaming.subscribers import received_records
@@ -87,7 +87,7 @@ def test_from_the_raw_feed_to_line_files(spark, postflow, tmp_path, raw_feed):
             "export --source ~/topics --topic tweets --destination ~/lines --mode Shared --until-drained"
         )
     assert_same(LineFiles(spark, tmp_path / "lines").read(), [("live stream",), ("upstream",)])
-    assert (tmp_path / "lines" / "_progress" / "tweets-subscription").is_dir()
+    assert (tmp_path / "topics" / "_subscriptions" / "tweets-subscription").is_dir()
     postflow("export-ordered --source ~/topics --topic feed_quarantine --destination ~/lines")
     assert_same(LineFiles(spark, tmp_path / "lines").read(), [('{"id":3,"text":"stream',)])
 
@@ -209,3 +209,16 @@ def test_help_is_shown(postflow, capsys, line):
     with pytest.raises(SystemExit) as stopped:
         postflow(line)
     assert stopped.value.code == 0 and capsys.readouterr().out.startswith("usage:")
+
+
+def test_two_exports_of_one_topic_are_one_subscription(spark, postflow, tmp_path, capsys):
+    postflow("backfill --source @statuses --destination ~/topics --topic t --keyword stream --name once")
+    args = cli.build_parser().parse_args(
+        f"export --source {tmp_path}/topics --topic t --destination {tmp_path}/one".split()
+    )
+    first = args.command(spark, args)
+    try:
+        assert postflow("export --source ~/topics --topic t --destination ~/two --until-drained") == 1
+    finally:
+        first.stop()
+    assert "already has a reader" in capsys.readouterr().err and not (tmp_path / "two").exists()

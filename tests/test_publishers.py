@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postflow.errors import ForeignDestination, SchemaMismatch
-from postflow.operators import publishing
+from postflow.operators import publishing, records, upkeep
 from postflow.operators.feed import classify_lines
 from postflow.operators.keywords import KeywordMatcher
 from postflow.schemas import ROUTE, STATUS
@@ -237,3 +237,12 @@ def test_routes_may_grow_and_shrink_under_one_progress(spark, tmp_path, source,
         publishers.publish_routes(statuses_in(spark, source), store, topics, run).awaitTermination()
         forget_last_commit(run)
     assert_same(store.read().select("payload"), [(b"<0>",), (b"<1>",), (b"<2>",)])
+
+
+def test_the_newest_delivery_wins_whatever_the_files_of_a_batch(spark, tmp_path, source, store):
+    for count in (5, 7, 0, 3, 6, 1, 4, 2):
+        land(source, [status(1, favorite_count=count, received_at=at(seconds=count))], STATUS)
+    statuses = stream_parquet(spark, str(source), STATUS)
+    publishers.publish_records(statuses, store, "c", "i", "stream", drain(tmp_path)).awaitTermination()
+    for messages in (store.read(), upkeep.compacted(store.read())):
+        assert_same(records.current_posts(messages, "c", "i").select("fav_count"), [(7,)])

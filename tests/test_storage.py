@@ -171,3 +171,16 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
         spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
     ):
         assert_same(files.read_numbered(), [(number + 1, str(number)) for number in range(5000)])
+
+
+def test_other_tools_can_find_the_current_export_and_the_old_ones(spark, tmp_path):
+    files = LineFiles(spark, tmp_path)
+    old, new = (files.replace(spark.createDataFrame([(line,)], "value string")) for line in ("old", "new"))
+    assert (tmp_path / "_CURRENT").read_text() == f"{new.name}\n" and files.superseded() == [old.path]
+
+
+def test_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    lines, files = ["\ufeffa", "\ufeffb", "c", "\ufeffd", "\ufeff", "e"], LineFiles(spark, tmp_path)
+    files.replace(spark.range(0, 6, 1, 3).select(F.lit(lines)[F.col("id").cast("int")]))
+    assert_same(files.read(), [(line,) for line in lines])
+    assert_same(files.read_numbered(), list(enumerate(lines, start=1)))

@@ -13,6 +13,7 @@ from postflow.schemas import INFO_RECORD, INFO_TOPIC, MESSAGE, SUBSCRIPTION
 from postflow.sources.lines import LineFiles
 from postflow.sources.topics import TopicStore, stream_messages
 from postflow.streaming import lease, subscribers
+from postflow.streaming.run import READ_MODES
 from postflow.streaming.subscribers import Subscription
 from tests.support import assert_same, at, drain, forget_last_commit, frame, land, messages_of, stored
 
@@ -43,9 +44,10 @@ def delivered(spark, tmp_path):
     return TopicStore(spark, tmp_path / "inbox").read().select("message_id")
 
 
-def rival_lease(tmp_path, age: int) -> Path:
+def rival_lease(tmp_path, age: int, mode: str = "exclusive") -> Path:
     """The marker of a made-up second application."""
-    marker = tmp_path / "progress" / "t-subscription" / "_leases" / f"elsewhere@{int(time.time()) - age}@0"
+    name = f"elsewhere@{int(time.time()) - age}@{mode}.0"
+    marker = tmp_path / "progress" / "t-subscription" / "_leases" / name
     marker.mkdir(parents=True)
     return marker
 
@@ -74,6 +76,54 @@ def test_a_second_exclusive_reader_is_refused(start):
     assert first.isActive and first.name.startswith("t-subscription")
 
 
+@pytest.mark.parametrize("active_mode", READ_MODES)
+def test_only_a_newcomer_of_the_same_mode_is_admitted(start, active_mode):
+    first = start(active_mode)
+    for mode in READ_MODES:
+        if mode != active_mode or mode == "exclusive":
+            with pytest.raises(AlreadyRunning, match=active_mode):
+                start(mode)
+    assert first.isActive
+    assert active_mode == "exclusive" or start(active_mode).isActive
+
+
+@pytest.mark.parametrize("mode", ["shared", "failover"])
+def test_nobody_waits_for_an_exclusive_reader_elsewhere(tmp_path, start, mode):
+    rival_lease(tmp_path, age=0)
+    with pytest.raises(AlreadyRunning, match="elsewhere"):
+        start(mode)
+
+
+def test_a_shared_export_to_another_destination_is_refused(spark, tmp_path, source, start):
+    reader = Subscription("t", "shared")
+
+    def export(name):
+        files, run = LineFiles(spark, tmp_path / name), reader.run(str(tmp_path / "progress"))
+        return subscribers.export_lines(stream_messages(spark, str(source)), reader, files, run)
+
+    assert export("one").runId == export("one").runId
+    with pytest.raises(AlreadyRunning, match="another destination"):
+        export("two")
+
+
+def test_a_failed_renewal_is_retried_and_a_lost_lease_stops_the_reader(tmp_path, start, monkeypatch):
+    monkeypatch.setattr(lease, "RENEW_SECONDS", 0.2)
+    monkeypatch.setattr(lease, "LAPSE_SECONDS", 6)
+    reader, make_marker, failures = start("exclusive"), lease.Marker, [2]
+
+    def flaky(*args):
+        if failures[0]:
+            failures[0] -= 1
+            raise OSError("made-up outage")
+        return make_marker(*args)
+
+    monkeypatch.setattr(lease, "Marker", flaky)
+    assert not reader.awaitTermination(2)
+    assert failures == [0] and any((tmp_path / "progress" / "t-subscription" / "_leases").iterdir())
+    failures[0] = 1000
+    assert reader.awaitTermination(30)
+
+
 def test_a_refused_export_leaves_its_destination_alone(spark, tmp_path, source, start):
     reader, files = Subscription("t"), LineFiles(spark, tmp_path / "export")
     files.replace(spark.createDataFrame([("kept",)], "value string"))
@@ -113,7 +163,7 @@ def test_an_exclusive_reader_in_another_application_is_respected_until_it_lapses
 
 def test_a_failover_reader_stands_by_for_another_application(spark, tmp_path, start, monkeypatch):
     monkeypatch.setattr(lease, "STANDBY_POLL_SECONDS", 0.05)
-    marker = rival_lease(tmp_path, age=0)
+    marker = rival_lease(tmp_path, age=0, mode="failover")
     threading.Timer(2, marker.rmdir).start()
     start("failover", until_drained=True).awaitTermination()
     assert not marker.exists()

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from postflow.errors import ConcurrentUpdate, ForeignDestination
 from postflow.operators import feed, post_archive, upkeep
-from postflow.operators.upkeep import MessageArchive
 from postflow.queries.workspace import Workspace
 from postflow.schemas import MESSAGE, STATUS
+from postflow.sources.archive import MessageArchive, with_day
 from postflow.sources.lines import LineFiles
 from postflow.sources.topics import stream_messages
 from postflow.streaming import subscribers
@@ -54,7 +54,7 @@ def test_each_rewritten_file_is_one_topic_and_day_in_topic_order(archive, work):
 
 
 def test_a_stream_and_batch_jobs_cannot_both_number_the_steps(spark, tmp_path, archive, work):
-    messages = upkeep.with_day(work.table("topic_messages"))
+    messages = with_day(work.table("topic_messages"))
     with pytest.raises(ForeignDestination):
         archive.commit(messages)
     loaded = MessageArchive(spark, tmp_path / "loaded")
@@ -67,29 +67,29 @@ def test_a_later_rewrite_touches_only_the_new_messages(spark, tmp_path, work):
     archive, messages = MessageArchive(spark, tmp_path), work.table("topic_messages")
     is_old = F.col("message_id") < 4000
     for part in (is_old, ~is_old, F.lit(False)):
-        archive.commit(upkeep.with_day(messages.where(part)))
+        archive.commit(with_day(messages.where(part)))
         upkeep.lay_out_by_day(archive)
     assert_same(archive.read().select(*MESSAGE.names), messages)
     assert spark.read.parquet(archive.layer(2).path).count() == messages.where(~is_old).count()
 
 
 def test_compaction_keeps_messages_whole_and_is_idempotent(archive, work):
-    upkeep.compact_archive(archive)
+    upkeep.compact_messages(archive)
     assert_laid_out_by_day(archive)
     once = archive.read().select(*MESSAGE.names)
     assert_same(once, work.table("topic_messages").join(once, "message_id", "left_semi"))
     assert 0 < once.count() < work.table("topic_messages").count()
-    upkeep.compact_archive(archive)
+    upkeep.compact_messages(archive)
     assert_same(archive.read().select(*MESSAGE.names), once)
 
 
 def test_expiry_keeps_messages_whole_and_is_idempotent(archive, work):
-    upkeep.expire_archive(archive, work.table("subscriptions"))
+    upkeep.expire_messages(archive, work.table("subscriptions"))
     assert_laid_out_by_day(archive)
     once = archive.read().select(*MESSAGE.names)
     assert_same(once, work.table("topic_messages").join(once, "message_id", "left_semi"))
     assert 0 < once.count() < work.table("topic_messages").count()
-    upkeep.expire_archive(archive, work.table("subscriptions"))
+    upkeep.expire_messages(archive, work.table("subscriptions"))
     assert_same(archive.read().select(*MESSAGE.names), once)
 
 
