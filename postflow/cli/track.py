@@ -38,7 +38,7 @@ _INFO_TOPIC = optional("--info-topic", "topic of info records", default=INFO_TOP
 
 _READERS = {
     "windows": lambda spark, path: keyword_traffic.window_table(spark, path).read(),
-    "spikes": lambda spark, path: keyword_traffic.alert_table(spark, path).read(),
+    "spikes": lambda spark, path: keyword_traffic.current_alerts(keyword_traffic.alert_table(spark, path)),
     "hashtags": lambda spark, path: hashtags.ranking_table(spark, path).read(),
     "sessions": lambda spark, path: sessions.current_sessions(sessions.session_table(spark, path)),
     "pairs": lambda spark, path: record_join.pair_table(spark, path).read(),

@@ -30,7 +30,7 @@ def stream_keyword_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     keyword_traffic.watch_spikes(
         work.stream("statuses"), keywords, alerts, work.drain("spikes")
     ).awaitTermination()
-    return alerts.read()
+    return keyword_traffic.current_alerts(alerts)
 
 
 def stream_trending_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,12 +12,14 @@ from postflow.functions.text import matches_keyword
 from postflow.functions.times import HOUR, micros, micros_between, round_down, slot_number, slot_start
 from postflow.operators.keywords import KeywordMatcher
 from postflow.schemas import LONG, STRING, TIMESTAMP, record, require_columns
-from postflow.sources.tables import CHANGE, DELETED, FoldedTable, KeyedTable
+from postflow.sources.tables import CHANGE, FoldedTable, KeyedTable, Table
 from postflow.streaming.run import Run
 from postflow.streaming.sinks import claim_table, compact_if_due, for_each_batch, to_table
 
 BASELINE_HOURS = 24
 
+_ALERT_KEY = ["keyword", "hour_start"]
+
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
     """Where ``count_windows`` keeps its counts."""
@@ -52,16 +54,15 @@ def count_windows(
     return to_table(counts.withColumn(CHANGE, F.lit("counted")), table, run, mode="update")
 
 
-def alert_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Where ``watch_spikes`` keeps its alerts, one row per keyword and hour."""
-    schema = record(keyword=STRING, hour_start=TIMESTAMP, matches=LONG, previous_matches=LONG)
-    return KeyedTable(spark, path, schema, ["keyword", "hour_start"])
+def alert_table(spark: SparkSession, path: str) -> Table:
+    """Where ``watch_spikes`` raises alerts, with the rule that each met. Read it with ``current_alerts``."""
+    return Table(spark, path, record(keyword=STRING, hour_start=TIMESTAMP, least_matches=LONG, factor=LONG))
 
 
 def watch_spikes(
     statuses: DataFrame,
     keywords: KeywordMatcher,
-    alerts: KeyedTable,
+    alerts: Table,
     run: Run,
     least_matches: int = 10,
     factor: int = 3,
@@ -69,9 +70,8 @@ def watch_spikes(
     """Alert when a keyword's hour has over ``factor`` times its hourly mean of the day before.
 
     Each batch adds to a table of hourly counts, whose size follows the keywords and the
-    calendar but not the feed. Only alerts that differ from the stored ones are written: that
-    of a finished hour once, that of the running hour again as its count grows. Should old
-    rows turn up later, the alerts they bear on are corrected.
+    calendar but not the feed. An alert is written once, by the first batch after which its
+    hour qualifies, and holds no figures that later batches could change.
     """
     require_columns(statuses, "text", "received_at")
     deliveries = statuses.select("text", "received_at").where(F.col("received_at").isNotNull())
@@ -79,10 +79,11 @@ def watch_spikes(
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         stored = alerts.using(batch.sparkSession)
-        counts = _hourly_table(batch.sparkSession, f"{alerts.root}/_hourly")
+        counts = _hourly_table(stored)
         counts.write_step(_hourly_matches(batch, keywords), batch_id)
-        due = _spikes(counts.read(), least_matches, factor)
-        stored.write_step(_differences(due, stored.read()), batch_id)
+        rule = {"least_matches": F.lit(least_matches).cast(LONG), "factor": F.lit(factor).cast(LONG)}
+        due = _judged_hours(counts.read()).withColumns(rule).where(_is_spike())
+        stored.write_step(due.join(stored.read(), _ALERT_KEY, "left_anti"), batch_id)
         compact_if_due(counts)
         compact_if_due(stored)
         return True
@@ -90,11 +91,19 @@ def watch_spikes(
     return for_each_batch(deliveries, run, write)
 
 
-def _hourly_table(spark: SparkSession, path: str) -> FoldedTable:
+def current_alerts(alerts: Table) -> DataFrame:
+    """The alerts with their present figures, but for those that rows from the day before have since undone."""
+    raised = alerts.read().join(_judged_hours(_hourly_table(alerts).read()), _ALERT_KEY)
+    return raised.where(_is_spike()).select(*_ALERT_KEY, "matches", "previous_matches")
+
+
+def _hourly_table(alerts: Table) -> FoldedTable:
     def add_up(parts: DataFrame) -> DataFrame:
         return parts.groupBy("keyword", "hour").agg(F.sum("matches").alias("matches"))
 
-    return FoldedTable(spark, path, record(keyword=STRING, hour=LONG, matches=LONG), add_up)
+    return FoldedTable(
+        alerts.spark, f"{alerts.root}/_hourly", record(keyword=STRING, hour=LONG, matches=LONG), add_up
+    )
 
 
 def _hourly_matches(deliveries: DataFrame, keywords: KeywordMatcher) -> DataFrame:
@@ -110,7 +119,7 @@ def _hourly_matches(deliveries: DataFrame, keywords: KeywordMatcher) -> DataFram
     )
 
 
-def _spikes(counts: DataFrame, least_matches: int, factor: int) -> DataFrame:
+def _judged_hours(counts: DataFrame) -> DataFrame:
     matches, previous = F.col("matches"), F.col("previous_matches")
     day_before = Window.partitionBy("keyword").orderBy("hour").rangeBetween(-BASELINE_HOURS, -1)
     first_hour = counts.agg(F.min("hour")).first()[0] or 0
@@ -118,18 +127,11 @@ def _spikes(counts: DataFrame, least_matches: int, factor: int) -> DataFrame:
         counts.where(F.col("keyword").isNotNull())
         .withColumn("previous_matches", F.coalesce(F.sum(matches).over(day_before), F.lit(0)))
         .where(F.col("hour") >= first_hour + BASELINE_HOURS)
-        .where((matches >= least_matches) & (matches * BASELINE_HOURS > previous * factor))
         .select("keyword", slot_start(F.col("hour"), HOUR).alias("hour_start"), matches, previous)
     )
 
 
-def _differences(due: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delta that turns the stored alerts into the due ones."""
-    key, figures = ["keyword", "hour_start"], F.struct("matches", "previous_matches")
-    both = due.select(*key, figures.alias("due")).join(
-        stored.select(*key, figures.alias("stored")), key, "full"
-    )
-    change = F.when(F.col("due").isNull(), DELETED).when(F.col("stored").isNull(), "raised")
-    return both.where(~F.col("due").eqNullSafe(F.col("stored"))).select(
-        *key, "due.*", change.otherwise("revised").alias(CHANGE)
-    )
+def _is_spike() -> Column:
+    matches = F.col("matches")
+    is_jump = matches * BASELINE_HOURS > F.col("previous_matches") * F.col("factor")
+    return (matches >= F.col("least_matches")) & is_jump

@@ -22,7 +22,7 @@ def windows(spark, stream, path, run, tables):
 def spikes(spark, stream, path, run, tables):
     alerts, routes = keyword_traffic.alert_table(spark, path), spark.createDataFrame(tables["keyword_routes"])
     keyword_traffic.watch_spikes(stream, KeywordMatcher(routes), alerts, run).awaitTermination()
-    return alerts.read()
+    return keyword_traffic.current_alerts(alerts)
 
 
 def rankings(spark, stream, path, run, tables):
@@ -89,12 +89,13 @@ def test_a_late_post_joins_two_sessions_and_a_redated_one_counts_once(spark, tmp
     assert_same(after((2, 30)), [(at(), at(minutes=60), 2)])
 
 
-def test_the_alert_of_a_finished_hour_is_written_once(spark, tmp_path):
+def test_the_alert_of_an_hour_in_three_batches_is_written_once(spark, tmp_path):
     alerts = keyword_traffic.alert_table(spark, tmp_path / "alerts")
     keywords = KeywordMatcher(frame(spark, [(1, "t", "stream")], ROUTE))
-    for hour, rows in ((0, 1), (24, 10), (25, 1), (26, 1)):
+    for hour, rows in ((0, 1), (24, 10), (24, 1), (24, 1), (25, 1)):
         folder = land(tmp_path / "statuses", [status(1, received_at=at(hours=hour))] * rows, STATUS)
     stream = stream_parquet(spark, folder, STATUS, files_per_batch=1)
     keyword_traffic.watch_spikes(stream, keywords, alerts, drain(tmp_path)).awaitTermination()
     written = alerts.deltas(*alerts.version().steps)
-    assert_same(written.drop("step"), [("stream", at(hours=24), 10, 1, "raised")])
+    assert_same(written.select("keyword", "hour_start"), [("stream", at(hours=24))])
+    assert_same(keyword_traffic.current_alerts(alerts), [("stream", at(hours=24), 12, 1)])
