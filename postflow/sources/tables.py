@@ -133,13 +133,14 @@ class Table:
         upper = Version(version.layers[keep_layers:], version.steps, version.next_step)
         self.replace(transform(self.read(upper)), version, keep_layers)
 
-    def compact(self) -> None:
+    def compact(self, arrange: Transform = lambda rows: rows) -> None:
         """Merge the deltas and the newest layers into one, which makes reading cheaper.
 
         Layers are merged like the digits of a binary counter. After n compactions there are
-        about log n of them, and no row has been rewritten more often than that.
+        about log n of them, and no row has been rewritten more often than that. ``arrange``
+        may sort the rows for their files.
         """
-        self.rewrite(keep_layers=self.version().next_revision.bit_count() - 1)
+        self.rewrite(arrange, keep_layers=self.version().next_revision.bit_count() - 1)
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer needs."""
@@ -202,9 +203,9 @@ class KeyedTable(Table):
         super().__init__(spark, path, schema)
         self.keys = tuple(keys)
 
-    def compact(self) -> None:
+    def compact(self, arrange: Transform = lambda rows: rows) -> None:
         """Write the table anew as a single layer, without the replaced and deleted rows."""
-        self.rewrite()
+        self.rewrite(arrange)
 
     def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
         changes = self.deltas(*steps)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.text import fold_name, hashtags
 from postflow.functions.times import slot_number, slot_start
-from postflow.plans.reduce import top_per_group
+from postflow.plans.reduce import top_per_group, with_fewer_copies
 from postflow.schemas import INT, LONG, STRING, TIMESTAMP, record, require_columns
 from postflow.sources.tables import FoldedTable
 from postflow.streaming.run import Run
@@ -20,9 +20,6 @@ RANKED = 5
 SLIDE = timedelta(minutes=15)
 SLIDES_PER_WINDOW = 4
 
-# Copies of one use are spread over this many tasks before they are merged.
-SALTS = 32
-
 
 def ranking_table(spark: SparkSession, path: str) -> FoldedTable:
     """Where ``track_hashtags`` keeps each window's leading hashtags."""
@@ -35,7 +32,8 @@ def track_hashtags(statuses: DataFrame, table: FoldedTable, run: Run) -> Streami
 
     No status is too late to count. Counts only grow, so a window's new leaders are among its
     old leaders and the hashtags that the batch changed; a batch therefore stores just the best
-    of those it changed, and never reads the table.
+    of those it changed, and never reads the table. The state is each window's authors per
+    hashtag, and their counts.
     """
     require_columns(statuses, "text", "created_at", "author.screen_name")
     uses = (
@@ -44,14 +42,13 @@ def track_hashtags(statuses: DataFrame, table: FoldedTable, run: Run) -> Streami
         .select(
             slot_number(F.col("created_at"), SLIDE).alias("slot"),
             fold_name(F.col("author.screen_name")).alias("author"),
-            (F.spark_partition_id() % SALTS).alias("salt"),
             F.explode(hashtags(F.col("text"))).alias("hashtag"),
         )
-        .dropDuplicates()
     )
     first_slots = F.sequence(F.col("slot") - (SLIDES_PER_WINDOW - 1), F.col("slot"))
     counts = (
-        uses.select("hashtag", "author", F.explode(first_slots).alias("first_slot"))
+        with_fewer_copies(uses)
+        .select("hashtag", "author", F.explode(first_slots).alias("first_slot"))
         .dropDuplicates()
         .groupBy(slot_start(F.col("first_slot"), SLIDE).alias("window_start"), "hashtag")
         .agg(F.count("*").alias("authors"))

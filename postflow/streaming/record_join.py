@@ -2,7 +2,7 @@
 
 Spark's own outer join of two streams needs a watermark. It drops messages that arrive behind
 it and holds back unpaired rows at the end of the stream. Here each batch is instead joined
-with the stored messages of its own time range, and unpaired content is written at once and
+with the stored messages of the time slots that it touches, and unpaired content is written at once and
 withdrawn if its info turns up. So the table is complete after every batch, in any arrival order.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postflow.functions.times import floor_div, micros
+from postflow.functions.times import HOUR, floor_div, micros
 from postflow.operators.records import valid_content, valid_info
 from postflow.schemas import BOOLEAN, INT, LONG, STRING, record
 from postflow.sources.tables import FoldedTable, Table
@@ -38,14 +38,37 @@ _SEEN = record(
     fav_count=INT,
     retweet_count=INT,
     batch_id=LONG,
+    slot=LONG,
+    hour=LONG,
 )
 
+# Stored messages are filed by hour, and within it in the order of slots of this width.
+_SLOT = timedelta(minutes=10)
+_SLOTS_PER_HOUR = HOUR // _SLOT
+
 
 def pair_table(spark: SparkSession, path: str) -> FoldedTable:
     """Where ``join_records`` keeps its pairs, and the content that has no info so far."""
     return FoldedTable(spark, path, _PAIR, _without_answered)
 
 
+def seen_table(pairs: FoldedTable) -> Table:
+    """Every valid message so far, for later ones to pair with."""
+    return Table(pairs.spark, f"{pairs.root}/_seen", _SEEN, partition_by=["hour"])
+
+
+def within_reach(earlier: DataFrame, new: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``earlier`` in the slots that lie within ``limit`` microseconds of a ``new`` message.
+
+    Other hours' folders are not opened, and Parquet's statistics skip other slots. The driver
+    holds one number per slot of the calendar that the batch touches.
+    """
+    ends = [floor_div(F.col("published") + shift, micros(_SLOT)) for shift in (-limit, limit)]
+    slots = [row[0] for row in new.select(F.explode(F.sequence(*ends))).distinct().collect()]
+    hours = sorted({slot // _SLOTS_PER_HOUR for slot in slots})
+    return earlier.where(F.col("hour").isin(hours) & F.col("slot").isin(slots))
+
+
 def join_records(
     content: DataFrame,
     info: DataFrame,
@@ -67,13 +90,15 @@ def join_records(
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         pairs = table.using(batch.sparkSession)
-        seen = Table(batch.sparkSession, f"{table.root}/_seen", _SEEN)
+        seen = seen_table(pairs)
         if not pairs.has_step(batch_id):
             before = seen.version()
-            seen.write_step(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+            slot, hour = (floor_div(F.col("published"), micros(width)) for width in (_SLOT, HOUR))
+            filed = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": slot, "hour": hour})
+            seen.write_step(filed.sortWithinPartitions("slot"), batch_id)
             earlier = seen.read(before).where(F.col("batch_id") < batch_id) if batch_id else None
             pairs.write_step(_new_pairs(seen.deltas(batch_id), earlier, micros(within)), batch_id)
-        compact_if_due(seen)
+        compact_if_due(seen, lambda rows: rows.orderBy("hour", "slot"))
         compact_if_due(pairs)
         return True
 
@@ -85,11 +110,9 @@ def _new_pairs(new: DataFrame, earlier: DataFrame | None, limit: int) -> DataFra
     is_content = F.col("is_content")
     pairs = _pairs(new.where(is_content), new.where(~is_content), limit)
     if earlier is not None:
-        first, last = new.agg(F.min("published"), F.max("published")).first()
-        if first is not None:
-            nearby = earlier.where(F.col("published").between(first - limit, last + limit))
-            pairs = pairs.union(_pairs(new.where(is_content), nearby.where(~is_content), limit))
-            pairs = pairs.union(_pairs(nearby.where(is_content), new.where(~is_content), limit))
+        nearby = within_reach(earlier, new, limit)
+        pairs = pairs.union(_pairs(new.where(is_content), nearby.where(~is_content), limit))
+        pairs = pairs.union(_pairs(nearby.where(is_content), new.where(~is_content), limit))
     waiting = new.where(is_content).select(
         F.col("message_id").alias("content_message_id"), "id", "screen_name"
     )

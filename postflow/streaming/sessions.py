@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.text import fold_name
 from postflow.functions.times import DAY, micros, micros_between, slot_number
+from postflow.plans.materialize import materialize
 from postflow.schemas import LONG, STRING, TIMESTAMP, record, require_columns
 from postflow.sources.tables import FoldedTable
 from postflow.streaming.history import BATCH_TIME, with_key_history
@@ -56,7 +57,7 @@ def track_sessions(statuses: DataFrame, table: FoldedTable, run: Run) -> Streami
 
 def current_sessions(table: FoldedTable) -> DataFrame:
     """Every session, open ones included, with its first and last post and its distinct posts."""
-    stored = table.read()
+    stored = materialize(table.read(), "sessions")
     sessions = stored.where(F.col("stray_id").isNull()).drop("stray_id", "stray_home")
     first, last = F.col("first_post"), F.col("last_post")
     strays = stored.where(F.col("stray_id").isNotNull()).select(

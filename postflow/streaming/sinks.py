@@ -74,10 +74,10 @@ def claim_table(table: Table, run: Run) -> None:
     run.claim(table.root, lambda: table.has_step(0))
 
 
-def compact_if_due(table: Table) -> None:
+def compact_if_due(table: Table, arrange: Transform = lambda rows: rows) -> None:
     """Compact ``table`` if enough steps lie on top of its layers."""
     if len(table.version().steps) >= COMPACT_EVERY:
-        table.compact()
+        table.compact(arrange)
 
 
 def to_lines(lines: DataFrame, destination: LineFiles, run: Run) -> StreamingQuery:

@@ -10,7 +10,17 @@ from postflow.sources.topics import of_topics
 from postflow.streaming import hashtags, keyword_traffic, latest_counts, record_join, sessions, sinks
 from postflow.streaming.subscribers import Subscription
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same, at, drain, forget_last_commit, frame, land, status
+from tests.support import (
+    assert_matches_sql,
+    assert_same,
+    at,
+    drain,
+    forget_last_commit,
+    frame,
+    land,
+    status,
+    stored,
+)
 
 
 def windows(spark, stream, path, run, tables):
@@ -99,3 +109,22 @@ def test_the_alert_of_an_hour_in_three_batches_is_written_once(spark, tmp_path):
     written = alerts.deltas(*alerts.version().steps)
     assert_same(written.select("keyword", "hour_start"), [("stream", at(hours=24))])
     assert_same(keyword_traffic.current_alerts(alerts), [("stream", at(hours=24), 12, 1)])
+
+
+def test_a_late_message_reads_only_its_own_hours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 1)
+
+    def after(*messages):
+        stream = stream_parquet(spark, land(tmp_path / "messages", list(messages), MESSAGE), MESSAGE)
+        return pairs(spark, stream, str(tmp_path / "table"), drain(tmp_path), None)
+
+    after(*[stored(hour, CONTENT_TOPIC, {"Id": hour}, time=at(hours=hour, minutes=30)) for hour in range(6)])
+    # Made-up damage in the hours between the next two messages, which reading them would trip over.
+    for hour in sorted((tmp_path / "table" / "_seen").glob("base-*/hour=*"))[2:5]:
+        for path in hour.glob("part-*"):
+            path.write_bytes(b"x" * path.stat().st_size)
+    monkeypatch.setattr(sinks, "COMPACT_EVERY", 100)
+    found = after(
+        *[stored(10 + hour, INFO_TOPIC, {"Id": hour}, time=at(hours=hour, minutes=35)) for hour in (1, 5)]
+    )
+    assert_same(found.select("content_message_id", "info_message_id").dropna(), [(1, 11), (5, 15)])
