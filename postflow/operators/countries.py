@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import fold_name, hashtags, mentions
 from postflow.operators.posts import latest_posts
+from postflow.plans.lookup import look_up
 from postflow.plans.materialize import materialize
 
 # A clue's own record outweighs that of its kind once it has this many further posts.
@@ -37,14 +38,17 @@ def likely_countries(statuses: DataFrame, split_at: datetime) -> DataFrame:
         ),
         "posts",
     )
-    rules = materialize(_rules(posts.where(~F.col("is_scored"))), "country-rules")
-    by_reliability = F.when(F.col("vote").isNotNull(), F.struct(-F.col("reliability"), "vote"))
+    training = posts.where(~F.col("is_scored"))
+    rules = materialize(_rules(training), "country-rules")
+    commonest = training.groupBy("country").count().orderBy(F.desc("count"), "country").first()
+    clues = posts.where("is_scored").select(
+        "id", F.col("country").alias("given_country"), F.inline_outer("clues")
+    )
+    best = F.min(F.when(F.col("vote").isNotNull(), F.struct(-F.col("reliability"), "vote")))["vote"]
     return (
-        posts.where("is_scored")
-        .select("id", F.col("country").alias("given_country"), F.inline("clues"))
-        .join(rules, _CLUE, "left")
+        look_up(clues, rules, _CLUE)
         .groupBy("id", "given_country")
-        .agg(F.min(by_reliability)["vote"].alias("predicted_country"))
+        .agg(F.coalesce(best, F.lit(commonest and commonest.country)).alias("predicted_country"))
     )
 
 
@@ -55,7 +59,6 @@ def _clues() -> Column:
     text = F.coalesce("text", F.lit(""))
     found = F.concat(
         F.array(
-            clue("any", F.lit("")),
             clue("author", fold_name(F.col("author.screen_name"))),
             clue("lang", F.lower("lang")),
         ),
@@ -88,5 +91,5 @@ def _rules(training: DataFrame) -> DataFrame:
     agreement = F.try_divide("agreeing_pairs", posts * (posts - 1.0))
     kinds = votes.groupBy("kind").agg(F.coalesce(F.avg(agreement), F.lit(0.5)).alias("usual"))
     reliability = (backers - 1 + PRIOR_POSTS * F.col("usual")) / (posts - 1 + PRIOR_POSTS)
-    # One row for each of the five kinds of clue.
+    # One row for each of the four kinds of clue.
     return votes.join(F.broadcast(kinds), "kind").select(*_CLUE, "vote", reliability.alias("reliability"))

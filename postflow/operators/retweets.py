@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import fold_name
 from postflow.operators.posts import latest_posts
+from postflow.plans.lookup import look_up
 from postflow.plans.materialize import materialize, measure
 
 # An author's own record outweighs the overall rate once it has this many posts.
@@ -38,24 +39,26 @@ def retweet_chances(statuses: DataFrame, split_at: datetime) -> DataFrame:
     if seen.retweeted in (0, seen.labelled):
         return to_score.select("id", F.lit(overall).alias("score"))
 
-    training = posts.where(F.col("label").isNotNull())
-    records = materialize(
-        training.groupBy("author").agg(F.count("*").alias("known"), F.sum("label").alias("hits")),
-        "author-records",
+    # However many posts an author has, they come to one row per combination of traits.
+    training = posts.where(F.col("label").isNotNull()).groupBy("author", "label", *_TRAITS).count()
+    training = materialize(training, "author-traits")
+    records = training.groupBy("author").agg(
+        F.sum("count").alias("known"), F.sum(F.col("label") * F.col("count")).alias("hits")
     )
+    records = materialize(records, "author-records")
     known, hits = F.col("known"), F.col("hits")
     # A training post is left out of its own author's record, as a scored post is.
     examples = (
         training.join(records, "author", "left")
         .withColumn("author_odds", _log_odds(hits - F.col("label"), known - 1, overall))
         .groupBy("label", *_FEATURES)
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("count").alias("weight"))
     )
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=4096)
     regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=30, tol=1e-4)
     model = regression.fit(hasher.transform(materialize(examples, "examples")))
 
-    described = to_score.join(records, "author", "left").withColumn(
+    described = look_up(to_score, records, ["author"]).withColumn(
         "author_odds", _log_odds(hits, known, overall)
     )
     scored = model.transform(hasher.transform(described))

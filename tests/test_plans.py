@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from postflow.operators import publishing, records, upkeep
 from postflow.operators.keywords import KeywordMatcher
+from postflow.plans.lookup import look_up
 from postflow.queries import reports
 from postflow.queries.catalog import QUERIES
 from postflow.queries.workspace import Workspace
 from postflow.session import settings
 from postflow.sources.topics import TopicStore, of_topics
-from tests.support import plan_of
+from tests.support import assert_same, plan_of
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == reports.__name__]
 
@@ -87,3 +88,14 @@ def test_reports_need_no_cross_join_python_or_growing_broadcast(spark, small_dat
     assert not [step for step in steps if re.search("Cartesian|NestedLoop|Python|Arrow|Pandas", step)]
     # The history broadcasts the posts at its slices' borders, two for each slice.
     assert "BroadcastExchange" not in steps or name == "count_history"
+
+
+def test_heavy_keys_of_a_lookup_are_never_shuffled(spark):
+    key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(0, 6000, 1, 6).select("id", key.alias("key"))
+    table = spark.range(0, 5000).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        found = look_up(rows, table, ["key"], heavy_one_in=100)
+        assert_same(found, rows.join(table, "key", "left").select(*found.columns))
+        assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 500
