@@ -25,7 +25,7 @@ def look_up(
     """
     keys, values = list(keys), [name for name in table.columns if name not in keys]
     counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), "key-counts")
-    total = measure(counts, rows=F.sum("_rows")).rows or 0
+    total = measure(counts, total=F.sum("_rows")).total or 0
     heavy = counts.where(F.col("_rows") * heavy_one_in >= total).join(table, keys, "left")
     heavy = materialize(heavy.select(*[F.col(key).alias(f"_{key}") for key in keys], *values), "heavy-keys")
     same_key = reduce(operator.and_, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
