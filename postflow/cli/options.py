@@ -101,7 +101,7 @@ RAW_FEED = optional("--raw-feed", "the source is JSON lines, whose statuses are
 CADENCE = (
     optional(
         "--progress",
-        "folder under which progress is kept; by default in the source store for a subscription, else in the destination",
+        "folder for progress; by default in the destination, or for a subscription in its source store",
     ),
     optional("--until-drained", "stop once all that has landed is done", action="store_true"),
     optional("--interval", "seconds between batches", type=positive, default=BATCH_INTERVAL.seconds),

@@ -19,15 +19,17 @@ from postflow.cli.options import (
     TOPIC,
     command,
     instant,
+    optional,
     required,
     run_of,
     status_stream,
 )
 from postflow.operators import publishing
+from postflow.operators.feed import classify_lines
 from postflow.operators.keywords import KeywordMatcher
-from postflow.schemas import ROUTE, STATUS
+from postflow.schemas import CONTENT_TOPIC, FEED_LINE, INFO_TOPIC, ROUTE, STATUS
 from postflow.sources.feed import read_feed
-from postflow.sources.parquet import read_parquet
+from postflow.sources.parquet import read_parquet, stream_parquet
 from postflow.sources.topics import TopicStore, read_messages
 from postflow.streaming import publishers
 
@@ -62,6 +64,23 @@ def publish_records(spark: SparkSession, args: Namespace) -> StreamingQuery:
     )
 
 
+@command(
+    required("--source", "Parquet file or folder of feed lines"),
+    STORE,
+    *STREAMING,
+    optional("--content-topic", "topic for id, text, author and date", default=CONTENT_TOPIC),
+    optional("--info-topic", "topic for id, counts, language and country", default=INFO_TOPIC),
+    KEYWORD,
+)
+def publish_changes(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish the records of matching posts, and a deletion mark for every delete notice."""
+    lines = classify_lines(stream_parquet(spark, args.source, FEED_LINE, args.files_per_batch))
+    store, topics = TopicStore(spark, args.destination), (args.content_topic, args.info_topic)
+    return publishers.publish_changes(
+        lines.coalesce(args.tasks) if args.tasks else lines, store, *topics, args.keyword, run_of(args)
+    )
+
+
 @command(*_PUBLISHER, ROUTES)
 def publish_routes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish each post to every topic that has a matching keyword."""
@@ -122,6 +141,7 @@ def _publish_named(spark: SparkSession, args: Namespace, messages: DataFrame) ->
 COMMANDS = (
     publish_text,
     publish_records,
+    publish_changes,
     publish_routes,
     publish_once,
     publish_fresh,

@@ -21,6 +21,7 @@ from postflow.operators import (
     post_reports,
     record_reports,
     records,
+    reposts,
     retweets,
     themes,
     topic_reports,
@@ -95,6 +96,7 @@ report = Group(
         _report(
             "mention_groups", lambda rows: mentions.connected_groups(mentions.mention_links(rows)), STATUSES
         ),
+        _report("trace_reposts", reposts.repost_cascades, STATUSES),
         _report("predict_retweets", retweets.retweet_chances, STATUSES, SPLIT_AT),
         _report("infer_country", countries.likely_countries, STATUSES, SPLIT_AT),
         _report("discover_themes", lambda *given: themes.find_themes(*given).summary(), STATUSES, KEYWORD),

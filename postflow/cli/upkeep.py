@@ -12,6 +12,7 @@ from postflow.cli.options import (
     KEYWORD,
     MESSAGE_SOURCE,
     STATUS_SOURCE,
+    STORE,
     STREAMING,
     SUBSCRIPTIONS,
     TABLE,
@@ -24,15 +25,15 @@ from postflow.cli.options import (
 )
 from postflow.errors import PostflowError
 from postflow.functions.times import HOUR
-from postflow.operators import feed, post_archive, upkeep
+from postflow.operators import feed, post_archive, repair, upkeep
 from postflow.schemas import ARCHIVED_POST, FEED_LINE, STATUS, SUBSCRIPTION, record, require_columns
 from postflow.sources.archive import MessageArchive
 from postflow.sources.feed import read_feed
 from postflow.sources.lines import LineFiles
 from postflow.sources.parquet import read_parquet
 from postflow.sources.tables import Table
-from postflow.sources.topics import open_stored, read_messages
-from postflow.streaming import subscribers
+from postflow.sources.topics import TopicStore, open_stored, read_messages
+from postflow.streaming import post_updates, subscribers
 
 _MESSAGE_ARCHIVE = required("--archive", "topic store, or folder that the archive command fills")
 _POST_ARCHIVE = required("--archive", "folder of the post archive")
@@ -100,6 +101,20 @@ def merge_posts(spark: SparkSession, args: Namespace) -> None:
     post_archive.merge_records(table, read_messages(spark, args.source))
 
 
+@command(MESSAGE_SOURCE, TABLE, *STREAMING)
+def update_posts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the post archive current from the record topics, deletions included."""
+    table, run = post_archive.post_table(spark, args.destination), run_of(args)
+    return post_updates.update_posts(message_stream(spark, args, run), table, run)
+
+
+@command(_POST_ARCHIVE, STORE)
+def repair_pairs(spark: SparkSession, args: Namespace) -> None:
+    """Publish the missing record of each post that has only one, from the post archive."""
+    posts = post_archive.post_table(spark, args.archive).read()
+    repair.repair_pairs(TopicStore(spark, args.destination), posts).groupBy("outcome").count().show()
+
+
 @command(
     required("--source", "folder of raw feed files"),
     _POST_ARCHIVE,
@@ -130,6 +145,8 @@ COMMANDS = (
     rewrite_by_day,
     load_posts,
     merge_posts,
+    update_posts,
+    repair_pairs,
     delete_posts,
     superseded,
 )

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.errors import PostflowError
-from postflow.operators import feed
+from postflow.operators import feed, post_archive, records, upkeep
 from postflow.operators.publishing import QUARANTINE_TOPIC
+from postflow.plans.positions import with_positions
 from postflow.queries.workspace import KEYWORD, Workspace
 from postflow.schemas import (
     CONTENT,
@@ -23,11 +24,13 @@ from postflow.schemas import (
     INFO_TOPIC,
     STATUS,
     TEXT_TOPIC,
+    TOPIC_ORDER,
 )
 from postflow.sources.feed import land_feed, stream_feed
 from postflow.sources.lines import LineFiles
 from postflow.sources.parquet import stream_parquet
-from postflow.streaming import publishers, subscribers
+from postflow.sources.topics import of_topics
+from postflow.streaming import post_updates, publishers, subscribers
 from postflow.streaming.run import await_all
 from postflow.streaming.sinks import to_topics
 from postflow.streaming.subscribers import Subscription
@@ -95,6 +98,46 @@ def feed_to_typed_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_rows.unionByName(info_rows, allowMissingColumns=True)
 
 
+def feed_to_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw feed's matching records and its deletions, and keep the post archive current from them."""
+    work = Workspace(spark, data_dir)
+    store, archive = work.store(), post_archive.post_table(spark, work.path("posts"))
+    archive.replace(work.table("post_archive"))
+    lines = feed.classify_lines(work.stream("feed_lines"))
+    publishers.publish_changes(
+        lines, store, CONTENT_TOPIC, INFO_TOPIC, KEYWORD, work.drain()
+    ).awaitTermination()
+    run = work.drain("archiver")
+    post_updates.update_posts(store.stream(progress=run.progress), archive, run).awaitTermination()
+    return archive.read()
+
+
+def read_in_send_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the records in two runs, and number each topic's messages in its stored order.
+
+    ``is_current`` tells whether compaction would keep the message.
+    """
+    work = Workspace(spark, data_dir)
+    store, landing, statuses = work.store(), work.path("statuses"), work.table("statuses")
+    is_older = F.col("received_at") < FIRST_LANDING_ENDS
+    for part in (is_older, ~is_older):
+        statuses.where(part).orderBy("received_at", "id").write.mode("append").parquet(landing)
+        landed = stream_parquet(spark, landing, STATUS)
+        publishers.publish_records(
+            landed, store, CONTENT_TOPIC, INFO_TOPIC, KEYWORD, work.drain()
+        ).awaitTermination()
+
+    messages = with_positions(store.read(), ["topic"], TOPIC_ORDER, "position_no")
+    current = upkeep.compacted(messages).select("topic", "position_no", F.lit(True).alias("is_current"))
+    envelope = ("topic", "position_no", "msg_key")
+    content = records.decode_content(of_topics(messages, CONTENT_TOPIC)).select(*envelope, "text")
+    info = records.decode_info(of_topics(messages, INFO_TOPIC)).select(
+        *envelope, "fav_count", "retweet_count"
+    )
+    both = content.unionByName(info, allowMissingColumns=True)
+    return both.join(current, ["topic", "position_no"], "left").fillna({"is_current": False})
+
+
 def _landed_feed(work: Workspace) -> DataFrame:
     land_feed(work.table("feed_lines"), work.path("feed"))
     return feed.classify_lines(stream_feed(work.spark, work.path("feed")))

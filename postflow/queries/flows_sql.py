@@ -8,6 +8,8 @@ from postflow.queries.common_sql import (
     MESSAGES,
     ONE_LINE,
     floor_to,
+    json_integer,
+    utc,
 )
 
 INGEST_FEED_STATUSES = f"""
@@ -46,3 +48,28 @@ per_key AS (
 SELECT unnest(['tweets_content', 'tweets_info']) AS topic, msg_key, early AS after_crash,
        early AS after_idle, total AS after_rest, total AS delivered
 FROM per_key"""
+
+READ_IN_SEND_ORDER = f"""
+WITH {MATCHING},
+numbered AS (SELECT *, row_number() OVER (ORDER BY received_at, id) AS position_no FROM matching),
+sent AS (SELECT *, position_no = max(position_no) OVER (PARTITION BY id) AS is_current FROM numbered)
+SELECT 'tweets_content' AS topic, position_no, id::VARCHAR AS msg_key, {ONE_LINE} AS text,
+       NULL::INT AS fav_count, NULL::INT AS retweet_count, is_current
+FROM sent
+UNION ALL
+SELECT 'tweets_info', position_no, id::VARCHAR, NULL, favorite_count, retweet_count, is_current FROM sent"""
+
+FEED_TO_POST_ARCHIVE = f"""
+WITH {FEED},
+archive AS (
+    SELECT * REPLACE ({utc("tweet_date")} AS tweet_date, {utc("updated_at")} AS updated_at) FROM post_archive),
+last_lines AS (
+    SELECT id, {ONE_LINE} AS text, screen_name, {floor_to("created_at", 1000)} AS tweet_date,
+           favorite_count AS fav_count, retweet_count, lang AS tweet_lang, country,
+           {utc("landed_at")} AS updated_at
+    FROM feed WHERE kind = 'status' AND {MATCHES_STREAM}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1),
+candidates AS (SELECT *, true AS loaded FROM archive UNION ALL BY NAME SELECT *, false AS loaded FROM last_lines)
+SELECT id, text, screen_name, tweet_date, fav_count, retweet_count, tweet_lang, country, updated_at
+FROM candidates ANTI JOIN (SELECT {json_integer("delete.status.id")} AS id FROM feed_documents) USING (id)
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, loaded DESC) = 1"""

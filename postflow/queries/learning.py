@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.operators import countries, mentions, retweets, themes
+from postflow.operators import countries, mentions, reposts, retweets, themes
 from postflow.queries.workspace import KEYWORD, Workspace
 
 # The models learn from the posts created before this time, and judge the later ones.
@@ -23,6 +23,11 @@ def mention_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.connected_groups(mentions.mention_links(Workspace(spark, data_dir).table("statuses")))
 
 
+def trace_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repost's parent and first source, which shows the originals that fill topics with copies."""
+    return reposts.repost_cascades(Workspace(spark, data_dir).table("statuses"))
+
+
 def predict_retweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new post's chance of a retweet, so that a publisher can put promising ones first."""
     return retweets.retweet_chances(Workspace(spark, data_dir).table("statuses"), SPLIT_AT)

@@ -1,6 +1,6 @@
 """The mention graph and its groups, in DuckDB's SQL."""
 
-from postflow.queries.common_sql import folded
+from postflow.queries.common_sql import POSTS, folded
 
 MENTION_LINKS = f"""
 SELECT DISTINCT source, target
@@ -22,3 +22,20 @@ named(screen_name, group_name) USING KEY (screen_name) AS (
     WHERE changed.group_name < known.group_name
     GROUP BY n.target)
 SELECT screen_name, group_name, count(*) OVER (PARTITION BY group_name) AS group_size FROM named"""
+
+TRACE_REPOSTS = f"""
+WITH RECURSIVE {POSTS},
+reposts AS (
+    SELECT id, regexp_extract(text, '^RT @([A-Za-z0-9_]+): ', 1) AS name, text[length(name) + 7 :] AS rest
+    FROM posts WHERE name <> ''),
+parents AS (
+    SELECT r.id, min(p.id) AS parent_id
+    FROM reposts r LEFT JOIN posts p ON {folded("p.screen_name")} = {folded("r.name")} AND p.text = r.rest
+    GROUP BY r.id),
+steps AS (
+    SELECT id, parent_id, id AS root_id, 0 AS depth FROM parents
+    UNION ALL
+    SELECT s.id, s.parent_id, p.parent_id, s.depth + 1
+    FROM steps s JOIN parents p ON p.id = s.root_id WHERE p.parent_id IS NOT NULL),
+traced AS (SELECT * FROM steps QUALIFY depth = max(depth) OVER (PARTITION BY id))
+SELECT *, count(*) OVER (PARTITION BY root_id) AS cascade_reposts FROM traced"""

@@ -7,14 +7,20 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.operators import post_archive, publishing, upkeep
+from postflow.operators import post_archive, publishing, records, repair, upkeep
 from postflow.queries.workspace import Workspace, payload_bytes, payload_hex
+from postflow.schemas import CONTENT, CONTENT_TOPIC, INFO, INFO_TOPIC
 from postflow.sources.archive import MessageArchive, with_day
 from postflow.sources.tables import CHANGE, KeyedTable
+from postflow.streaming.sinks import to_topics
 
 REPLAY_START = datetime(2024, 3, 6, tzinfo=UTC)
 REPLAY_END = datetime(2024, 3, 8, tzinfo=UTC)
 
+# In the rehearsal of upkeep, what is older than the first has landed by then, and than the second expires.
+UPKEEP_AT = datetime(2024, 3, 8, tzinfo=UTC)
+EXPIRED_BEFORE = datetime(2024, 3, 5, tzinfo=UTC)
+
 # The small files that each core's share of the messages is stored in before a rewrite.
 SMALL_FILES_PER_CORE = 4
 
@@ -46,6 +52,42 @@ def rewrite_topics_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def subscribe_after_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact and expire a store between two publications, and list what two subscribers receive.
+
+    ``old`` reads before and after the upkeep, and gets every message once. ``new`` comes last,
+    and gets the survivors and the later messages.
+    """
+    work = Workspace(spark, data_dir)
+    store, messages = work.store(), work.table("topic_messages")
+
+    def catch_up(subscriber: str) -> DataFrame:
+        inbox, run = work.store(subscriber), work.drain(subscriber)
+        to_topics(store.stream(progress=run.progress), inbox, run).awaitTermination()
+        return inbox.read().withColumn("subscriber", F.lit(subscriber))
+
+    is_older = F.col("publish_time") < UPKEEP_AT
+    store.publish(messages.where(is_older))
+    catch_up("old")
+    upkeep.compact_messages(store)
+    upkeep.expire_before(store, EXPIRED_BEFORE)
+    store.publish(messages.where(~is_older))
+    received = catch_up("old").union(catch_up("new"))
+    return received.select("subscriber", "message_id", "topic", "msg_key", "publish_time", payload_hex())
+
+
+def repair_half_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the missing record of each post that has only one, and show it as it reads back."""
+    work = Workspace(spark, data_dir)
+    store = work.store()
+    store.publish(work.table("topic_messages").where(F.col("topic").isin(CONTENT_TOPIC, INFO_TOPIC)))
+    outcomes = repair.repair_pairs(store, work.table("post_archive"))
+    content = records.valid_content(store.read(CONTENT_TOPIC)).select("topic", *CONTENT.names)
+    info = records.valid_info(store.read(INFO_TOPIC)).select("topic", *INFO.names)
+    sent = content.unionByName(info, allowMissingColumns=True).withColumnRenamed("topic", "missing_topic")
+    return outcomes.join(sent, ["id", "missing_topic"], "left")
+
+
 def _archived(work: Workspace, messages: DataFrame) -> MessageArchive:
     archive = MessageArchive(work.spark, work.path("archive"))
     archive.commit(with_day(messages))

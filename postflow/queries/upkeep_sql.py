@@ -1,6 +1,15 @@
 """What stored topics and the post archive hold after each change, in DuckDB's SQL."""
 
-from postflow.queries.common_sql import FEED_DOCUMENTS, LAST_RECORDS, MESSAGES, json_integer, utc
+from postflow.queries.common_sql import (
+    FEED_DOCUMENTS,
+    LAST_RECORDS,
+    MESSAGES,
+    ONE_LINE,
+    RECORDS,
+    floor_to,
+    json_integer,
+    utc,
+)
 
 _ARCHIVE = f"""archive AS (
     SELECT * REPLACE ({utc("tweet_date")} AS tweet_date, {utc("updated_at")} AS updated_at)
@@ -73,3 +82,38 @@ WITH {FEED_DOCUMENTS}, {_ARCHIVE},
 notices AS (SELECT {json_integer("delete.status.id")} AS id FROM feed_documents)
 SELECT id, text, screen_name, tweet_date, fav_count, retweet_count, tweet_lang, country, updated_at
 FROM archive ANTI JOIN notices USING (id)"""
+
+SUBSCRIBE_AFTER_UPKEEP = f"""
+WITH {MESSAGES},
+compacted AS (
+    SELECT * FROM messages WHERE publish_time < TIMESTAMP '2024-03-08'
+    QUALIFY msg_key IS NULL OR (payload IS NOT NULL AND
+        row_number() OVER (PARTITION BY topic, msg_key ORDER BY publish_time DESC, message_id DESC) = 1)),
+received AS (
+    SELECT 'old' AS subscriber, * FROM messages
+    UNION ALL SELECT 'new', * FROM compacted WHERE publish_time >= TIMESTAMP '2024-03-05'
+    UNION ALL SELECT 'new', * FROM messages WHERE publish_time >= TIMESTAMP '2024-03-08')
+SELECT subscriber, message_id, topic, msg_key, publish_time, hex(payload) AS payload_hex FROM received"""
+
+REPAIR_HALF_PAIRS = f"""
+WITH {RECORDS}, {_ARCHIVE},
+halves AS (
+    SELECT id, 'tweets_info' AS missing_topic FROM (SELECT id FROM valid_content EXCEPT SELECT id FROM valid_info)
+    UNION ALL
+    SELECT id, 'tweets_content' FROM (SELECT id FROM valid_info EXCEPT SELECT id FROM valid_content)),
+deleted AS (
+    SELECT msg_key FROM messages WHERE topic IN ('tweets_content', 'tweets_info') AND msg_key IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY topic, msg_key ORDER BY publish_time DESC, message_id DESC) = 1
+        AND payload IS NULL),
+judged AS (
+    SELECT *, CASE WHEN id::VARCHAR IN (SELECT msg_key FROM deleted) THEN 'deleted'
+                   WHEN id IN (SELECT id FROM archive) THEN 'repaired' ELSE 'unknown' END AS outcome
+    FROM halves),
+sent AS (
+    SELECT id, 'tweets_content' AS missing_topic, 'repaired' AS outcome, {ONE_LINE} AS text, screen_name,
+           {floor_to("tweet_date", 1000)} AS tweet_date
+    FROM archive
+    UNION ALL BY NAME
+    SELECT id, 'tweets_info' AS missing_topic, 'repaired' AS outcome, fav_count, retweet_count, tweet_lang, country
+    FROM archive)
+SELECT * FROM judged LEFT JOIN sent USING (id, missing_topic, outcome)"""

@@ -53,7 +53,7 @@ class Lease:
             application, mode = rival
             if not stand_by or mode != self._mode:
                 raise AlreadyRunning(
-                    f"{self._progress.name} already has a reader in application {application}, whose mode is {mode}"
+                    f"{self._progress.name} already has a reader in application {application} ({mode})"
                 )
             logger.info("%s stands by for application %s", self._progress.name, application)
             time.sleep(random.uniform(0.5, 1.5) * STANDBY_POLL_SECONDS)

@@ -79,7 +79,26 @@ def statuses(rng: random.Random) -> list[dict]:
     rows = list(deliveries.values())
     rows += rng.choices(rows, k=60) + [rows[0]] * 100
     rng.shuffle(rows)
-    return rows
+    return rows + _reposts(rows[0])
+
+
+def _reposts(model: dict) -> list[dict]:
+    """A chain of nine reposts, whose source exists twice, and near misses of the form."""
+    texts = [
+        ("Ann", "a\nb"), ("ann", "a\nb"), *[("BOT", "RT @bot: " * n + "RT @aNN: a\nb") for n in range(9)]
+    ]
+    texts += [
+        ("x", ""),
+        ("y", "RT @x: "),
+        ("y", "RT @x:  "),
+        ("y", "rt @x: "),
+        ("y", "RT @: "),
+        (None, "RT @ann: b"),
+    ]
+    return [
+        {**model, "id": 9000 - number, "author": {"screen_name": name}, "text": text}
+        for number, (name, text) in enumerate(texts)
+    ]
 
 
 def _record(rng: random.Random, topic: str, post_id: int) -> dict:
