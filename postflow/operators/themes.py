@@ -1,180 +1,194 @@
 """Grouping the posts that a keyword catches into themes.
 
-The model in ``theme_model`` is fitted by expectation maximisation. Every pass is a Spark job
-over all posts, whose tasks hand in nothing but counts. The size of those counts is fixed by
-the vocabulary, the languages and the number of seed themes.
+Two words are associated if they stand near each other far more often than their languages alone
+explain. Communities of associated words, found by label propagation, are *subjects*, and a post
+belongs to the subject that most of its words do. The other posts are the *everyday* talk of their
+language. Every word and language counts, since all counts stay in DataFrames.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.text import matches_keyword
-from postflow.operators import theme_model
 from postflow.operators.posts import latest_posts
-from postflow.operators.theme_model import Posts, Tally
-from postflow.plans.materialize import materialize
-
-# Tasks get the model's code along with the model, so executors need not have this package.
-cloudpickle.register_pickle_by_value(theme_model)
+from postflow.plans.materialize import materialize, measure
+from postflow.plans.positions import with_positions
+from postflow.plans.reduce import top_per_group
 
 NO_THEME = 0
+SUBJECT, EVERYDAY, WORDLESS = "subject", "everyday", "wordless"
 
-_NOT_WORDS = r"^rt |https?://\S+|@\w+|&\w+;"
+_NOT_WORDS = r"\brt @\w+|https?://\S+|@\w+|&\w+;"
 _WORD = r"(\p{L}[\p{L}\p{M}\p{Nd}_]+)"
-_VALUES_PER_BLOCK = 8192
+_THEME = ["kind", "name"]
 
 
 @dataclass(frozen=True)
 class ThemeOptions:
-    """The size of the model and how it is fitted."""
-
-    seed_themes: int = 96
-    vocabulary: int = 4000
-    languages: int = 30
-    least_posts_per_word: int = 3
-    passes: int = 10
-    passes_before_merging: int = 4
-    alike: float = 0.6
-    least_share: float = 0.005
+    """What makes words associated, and how a subject is found and described."""
+
+    reach: int = 12
+    least_texts: int = 4
+    least_lift: float = 2.0
+    least_words: int = 3
+    most_rounds: int = 10
     typical_words: int = 8
 
 
 @dataclass(frozen=True)
 class Themes:
-    """Each post's ``theme_no`` with its ``confidence``, and the typical words of themes 1, 2, ..."""
+    """Each post's ``theme_no`` with its ``confidence``, and one row for each theme."""
 
     posts: DataFrame
-    typical_words: list[list[str]]
+    themes: DataFrame
 
     def summary(self) -> DataFrame:
-        """One row per theme. Theme 0 holds the posts that have no word to judge them by."""
-        words = F.lit([None, *(" ".join(words) for words in self.typical_words)]).cast("array<string>")
-        return self.posts.groupBy("theme_no").agg(
-            F.count("*").alias("posts"),
-            words[F.col("theme_no")].alias("typical_words"),
-            F.avg("confidence").alias("mean_confidence"),
-            F.max(F.struct("confidence", "id"))["id"].alias("example_id"),
+        """Subjects come first, then languages, each by size. Theme 0 holds the posts without words."""
+        return self.themes.select(
+            "theme_no", *_THEME, "posts", "typical_words", "mean_confidence", "example_id"
         )
 
 
 def find_themes(statuses: DataFrame, keyword: str, options: ThemeOptions = ThemeOptions()) -> Themes:
     """Group the posts that mention ``keyword``. The data decides how many themes there are.
 
-    Themes start from the most used hashtags. Those that turn out alike are merged, and those
-    that attract few posts are dropped.
+    Words that contain the keyword, links and names are not counted. ``confidence`` is the share of
+    a post's subject words that belong to its own subject, and 1 if it has none.
     """
     posts = materialize(_worded_posts(statuses, keyword), "posts")
-    vocabulary, seeds = _vocabulary(posts, options)
-    if not vocabulary:
-        unthemed = posts.select("id", F.lit(NO_THEME).alias("theme_no"), F.lit(1.0).alias("confidence"))
-        return Themes(unthemed, [])
-
-    encoded = materialize(_encoded(posts, vocabulary, options.languages), "encoded-posts")
-    blank = Tally.zeros(len(seeds), options.languages + 1, len(vocabulary))
-    model = _tally(encoded, blank, lambda piece: blank.seeded_by(piece, seeds))
-    for done in range(1, options.passes + 1):
-        model = _tally(encoded, model, model.expected_of)
-        if done >= options.passes_before_merging:
-            model = model.simplified(options.alike, options.least_share)
+    subjects = _communities(_associations(posts, options), options)
+    placed = materialize(_placed(posts, subjects), "placed-posts")
 
-    typical = [[vocabulary[word] for word in words] for words in model.typical_words(options.typical_words)]
-    return Themes(_assigned(encoded, model), typical)
+    uses = placed.select(*_THEME, F.explode("words").alias("word")).groupBy(*_THEME, "word").count()
+    own = uses.join(subjects, "word", "left").where(
+        (F.col("kind") == EVERYDAY) | (F.col("subject") == F.col("name"))
+    )
+    ranked = top_per_group(own, _THEME, [F.desc("count"), F.col("word")], options.typical_words)
+    in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
+    typical = ranked.groupBy(*_THEME).agg(F.array_join(in_order, " ").alias("typical_words"))
+    figures = placed.groupBy(*_THEME).agg(
+        F.count("*").alias("posts"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.max(F.struct("confidence", "id"))["id"].alias("example_id"),
+    )
+    kind_no = F.array_position(F.lit([SUBJECT, EVERYDAY, WORDLESS]), F.col("kind"))
+    described = materialize(
+        figures.join(typical, _THEME, "left").withColumns({"kind_no": kind_no, "size": -F.col("posts")}),
+        "themes",
+    )
+    theme_no = F.when(F.col("kind") == WORDLESS, NO_THEME).otherwise(F.col("place")).cast("int")
+    themes = with_positions(
+        described, [], ["kind_no", "size", "name"], "place"
+    ).withColumn("theme_no", theme_no)
+    return Themes(placed.join(themes, _THEME).select("id", "theme_no", "confidence"), themes)
 
 
 def _worded_posts(statuses: DataFrame, keyword: str) -> DataFrame:
+    lang = F.coalesce(F.lower("lang"), F.lit(""))
     posts = latest_posts(
-        statuses, where=matches_keyword(F.col("text"), keyword), text=F.col("text"), lang=F.lower("lang")
+        statuses, where=matches_keyword(F.col("text"), keyword), text=F.col("text"), lang=lang
     )
     plain = F.regexp_replace(F.lower("text"), _NOT_WORDS, " ")
     words = F.array_distinct(F.regexp_extract_all(plain, F.lit(_WORD)))
     if keyword:
         words = F.filter(words, lambda word: ~word.contains(keyword.lower()))
-    return posts.select(
-        "id", "lang", words.alias("words"), F.regexp_extract_all(plain, F.lit(f"#{_WORD}")).alias("tags")
-    )
+    return posts.select("id", "lang", words.alias("words"))
 
 
-def _vocabulary(posts: DataFrame, options: ThemeOptions) -> tuple[list[str], np.ndarray]:
-    """The most frequent words, and the places of those among them most used as hashtags."""
-    frequent = (
-        posts.select(F.explode("words").alias("word"), "tags")
-        .groupBy("word")
-        .agg(F.count("*").alias("posts"), F.count_if(F.array_contains("tags", F.col("word"))).alias("tagged"))
-        .where(F.col("posts") >= options.least_posts_per_word)
-        .orderBy(F.desc("posts"), "word")
-        .take(options.vocabulary)
+def _associations(posts: DataFrame, options: ThemeOptions) -> DataFrame:
+    """``word``, ``other`` and the ``weight`` of the evidence, once in each direction.
+
+    Copies of a text count once, so that they cannot vouch for each other. A word meets only the
+    ``reach`` words after it, which keeps the pairs linear in the length of a post.
+    """
+    texts = materialize(posts.groupBy("words").agg(F.min("lang").alias("lang")), "texts")
+    at, size = F.col("at"), F.size("words")
+    placed = texts.select("lang", "words", F.posexplode("words").alias("at", "word"))
+    partners = F.least(at, F.lit(options.reach)) + F.least(size - at - 1, F.lit(options.reach))
+    ends = materialize(
+        placed.groupBy("lang", "word").agg(F.sum(partners).alias("ends")).where("ends > 0"), "word-ends"
     )
-    seeds = np.argsort([-row.tagged for row in frequent], kind="stable")[: options.seed_themes]
-    return [row.word for row in frequent], seeds
-
-
-def _encoded(posts: DataFrame, vocabulary: list[str], languages: int) -> DataFrame:
-    """Words and languages as numbers. Rare languages share the number 0."""
-    counted = posts.where(F.col("lang").isNotNull()).groupBy("lang").count()
-    main = [row.lang for row in counted.orderBy(F.desc("count"), "lang").take(languages)]
-    language = F.array_position(F.lit(main).cast("array<string>"), F.col("lang"))
-    numbered = posts.select(
-        "id",
-        F.coalesce(language, F.lit(0)).alias("language"),
-        # Copies of a text stay in one half, so that they cannot vouch for each other.
-        F.pmod(F.xxhash64("words"), F.lit(2)).alias("half"),
-        "words",
+    totals = materialize(ends.groupBy("lang").agg(F.sum("ends").alias("total")), "language-ends")
+    # The product of two words' entries, summed over languages, is how often chance pairs them.
+    entry = F.struct("lang", F.col("ends") / F.sqrt("total"))
+    profiles = (
+        ends.join(totals, "lang")
+        .groupBy("word")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("profile"))
     )
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(vocabulary)
-        for batch in batches:
-            places = pc.index_in(batch["words"].flatten(), known)
-            owners = pc.list_parent_indices(batch["words"]).filter(places.is_valid()).to_numpy()
-            offsets = np.searchsorted(owners, np.arange(len(batch) + 1)).astype(np.int32)
-            yield batch.set_column(3, "words", pa.ListArray.from_arrays(offsets, places.drop_null()))
-
-    return numbered.mapInArrow(encode, "id long, language long, half long, words array<int>")
-
-
-def _tally(encoded: DataFrame, shape: Tally, count: Callable[[Posts], Tally]) -> Tally:
-    """Add up ``count`` over all posts. The tasks' totals are summed block by block."""
-    size = len(shape.flat())
-
-    def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size)
-        for batch in batches:
-            for piece in Posts.pieces(batch):
-                total += count(piece).flat()
-        blocks = np.split(total, range(_VALUES_PER_BLOCK, size, _VALUES_PER_BLOCK))
-        yield pa.record_batch({"block": range(len(blocks)), "values": blocks})
-
-    tasks = 4 * encoded.sparkSession.sparkContext.defaultParallelism
-    sums = (
-        encoded.coalesce(tasks)
-        .mapInArrow(count_all, "block long, values array<double>")
-        .groupBy("block")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("values")))).alias("values"))
-        .toArrow()
-        .sort_by("block")
+    near = placed.select("word", F.explode(F.slice("words", at + 2, options.reach)).alias("other"))
+    pairs = near.groupBy(
+        F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other")
+    ).count()
+    pairs = (
+        pairs.where(F.col("count") >= options.least_texts)
+        .join(profiles, "word")
+        .join(profiles.toDF("other", "other_profile"), "other")
     )
-    return shape.refilled(pc.list_flatten(sums["values"]).to_numpy())
+    products = F.map_values(
+        F.map_zip_with("profile", "other_profile", lambda _, one, other: F.coalesce(one * other, F.lit(0.0)))
+    )
+    seen, expected = F.col("count"), F.col("expected")
+    weighed = pairs.withColumn("expected", F.aggregate(products, F.lit(0.0), lambda total, own: total + own))
+    weighed = weighed.withColumn("weight", seen * F.log(seen / expected) - (seen - expected))
+    # The log-likelihood ratio must outweigh the number of pairs that could have stood out by chance.
+    least_weight = math.log(1 + (measure(totals, ends=F.sum("total")).ends or 0) / 2)
+    strong = weighed.where((seen >= options.least_lift * expected) & (F.col("weight") >= least_weight))
+    both_ways = F.array(
+        F.struct("word", "other"), F.struct(F.col("other").alias("word"), F.col("word").alias("other"))
+    )
+    return materialize(strong.select(F.inline(both_ways), "weight"), "associations")
+
 
+def _communities(links: DataFrame, options: ThemeOptions) -> DataFrame:
+    """Each ``word`` with its ``subject``, which is named after one of its words.
+
+    Words take the label with most weight among their neighbours. A word's own label weighs as much
+    as its strongest link, so that two words do not swap labels for ever.
+    """
+    loops = (
+        links.groupBy("word")
+        .agg(F.max("weight").alias("weight"))
+        .select("word", F.col("word").alias("other"), "weight")
+    )
+    links = materialize(links.union(loops), "word-links")
+    votes = links.withColumn("label", F.col("other"))
+    for _ in range(options.most_rounds):
+        current = F.max(F.when(F.col("word") == F.col("other"), F.col("label"))).alias("current")
+        tallies = votes.groupBy("word", "label").agg(F.sum("weight").alias("weight"), current)
+        best = F.min(F.struct(-F.col("weight"), "label"))["label"].alias("label")
+        labels = materialize(tallies.groupBy("word").agg(best, F.max("current").alias("before")), "labels")
+        if labels.where(F.col("label") != F.col("before")).isEmpty():
+            break
+        votes = links.join(labels.select(F.col("word").alias("other"), "label"), "other")
+    large = labels.groupBy("label").count().where(F.col("count") >= options.least_words)
+    return materialize(
+        labels.join(large, "label").select("word", F.col("label").alias("subject")), "subjects"
+    )
 
-def _assigned(encoded: DataFrame, model: Tally) -> DataFrame:
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in Posts.pieces(batch):
-                chances, _ = model.judge(piece)
-                has_words = np.bincount(piece.post, minlength=len(piece.ids)) > 0
-                theme_no = np.where(has_words, chances.argmax(axis=1) + 1, NO_THEME).astype(np.int32)
-                confidence = np.where(has_words, chances.max(axis=1), 1.0).astype(np.float64)
-                yield pa.record_batch({"id": piece.ids, "theme_no": theme_no, "confidence": confidence})
 
-    return encoded.mapInArrow(assign, "id long, theme_no int, confidence double")
+def _placed(posts: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Each post with its ``words``, the ``kind`` and ``name`` of its theme, and the ``confidence``."""
+    votes = (
+        posts.select("id", F.explode("words").alias("word"))
+        .join(subjects, "word")
+        .groupBy("id", "subject")
+        .count()
+    )
+    best = votes.groupBy("id").agg(
+        F.min(F.struct(-F.col("count"), "subject"))["subject"].alias("subject"),
+        (F.max("count") / F.sum("count")).alias("share"),
+    )
+    has_words = F.size("words") > 0
+    kind = F.when(F.col("subject").isNotNull(), SUBJECT).when(has_words, EVERYDAY).otherwise(WORDLESS)
+    name = F.coalesce("subject", F.when(has_words, F.col("lang")), F.lit(""))
+    confidence = F.coalesce("share", F.lit(1.0))
+    return posts.join(best, "id", "left").select(
+        "id", "words", kind.alias("kind"), name.alias("name"), confidence.alias("confidence")
+    )

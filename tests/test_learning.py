@@ -17,6 +17,10 @@ SELECT id, retweet_count, nullif(place.country, '') FROM statuses
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1
     AND created_at >= TIMESTAMPTZ '2024-03-09 00:00:00+00'"""
 
+MATCHING_POSTS = """
+SELECT id FROM statuses
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC) = 1 AND contains(text, 'stream')"""
+
 
 def links_of(spark, pairs):
     return spark.createDataFrame(pairs, "source string, target string")
@@ -123,8 +127,27 @@ def test_planted_themes_are_found_across_languages(spark):
         subject_of[post_id] = subject
 
     found = themes.find_themes(statuses_of(spark, *posts), "stream")
-    named = [{word[:4] for word in words} for words in found.typical_words]
+    worded = found.summary().where(F.col("theme_no") != themes.NO_THEME).orderBy("theme_no").collect()
+    named = [{word[:4] for word in row.typical_words.split()} for row in worded]
     assert sorted(map(sorted, named)) == [[subject] for subject in subjects]
     theme_of = dict(found.posts.select("id", "theme_no").collect())
     assert theme_of.pop(-1) == themes.NO_THEME and theme_of.keys() == subject_of.keys()
     assert np.mean([named[theme_of[post] - 1] == {subject} for post, subject in subject_of.items()]) > 0.98
+
+
+def test_the_sample_posts_fall_into_subjects_and_languages(spark, medium_data):
+    found = learning.discover_themes(spark, medium_data).collect()
+    ((posts,),) = database(medium_data).sql(f"SELECT count(*) FROM ({MATCHING_POSTS})").fetchall()
+    assert sum(row.posts for row in found) == posts and max(row.posts for row in found) < posts / 2
+    assert sorted(row.theme_no for row in found if row.typical_words) == list(
+        range(1, 1 + sum(row.kind != themes.WORDLESS for row in found))
+    )
+    subjects = [set(row.typical_words.split()) for row in found if row.kind == themes.SUBJECT]
+    assert any({"music", "album"} <= words and "cloud" not in words for words in subjects)
+
+
+def test_a_post_whose_words_are_all_rare_is_not_wordless(spark):
+    statuses = statuses_of(spark, status(1, "stream unheard"), status(2, "stream"))
+    assert_same(
+        themes.find_themes(statuses, "stream").posts.drop("confidence"), [(1, 1), (2, themes.NO_THEME)]
+    )
