@@ -1,9 +1,8 @@
 """Finding benchmark items in training documents, also where a copy was edited.
 
-Word trigrams of the items are seeds. The documents' uses of them are counted over the whole
-corpus, and the rare ones join documents to items. Around each such hit, a Smith-Waterman
-alignment of words decides: it passes over replaced, inserted and missing words, and ignores case
-and punctuation.
+Word trigrams of the items are seeds. Their chance uses are counted over the whole corpus, and the
+rare ones join documents to items. Around each such hit, a Smith-Waterman alignment of words
+decides: it passes over replaced, inserted and missing words, and ignores case and punctuation.
 """
 
 from __future__ import annotations
@@ -29,6 +28,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 # Tasks hold one bit for each of so many hash buckets, set where the benchmark has a seed.
 FILTER_BITS = 1 << 27
+# A seed with no more chance uses than this is rare in a corpus of any size.
+FEW_USES = 10
 # Hits whose offset between document and item falls in one stretch of so many words share an alignment.
 BAND = 32
 
@@ -59,7 +60,7 @@ def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
-def align(item: np.ndarray, passage: np.ndarray, least: int = 0) -> Alignment | None:
+def align(item: np.ndarray, passage: np.ndarray, least: float = 0) -> Alignment | None:
     """The best local alignment and its extent in ``passage``, if it scores ``least``. Memory is one row."""
     score, item_end, end = _best_end(item, passage)
     if score < least:
@@ -79,13 +80,10 @@ def _item_features(texts: pa.Array) -> list:
 
 
 def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every use of a seed in a document, and a few others: ``key``, ``seed`` and ``place``."""
+    """Every use of a seed in a document, and a few others: ``key``, ``seed``, ``place`` and ``alone``."""
     bucket = F.pmod("seed", F.lit(FILTER_BITS))
-    bits = (
-        seeds.groupBy(F.shiftright(bucket, 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(seed & 63))")).alias("bits"))
-        .toArrow()
-    )
+    bit = F.expr("shiftleft(1L, int(seed & 63))")
+    bits = seeds.groupBy(F.shiftright(bucket, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         {name: bits.column(name).to_numpy() for name in bits.column_names}
     )
@@ -99,14 +97,13 @@ def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
         grams, firsts, bounds = words.ngrams(SEED_WORDS)
         grams = grams.view(np.int64)
         hit = (held["filter"][(grams & (FILTER_BITS - 1)) >> 6] >> (grams & 63) & 1).astype(bool)
-        counts = sums(hit, bounds)
-        return [
-            list_array(grams[hit], bounds_of(counts)),
-            list_array(firsts[hit] - np.repeat(words.bounds[:-1], counts), bounds_of(counts)),
-        ]
+        counts, places = sums(hit, bounds), firsts[hit]
+        apart = np.diff(places, prepend=-2, append=len(words.starts) + 2) > 1
+        columns = grams[hit], places - np.repeat(words.bounds[:-1], counts), apart[:-1] & apart[1:]
+        return [list_array(column, bounds_of(counts)) for column in columns]
 
-    found = map_slices(docs, ["key"], "seed array<long>, place array<long>", compute)
-    return found.select("key", F.inline(F.arrays_zip("seed", "place")))
+    found = map_slices(docs, ["key"], "seed array<long>, place array<long>, alone array<boolean>", compute)
+    return found.select("key", F.inline(F.arrays_zip("seed", "place", "alone")))
 
 
 def _passages(bands: list[int], item_words: int, text_words: int) -> list[list[int]]:
@@ -121,8 +118,20 @@ def _passages(bands: list[int], item_words: int, text_words: int) -> list[list[i
     return merged
 
 
+def _best_copy(item: np.ndarray, text: np.ndarray, bands: list[int], least: float) -> Alignment | None:
+    best = None
+    for start, end in _passages(bands, len(item), len(text)):
+        if own := align(item, text[start:end], best.score + 1 if best else least):
+            best = Alignment(own.score, start + own.start, start + own.end)
+    return best
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.5, long_score: int = 26, rare_share: float = 0.001
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_similarity: float = 0.5,
+    long_score: int = 26,
+    rare_share: float = 0.001,
 ) -> DataFrame:
     """One row for each document row and item that it holds, with the best alignment.
 
@@ -131,10 +140,11 @@ def find_contamination(
     ``min_similarity``, or at ``long_score``, which by default is 13 words in a row of a longer
     item. ``start_word`` and ``end_word`` bound the copy, and ``row_key`` tells apart rows of one id.
 
-    A seed is rare unless it has more uses than the item's median seed, by ``rare_share`` of the
-    number of documents. So an item that is copied very often keeps at least half its seeds. A
-    copy is aligned if it has two of them, or the only one. Null and empty texts match nothing, and
-    neither do items of fewer than three words. Repeated items count once.
+    In a copy, seeds follow one another, so only a use that stands alone counts as chance, and a
+    passage is found however often it was copied. A seed is rare unless it has more such uses than
+    the item's median seed, by ``rare_share`` of the number of documents. A copy is aligned if it has
+    two rare seeds, or the item's only one. Null and empty texts match nothing, and neither do
+    items of fewer than three words. Repeated items count once.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("key"))
     items = (
@@ -149,11 +159,10 @@ def find_contamination(
     seeds = items.select("item", F.posexplode("seeds").alias("item_place", "seed"))
     hits = materialize(_seed_hits(rows, seeds), "benchmark-hits")
 
+    margin = max(rare_share * docs.count(), FEW_USES)
     uses, of_item = F.coalesce("uses", F.lit(0)), Window.partitionBy("item")
-    counted = seeds.join(hits.groupBy("seed").agg(F.count("*").alias("uses")), "seed", "left")
-    rare = counted.withColumn(
-        "is_rare", uses <= F.median(uses).over(of_item) + rare_share * docs.count()
-    ).where("is_rare")
+    counted = seeds.join(hits.groupBy("seed").agg(F.count_if("alone").alias("uses")), "seed", "left")
+    rare = counted.withColumn("is_rare", uses <= F.median(uses).over(of_item) + margin).where("is_rare")
     rare = rare.select(
         "item", "item_place", "seed", F.least(F.count("*").over(of_item), F.lit(2)).alias("needed")
     )
@@ -169,36 +178,24 @@ def find_contamination(
         "benchmark-suspects",
     )
 
+    schema = to_arrow_schema(StructType.fromDDL(MATCHES))
+
+    def matches(text: np.ndarray, row: dict) -> Iterator[dict]:
+        for suspect in row["items"]:
+            item = np.array(suspect["words"], np.int64)
+            perfect = MATCH * len(item)
+            if best := _best_copy(item, text, suspect["bands"], min(long_score, min_similarity * perfect)):
+                figures = best.score, best.score / perfect, best.start, best.end
+                yield dict(zip(schema.names, (row["doc_id"], suspect["item_id"], *figures, row["key"])))
+
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words, found = _words(batch.column("text")), []
+            words = _words(batch.column("text"))
             texts = np.split(words.hashes().view(np.int64), words.bounds[1:-1])
-            for text, row in zip(texts, batch.select(["doc_id", "key", "items"]).to_pylist()):
-                for suspect in row["items"]:
-                    item = np.array(suspect["words"], np.int64)
-                    least, best = min(long_score, min_similarity * MATCH * len(item)), None
-                    for start, end in _passages(suspect["bands"], len(item), len(text)):
-                        if own := align(item, text[start:end], best.score + 1 if best else least):
-                            best = Alignment(own.score, start + own.start, start + own.end)
-                    if best:
-                        found.append(
-                            (
-                                row["doc_id"],
-                                suspect["item_id"],
-                                best.score,
-                                best.score / (MATCH * len(item)),
-                                best.start,
-                                best.end,
-                                row["key"],
-                            )
-                        )
-            if found:
-                yield pa.record_batch(
-                    [pa.array(column, field.type) for column, field in zip(zip(*found), schema)],
-                    schema=schema,
-                )
+            described = batch.select(["doc_id", "key", "items"]).to_pylist()
+            found = [match for text, row in zip(texts, described) for match in matches(text, row)]
+            yield pa.RecordBatch.from_pylist(found, schema)
 
-    schema = to_arrow_schema(StructType.fromDDL(MATCHES))
     return (
         narrow_to(rows, F.col("key"), suspects.select("key"))
         .join(suspects, "key")
