@@ -98,4 +98,5 @@ def test_heavy_keys_of_a_lookup_are_never_shuffled(spark):
     with settings(spark, shuffled):
         found = look_up(rows, table, ["key"], heavy_one_in=100)
         assert_same(found, rows.join(table, "key", "left").select(*found.columns))
-        assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 500
+        # Two thirds of the rows have one of two keys. They stay in the six tasks that read them.
+        assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 1000
