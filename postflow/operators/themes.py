@@ -157,8 +157,8 @@ def _communities(links: DataFrame, options: ThemeOptions) -> DataFrame:
         .agg(F.max("weight").alias("weight"))
         .select("word", F.col("word").alias("other"), "weight")
     )
-    links = materialize(links.union(loops), "word-links")
-    votes = links.withColumn("label", F.col("other"))
+    looped = materialize(links.union(loops), "word-links")
+    votes = looped.withColumn("label", F.col("other"))
     for _ in range(options.most_rounds):
         current = F.max(F.when(F.col("word") == F.col("other"), F.col("label"))).alias("current")
         tallies = votes.groupBy("word", "label").agg(F.sum("weight").alias("weight"), current)
@@ -166,13 +166,38 @@ def _communities(links: DataFrame, options: ThemeOptions) -> DataFrame:
         labels = materialize(tallies.groupBy("word").agg(best, F.max("current").alias("before")), "labels")
         if labels.where(F.col("label") != F.col("before")).isEmpty():
             break
-        votes = links.join(labels.select(F.col("word").alias("other"), "label"), "other")
+        votes = looped.join(labels.select(F.col("word").alias("other"), "label"), "other")
+    labels = _merged(labels.select("word", "label"), links)
     large = labels.groupBy("label").count().where(F.col("count") >= options.least_words)
     return materialize(
         labels.join(large, "label").select("word", F.col("label").alias("subject")), "subjects"
     )
 
 
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Join each community to a weightier one with which it has more weight than within itself.
+
+    Propagation alone can leave the words of one subject in two camps of about equal size.
+    """
+    while True:
+        labelled = links.join(labels, "word").join(labels.toDF("other", "target"), "other")
+        between = materialize(
+            labelled.groupBy("label", "target").agg(F.sum("weight").alias("weight")), "camps"
+        )
+        inner = F.sum(F.when(F.col("label") == F.col("target"), F.col("weight")).otherwise(0.0))
+        within = between.groupBy("label").agg(inner.alias("within"))
+        weighed = between.join(within, "label").join(within.toDF("target", "target_within"), "target")
+        is_weightier = F.expr("(target_within, target) > (within, label)")
+        moves = weighed.where(is_weightier & (F.col("weight") > F.col("within"))).groupBy("label")
+        moves = materialize(moves.agg(F.max(F.struct("weight", "target"))["target"].alias("target")), "moves")
+        if moves.isEmpty():
+            return labels
+        moved = labels.join(moves, "label", "left").select(
+            "word", F.coalesce("target", "label").alias("label")
+        )
+        labels = materialize(moved, "labels")
+
+
 def _placed(posts: DataFrame, subjects: DataFrame) -> DataFrame:
     """Each post with its ``words``, the ``kind`` and ``name`` of its theme, and the ``confidence``."""
     votes = (

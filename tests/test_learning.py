@@ -138,7 +138,10 @@ def test_planted_themes_are_found_across_languages(spark):
 def test_the_sample_posts_fall_into_subjects_and_languages(spark, medium_data):
     found = learning.discover_themes(spark, medium_data).collect()
     ((posts,),) = database(medium_data).sql(f"SELECT count(*) FROM ({MATCHING_POSTS})").fetchall()
-    assert sum(row.posts for row in found) == posts and max(row.posts for row in found) < posts / 2
+    assert sum(row.posts for row in found) == posts
+    # Most posts are English and about nothing in particular. No other theme may come near that one.
+    largest, second = sorted(found, key=lambda row: -row.posts)[:2]
+    assert (largest.kind, largest.name) == (themes.EVERYDAY, "en") and second.posts < posts / 5
     assert sorted(row.theme_no for row in found if row.typical_words) == list(
         range(1, 1 + sum(row.kind != themes.WORDLESS for row in found))
     )
