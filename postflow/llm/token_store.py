@@ -26,35 +26,53 @@ from tokenizers import Tokenizer
 from postflow.llm import varint
 from postflow.llm.batches import binary_array, bounds_of, flat_bytes, map_slices, slices
 from postflow.llm.segments import ID, cut_before_spaces, encode_segments, with_marks
+from postflow.llm.words import AS_WRITTEN, mapped_bytes
 from postflow.session import scratch_folder
 
 SHARD = "doc_id long, shard int, offset long, n_tokens long, control binary, data binary"
 VOCABULARY = "rank int, token_id int, uses long"
 INDEX = "shard int, start long"
 
-# Encoded as a whole and word by word, this shows whether a tokenizer looks across spaces.
-PROBE = "It's  a test \n of 12 words ,  é ́x <b> \t 漢 字 "
+# Encoded as a whole and word by word, this shows whether a tokenizer sees white space.
+PROBE = "It's  a test\nof 12\x0bwords ,\r\n  é \u0301x\x0c<b>\t漢 字 "
+PLAIN_PROBES = [b"a", b"the", b"abcdefghijklmnopqrstuvwxyz" * 5]
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
+    decoded = [text.decode(errors="replace") for text in texts]
+    encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+    return [array("I", own.ids).tobytes() for own in encodings]
 
-    segments, _ = cut_before_spaces(*flat_bytes(pa.array([PROBE])))
-    return ids(PROBE) == [
-        token for segment in segments.to_pylist() for token in ids(segment.decode())
-    ] and ids(" a") == ids("a")
+
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The same, but words of only a-z go straight to the tokenizer's model, in a third of the time."""
+    words, tokenize = [word.strip() for word in words], tokenizer.model.tokenize
+    is_plain = [word.isalpha() and word.islower() for word in words]
+    others = iter(_encode_each(tokenizer, [word for word, plain in zip(words, is_plain) if not plain]))
+    return [
+        array("I", [token.id for token in tokenize(word.decode())]).tobytes() if plain else next(others)
+        for word, plain in zip(words, is_plain)
+    ]
+
+
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer drops white space, and hands words of only a-z to its model as they are."""
+    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    texts = [PROBE.encode(), *PLAIN_PROBES, *added, *(b"x" + token + b"x" for token in added)]
+    return _encode_each(tokenizer, texts) == [
+        b"".join(_encode_words(tokenizer, text.split())) for text in texts
+    ]
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, and as ``ids`` the text's ids and ``end_id`` in little-endian unsigned 32-bit integers.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library on the driver. No special tokens
-    are added, and a null text is empty. If the tokenizer drops spaces, each distinct word is
+    are added, and a null text is empty. If the tokenizer drops white space, each distinct word is
     encoded once.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _splits_at_spaces(Tokenizer.from_str(definition))
+    by_word = _works_by_word(Tokenizer.from_str(definition))
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "memory": {}})
 
     def encode(texts: list[bytes]) -> list[bytes]:
@@ -62,17 +80,13 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             shared.value["tokenizer"] = tokenizer = Tokenizer.from_str(shared.value["definition"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-        encode_all = shared.value["tokenizer"].encode_batch_fast
-        return [
-            array("I", own.ids).tobytes()
-            for own in encode_all([text.decode(errors="replace") for text in texts], add_special_tokens=False)
-        ]
+        return (_encode_words if by_word else _encode_each)(shared.value["tokenizer"], texts)
 
     def compute(texts: pa.Array) -> list:
-        data, bounds = flat_bytes(texts)
-        segments = cut_before_spaces(data, bounds) if by_word else (
-            binary_array(data, bounds), np.arange(len(bounds))
-        )
+        if by_word:
+            segments = cut_before_spaces(*mapped_bytes(texts, AS_WRITTEN))
+        else:
+            segments = binary_array(*flat_bytes(texts)), np.arange(len(texts) + 1)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         return [
             binary_array(
