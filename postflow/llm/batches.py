@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 1 << 20
 ROW_BYTES = 64
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_BYTES
+
 # Counts are combined inside a task until this many keys wait, and are then sent on.
 PENDING_KEYS = 1 << 21
 
@@ -25,6 +28,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few slices at a time, unless the user has set a size.
+
+    Each batch is held on both sides, outside the heap. Spark reads the setting when a plan runs,
+    so it stays on for the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with about ``SLICE_BYTES`` in ``column``, besides their first row."""
     for batch in batches:
@@ -46,6 +59,7 @@ def map_slices(
 
     ``added`` declares the new columns in DDL. They replace kept columns of the same name.
     """
+    limit_batches(rows.sparkSession)
     fields = StructType.fromDDL(added)
     taken = {name.lower() for name in fields.names}
     keep = [name for name in keep if name.lower() not in taken]

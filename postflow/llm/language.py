@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.batches import bounds_of, combined, map_slices, slices, sums, tally
+from postflow.llm.batches import bounds_of, combined, limit_batches, map_slices, slices, sums, tally
 from postflow.llm.words import LETTERS, LOW_BYTES, SPACE, eight_bytes, mapped_bytes, mix
 from postflow.plans.materialize import materialize
 
@@ -124,6 +124,7 @@ def fit_filters(docs: DataFrame, min_rate: float = 1e-6, max_ratio: float = 3.0)
     and mislabelled text out. The first bounds each filter by ``1 / min_rate`` n-grams,
     whatever the size of the corpus. More than ``MAX_LANGUAGES`` labels are an error.
     """
+    limit_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull())
     languages = tuple(
         sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())

@@ -29,7 +29,10 @@ from postflow.llm.segments import ID, cut_before_spaces, encode_segments, with_m
 
 # In a model's pieces this stands for a space, and in a text it counts as one.
 SPACE_MARK = "▁"
-REMEMBERED_PAIRS = 500_000
+
+# What a worker remembers, in about 70 MB.
+REMEMBERED_WORDS = 250_000
+REMEMBERED_PAIRS = 300_000
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -167,7 +170,9 @@ class PieceEncoder:
         if self.model.dummy_prefix:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
         segments, bounds = cut_before_spaces(*flat_bytes(texts))
-        return encode_segments(segments, bounds, lambda new: map(self._segment_ids, new), self.memory)
+        return encode_segments(
+            segments, bounds, lambda new: map(self._segment_ids, new), self.memory, REMEMBERED_WORDS
+        )
 
 
 class PieceDecoder:

@@ -35,13 +35,16 @@ def cut_before_spaces(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, n
 
 
 def encode_segments(
-    segments: pa.Array, bounds: np.ndarray, encode: Callable[[list[bytes]], Sequence[bytes]], memory: dict[
-        bytes, bytes
-    ]
+    segments: pa.Array,
+    bounds: np.ndarray,
+    encode: Callable[[list[bytes]], Sequence[bytes]],
+    memory: dict[bytes, bytes],
+    capacity: int = REMEMBERED_SEGMENTS,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all segments in a row, and where those of each text begin.
 
-    ``encode`` turns segments into the bytes of their ids. It sees only those not in ``memory``.
+    ``encode`` turns segments into the bytes of their ids. It sees only those not in ``memory``,
+    which grows up to ``capacity``.
     """
     coded = segments.dictionary_encode()
     distinct = coded.dictionary.to_pylist()
@@ -49,7 +52,7 @@ def encode_segments(
     missing = [at for at, ids in enumerate(known) if ids is None]
     for at, ids in zip(missing, encode([distinct[at] for at in missing])):
         known[at] = ids
-        if len(memory) < REMEMBERED_SEGMENTS and len(distinct[at]) <= REMEMBERED_BYTES:
+        if len(memory) < capacity and len(distinct[at]) <= REMEMBERED_BYTES:
             memory[distinct[at]] = ids
     data, ends = flat_bytes(pa.array(known, pa.large_binary()).take(coded.indices))
     return data.view(ID), ends[bounds] // ID.itemsize
