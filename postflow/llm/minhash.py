@@ -225,8 +225,10 @@ def _grouped_rows(docs: DataFrame, method: MinHash) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), "text")
     described = map_slices(rows, ["doc_id", "key"], "fingerprint long, n_shingles long", describe)
+    # Read from storage, both sides of the join are shuffled, and Spark can split a large group of copies.
+    groups = materialize(_groups(rows, method), "minhash-groups")
     first = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("first")), F.struct("doc_id", "key"))
-    return described.join(_groups(rows, method), "fingerprint", "left").select(
+    return described.join(groups, "fingerprint", "left").select(
         "doc_id", "key", "n_shingles", first.alias("first")
     )
 
