@@ -25,11 +25,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def cut_before_spaces(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut where a run of spaces begins, and the number of each text's first segment."""
+def cut_before_spaces(
+    data: np.ndarray, bounds: np.ndarray, also: Sequence[int] = ()
+) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut where a run of spaces begins and at ``also``, and the number of each text's first segment."""
     begins = np.append(data == SPACE, True)
     begins[1:-1] &= data[:-1] != SPACE
-    begins[bounds] = True
+    begins[bounds] = begins[np.asarray(also, np.int64)] = True
     cuts = np.flatnonzero(begins)
     return binary_array(data, cuts), np.searchsorted(cuts, bounds)
 
@@ -47,7 +49,7 @@ def encode_segments(
     which grows up to ``capacity``.
     """
     coded = segments.dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
     known = list(map(memory.get, distinct))
     missing = [at for at, ids in enumerate(known) if ids is None]
     for at, ids in zip(missing, encode([distinct[at] for at in missing])):

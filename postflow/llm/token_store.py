@@ -33,8 +33,8 @@ SHARD = "doc_id long, shard int, offset long, n_tokens long, control binary, dat
 VOCABULARY = "rank int, token_id int, uses long"
 INDEX = "shard int, start long"
 
-# Encoded as a whole and word by word, this shows whether a tokenizer sees white space.
-PROBE = "It's  a test\nof 12\x0bwords ,\r\n  é \u0301x\x0c<b>\t漢 字 "
+# Encoded as a whole and word by word, this shows whether a tokenizer looks across cuts.
+PROBE = "It's  a test.\nof, a.b,. x.'s 12\x0bwords ,\r\n  é \u0301x\x0c<b>\t漢 字 "
 PLAIN_PROBES = [b"a", b"the", b"abcdefghijklmnopqrstuvwxyz" * 5]
 
 
@@ -55,13 +55,21 @@ def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
     ]
 
 
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Texts cut at white space, and before a full stop or comma that follows a-z."""
+    data, bounds = mapped_bytes(texts, AS_WRITTEN)
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    return cut_before_spaces(
+        data, bounds, marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+    )
+
+
 def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer drops white space, and hands words of only a-z to its model as they are."""
+    """Whether ``_cut_words`` and ``_encode_words`` give this tokenizer's own ids."""
     added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     texts = [PROBE.encode(), *PLAIN_PROBES, *added, *(b"x" + token + b"x" for token in added)]
-    return _encode_each(tokenizer, texts) == [
-        b"".join(_encode_words(tokenizer, text.split())) for text in texts
-    ]
+    by_word = [_encode_words(tokenizer, _cut_words(pa.array([text]))[0].to_pylist()) for text in texts]
+    return _encode_each(tokenizer, texts) == [b"".join(ids) for ids in by_word]
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -84,7 +92,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def compute(texts: pa.Array) -> list:
         if by_word:
-            segments = cut_before_spaces(*mapped_bytes(texts, AS_WRITTEN))
+            segments = _cut_words(texts)
         else:
             segments = binary_array(*flat_bytes(texts)), np.arange(len(texts) + 1)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
