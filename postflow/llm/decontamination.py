@@ -34,9 +34,11 @@ FEW_USES = 10
 BAND = 32
 
 # Dashes, quotes, bullets and spaces outside ASCII, and the like.
-_WIDE_PUNCTUATION = "[ -©«»¿ -⁯　-〃﻿]"
+_WIDE_PUNCTUATION = "[\u00a0-©«»¿\u2000-\u206f\u3000-〃\ufeff]"
 
-MATCHES = "doc_id long, item_id long, score long, similarity double, start_word long, end_word long, row_key long"
+MATCHES = (
+    "doc_id long, item_id long, score long, similarity double, start_word long, end_word long, row_key long"
+)
 
 
 class Alignment(NamedTuple):

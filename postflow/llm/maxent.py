@@ -55,7 +55,7 @@ def _before(values: np.ndarray, bounds: np.ndarray, distance: int) -> np.ndarray
 
 
 class MaxEnt:
-    """``own_tokens`` have a slot each, ``masses`` are the slots' add-one counts, ``weights`` is the hashed table."""
+    """``own_tokens`` have a slot each, ``masses`` are the slots' counts, and ``weights`` is hashed."""
 
     def __init__(self, own_tokens: np.ndarray, masses: np.ndarray, weights: np.ndarray):
         self.own_tokens = pd.Index(own_tokens)

@@ -138,9 +138,8 @@ def _nodes(rows: DataFrame, method: MinHash) -> DataFrame:
         ]
 
     added = "fingerprint long, has_words boolean, signature array<long>, sketch binary"
-    signed = map_slices(
-        rows.where(F.col("doc_id").isNotNull()), ["doc_id", "key"], added, sign
-    ).where("has_words")
+    named = rows.where(F.col("doc_id").isNotNull())
+    signed = map_slices(named, ["doc_id", "key"], added, sign).where("has_words")
     nodes = signed.groupBy("fingerprint").agg(
         F.min(F.struct("doc_id", "key")).alias("first"),
         F.first("signature").alias("signature"),
@@ -150,7 +149,7 @@ def _nodes(rows: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame, method: MinHash) -> DataFrame:
-    """The nodes whose rarest postings are not all their own: with those as ``lists``, and their ``centrality``."""
+    """The nodes that share some of their rarest postings: those as ``lists``, and a ``centrality``."""
     postings = nodes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     lengths = postings.groupBy("value").agg(F.count("*").alias("length")).where(F.col("length") > 1)
     # Rarest first, and by coordinate on a tie: the same order for all nodes.

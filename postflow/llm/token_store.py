@@ -221,9 +221,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
             ranks, bounds = _decoded(batch)
-            start = starts[
-                np.searchsorted(shards, batch.column("shard").to_numpy())
-            ] + batch.column("offset").to_numpy()
+            shard_starts = starts[np.searchsorted(shards, batch.column("shard").to_numpy())]
+            start = shard_starts + batch.column("offset").to_numpy()
             ids = binary_array(token_ids[ranks], bounds).cast(pa.binary())
             yield pa.record_batch(
                 {

@@ -22,10 +22,10 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "One",
     "one",
-    "a\x00b a\x00 a b \x1c",
-    "ÉCOLE école İstanbul ΟΔΟΣ 😀😀 é 漢字 \U000e0001",
+    "a\x00b a\x00 a\u00a0b \x1c",
+    "ÉCOLE école İstanbul ΟΔΟΣ 😀😀 e\u0301 漢字 \U000e0001",
     "  leading   and trailing  \n\n\nlines\r\nlines\r\n",
-    "▁mark <s> </s> <unk> <|endoftext|> it's � ﻿",
+    "▁mark <s> </s> <unk> <|endoftext|> it's � \ufeff",
     "x" * 70_000,
     "the " * 20_000,
     "a" + " " * 300 + "b",
