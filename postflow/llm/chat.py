@@ -61,9 +61,8 @@ class PartVisitor:
         result = self.attachment("unknown", part, F.lit(1))
         for name in dir(self):
             if name.startswith("visit_"):
-                result = F.when(
-                    kind == name.removeprefix("visit_"), getattr(self, name)(part)
-                ).otherwise(result)
+                visited = getattr(self, name)(part)
+                result = F.when(kind == name.removeprefix("visit_"), visited).otherwise(result)
         return result
 
     def visit_text(self, part: Column) -> Column:
@@ -89,10 +88,10 @@ def _at_least_one(amount: Column) -> Column:
 
 def _flat(rendered: Column, kind: Column, ref: Column, n_tokens: Column) -> Column:
     return F.struct(
-        rendered.alias("rendered"), kind.cast("string")
-        .alias("type"), ref.cast("string")
-        .alias("ref"), n_tokens.cast("long")
-        .alias("n_tokens")
+        rendered.alias("rendered"),
+        kind.cast("string").alias("type"),
+        ref.cast("string").alias("ref"),
+        n_tokens.cast("long").alias("n_tokens"),
     )
 
 
@@ -181,9 +180,8 @@ def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn, read from the formatted string alone."""
 
     def turn(marked: Column) -> Column:
-        role, text = F.substring_index(marked, CONTENT, 1), F.substring_index(
-            F.substring_index(marked, CONTENT, -1), END, 1
-        )
+        role = F.substring_index(marked, CONTENT, 1)
+        text = F.substring_index(F.substring_index(marked, CONTENT, -1), END, 1)
         return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
     return F.transform(F.filter(F.split(formatted, rf"\Q{TURN}\E", -1), lambda _, at: at > 0), turn)

@@ -82,9 +82,8 @@ class LanguageFilters:
         shares = self.shares(texts)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
         best = np.where(has_letter, shares.argmax(axis=1), len(self.languages))
-        return pa.array(
-            [*self.languages, UNDETERMINED]
-        ).take(best), shares.max(axis=1).clip(0, 1) * has_letter
+        names = pa.array([*self.languages, UNDETERMINED])
+        return names.take(best), shares.max(axis=1).clip(0, 1) * has_letter
 
 
 def _members(rated: DataFrame, max_ratio: float) -> DataFrame:
@@ -153,26 +152,18 @@ def fit_filters(docs: DataFrame, min_rate: float = 1e-6, max_ratio: float = 3.0)
     counted = materialize(
         counted.groupBy("language", "gram").agg(F.sum("uses").alias("uses")), "language-grams"
     )
-    totals = {
-        row.language: row
-        for row in counted.groupBy("language").agg(
-            F.sum("uses").alias("uses"), F.count("*").alias("grams")
-        ).collect()
-    }
+    sizes = counted.groupBy("language").agg(F.sum("uses").alias("uses"), F.count("*").alias("grams"))
+    totals = {row.language: row for row in sizes.collect()}
     planes = np.zeros((len(languages) // 8 + 1, 1), np.uint8)
     if totals:
         most = min(max(row.grams for row in totals.values()), int(1 / min_rate))
-        total = F.lit(
-            [totals[number].uses if number in totals else 1 for number in range(len(languages))]
-        )[F.col("language")]
-        rated = counted.select(
-            "language", "gram", (F.col("uses") / total).alias("rate")
-        ).where(F.col("rate") >= min_rate)
+        all_uses = [totals[number].uses if number in totals else 1 for number in range(len(languages))]
+        rate = F.col("uses") / F.lit(all_uses)[F.col("language")]
+        rated = counted.select("language", "gram", rate.alias("rate")).where(F.col("rate") >= min_rate)
         planes = _fill(_members(rated, max_ratio), len(planes), 1 << (SLOTS_PER_GRAM * most).bit_length())
-    filled = np.concatenate(
-        [np.bincount(plane, minlength=256) @ MASK_BITS for plane in planes]
-    ) / planes.shape[1]
-    return LanguageFilters(languages, planes, filled[: len(languages)] ** 2)
+    set_bits = np.concatenate([np.bincount(plane, minlength=256) @ MASK_BITS for plane in planes])
+    filled = set_bits[: len(languages)] / planes.shape[1]
+    return LanguageFilters(languages, planes, filled**2)
 
 
 def identify(docs: DataFrame, filters: LanguageFilters, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -54,9 +54,8 @@ def _slots(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     masses = np.zeros(SLOTS)
     masses[: len(top)] = [row.uses + 1 for row in top]
     masses[OWN_SLOTS:] = 1
-    for ending, mass in others.groupBy(F.pmod("token", F.lit(ENDINGS))).agg(
-        F.sum(F.col("uses") + 1)
-    ).collect():
+    by_ending = others.groupBy(F.pmod("token", F.lit(ENDINGS))).agg(F.sum(F.col("uses") + 1))
+    for ending, mass in by_ending.collect():
         masses[OWN_SLOTS + ending] += mass
     return np.array([row.token for row in top], np.int64).view(np.uint64), masses
 
@@ -89,20 +88,15 @@ def _train_round(
         changes = (model.weights - start["weights"]).astype(np.float16).reshape(-1, BLOCK_ROWS * WIDTH)
         counts = (after - before).reshape(-1, BLOCK_ROWS)
         blocks = np.flatnonzero(counts.any(axis=1)).astype(np.int32)
-        columns = {"changes": changes, "updates": counts}
-        yield pa.record_batch(
-            {"block": blocks} | {
-                name: pa.array(map(bytes, rows[blocks]), pa.binary()) for name, rows in columns.items()
-            }
-        )
+        packed = [pa.array(map(bytes, rows[blocks]), pa.binary()) for rows in (changes, counts)]
+        yield pa.record_batch([pa.array(blocks), *packed], names=["block", "changes", "updates"])
 
     changes = texts.mapInArrow(descend, "block int, changes binary, updates binary")
     summed = changes.repartition("block").mapInArrow(_add_blocks, "block int, total binary").toArrow()
     shared.unpersist()
     totals = np.zeros((len(updates) // BLOCK_ROWS, BLOCK_ROWS, 1 + WIDTH), np.float32)
-    totals[summed.column("block").to_numpy()] = flat_bytes(
-        summed.column("total").combine_chunks()
-    )[0].view(np.float32).reshape(-1, *totals.shape[1:])
+    received, _ = flat_bytes(summed.column("total").combine_chunks())
+    totals[summed.column("block").to_numpy()] = received.view(np.float32).reshape(-1, *totals.shape[1:])
     counts, weighted = np.hsplit(totals.reshape(len(updates), -1), [1])
     tasks = max(texts.rdd.getNumPartitions(), 1)
     return parameters["weights"] + weighted / np.maximum(counts, 1), updates + counts.ravel() / tasks
@@ -123,9 +117,8 @@ def train(docs: DataFrame, rounds: int = 2, hash_bits: int = 17) -> LanguageMode
     vocabulary = materialize(counted, "lm-vocabulary")
     size = measure(vocabulary, tokens=F.coalesce(F.sum("uses"), F.lit(0)), distinct=F.count("*"))
     own_tokens, masses = _slots(vocabulary)
-    parameters = {
-        "own_tokens": own_tokens, "masses": masses, "weights": np.zeros((1 << hash_bits, WIDTH), np.float32)
-    }
+    weights = np.zeros((1 << hash_bits, WIDTH), np.float32)
+    parameters = {"own_tokens": own_tokens, "masses": masses, "weights": weights}
     updates = np.zeros(1 << hash_bits, np.float32)
     for number in range(rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)

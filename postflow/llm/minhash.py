@@ -89,22 +89,19 @@ class MinHash:
 
     def linker(self, rows: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
         """Counts collisions on a byte per coordinate, and confirms on ``shingles`` if the rows have them."""
-        sketches, needed = flat_bytes(rows.column("sketch"))[0].reshape(
-            len(rows), self.coordinates
-        ), self.needed
+        sketches = flat_bytes(rows.column("sketch"))[0].reshape(len(rows), self.coordinates)
+        needed = self.needed
 
         def collides(one: int, others: np.ndarray) -> np.ndarray:
             return (sketches[others] == sketches[one]).sum(axis=1) >= needed
 
         if "shingles" not in rows.column_names:
             return collides
-        sets = rows.column("shingles")
-        data, bounds = flat_bytes(sets)
+        data, bounds = flat_bytes(rows.column("shingles"))
         coded = pa.array(data.view(np.uint64)).dictionary_encode()
         numbers, bounds = coded.indices.to_numpy(), bounds // 8
-        sets, sizes, marked = binary_array(numbers, bounds), np.diff(bounds), np.zeros(
-            len(coded.dictionary), bool
-        )
+        sets, sizes = binary_array(numbers, bounds), np.diff(bounds)
+        marked = np.zeros(len(coded.dictionary), bool)
 
         def confirms(one: int, others: np.ndarray) -> np.ndarray:
             linked = collides(one, others)

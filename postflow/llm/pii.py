@@ -105,9 +105,8 @@ def _co_occurrences(texts: DataFrame, reach: int) -> DataFrame:
                 after, lambda own: F.slice(own, 1, F.size(own) - (end + reach < F.col("length")).cast("int"))
             ),
         )
-        value = F.when(
-            span["kind"].isin("card", "phone"), _digits(span["value"])
-        ).otherwise(F.lower(span["value"]))
+        is_number = span["kind"].isin("card", "phone")
+        value = F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"]))
         entity = F.xxhash64(span["kind"], value).cast("string")
         return let(
             entity,

@@ -64,8 +64,8 @@ def with_marks(
     ids: np.ndarray, bounds: np.ndarray, before: Sequence[int], after: Sequence[int]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The same runs of ids, each between ``before`` and ``after``."""
-    places = np.stack(
-        [bounds[:-1]] * len(before) + [bounds[1:]] * len(after), axis=1
-    ).ravel() if before or after else []
+    if not before and not after:
+        return ids, bounds
+    places = np.stack([bounds[:-1]] * len(before) + [bounds[1:]] * len(after), axis=1).ravel()
     marks = np.tile(np.array([*before, *after], ID), len(bounds) - 1)
     return np.insert(ids, places, marks), bounds + np.arange(len(bounds)) * (len(before) + len(after))

@@ -96,11 +96,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         else:
             segments = binary_array(*flat_bytes(texts)), np.arange(len(texts) + 1)
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return [
-            binary_array(
-                *with_marks(*encode_segments(*segments, encode, shared.value["memory"]), [], [end_id])
-            )
-        ]
+        ids, bounds = encode_segments(*segments, encode, shared.value["memory"])
+        return [binary_array(*with_marks(ids, bounds, [], [end_id]))]
 
     return map_slices(docs, ["doc_id"], "ids binary", compute)
 
@@ -117,9 +114,8 @@ def _coded(values: np.ndarray, bounds: np.ndarray) -> list:
 
 def _decoded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     bounds = bounds_of(batch.column("n_tokens").to_numpy())
-    return varint.decode(
-        flat_bytes(batch.column("control"))[0], flat_bytes(batch.column("data"))[0], bounds
-    ), bounds
+    control, data = (flat_bytes(batch.column(name))[0] for name in ("control", "data"))
+    return varint.decode(control, data, bounds), bounds
 
 
 def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,9 +170,8 @@ def write_tokens(tokenized: DataFrame, path: str) -> None:
         for batch in slices(batches, "data"):
             ids, bounds = _decoded(batch)
             _, control, data = _coded(ranks[ids], bounds)
-            yield batch.set_column(2, "control", control.cast(pa.binary())).set_column(
-                3, "data", data.cast(pa.binary())
-            )
+            batch = batch.set_column(2, "control", control.cast(pa.binary()))
+            yield batch.set_column(3, "data", data.cast(pa.binary()))
 
     # The last two keys let a range end inside the rows of one id.
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("control", "data"), F.col("row")]

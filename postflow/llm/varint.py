@@ -38,9 +38,8 @@ def encode(
     codes[used] = extra
     control = codes[0::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
     written = (VALUE_MASKS[1:] & 0x01010101).astype("<u4")[extra].view(bool)
-    return (control, control_bounds), (
-        values.view(np.uint8)[written], bounds + bounds_of(sums(extra, bounds))
-    )
+    data, data_bounds = values.view(np.uint8)[written], bounds + bounds_of(sums(extra, bounds))
+    return (control, control_bounds), (data, data_bounds)
 
 
 def decode(control: np.ndarray, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

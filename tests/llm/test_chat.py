@@ -44,9 +44,7 @@ def test_any_role_and_text_survive_the_round_trip(spark):
     assert not runs_python(formatted)
     assert_same(read_back(formatted), expected)
     for row in formatted.collect():
-        assert (
-            row.formatted.count("<s>"), row.formatted.count("</s>"), row.formatted.count("[INST]")
-        ) == (1, 1, 0)
+        assert [row.formatted.count(control) for control in ("<s>", "</s>", "[INST]")] == [1, 1, 0]
 
 
 def test_attachments_become_placeholders_outside_the_loss(spark):

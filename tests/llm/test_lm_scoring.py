@@ -49,9 +49,8 @@ def test_word_order_is_learned_and_rare_words_score_alike_through_the_join(spark
     ordered, backwards = sorted(lm_scoring.score(probes, model).collect())
     assert ordered.base_score == pytest.approx(backwards.base_score)
     assert ordered.score > ordered.base_score + 20 and backwards.score < backwards.base_score
-    assert tuple(
-        min(lm_scoring.score(probes, model, common_one_in=100).collect())
-    ) == pytest.approx(tuple(ordered))
+    by_join = min(lm_scoring.score(probes, model, common_one_in=100).collect())
+    assert tuple(by_join) == pytest.approx(tuple(ordered))
 
 
 def test_the_next_token_has_a_distribution(spark):
@@ -65,9 +64,8 @@ def test_the_next_token_has_a_distribution(spark):
     # The known tokens, and the one unknown word of each ending.
     outcomes = np.array([*uses, *range(maxent.ENDINGS, 2 * maxent.ENDINGS)], np.int64)
     texts = np.array([[*history[:2], outcome, maxent.END] for outcome in outcomes.view(np.uint64)], np.uint64)
-    logs = maxent.MaxEnt(**model.parameters).log_slot_factors(
-        texts.ravel(), np.arange(len(texts) + 1) * 4
-    )[2::4]
+    bounds = np.arange(len(texts) + 1) * 4
+    logs = maxent.MaxEnt(**model.parameters).log_slot_factors(texts.ravel(), bounds)[2::4]
     assert np.exp(logs) @ [uses.get(outcome, 0) + 1 for outcome in outcomes] == pytest.approx(1, abs=1e-4)
 
 
