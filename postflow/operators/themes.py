@@ -82,9 +82,8 @@ def find_themes(statuses: DataFrame, keyword: str, options: ThemeOptions = Theme
         "themes",
     )
     theme_no = F.when(F.col("kind") == WORDLESS, NO_THEME).otherwise(F.col("place")).cast("int")
-    themes = with_positions(
-        described, [], ["kind_no", "size", "name"], "place"
-    ).withColumn("theme_no", theme_no)
+    numbered = with_positions(described, [], ["kind_no", "size", "name"], "place")
+    themes = numbered.withColumn("theme_no", theme_no)
     return Themes(placed.join(themes, _THEME).select("id", "theme_no", "confidence"), themes)
 
 

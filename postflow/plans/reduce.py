@@ -39,8 +39,7 @@ def with_fewer_copies(rows: DataFrame) -> DataFrame:
 
     def distinct(batches):
         for batch in batches:
-            yield from pa.table(batch).group_by(
-                batch.column_names, use_threads=False
-            ).aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return rows.mapInArrow(distinct, rows.schema)

@@ -169,9 +169,9 @@ def of_topics(messages: DataFrame, *topics: str) -> DataFrame:
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The messages of a topic store, of an archive, or of plain Parquet files with the message schema."""
     stored = open_stored(spark, path)
-    return _whole(read_parquet(spark, path, MESSAGE)) if stored is None else stored.read().select(
-        *MESSAGE.names
-    )
+    if stored is None:
+        return _whole(read_parquet(spark, path, MESSAGE))
+    return stored.read().select(*MESSAGE.names)
 
 
 def stream_messages(

@@ -85,9 +85,8 @@ def test_retweet_scores_rank_held_out_posts(spark, medium_data):
 def test_countries_of_held_out_posts_are_mostly_right(spark, medium_data):
     rows = learning.infer_country(spark, medium_data).collect()
     held_out = database(medium_data).sql(SCORED_POSTS).fetchall()
-    assert sorted(
-        (row.id, row.given_country) for row in rows
-    ) == sorted((post[0], post[2]) for post in held_out)
+    given = sorted((post[0], post[2]) for post in held_out)
+    assert sorted((row.id, row.given_country) for row in rows) == given
     assert np.mean([row.predicted_country == row.given_country for row in rows if row.given_country]) >= 0.85
 
 

@@ -33,9 +33,8 @@ def dying(spark, tmp_path):
 
 
 def test_streamed_pairs(spark, tmp_path, awkward_data, dying):
-    statuses, store = dying(
-        Workspace(spark, awkward_data).stream("statuses")
-    ), TopicStore(spark, tmp_path / "t")
+    statuses = dying(Workspace(spark, awkward_data).stream("statuses"))
+    store = TopicStore(spark, tmp_path / "t")
     publishers.publish_records(
         statuses, store, CONTENT_TOPIC, INFO_TOPIC, "stream", drain(tmp_path)
     ).awaitTermination()
@@ -44,9 +43,8 @@ def test_streamed_pairs(spark, tmp_path, awkward_data, dying):
 
 
 def test_a_batch_publication(spark, tmp_path, awkward_data, dying):
-    statuses, store = dying(
-        Workspace(spark, awkward_data).table("statuses")
-    ), TopicStore(spark, tmp_path / "t")
+    statuses = dying(Workspace(spark, awkward_data).table("statuses"))
+    store = TopicStore(spark, tmp_path / "t")
     store.publish(publishing.matching_texts(statuses, "tweets", "stream"))
     sent = store.read().select("topic", "msg_key", payload_as_text())
     assert_matches_sql(sent, publishing_sql.PUBLISH_TEXT_STREAM, awkward_data)

@@ -53,9 +53,8 @@ def rival_lease(tmp_path, age: int, mode: str = "exclusive") -> Path:
 
 
 def test_modes_are_read_in_any_case_but_not_trimmed():
-    assert [
-        Subscription("t", mode).mode for mode in (None, "SHARED", "Failover")
-    ] == ["exclusive", "shared", "failover"]
+    modes = [Subscription("t", mode).mode for mode in (None, "SHARED", "Failover")]
+    assert modes == ["exclusive", "shared", "failover"]
     for mode in ("", " shared", "round_robin"):
         with pytest.raises(UnknownReadMode):
             Subscription("t", mode)

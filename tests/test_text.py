@@ -64,6 +64,5 @@ def test_ill_formed_bytes_are_replaced_as_python_does(spark):
     # Made-up damage: every sequence of up to four lead, continuation and plain bytes.
     interesting = b"a\x80\x9f\xa0\xc2\xe0\xed\xf0\xf4\xff"
     payloads = [bytes(p) for n in range(5) for p in itertools.product(interesting, repeat=n)]
-    assert apply(
-        spark, text.payload_text, payloads, "binary"
-    ) == [p.decode(errors="replace") for p in payloads]
+    expected = [payload.decode(errors="replace") for payload in payloads]
+    assert apply(spark, text.payload_text, payloads, "binary") == expected
