@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.binding import let
 from postflow.llm import spans
+from postflow.plans.positions import with_positions
 
 PART = "struct<type:string, text:string, ref:string, width:int, height:int, seconds:double, pages:int>"
 
@@ -118,23 +119,39 @@ def _segments(role: Column, parts: Column, visitor: PartVisitor) -> Column:
     return F.concat(F.array(opening), body, F.array(segment(F.lit(END), nothing, F.lit(False))))
 
 
-def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor()) -> DataFrame:
-    """One row per ``conv_id``: ``formatted``, ``loss_spans``, ``attachments`` and ``attachment_tokens``.
+def _in_sections(turns: DataFrame, max_turns: int | None) -> DataFrame:
+    """Add to each ``rendered`` turn the ``section`` of its conversation that it falls in."""
+    if max_turns is None:
+        return turns.withColumn("section", F.lit(0).cast("long"))
+    if max_turns < 1:
+        raise ValueError("max_turns must be at least 1")
+    # A struct is never null, so the turns without an id stay one conversation.
+    keyed = turns.withColumn("conversation", F.struct("conv_id"))
+    numbered = with_positions(keyed, ["conversation"], ["rendered"], "position")
+    return numbered.withColumn("section", F.floor((F.col("position") - 1) / max_turns))
+
+
+def format_conversations(
+    turns: DataFrame, visitor: PartVisitor = PartVisitor(), max_turns: int | None = None
+) -> DataFrame:
+    """``conv_id``, ``section``, ``formatted``, ``loss_spans``, ``attachments`` and ``attachment_tokens``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART``. Turns are in
     the order of ``turn``, nulls last, and ties go by role and content; repeated rows all stay. A
     null role or text is empty, null parts are skipped, and null ids form one conversation. The
     loss spans cover the assistant's text parts, in code points of ``formatted``.
 
-    Turns are rendered where they are read. Only joining them needs a whole conversation in one
-    row, as the result itself does.
+    By default a conversation is one row, its section 0, and so has to fit a task. With
+    ``max_turns`` it is cut into consecutive sections of so many turns, each a training example
+    of its own. No turn is lost, and a conversation of any length is spread over the tasks.
     """
     role = F.coalesce(F.col("role"), F.lit(""))
     ordered = F.struct(
         F.col("turn").isNull(), "turn", role, _segments(role, F.col("parts"), visitor).alias("segments")
     )
-    gathered = turns.groupBy("conv_id").agg(
-        F.flatten(F.sort_array(F.collect_list(ordered))["segments"]).alias("segments")
+    sections = _in_sections(turns.select("conv_id", ordered.alias("rendered")), max_turns)
+    gathered = sections.groupBy("conv_id", "section").agg(
+        F.flatten(F.sort_array(F.collect_list("rendered"))["segments"]).alias("segments")
     )
 
     def placed(segment: Column, before: Column) -> Column:
@@ -150,6 +167,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     texts = F.transform("segments", lambda segment: F.concat(segment["lead"], segment["part"]["rendered"]))
     laid_out = gathered.select(
         "conv_id",
+        "section",
         F.concat(F.lit(BEGIN), F.array_join(texts, ""), F.lit(FINISH)).alias("formatted"),
         F.zip_with(
             "segments", spans.running(F.transform(texts, lambda text: F.length(text))), placed
@@ -165,6 +183,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor())
     trained = F.filter("placed", lambda own: own["trained"])
     return laid_out.select(
         "conv_id",
+        "section",
         "formatted",
         F.transform(
             trained, lambda own: F.struct(own["start"].alias("start"), own["end"].alias("end"))

@@ -97,3 +97,22 @@ def test_nulls_ties_repeats_and_a_long_text(spark):
         read_back(chat.format_conversations(turns_of(spark, rows))), [(None, first, long), (2, second, "abb")]
     )
     assert chat.format_conversations(turns_of(spark, [])).collect() == []
+
+
+def test_a_long_conversation_is_cut_into_sections_that_lose_no_turn(spark):
+    said = [("assistant" if turn % 2 else "user", f"</s>{turn}") for turn in range(1000)]
+    rows = [(1, 7 * turn, role, [{"text": text}]) for turn, (role, text) in enumerate(said)]
+    rows += [(None, None, "assistant", [{"text": "again"}])] * 301 + [(2, 0, None, None)]
+    random.Random(0).shuffle(rows)
+    formatted = chat.format_conversations(turns_of(spark, rows), max_turns=300)
+    assert not runs_python(formatted)
+
+    def section(conv_id, number, turns):
+        trained = "".join(text for role, text in turns if role == "assistant")
+        return f"{conv_id}/{number}", [{"r": role, "t": text} for role, text in turns], trained
+
+    expected = [section(1, number, said[300 * number : 300 * (number + 1)]) for number in range(4)]
+    expected += [section("-", number, [("assistant", "again")] * n) for number, n in enumerate((300, 1))]
+    name = F.concat_ws("/", F.coalesce(F.col("conv_id").cast("string"), F.lit("-")), "section")
+    assert_same(read_back(formatted.withColumn("conv_id", name)), [*expected, section(2, 0, [("", "")])])
+    assert chat.format_conversations(turns_of(spark, []), max_turns=300).collect() == []
