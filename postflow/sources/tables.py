@@ -38,6 +38,7 @@ _LAYER_FOLDER = "_layer"
 _NOTES_FILE = "_notes.json"
 
 Transform = Callable[[DataFrame], DataFrame]
+Split = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
 
 @dataclass(frozen=True)
@@ -177,11 +178,16 @@ class FoldedTable(Table):
     """A table whose deltas are partial results, which ``fold`` merges.
 
     ``fold`` keeps the schema, and folding some rows early must not change the final result.
+    ``split`` parts the oldest layer into the rows that the newer ones may change and the rest,
+    which is then read as it is.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, fold: Transform):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, fold: Transform, split: Split | None = None
+    ):
         super().__init__(spark, path, schema)
         self.fold = fold
+        self.split = split
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows of the given keys, without folding any others. ``fold`` must work key by key."""
@@ -189,7 +195,11 @@ class FoldedTable(Table):
         return self.fold(parts.join(keys, keys.columns, "left_semi")).select(*self.schema.names)
 
     def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
-        return self.fold(super()._combine(layers, steps)).select(*self.schema.names)
+        if not (self.split and layers):
+            return self.fold(super()._combine(layers, steps)).select(*self.schema.names)
+        newer = super()._combine(layers[1:], steps)
+        touched, settled = self.split(layers[0], newer)
+        return settled.union(self.fold(touched.union(newer)).select(*self.schema.names))
 
 
 class KeyedTable(Table):

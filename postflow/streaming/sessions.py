@@ -3,7 +3,8 @@
 A batch stores *pieces*: stretches of an author's activity, each with the posts first seen in
 it. Reading the table merges pieces that lie close together, so a late row joins two sessions
 without anything being rewritten. An author has at most one piece per batch and half hour, so
-an account that never pauses is no heavier than the calendar is long.
+an account that never pauses is no heavier than the calendar is long. Compaction stores merged
+sessions, and only those that newer pieces can reach are merged again.
 
 A post is counted once, at the creation time it first came with: its *home*. If a redelivery
 dates it elsewhere, that sighting is stored as a *stray*, and counts in its own session unless
@@ -41,7 +42,7 @@ _PIECE = record(
 
 def session_table(spark: SparkSession, path: str) -> FoldedTable:
     """Where ``track_sessions`` keeps the sessions. Read it with ``current_sessions``."""
-    return FoldedTable(spark, path, _PIECE, _merge_pieces)
+    return FoldedTable(spark, path, _PIECE, _merge_pieces, _split_by_reach)
 
 
 def track_sessions(statuses: DataFrame, table: FoldedTable, run: Run) -> StreamingQuery:
@@ -101,6 +102,15 @@ def _pieces(batch: DataFrame) -> DataFrame:
     )
 
 
+def _split_by_reach(sessions: DataFrame, pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sessions that end at most a pause before their author's first new piece, or later, and the rest."""
+    earliest = pieces.groupBy(F.col("screen_name").alias("author")).agg(F.min("first_post").alias("since"))
+    earliest = materialize(earliest, "active-authors")
+    pause = micros_between(F.col("last_post"), F.col("since"))
+    in_reach = (F.col("screen_name") == F.col("author")) & (pause <= micros(LONGEST_PAUSE))
+    return sessions.join(earliest, in_reach, "left_semi"), sessions.join(earliest, in_reach, "left_anti")
+
+
 def _merge_pieces(pieces: DataFrame) -> DataFrame:
     def joined(rows: DataFrame, group: Column) -> DataFrame:
         return rows.groupBy("screen_name", group).agg(

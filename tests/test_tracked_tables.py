@@ -99,6 +99,26 @@ def test_a_late_post_joins_two_sessions_and_a_redated_one_counts_once(spark, tmp
     assert_same(after((2, 30)), [(at(), at(minutes=60), 2)])
 
 
+def test_stored_sessions_out_of_reach_are_not_merged_again(spark, tmp_path):
+    table, run = sessions.session_table(spark, str(tmp_path / "table")), drain(tmp_path)
+
+    def track(*rows):
+        posts = [status(minute, name=name, created_at=at(minutes=minute)) for name, minute in rows]
+        stream = stream_parquet(spark, land(tmp_path / "statuses", posts, STATUS), STATUS)
+        sessions.track_sessions(stream, table, run).awaitTermination()
+
+    track(("ann", 0), ("ann", 100), ("ann", 160), ("bob", 130))
+    table.compact()
+    track(("ann", 130))
+    merged, fold = [], table.fold
+    table.fold = lambda pieces: merged.append(pieces) or fold(pieces)
+    spans = [("ann", 0, 0, 1), ("ann", 100, 160, 3), ("bob", 130, 130, 1)]
+    expected = [(name, at(minutes=first), at(minutes=last), posts) for name, first, last, posts in spans]
+    assert_same(sessions.current_sessions(table), expected)
+    (pieces,) = merged
+    assert_same(pieces.select("screen_name", "first_post"), [("ann", at(minutes=m)) for m in (100, 130, 160)])
+
+
 def test_the_alert_of_an_hour_in_three_batches_is_written_once(spark, tmp_path):
     alerts = keyword_traffic.alert_table(spark, tmp_path / "alerts")
     keywords = KeywordMatcher(frame(spark, [(1, "t", "stream")], ROUTE))
