@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postflow.functions.text import fingerprint, fold_name, matches_keyword, one_line
 from postflow.functions.times import utc_day
 from postflow.operators.posts import latest_posts
+from postflow.plans.materialize import materialize
 from postflow.plans.reduce import top_per_group
 
 
@@ -108,6 +109,7 @@ def author_output(statuses: DataFrame, keyword: str) -> DataFrame:
         created_at=F.col("created_at"),
         lang=F.col("lang"),
     )
+    posts = materialize(posts.drop("id"), "author-posts")
     by_frequency = F.when(F.col("lang").isNotNull(), F.struct(-F.col("posts"), "lang"))
     activity = (
         posts.groupBy("screen_name", "lang")
