@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.llm.joins import join_summary
 from postflow.plans.materialize import materialize
 
 LINKS_AT_ONCE = 1 << 21
@@ -76,4 +77,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         if _is_settled(links):
             return links
         above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = links.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+        links = join_summary(links, above, "root", "left")
+        links = links.select("node", F.coalesce("above", "root").alias("root"))

@@ -1,6 +1,6 @@
-"""Joins of a large table with keys that few of its rows have.
+"""Joins of a large table with keys that few of its rows have, or that very many of them share.
 
-The keys are reduced to hash buckets, of which there are at most ``BUCKETS``, so their broadcast
+Rare keys are reduced to hash buckets, of which there are at most ``BUCKETS``, so their broadcast
 is bounded however many keys there are. Rows outside these buckets need no shuffle. With very
 many keys every bucket is in use, and what remains is the ordinary shuffle join.
 """
@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postflow.plans.materialize import materialize
+
 BUCKETS = 1 << 22
 
 
@@ -20,6 +22,15 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text"))
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined with an aggregate by ``key``, where one key may hold any share of them.
+
+    Spark splits a skewed partition only if both sides of the join come straight from a shuffle.
+    An aggregate by the join key does not, so it is stored first.
+    """
+    return rows.join(materialize(summary, f"by-{key}"), key, how)
+
+
 def _bucket_join(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     buckets = keys.select(F.pmod(F.xxhash64(keys.columns[0]), F.lit(BUCKETS)).alias("bucket")).distinct()
     keyed = rows.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(key), F.lit(BUCKETS)).alias("bucket"))

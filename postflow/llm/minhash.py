@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from postflow.llm import binomial
 from postflow.llm.batches import binary_array, bounds_of, flat_bytes, list_array, map_slices, sums
 from postflow.llm.components import connected_components
-from postflow.llm.joins import narrow_to, revise, row_key
+from postflow.llm.joins import join_summary, narrow_to, revise, row_key
 from postflow.llm.linking import BLOCK_MEMBERS, spanning_links
 from postflow.llm.words import GOLDEN, LOWER_CASE, Words, mix
 from postflow.plans.materialize import materialize
@@ -152,7 +152,7 @@ def _prefixes(nodes: DataFrame, method: MinHash) -> DataFrame:
     # Rarest first, and by coordinate on a tie: the same order for all nodes.
     rank = F.col("length") * method.coordinates + F.col("coordinate")
     shared = (
-        postings.join(lengths, "value")
+        join_summary(postings, lengths, "value")
         .groupBy("node")
         .agg(F.collect_list(rank).alias("ranks"), F.sum("length").alias("centrality"))
     )
@@ -204,9 +204,8 @@ def _groups(rows: DataFrame, method: MinHash) -> DataFrame:
     groups = _with_roots(connected_components(spanning_links(members, method.linker, method.block_members)))
 
     linked = posted.join(groups, "node").select("fingerprint", "root", "first")
-    firsts = linked.select("fingerprint", "root").join(
-        linked.groupBy("root").agg(F.min("first").alias("group_first")), "root"
-    )
+    group_firsts = linked.groupBy("root").agg(F.min("first").alias("group_first"))
+    firsts = join_summary(linked.select("fingerprint", "root"), group_firsts, "root")
     return nodes.join(firsts, "fingerprint", "left").select(
         "fingerprint", F.coalesce("group_first", "first").alias("first")
     )
