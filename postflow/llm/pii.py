@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from postflow.functions.binding import let
 from postflow.llm import spans
 from postflow.llm.batches import whole_text
-from postflow.llm.joins import narrow_to, revise, row_key
+from postflow.llm.joins import join_summary, narrow_to, revise, row_key
 from postflow.plans.barrier import with_computed_once
 from postflow.plans.materialize import materialize
 
@@ -158,10 +158,8 @@ def disclosing_terms(
 
     information = -F.log(F.col("with_entity") / total)
     mutual = F.log(F.col("together") / F.col("with_term")) + information
-    scored = (
-        pairs.join(entities, "entity")
-        .join(terms, "term")
-        .select("term", F.try_divide(mutual, information).alias("share"))
+    scored = join_summary(pairs.join(entities, "entity"), terms, "term").select(
+        "term", F.try_divide(mutual, information).alias("share")
     )
     unsafe = materialize(
         scored.where(F.col("share") >= 1 / alpha).groupBy("term").agg(F.max("share").alias("disclosure")),
