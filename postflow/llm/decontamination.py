@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, also where a copy was edited.
 
-Word trigrams of the items are seeds. Their chance uses are counted over the whole corpus, and the
-rare ones join documents to items. Around each such hit, a Smith-Waterman alignment of words
-decides: it passes over replaced, inserted and missing words, and ignores case and punctuation.
+Word trigrams of the items are seeds, which join documents to items. Around each such hit, a
+Smith-Waterman alignment of words decides: it passes over replaced, inserted and missing words, and
+ignores case and punctuation.
 """
 
 from __future__ import annotations
@@ -28,8 +28,6 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 
 # Tasks hold one bit for each of so many hash buckets, set where the benchmark has a seed.
 FILTER_BITS = 1 << 27
-# A seed with no more chance uses than this is rare in a corpus of any size.
-FEW_USES = 10
 # Hits whose offset between document and item falls in one stretch of so many words share an alignment.
 BAND = 32
 
@@ -82,7 +80,7 @@ def _item_features(texts: pa.Array) -> list:
 
 
 def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every use of a seed in a document, and a few others: ``key``, ``seed``, ``place`` and ``alone``."""
+    """Every use of a seed in a document, and a few others: ``key``, ``seed`` and ``place``."""
     bucket = F.pmod("seed", F.lit(FILTER_BITS))
     bit = F.expr("shiftleft(1L, int(seed & 63))")
     bits = seeds.groupBy(F.shiftright(bucket, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -100,12 +98,11 @@ def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
         grams = grams.view(np.int64)
         hit = (held["filter"][(grams & (FILTER_BITS - 1)) >> 6] >> (grams & 63) & 1).astype(bool)
         counts, places = sums(hit, bounds), firsts[hit]
-        apart = np.diff(places, prepend=-2, append=len(words.starts) + 2) > 1
-        columns = grams[hit], places - np.repeat(words.bounds[:-1], counts), apart[:-1] & apart[1:]
+        columns = grams[hit], places - np.repeat(words.bounds[:-1], counts)
         return [list_array(column, bounds_of(counts)) for column in columns]
 
-    found = map_slices(docs, ["key"], "seed array<long>, place array<long>, alone array<boolean>", compute)
-    return found.select("key", F.inline(F.arrays_zip("seed", "place", "alone")))
+    found = map_slices(docs, ["key"], "seed array<long>, place array<long>", compute)
+    return found.select("key", F.inline(F.arrays_zip("seed", "place")))
 
 
 def _passages(bands: list[int], item_words: int, text_words: int) -> list[list[int]]:
@@ -133,7 +130,6 @@ def find_contamination(
     benchmark: DataFrame,
     min_similarity: float = 0.5,
     long_score: int = 26,
-    rare_share: float = 0.001,
 ) -> DataFrame:
     """One row for each document row and item that it holds, with the best alignment.
 
@@ -142,11 +138,9 @@ def find_contamination(
     ``min_similarity``, or at ``long_score``, which by default is 13 words in a row of a longer
     item. ``start_word`` and ``end_word`` bound the copy, and ``row_key`` tells apart rows of one id.
 
-    In a copy, seeds follow one another, so only a use that stands alone counts as chance, and a
-    passage is found however often it was copied. A seed is rare unless it has more such uses than
-    the item's median seed, by ``rare_share`` of the number of documents. A copy is aligned if it has
-    two rare seeds, or the item's only one. Null and empty texts match nothing, and neither do
-    items of fewer than three words. Repeated items count once.
+    A copy is aligned if it has two seeds, or the item's only one, however often the corpus uses
+    them. Null and empty texts match nothing, and neither do items of fewer than three words.
+    Repeated items count once.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("key"))
     items = (
@@ -158,19 +152,12 @@ def find_contamination(
         map_slices(items, ["item", "item_id"], "words array<long>, seeds array<long>", _item_features),
         "benchmark-items",
     )
-    seeds = items.select("item", F.posexplode("seeds").alias("item_place", "seed"))
+    needed = F.least(F.size("seeds"), F.lit(2)).alias("needed")
+    seeds = items.select("item", needed, F.posexplode("seeds").alias("item_place", "seed"))
     hits = materialize(_seed_hits(rows, seeds), "benchmark-hits")
 
-    margin = max(rare_share * docs.count(), FEW_USES)
-    uses, of_item = F.coalesce("uses", F.lit(0)), Window.partitionBy("item")
-    counted = seeds.join(hits.groupBy("seed").agg(F.count_if("alone").alias("uses")), "seed", "left")
-    rare = counted.withColumn("is_rare", uses <= F.median(uses).over(of_item) + margin).where("is_rare")
-    rare = rare.select(
-        "item", "item_place", "seed", F.least(F.count("*").over(of_item), F.lit(2)).alias("needed")
-    )
-
     band = F.floor((F.col("place") - F.col("item_place")) / BAND)
-    pairs = hits.join(materialize(rare, "benchmark-seeds"), "seed").groupBy("key", "item", "needed")
+    pairs = hits.join(materialize(seeds, "benchmark-seeds"), "seed").groupBy("key", "item", "needed")
     pairs = pairs.agg(
         F.collect_set(band).alias("bands"), (F.min("item_place") < F.max("item_place")).alias("has_two")
     )

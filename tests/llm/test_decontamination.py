@@ -90,3 +90,19 @@ def test_no_documents_or_no_items(spark):
         assert decontamination.find_contamination(
             documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
         ).count() == expected
+
+
+def every_nth_replaced(text, step):
+    return " ".join("changed" if at % step == 0 else word for at, word in enumerate(text.split(), 1))
+
+
+def test_an_edited_copy_is_found_however_often_it_is_repeated(spark):
+    # A made-up item, corrupted so that no more than three words in a row are intact.
+    rng = random.Random(0)
+    item = prose(rng, 39)
+    rows = [(at, f"{prose(rng, 30)} {every_nth_replaced(item, 4)} {prose(rng, 30)}") for at in range(150)]
+    clean = [(1000 + at, prose(rng, 100)) for at in range(50)]
+    docs = documents(spark, rows + clean)
+    matches = decontamination.find_contamination(docs, spark.createDataFrame([(7, item)], BENCHMARK))
+    assert_same(matches.select("doc_id", "item_id", "score"), [(doc_id, 7, 51) for doc_id, _ in rows])
+    assert_same(decontamination.drop_contaminated(docs, matches).select("doc_id", "text"), clean)
