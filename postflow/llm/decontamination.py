@@ -1,13 +1,17 @@
 """Finding benchmark items in training documents, also where a copy was edited.
 
-Word trigrams of the items are seeds, which join documents to items. Around each such hit, a
-Smith-Waterman alignment of words decides: it passes over replaced, inserted and missing words, and
-ignores case and punctuation.
+A Smith-Waterman alignment of words decides: it passes over replaced, inserted and missing words,
+and ignores case and punctuation. Seeds say where to align, and lose no copy.
+
+From one matching word to the next, an alignment gains 2 if they are neighbours on both sides, 1 if
+at most one word lies between them, and otherwise nothing or less. Such pairs of an item's words are
+its seeds, so the gains of the seeds in a passage bound its score. Their uses are counted over the
+whole corpus. The rare ones join documents to items, and the commonest are taken to be everywhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,17 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postflow.llm.batches import bounds_of, list_array, map_slices, slices, sums
+from postflow.llm.batches import list_array, map_slices, slices
 from postflow.llm.joins import narrow_to, row_key, without
-from postflow.llm.words import ALPHANUMERIC, Words
+from postflow.llm.words import ALPHANUMERIC, GOLDEN, Words, mix
 from postflow.plans.materialize import materialize
 
-SEED_WORDS = 3
+MIN_ITEM_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
+# The distances between two matching words at which an alignment gains.
+STEPS = (1, 2)
+# An alignment covers fewer than so many words of a document for each word of its item.
+STRETCH = 1 + MATCH // -GAP
 
 # Tasks hold one bit for each of so many hash buckets, set where the benchmark has a seed.
 FILTER_BITS = 1 << 27
-# Hits whose offset between document and item falls in one stretch of so many words share an alignment.
+# Hits in one stretch of so many words of a document share an alignment.
 BAND = 32
 
 # Dashes, quotes, bullets and spaces outside ASCII, and the like.
@@ -46,7 +54,7 @@ class Alignment(NamedTuple):
 
 
 def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The best local score, and how many words of each side lie up to its end."""
+    """The best local score, and how many words of each side lie up to its first end in ``passage``."""
     slope = GAP * np.arange(len(passage) + 1)
     row, best = np.zeros(len(passage) + 1, np.int64), (0, 0, 0)
     for done, word in enumerate(item, 1):
@@ -55,7 +63,8 @@ def _best_end(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
         )
         # Gaps along the row, all at once: the running maximum of scores with their slope taken out.
         row = np.maximum.accumulate(row - slope) + slope
-        if row[end := int(row.argmax())] > best[0]:
+        end = int(row.argmax())
+        if (row[end], -end) > (best[0], -best[2]):
             best = (int(row[end]), done, end)
     return best
 
@@ -73,14 +82,25 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(plain), ALPHANUMERIC)
 
 
+def _word_pairs(words: Words, wanted: Callable[[np.ndarray], np.ndarray | bool]) -> list:
+    """Of each text's ``wanted`` pairs of words, the hashes, the places, and the most that each can gain."""
+    hashes = words.hashes()
+    pairs = mix(np.stack([hashes * GOLDEN + np.roll(hashes, -step) for step in STEPS], axis=1)).view(np.int64)
+    left = np.repeat(words.bounds[1:], words.counts) - np.arange(len(hashes))
+    firsts, skipped = np.nonzero((left[:, None] > STEPS) & wanted(pairs))
+    bounds = np.searchsorted(firsts, words.bounds)
+    places = firsts - np.repeat(words.bounds[:-1], np.diff(bounds))
+    return [list_array(column, bounds) for column in (pairs[firsts, skipped], places, MATCH + GAP * skipped)]
+
+
 def _item_features(texts: pa.Array) -> list:
     words = _words(texts)
-    seeds, _, bounds = words.ngrams(SEED_WORDS)
-    return [list_array(words.hashes().view(np.int64), words.bounds), list_array(seeds.view(np.int64), bounds)]
+    seeds, _, gains = _word_pairs(words, lambda pairs: True)
+    return [list_array(words.hashes().view(np.int64), words.bounds), seeds, gains]
 
 
 def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every use of a seed in a document, and a few others: ``key``, ``seed`` and ``place``."""
+    """Every use of a seed in a document, and a few others: ``key``, ``seed``, ``place`` and ``gain``."""
     bucket = F.pmod("seed", F.lit(FILTER_BITS))
     bit = F.expr("shiftleft(1L, int(seed & 63))")
     bits = seeds.groupBy(F.shiftright(bucket, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
@@ -88,28 +108,60 @@ def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
         {name: bits.column(name).to_numpy() for name in bits.column_names}
     )
 
-    def compute(texts: pa.Array) -> list:
+    def is_seed(pairs: np.ndarray) -> np.ndarray:
         held = shared.value
         if "filter" not in held:
             held["filter"] = np.zeros(FILTER_BITS // 64, np.int64)
             held["filter"][held["word"]] = held["bits"]
-        words = _words(texts)
-        grams, firsts, bounds = words.ngrams(SEED_WORDS)
-        grams = grams.view(np.int64)
-        hit = (held["filter"][(grams & (FILTER_BITS - 1)) >> 6] >> (grams & 63) & 1).astype(bool)
-        counts, places = sums(hit, bounds), firsts[hit]
-        columns = grams[hit], places - np.repeat(words.bounds[:-1], counts)
-        return [list_array(column, bounds_of(counts)) for column in columns]
+        return (held["filter"][(pairs & (FILTER_BITS - 1)) >> 6] >> (pairs & 63) & 1).astype(bool)
+
+    added = "seed array<long>, place array<int>, gain array<int>"
+    found = map_slices(docs, ["key"], added, lambda texts: _word_pairs(_words(texts), is_seed))
+    return found.select("key", F.inline(F.arrays_zip("seed", "place", "gain")))
 
-    found = map_slices(docs, ["key"], "seed array<long>, place array<long>", compute)
-    return found.select("key", F.inline(F.arrays_zip("seed", "place")))
+
+def _rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The seeds to look for, each with the gain that a copy of its item has ``needed`` from them.
+
+    An item's commonest seeds are left out as long as they could bring at most half of the gain of a
+    copy, and all that they could bring is taken off what is needed.
+    """
+    seeds = items.select(
+        "item", "least", F.size("words").alias("size"), F.inline(F.arrays_zip("seed", "gain"))
+    )
+    uses = _seed_hits(docs, seeds).groupBy("seed").agg(F.count("*").alias("uses"))
+    seeds = seeds.groupBy("item", "least", "size", "seed").agg(
+        F.max("gain").alias("item_gain"), F.sum("gain").alias("worth")
+    )
+    of_item, gain = Window.partitionBy("item"), F.col("least") - MATCH
+    so_far = F.sum("worth").over(of_item.orderBy(F.desc("uses"), "seed"))
+    counted = seeds.join(uses, "seed").withColumn("is_rare", so_far > gain / 2)
+    granted = F.sum(F.when(F.col("is_rare"), 0).otherwise(F.col("worth"))).over(of_item)
+    counted = counted.withColumn("needed", (gain - granted).cast("int"))
+    return counted.where("is_rare").select("item", "size", "needed", "seed", "item_gain")
+
+
+def _candidates(hits: DataFrame, rare: DataFrame) -> DataFrame:
+    """For each ``key`` and ``item``, the ``bands`` from which hits gain enough within one alignment."""
+    # A place is listed once for each point that it can gain.
+    points = F.explode(F.array_repeat("place", F.least("gain", "item_gain"))).alias("point")
+    pairs = hits.join(rare, "seed").select("key", "item", "size", "needed", points)
+    pairs = pairs.groupBy("key", "item", "size", "needed").agg(F.collect_list("point").alias("points"))
+    pairs = pairs.where(F.size("points") >= F.col("needed")).withColumn("points", F.sort_array("points"))
+    bands = F.zip_with(
+        "points",
+        F.slice("points", F.col("needed"), F.size("points")),
+        lambda first, last: F.when(last - first < F.col("size") * STRETCH, F.floor(first / BAND)),
+    )
+    pairs = pairs.select("key", "item", F.array_distinct(F.array_compact(bands)).alias("bands"))
+    return pairs.where(F.size("bands") > 0)
 
 
 def _passages(bands: list[int], item_words: int, text_words: int) -> list[list[int]]:
     """The stretches that an alignment through the given bands can touch, merged where they meet."""
-    slack, merged = item_words * MATCH // -GAP, []
+    slack, merged = item_words * STRETCH, []
     for band in sorted(bands):
-        start, end = max(band * BAND - slack, 0), min((band + 1) * BAND + item_words + slack, text_words)
+        start, end = max(band * BAND - slack, 0), min((band + 1) * BAND + slack, text_words)
         if merged and start <= merged[-1][1]:
             merged[-1][1] = end
         else:
@@ -138,9 +190,9 @@ def find_contamination(
     ``min_similarity``, or at ``long_score``, which by default is 13 words in a row of a longer
     item. ``start_word`` and ``end_word`` bound the copy, and ``row_key`` tells apart rows of one id.
 
-    A copy is aligned if it has two seeds, or the item's only one, however often the corpus uses
-    them. Null and empty texts match nothing, and neither do items of fewer than three words.
-    Repeated items count once.
+    The result is that of aligning every document with every item, however a copy was edited and
+    however often it is repeated. One shared word is never a copy. Null and empty texts match
+    nothing, and neither do items of fewer than three words. Repeated items count once.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("key"))
     items = (
@@ -148,33 +200,26 @@ def find_contamination(
         .distinct()
         .withColumn("item", F.xxhash64("item_id", "text"))
     )
-    items = materialize(
-        map_slices(items, ["item", "item_id"], "words array<long>, seeds array<long>", _item_features),
-        "benchmark-items",
-    )
-    needed = F.least(F.size("seeds"), F.lit(2)).alias("needed")
-    seeds = items.select("item", needed, F.posexplode("seeds").alias("item_place", "seed"))
-    hits = materialize(_seed_hits(rows, seeds), "benchmark-hits")
-
-    band = F.floor((F.col("place") - F.col("item_place")) / BAND)
-    pairs = hits.join(materialize(seeds, "benchmark-seeds"), "seed").groupBy("key", "item", "needed")
-    pairs = pairs.agg(
-        F.collect_set(band).alias("bands"), (F.min("item_place") < F.max("item_place")).alias("has_two")
-    )
-    pairs = pairs.where(F.col("has_two") | (F.col("needed") == 1)).join(items, "item")
-    suspects = materialize(
-        pairs.groupBy("key").agg(F.collect_list(F.struct("item_id", "words", "bands")).alias("items")),
-        "benchmark-suspects",
+    items = map_slices(
+        items, ["item", "item_id"], "words array<long>, seed array<long>, gain array<int>", _item_features
     )
+    least = F.ceil(F.least(F.lit(long_score), min_similarity * (MATCH * F.size("words"))))
+    items = items.withColumn("least", F.greatest(least, F.lit(MATCH + 1)))
+    items = materialize(items.where(F.size("words") >= MIN_ITEM_WORDS), "benchmark-items")
+
+    rare = materialize(_rare_seeds(rows, items), "benchmark-seeds")
+    hits = materialize(_seed_hits(rows, rare), "benchmark-hits")
+    pairs = materialize(_candidates(hits, rare), "benchmark-pairs").join(items, "item")
+    to_align = F.collect_list(F.struct("item_id", "words", "least", "bands")).alias("items")
+    suspects = materialize(pairs.groupBy("key").agg(to_align), "benchmark-suspects")
 
     schema = to_arrow_schema(StructType.fromDDL(MATCHES))
 
     def matches(text: np.ndarray, row: dict) -> Iterator[dict]:
         for suspect in row["items"]:
             item = np.array(suspect["words"], np.int64)
-            perfect = MATCH * len(item)
-            if best := _best_copy(item, text, suspect["bands"], min(long_score, min_similarity * perfect)):
-                figures = best.score, best.score / perfect, best.start, best.end
+            if best := _best_copy(item, text, suspect["bands"], suspect["least"]):
+                figures = best.score, best.score / (MATCH * len(item)), best.start, best.end
                 yield dict(zip(schema.names, (row["doc_id"], suspect["item_id"], *figures, row["key"])))
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

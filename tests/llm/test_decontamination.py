@@ -106,3 +106,47 @@ def test_an_edited_copy_is_found_however_often_it_is_repeated(spark):
     matches = decontamination.find_contamination(docs, spark.createDataFrame([(7, item)], BENCHMARK))
     assert_same(matches.select("doc_id", "item_id", "score"), [(doc_id, 7, 51) for doc_id, _ in rows])
     assert_same(decontamination.drop_contaminated(docs, matches).select("doc_id", "text"), clean)
+
+
+def test_copies_without_three_intact_words_in_a_row(spark):
+    # A made-up item, corrupted by replaced, inserted and missing words.
+    rng = random.Random(0)
+    item = prose(rng, 39)
+    words = item.split()
+    copies = [every_nth_replaced(item, 3), " aside ".join(words), " ".join(words[::2] + words[-1:])]
+    copies += [" ".join(word for at, word in enumerate(words, 1) if at % 3)]
+    rows = [(at, f"{prose(rng, 30)} {copy} {prose(rng, 30)}") for at, copy in enumerate(copies)]
+    matches = decontamination.find_contamination(
+        documents(spark, rows), spark.createDataFrame([(7, item)], BENCHMARK)
+    )
+    assert_same(matches.select("doc_id", "score"), [(0, 40), (1, 40), (3, 40)])
+
+
+def test_the_search_equals_aligning_every_document_with_every_item(spark):
+    # Made-up items with many common words, and copies of them corrupted at all rates.
+    rng = random.Random(0)
+    vocabulary, weights = [f"w{rank}" for rank in range(300)], [1 / rank for rank in range(1, 301)]
+
+    def drawn(count):
+        return rng.choices(vocabulary, weights, k=count)
+
+    def corrupted(item, share):
+        edits = [rng.choice([[], drawn(1), [word, *drawn(2)]]) for word in item]
+        return sum((edit if rng.random() < share else [word] for word, edit in zip(item, edits)), [])
+
+    items = [drawn(count) for count in (3, 4, 6, 10, 15, 20, 26, 40, 60, 120)]
+    texts = [
+        drawn(rng.randrange(300)) + corrupted(items[at % 10], rng.random()) + drawn(rng.randrange(300))
+        for at in range(300)
+    ]
+    expected = [
+        (doc_id, item_id, *best)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (best := decontamination.align(np.array(item), np.array(text), min(26, len(item))))
+    ]
+    matches = decontamination.find_contamination(
+        documents(spark, list(enumerate(map(" ".join, texts)))),
+        spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK),
+    )
+    assert_same(matches.select("doc_id", "item_id", "score", "start_word", "end_word"), expected)
