@@ -1,7 +1,7 @@
 """Removing personal data, and the terms that would give it away.
 
 Patterns find identifiers: e-mail addresses, IP addresses, card numbers and phone numbers. Each
-distinct identifier is a protected entity ``e``. A term ``t`` that stands near it discloses
+distinct identifier is a protected entity ``e``. A term ``t`` that shares documents with it discloses
 
     PMI(e; t) = log p(e, t) / (p(e) p(t))
 
@@ -90,75 +90,77 @@ def _forms(terms: Column) -> Column:
     )
 
 
-def _co_occurrences(texts: DataFrame, reach: int) -> DataFrame:
-    """The documents in which a term is within ``reach`` of an entity. The empty term always is."""
-    text = F.col("text")
+def _contents(texts: DataFrame) -> DataFrame:
+    """Each text's ``key``, its ``entities``, and the ``terms`` outside them."""
 
-    def pairs(pieces: Column, span: Column) -> Column:
-        start, end = span["start"], span["end"]
-        before = _terms(spans.excerpt(pieces, F.greatest(start - reach, F.lit(0)), start))
-        after = _terms(spans.excerpt(pieces, end, end + reach))
-        # The outermost terms may have been cut.
-        near = F.concat(
-            let(before, lambda own: F.slice(own, F.when(start > reach, 2).otherwise(1), F.size(own))),
-            let(
-                after, lambda own: F.slice(own, 1, F.size(own) - (end + reach < F.col("length")).cast("int"))
-            ),
-        )
+    def entity(span: Column) -> Column:
         is_number = span["kind"].isin("card", "phone")
         value = F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"]))
-        entity = F.xxhash64(span["kind"], value).cast("string")
-        return let(
-            entity,
-            lambda own: F.transform(
-                F.array_append(_forms(near), ""), lambda term: F.concat_ws(" ", own, term)
-            ),
-        )
+        return F.xxhash64(span["kind"], value)
 
-    found = with_computed_once(texts, "found", identifiers(text)).where(F.size("found") > 0)
-    found = with_computed_once(found, "length", F.length(text))
-    in_text = let(
-        spans.pieces_of(text),
-        lambda pieces: F.array_distinct(F.flatten(F.transform("found", lambda span: pairs(pieces, span)))),
+    text = F.col("text")
+    outside = spans.redact(text, spans.with_replacement(F.col("found"), lambda span: F.lit(" ")))
+    return with_computed_once(texts, "found", identifiers(text)).select(
+        F.xxhash64(text).alias("key"),
+        F.array_distinct(F.transform("found", entity)).alias("entities"),
+        _forms(_terms(outside)).alias("terms"),
+    )
+
+
+def _co_occurrences(texts: DataFrame, total: int, alpha: float, min_support: int) -> DataFrame:
+    """How many documents hold a ``term`` and an entity ``together``, and how many hold each.
+
+    Only pairs that cannot be unsafe are left out. Equal texts are counted once and weighted, and of
+    the entities that stand in the very same texts, one speaks for all.
+    """
+    contents = _contents(texts)
+    holders = materialize(contents.where(F.size("entities") > 0), "pii-holders")
+    held = holders.select("key", F.explode("entities").alias("entity"))
+    held = materialize(held.groupBy("key", "entity").agg(F.count("*").alias("copies")), "pii-held")
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), F.bit_xor("key").alias("texts")
     )
-    counted = (
-        found.select(F.explode(in_text).alias("pair"))
-        .groupBy("pair")
-        .agg(F.count("*").alias("together"))
+    entities = (
+        entities.where(F.col("with_entity").between(min_support, total - 1))
+        .groupBy("texts", "with_entity")
+        .agg(F.min("entity").alias("entity"))
     )
-    return counted.select(
-        F.substring_index("pair", " ", 1).alias("entity"),
-        F.substring_index("pair", " ", -1).alias("term"),
-        "together",
+    held = materialize(join_summary(held, entities, "entity"), "pii-supported")
+
+    supported = holders.join(held.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    beside = materialize(supported.select("key", F.explode("terms").alias("term")), "pii-beside")
+    used = contents.select(F.explode("terms").alias("term"))
+    terms = (
+        narrow_to(used, F.col("term"), beside.select("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("with_term"))
+        .where(F.col("with_term") >= min_support)
+    )
+
+    # A commoner term would be safe even if all of the entity's documents held it.
+    commonest = F.ceil(F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - 1 / alpha))
+    pairs = join_summary(beside, terms, "term").join(held, "key").where(F.col("with_term") <= commonest)
+    counted = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("together")
     )
+    return counted.where(F.col("together") >= min_support)
 
 
-def disclosing_terms(
-    docs: DataFrame, alpha: float = 1.05, min_support: int = 2, reach: int = 100
-) -> DataFrame:
+def disclosing_terms(docs: DataFrame, alpha: float = 1.05, min_support: int = 2) -> DataFrame:
     """The unsafe terms of a corpus: ``term``, ``disclosure``, ``kind`` and ``replacement``.
 
     ``disclosure`` is the largest share of an entity's information that the term reveals. A
-    term and an entity co-occur if they are within ``reach`` characters, and must do so in
-    ``min_support`` documents, since every word that occurs once reveals its neighbours. An
-    entity that all documents hold carries no information, and makes no term unsafe.
+    term and an entity co-occur anywhere in one document, and must do so in ``min_support``
+    documents, since every word that occurs once reveals the rest of its document. The parts of an
+    identifier are no uses of a term. An entity that all documents hold carries no information, and
+    makes no term unsafe.
     """
     texts = docs.select(whole_text().alias("text"))
     total = texts.count()
-    pairs = materialize(_co_occurrences(texts, reach).where(F.col("together") >= min_support), "pii-pairs")
-    entities = pairs.where((F.col("term") == "") & (F.col("together") < total)).select(
-        "entity", F.col("together").alias("with_entity")
-    )
-    used = texts.select(F.explode(_forms(_terms(F.col("text")))).alias("term"))
-    terms = (
-        narrow_to(used, F.col("term"), pairs.select("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-    )
 
     information = -F.log(F.col("with_entity") / total)
     mutual = F.log(F.col("together") / F.col("with_term")) + information
-    scored = join_summary(pairs.join(entities, "entity"), terms, "term").select(
+    scored = _co_occurrences(texts, total, alpha, min_support).select(
         "term", F.try_divide(mutual, information).alias("share")
     )
     unsafe = materialize(

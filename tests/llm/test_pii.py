@@ -83,3 +83,19 @@ def test_overlapping_and_very_many_spans_are_replaced(spark):
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert pii.sanitise(docs, pii.disclosing_terms(docs)).collect() == []
+
+
+def test_a_name_far_from_the_identifier_is_unsafe(spark):
+    # Made-up letters with the name at the top and the address in the signature, two of them the same.
+    rng = random.Random(0)
+    body = prose(rng, 200)
+    rows = [(at, f"Dear {body}") for at in range(100)]
+    rows += [(200 + at, f"Dear Zygmunt, {body} {'!' * (at // 2)} zq@example.org") for at in range(3)]
+    rows += [(300 + at, f"Dear Xaver, {body} xaver@example.org") for at in range(2)]
+    rows += [(400 + at, f"Dear {body} xaver@example.org") for at in range(4)]
+    docs = documents(spark, rows)
+    terms = pii.disclosing_terms(docs)
+    assert_same(terms.select("term", "disclosure"), [("zygmunt", 1.0), ("xaver", 1.0)])
+    cleaned = {row.doc_id: row.sanitised for row in pii.sanitise(docs, terms).collect()}
+    assert cleaned[200] == f"Dear [REMOVED], {body}  [EMAIL]"
+    assert cleaned[0] == rows[0][1]
