@@ -53,6 +53,14 @@ class Location:
     def is_local(self) -> bool:
         return self._file_system.getUri().getScheme() == "file"
 
+    def resolved(self) -> Location:
+        """The same existing file or folder, on the file system behind any mount point or link."""
+        return Location(self.spark, self._file_system.resolvePath(self._hadoop_path).toString())
+
+    def resolved_uri(self) -> str:
+        """The ``resolved`` path as a percent-encoded URI, for clients other than Hadoop's."""
+        return self.resolved()._hadoop_path.toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, none if it does not exist."""
         if not self.exists():
