@@ -1,7 +1,7 @@
 """Ready-made runs of the operators over a folder of tables.
 
 Each query is a function of ``(spark, data_dir)``, where the folder holds ``documents.parquet`` and,
-as needed, ``labels.parquet`` and ``benchmark.parquet``. Long outputs are reported as digests.
+as needed, ``labels``, ``benchmark``, ``pages`` and ``embeddings``. Long outputs are reported as digests.
 Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 """
 
@@ -21,6 +21,8 @@ from postflow.llm import (
     secret_scan,
     spans,
     token_store,
+    vector_codes,
+    warc,
 )
 from postflow.llm.segments import tokenizer_file
 from postflow.session import scratch_folder
@@ -134,3 +136,25 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     model = secret_scan.RandomnessModel.fit(secret_scan.labelled_samples(docs))
     return _span_report(secret_scan.scan(docs, model), secret_scan.PATTERN_KINDS)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in scratch space, and report the records that are read back."""
+    folder = scratch_folder(spark, "web-archive")
+    warc.write_archives(table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder).where(F.col("record_type").isin(warc.RESPONSE, warc.REVISIT))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's 16-byte code, with what the code loses of it and of its whole label."""
+    vectors = table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.fit_codebooks(vectors)
+    codes = vector_codes.encode(vectors, codebooks, keep=("vec_id", "label"))
+    return vector_codes.with_group_error(codes, "label", "label_error").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
