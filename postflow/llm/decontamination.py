@@ -11,6 +11,7 @@ whole corpus. The rare ones join documents to items, and the commonest are taken
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -27,6 +28,8 @@ from postflow.llm.joins import narrow_to, row_key, without
 from postflow.llm.words import ALPHANUMERIC, GOLDEN, Words, mix
 from postflow.plans.materialize import materialize
 
+logger = logging.getLogger(__name__)
+
 MIN_ITEM_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # The distances between two matching words at which an alignment gains.
@@ -177,35 +180,52 @@ def _best_copy(item: np.ndarray, text: np.ndarray, bands: list[int], least: floa
     return best
 
 
+def _items(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    keyed = items.withColumn("item", F.xxhash64("item_id", "text"))
+    added = "words array<long>, seed array<long>, gain array<int>"
+    return map_slices(keyed, ["item", "item_id"], added, _item_features)
+
+
+def unchecked_items(benchmark: DataFrame, min_item_words: int = MIN_ITEM_WORDS) -> DataFrame:
+    """``item_id`` and ``n_words`` of the items that ``find_contamination`` does not look for."""
+    sized = _items(benchmark).select("item_id", F.size("words").alias("n_words"))
+    return sized.where(F.col("n_words") < min_item_words)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = 0.5,
     long_score: int = 26,
+    min_score: int = 14,
+    min_item_words: int = MIN_ITEM_WORDS,
 ) -> DataFrame:
     """One row for each document row and item that it holds, with the best alignment.
 
     ``benchmark`` has ``item_id`` and ``text``. A matching word scores 2, and any other word or gap
     -1. ``similarity`` is the ``score`` as a share of that of a perfect copy. An item is held at
     ``min_similarity``, or at ``long_score``, which by default is 13 words in a row of a longer
-    item. ``start_word`` and ``end_word`` bound the copy, and ``row_key`` tells apart rows of one id.
+    item. Unrelated texts share a few words by chance, so under ``min_score``, by default 7 words in a
+    row, only a perfect copy counts. ``start_word`` and ``end_word`` bound the copy, and ``row_key``
+    tells apart rows of one id.
 
     The result is that of aligning every document with every item, however a copy was edited and
-    however often it is repeated. One shared word is never a copy. Null and empty texts match
-    nothing, and neither do items of fewer than three words. Repeated items count once.
+    however often it is repeated. Null and empty texts match nothing. Repeated items count once, and
+    repeated documents give repeated rows. Items of fewer than ``min_item_words`` words, which must be
+    at least two, are too short to tell a copy from ordinary use. Their number is logged, and
+    ``unchecked_items`` lists them.
     """
+    if min_item_words < 2:
+        raise ValueError("an item needs two words to have a seed")
     rows = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("key"))
-    items = (
-        benchmark.select(F.col("item_id").cast("long"), "text")
-        .distinct()
-        .withColumn("item", F.xxhash64("item_id", "text"))
-    )
-    items = map_slices(
-        items, ["item", "item_id"], "words array<long>, seed array<long>, gain array<int>", _item_features
-    )
-    least = F.ceil(F.least(F.lit(long_score), min_similarity * (MATCH * F.size("words"))))
-    items = items.withColumn("least", F.greatest(least, F.lit(MATCH + 1)))
-    items = materialize(items.where(F.size("words") >= MIN_ITEM_WORDS), "benchmark-items")
+    perfect = MATCH * F.size("words")
+    similar = F.ceil(F.least(F.lit(long_score), min_similarity * perfect))
+    least = F.least(perfect, F.greatest(similar, F.lit(max(min_score, MATCH + 1))))
+    items = materialize(_items(benchmark).withColumn("least", least), "benchmark-items")
+    if too_short := items.where(F.size("words") < min_item_words).count():
+        logger.warning("%d benchmark items have under %d words and are not looked for", too_short, min_item_words)
+    items = items.where(F.size("words") >= min_item_words)
 
     rare = materialize(_rare_seeds(rows, items), "benchmark-seeds")
     hits = materialize(_seed_hits(rows, rare), "benchmark-hits")

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from postflow.llm import decontamination, queries
 from tests.llm.support import documents, edited, odd_rows, prose, sample_rows
@@ -122,7 +123,8 @@ def test_copies_without_three_intact_words_in_a_row(spark):
     assert_same(matches.select("doc_id", "score"), [(0, 40), (1, 40), (3, 40)])
 
 
-def test_the_search_equals_aligning_every_document_with_every_item(spark):
+@pytest.mark.parametrize("min_score", [3, 14])
+def test_the_search_equals_aligning_every_document_with_every_item(spark, min_score):
     # Made-up items with many common words, and copies of them corrupted at all rates.
     rng = random.Random(0)
     vocabulary, weights = [f"w{rank}" for rank in range(300)], [1 / rank for rank in range(1, 301)]
@@ -139,14 +141,27 @@ def test_the_search_equals_aligning_every_document_with_every_item(spark):
         drawn(rng.randrange(300)) + corrupted(items[at % 10], rng.random()) + drawn(rng.randrange(300))
         for at in range(300)
     ]
+    least = [min(2 * len(item), max(min_score, min(26, len(item)))) for item in items]
     expected = [
         (doc_id, item_id, *best)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (best := decontamination.align(np.array(item), np.array(text), min(26, len(item))))
+        if (best := decontamination.align(np.array(item), np.array(text), least[item_id]))
     ]
     matches = decontamination.find_contamination(
         documents(spark, list(enumerate(map(" ".join, texts)))),
         spark.createDataFrame(list(enumerate(map(" ".join, items))), BENCHMARK),
+        min_score=min_score,
     )
     assert_same(matches.select("doc_id", "item_id", "score", "start_word", "end_word"), expected)
+
+
+def test_short_items_of_common_words_flag_only_true_copies_and_all_items_are_accounted_for(spark, caplog):
+    rng = random.Random(0)
+    items = [(1, "Capital of the moon?"), (2, "which one of the four is in the right order"), (3, "of the"), (4, None)]
+    rows = [(at, f"{prose(rng, 40)} one of the {prose(rng, 2)} in the {prose(rng, 40)}") for at in range(50)]
+    rows += [(100, "The CAPITAL of the moon."), (101, "capital of the"), (102, "which one of the 4 is in the right order")]
+    docs, benchmark = documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
+    assert_same(decontamination.find_contamination(docs, benchmark).select("doc_id", "item_id"), [(100, 1), (102, 2)])
+    assert_same(decontamination.unchecked_items(benchmark), [(3, 2), (4, 0)])
+    assert "2 benchmark items" in caplog.text
