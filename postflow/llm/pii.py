@@ -6,7 +6,7 @@ distinct identifier is a protected entity ``e``. A term ``t`` that shares docume
     PMI(e; t) = log p(e, t) / (p(e) p(t))
 
 of the entity's information content ``IC(e) = -log p(e)``, where probabilities are shares of all
-documents. A term is unsafe once ``PMI(e; t) >= IC(e) / alpha`` ("C-sanitized", Sánchez and
+distinct texts. A term is unsafe once ``PMI(e; t) >= IC(e) / alpha`` ("C-sanitized", Sánchez and
 Batet, 2016). It is then generalised to its first letters, or removed if those are unsafe too,
 wherever it occurs. Only Spark's own functions touch the texts.
 """
@@ -36,6 +36,14 @@ SEPARATOR = r"[^\p{L}\p{M}\p{N}]"
 GENERAL_CHARS = 2
 REMOVED = "[REMOVED]"
 
+# A text is sampled by the smallest hashes of its runs of three terms. It is a near copy if texts that hold
+# the same entity, and come before it in a fixed order, have this share of its sample in theirs.
+SAMPLED_RUNS = 16
+COPIED_SHARE = 0.25
+
+# A task pairs a text's terms with about so many of its entities at a time.
+ENTITIES_AT_ONCE = 32
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -90,77 +98,121 @@ def _forms(terms: Column) -> Column:
     )
 
 
-def _contents(texts: DataFrame) -> DataFrame:
-    """Each text's ``key``, its ``entities``, and the ``terms`` outside them."""
+def _sample(terms: Column) -> Column:
+    def runs(own: Column) -> Column:
+        return F.transform(own, lambda term, at: F.xxhash64(term, F.get(own, at + 1), F.get(own, at + 2)))
+
+    return F.slice(F.sort_array(F.array_distinct(let(F.array_remove(terms, ""), runs))), 1, SAMPLED_RUNS)
+
+
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    """Each ``key`` with its ``copies`` and ``entities``, and if it has any, the ``terms`` and ``sample`` outside them."""
 
     def entity(span: Column) -> Column:
         is_number = span["kind"].isin("card", "phone")
         value = F.when(is_number, _digits(span["value"])).otherwise(F.lower(span["value"]))
         return F.xxhash64(span["kind"], value)
 
+    def described(terms: Column) -> Column:
+        entities = F.array_distinct(F.transform("found", entity))
+        return F.struct(entities.alias("entities"), _forms(terms).alias("terms"), _sample(terms).alias("sample"))
+
     text = F.col("text")
     outside = spans.redact(text, spans.with_replacement(F.col("found"), lambda span: F.lit(" ")))
-    return with_computed_once(texts, "found", identifiers(text)).select(
-        F.xxhash64(text).alias("key"),
-        F.array_distinct(F.transform("found", entity)).alias("entities"),
-        _forms(_terms(outside)).alias("terms"),
+    contents = with_computed_once(texts, "found", identifiers(text)).select(
+        "key", F.when(F.size("found") > 0, let(_terms(outside), described)).alias("content")
     )
+    distinct = contents.groupBy("key").agg(F.count("*").alias("copies"), F.first("content").alias("content"))
+    return materialize(distinct.select("key", "copies", "content.*"), "pii-texts")
 
 
-def _co_occurrences(texts: DataFrame, total: int, alpha: float, min_support: int) -> DataFrame:
-    """How many documents hold a ``term`` and an entity ``together``, and how many hold each.
+def _evidence(holders: DataFrame, total: int, min_support: int) -> DataFrame:
+    """``key``, ``entity``, how many texts are ``with_entity``, and whether this one ``is_independent``.
 
-    Only pairs that cannot be unsafe are left out. Equal texts are counted once and weighted, and of
-    the entities that stand in the very same texts, one speaks for all.
+    Entities without enough independent texts are left out. Of those that stand in the very same texts,
+    one speaks for all.
     """
-    contents = _contents(texts)
-    holders = materialize(contents.where(F.size("entities") > 0), "pii-holders")
-    held = holders.select("key", F.explode("entities").alias("entity"))
-    held = materialize(held.groupBy("key", "entity").agg(F.count("*").alias("copies")), "pii-held")
-    entities = held.groupBy("entity").agg(
-        F.sum("copies").alias("with_entity"), F.bit_xor("key").alias("texts")
-    )
+    held = holders.select("key", "sample", F.explode("entities").alias("entity"))
+    entities = held.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor("key").alias("texts"))
     entities = (
         entities.where(F.col("with_entity").between(min_support, total - 1))
         .groupBy("texts", "with_entity")
         .agg(F.min("entity").alias("entity"))
     )
-    held = materialize(join_summary(held, entities, "entity"), "pii-supported")
-
-    supported = holders.join(held.select("key"), "key", "left_semi").dropDuplicates(["key"])
-    beside = materialize(supported.select("key", F.explode("terms").alias("term")), "pii-beside")
-    used = contents.select(F.explode("terms").alias("term"))
-    terms = (
-        narrow_to(used, F.col("term"), beside.select("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-        .where(F.col("with_term") >= min_support)
-    )
+    runs = join_summary(held, entities, "entity").select("key", "entity", "with_entity", F.explode("sample").alias("run"))
+    runs = runs.withColumn("run", F.xxhash64("entity", "run"))
+    firsts = runs.groupBy("run").agg(F.min("key").alias("first"))
+    copied = F.avg((F.col("first") < F.col("key")).cast("int"))
+    judged = join_summary(runs, firsts, "run").groupBy("key", "entity", "with_entity")
+    judged = materialize(judged.agg((copied < COPIED_SHARE).alias("is_independent")), "pii-judged")
+    supported = judged.where("is_independent").groupBy("entity").count().where(F.col("count") >= min_support)
+    return materialize(join_summary(judged, supported.select("entity"), "entity"), "pii-evidence")
 
-    # A commoner term would be safe even if all of the entity's documents held it.
-    commonest = F.ceil(F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - 1 / alpha))
-    pairs = join_summary(beside, terms, "term").join(held, "key").where(F.col("with_term") <= commonest)
-    counted = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
-        F.sum("copies").alias("together")
+
+def _term_counts(texts: DataFrame, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
+    """How many distinct texts are ``with_term``, for the ``wanted`` terms and a few others.
+
+    The terms of texts with an identifier are stored already, so no pattern is matched again.
+    """
+    holders = distinct.where("entities IS NOT NULL")
+
+    def plain_once(some: DataFrame) -> DataFrame:
+        return some.distinct().join(holders, "key", "left_anti").select(*texts.columns)
+
+    special = distinct.where("entities IS NOT NULL OR copies > 1").select("key")
+    plain = revise(texts, F.col("key"), special, plain_once).select(_forms(_terms(F.col("text"))))
+    used = holders.select("terms").union(plain).select(F.explode("terms").alias("term"))
+    return narrow_to(used, F.col("term"), wanted).groupBy("term").agg(F.count("*").alias("with_term"))
+
+
+def _co_occurrences(texts: DataFrame, distinct: DataFrame, total: int, alpha: float, min_support: int) -> DataFrame:
+    """How many texts hold a ``term`` and an entity ``together``, and how many hold each.
+
+    Only pairs that cannot be unsafe are left out. A text with very many entities, such as a directory,
+    is paired in portions that go to different tasks.
+    """
+    holders = distinct.where("entities IS NOT NULL")
+    evidence = _evidence(holders, total, min_support)
+    portions = F.ceil(F.count("*") / ENTITIES_AT_ONCE).alias("portions")
+    supported = holders.join(evidence.groupBy("key").agg(portions), "key")
+    supported = materialize(supported.select("key", "portions", "terms"), "pii-supported")
+    beside = supported.select("key", F.explode("terms").alias("term"))
+    counts = _term_counts(texts, distinct, beside.select("term")).where(F.col("with_term") >= min_support)
+
+    terms = join_summary(beside, counts, "term").groupBy("key").agg(
+        F.collect_list(F.struct("term", "with_term")).alias("terms")
     )
-    return counted.where(F.col("together") >= min_support)
+    entities = (
+        evidence.join(supported.select("key", "portions"), "key")
+        .groupBy("key", F.pmod("entity", "portions").alias("portion"))
+        .agg(F.collect_list(F.struct("entity", "with_entity", "is_independent")).alias("entities"))
+    )
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    portioned = entities.join(terms, "key").repartition(tasks, "key", "portion")
+    pairs = portioned.select("entities", F.inline("terms")).select("term", "with_term", F.inline("entities"))
+    # A commoner term would be safe even if all of the entity's texts held it.
+    commonest = F.ceil(F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - 1 / alpha))
+    counted = pairs.where(F.col("with_term") <= commonest).groupBy("entity", "with_entity", "term", "with_term")
+    counted = counted.agg(F.count("*").alias("together"), F.count_if("is_independent").alias("support"))
+    return counted.where(F.col("support") >= min_support)
 
 
 def disclosing_terms(docs: DataFrame, alpha: float = 1.05, min_support: int = 2) -> DataFrame:
     """The unsafe terms of a corpus: ``term``, ``disclosure``, ``kind`` and ``replacement``.
 
     ``disclosure`` is the largest share of an entity's information that the term reveals. A
-    term and an entity co-occur anywhere in one document, and must do so in ``min_support``
-    documents, since every word that occurs once reveals the rest of its document. The parts of an
-    identifier are no uses of a term. An entity that all documents hold carries no information, and
-    makes no term unsafe.
+    term and an entity co-occur anywhere in one text. They must do so in ``min_support`` independent
+    texts, since every word that occurs in one text reveals the rest of it. So equal texts count once
+    throughout, and a near copy adds no support. The parts of an identifier are no uses of a term. An
+    entity that all texts hold carries no information, and makes no term unsafe.
     """
-    texts = docs.select(whole_text().alias("text"))
-    total = texts.count()
+    texts = docs.select(F.xxhash64(whole_text()).alias("key"), whole_text().alias("text"))
+    distinct = _distinct_texts(texts)
+    total = distinct.count()
 
     information = -F.log(F.col("with_entity") / total)
     mutual = F.log(F.col("together") / F.col("with_term")) + information
-    scored = _co_occurrences(texts, total, alpha, min_support).select(
+    scored = _co_occurrences(texts, distinct, total, alpha, min_support).select(
         "term", F.try_divide(mutual, information).alias("share")
     )
     unsafe = materialize(
@@ -208,7 +260,8 @@ def sanitise(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
     ``terms`` comes from ``disclosing_terms``. The spans are the identifiers by kind and
     position, then the unsafe terms outside them by position. A null text has no spans and
-    becomes empty.
+    becomes empty. A text of any length is read whole, repeated rows each get a row, and an empty
+    table gives none.
     """
     rows = docs.select("doc_id", whole_text().alias("text"), row_key().alias("key"))
     used = rows.select("key", F.posexplode(_terms(F.col("text"))).alias("place", "term"))

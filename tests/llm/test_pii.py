@@ -1,13 +1,15 @@
 """Identifiers against plain regular expressions, and terms against planted disclosures."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from postflow.llm import pii, queries
-from tests.llm.support import data_folder, documents, odd_rows, prose, runs_python, sample_rows
+from tests.llm.support import data_folder, documents, edited, odd_rows, prose, runs_python, sample_rows
 from tests.support import assert_same
 
 # Made-up pieces of addresses and numbers, to be thrown together.
@@ -86,16 +88,69 @@ def test_no_documents(spark):
 
 
 def test_a_name_far_from_the_identifier_is_unsafe(spark):
-    # Made-up letters with the name at the top and the address in the signature, two of them the same.
+    # Made-up letters with the name at the top and the address in the signature.
     rng = random.Random(0)
-    body = prose(rng, 200)
-    rows = [(at, f"Dear {body}") for at in range(100)]
-    rows += [(200 + at, f"Dear Zygmunt, {body} {'!' * (at // 2)} zq@example.org") for at in range(3)]
-    rows += [(300 + at, f"Dear Xaver, {body} xaver@example.org") for at in range(2)]
-    rows += [(400 + at, f"Dear {body} xaver@example.org") for at in range(4)]
+    bodies = [prose(rng, 200) for _ in range(6)]
+    rows = [(at, f"Dear {bodies[at % 6]} {'!' * at}") for at in range(100)]
+    rows += [(200 + at, f"Dear Zygmunt, {bodies[at]} zq@example.org") for at in range(3)]
+    rows += [(300 + at, f"Dear Xaver, {bodies[at]} xaver@example.org") for at in range(2)]
+    rows += [(400 + at, f"Dear {bodies[at]} xaver@example.org") for at in range(2, 6)]
     docs = documents(spark, rows)
     terms = pii.disclosing_terms(docs)
     assert_same(terms.select("term", "disclosure"), [("zygmunt", 1.0), ("xaver", 1.0)])
     cleaned = {row.doc_id: row.sanitised for row in pii.sanitise(docs, terms).collect()}
-    assert cleaned[200] == f"Dear [REMOVED], {body}  [EMAIL]"
+    assert cleaned[200] == f"Dear [REMOVED], {bodies[0]} [EMAIL]"
     assert cleaned[0] == rows[0][1]
+
+
+def plain_terms(text):
+    """The terms outside e-mail addresses, as matches."""
+    return list(re.finditer(r"[^\W_]+", re.sub(RULES["email"][0], lambda found: " " * len(found[0]), text).lower()))
+
+
+def plain_unsafe_terms(family_by_text, alpha=1.05):
+    """PMI over distinct texts by plain counting, where texts of one family are near copies."""
+    with_term, with_entity, together = Counter(), Counter(), defaultdict(list)
+    for text, family in family_by_text.items():
+        terms = {form for term in plain_terms(text) for form in (term[0], term[0][:2] + "*")}
+        entities = {found[0] for found in re.finditer(RULES["email"][0], text)}
+        with_term.update(terms)
+        with_entity.update(entities)
+        for entity in entities:
+            for term in terms:
+                together[entity, term].append(family)
+    total = len(family_by_text)
+    return {
+        term
+        for (entity, term), families in together.items()
+        if len(set(families)) > 1
+        and math.log(len(families) * total / (with_entity[entity] * with_term[term]))
+        >= math.log(total / with_entity[entity]) / alpha
+    }
+
+
+def test_spans_equal_plain_pmi_and_copies_are_no_evidence(spark, tmp_path):
+    # Made-up people, who are named in one to four stories each and all listed in one directory.
+    rng = random.Random(0)
+    people = [(f"{prose(rng, 1)}{rng.choice(['', 'x' * at])}q{at}".title(), f"p{at}@example.org") for at in range(90)]
+    stories = [prose(rng, 60) for _ in range(200)] + [f"{prose(rng, 60)} {name}" for name, _ in people[::7]]
+    for at, (name, address) in enumerate(people):
+        stories += [f"{name} {prose(rng, 80)} {address} Z{at}z" for _ in range(1 + at % 4)]
+    stories.append(", ".join(f"{name}: {address}" for name, address in people[10:]))
+    families = {text: at for at, text in enumerate(stories)}
+    for text, at in list(families.items())[:-1:3]:
+        first, *middle, before_last, last = text.split()
+        families[f"{first} {edited(rng, ' '.join(middle), 0.03)} {before_last} {last}"] = at
+
+    unsafe = plain_unsafe_terms(families)
+    assert people[1][0].lower() in unsafe and people[4][0].lower() not in unsafe and len(unsafe) < 3 * len(people)
+
+    def spans(text):
+        found = [("email", match) for match in re.finditer(RULES["email"][0], text)]
+        for term in (term for term in plain_terms(text) if term[0] in unsafe):
+            found.append(("removed" if term[0][:2] + "*" in unsafe or len(term[0]) < 3 else "generalised", term))
+        return ",".join(f"{kind}:{match.start()}:{match.end()}" for kind, match in found)
+
+    rows = list(enumerate([*families] * 2))
+    found = queries.personal_data_spans(spark, data_folder(spark, tmp_path, rows))
+    assert_same(found.select("doc_id", "spans"), [(doc_id, spans(text)) for doc_id, text in rows])
