@@ -2,7 +2,8 @@
 
 A stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns of
 ``documents`` and drop any others. A text that is null or has no letter goes in the first stage;
-later stages treat a null text as empty. An empty table stays empty.
+later stages treat a null text as empty. Of repeated rows one stays in the second stage, and all stay
+in the others. Null ids and labels are kept. Texts of any length are read whole. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, drop those in none, and set ``lang`` on the rest."""
+    """Learn the languages from the labelled documents, drop those in none, and set ``lang`` on the rest.
+
+    Without any labelled text there is nothing to learn, and every text with a letter stays.
+    """
     docs = docs.select(*COLUMNS)
     return language.keep_identified(docs, language.fit_filters(docs))
 

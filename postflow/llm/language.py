@@ -8,6 +8,7 @@ language, the counts are corrected for each filter's rate of false positives, an
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ from postflow.llm.batches import bounds_of, combined, limit_batches, map_slices,
 from postflow.llm.words import LETTERS, LOW_BYTES, SPACE, eight_bytes, mapped_bytes, mix
 from postflow.plans.materialize import materialize
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 SLOTS_PER_GRAM = 12
@@ -170,7 +173,8 @@ def identify(docs: DataFrame, filters: LanguageFilters, keep: Sequence[str] = ("
     """The columns ``keep``, ``lang_pred``, and as ``score`` the share of n-grams typical of it.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if no
-    language was learned. Of languages that tie, the first in sorted order wins.
+    language was learned. Of languages that tie, the first in sorted order wins. A text of any length
+    is read whole, repeated rows each get a row, and an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(filters))
     return map_slices(
@@ -185,7 +189,11 @@ def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float
     """The documents that are in a learned language, with ``lang`` set to it.
 
     Those without letters go, and so do those of which less than ``min_score`` is typical of any language.
+    If no language was learned, nothing can be judged: every text with a letter stays, with its own ``lang``.
     """
+    if not filters.planes.any():
+        logger.warning("no language was learned, so no document is rejected for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     packed = docs.select(
         F.struct(*[f"`{name}`" for name in docs.columns if name != "text"]).alias("others"), "text"
     )

@@ -10,6 +10,7 @@ import corpus_pipeline
 from postflow.llm.queries import PIECE_MODEL
 from postflow.llm.segments import ID, tokenizer_file
 from tests.llm.support import data_folder, documents, odd_rows, prose
+from tests.support import assert_same
 
 BENCHMARK = "item_id long, text string"
 
@@ -45,5 +46,22 @@ def test_planted_cases_go_and_clean_documents_are_encoded(spark, tmp_path):
 )
 def test_every_stage_takes_any_documents(spark, small_data, name, stage, rows):
     result = stage(spark, documents(spark, [(*row, "en") for row in rows]), small_data)
-    assert name == "pieces" or tuple(result.columns) == corpus_pipeline.COLUMNS
-    assert len(rows) // 2 <= len(result.collect()) <= len(rows)
+    if name == "pieces":
+        library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+        ids = [np.array(library.encode(text or "", add_bos=True, add_eos=True), ID).tobytes() for _, text in rows]
+        assert_same(result.select("doc_id", "ids"), [(row[0], own) for row, own in zip(rows, ids)])
+        return
+    expected = {
+        "language": [row for row in rows if any(map(str.isalpha, row[1] or ""))],
+        "near_duplicates": [row for row in dict.fromkeys(rows) if row[1] != "one"],
+    }
+    assert tuple(result.columns) == corpus_pipeline.COLUMNS
+    assert_same(result.select("doc_id", "text"), expected.get(name, rows))
+
+
+@pytest.mark.parametrize("labelled", [[], [(3, "", "en")]], ids=["no label", "no labelled letter"])
+def test_a_corpus_without_a_language_to_learn_is_not_emptied(spark, small_data, caplog, labelled):
+    docs = documents(spark, [(0, "some words"), (1, "слова"), (2, "1234"), *labelled])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_data)
+    assert_same(kept.select("doc_id", "lang"), [(0, None), (1, None)])
+    assert "no language was learned" in caplog.text
