@@ -4,7 +4,8 @@ A group of any size is cut into blocks that fit a task, and its most central mem
 is added to each. A task grows the components of a block outwards and never compares two members
 that it has already connected. Whatever reaches the leader is one component across all blocks. Only
 the rest, the strays, then meet the other blocks. So a large group of near copies costs linear
-time, and yet no link between two components is missed.
+time, and yet no link between two components is missed. Before that meeting, a screen may take out the
+members that are sure to have no link, such as pages that share only their template.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.components import stars
+from postflow.llm.joins import join_summary
 from postflow.plans.materialize import materialize
 
 BLOCK_MEMBERS = 1024
@@ -82,11 +84,17 @@ def _connect(tiles: DataFrame, linker: Linker) -> DataFrame:
     return ordered.mapInArrow(run, "node long, root long, group long")
 
 
-def spanning_links(members: DataFrame, linker: Linker, block_members: int = BLOCK_MEMBERS) -> DataFrame:
+def spanning_links(
+    members: DataFrame,
+    linker: Linker,
+    block_members: int = BLOCK_MEMBERS,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``node`` and ``root``: links that connect the same members as all linked pairs of a group would.
 
     ``members`` is a stored table with ``group``, ``node``, ``centrality``, the ``size`` of the row in
-    bytes, and the columns that ``linker`` reads.
+    bytes, and the columns that ``linker`` reads. ``screen`` gets the members of whole groups, and returns
+    at least those that have a link.
     """
 
     def blocks_needed() -> Column:
@@ -103,11 +111,14 @@ def spanning_links(members: DataFrame, linker: Linker, block_members: int = BLOC
             may_stray.alias("may_stray"),
         )
 
-    leader = F.max(F.struct("centrality", "node"))["node"]
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("members"), blocks_needed().alias("blocks"), leader.alias("leader")
-    )
-    groups = materialize(groups.where(F.col("members") > 1), "link-groups")
+    def summary(rows: DataFrame) -> DataFrame:
+        leader = F.max(F.struct("centrality", "node"))["node"]
+        sized = rows.groupBy("group").agg(
+            F.count("*").alias("members"), blocks_needed().alias("blocks"), leader.alias("leader")
+        )
+        return sized.where(F.col("members") > 1)
+
+    groups = materialize(summary(members), "link-groups")
     leads, blocks = F.col("node") == F.col("leader"), F.col("blocks")
     tiles = F.when(leads, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(block_among("blocks")))
     found = materialize(
@@ -117,6 +128,10 @@ def spanning_links(members: DataFrame, linker: Linker, block_members: int = BLOC
     links, stray_rows = found.where(F.col("root").isNotNull()), found.where(F.col("root").isNull())
     if stray_rows.isEmpty():
         return links.select("node", "root")
+    if screen:
+        with_strays = join_summary(members, stray_rows.select("group").distinct(), "group")
+        members = materialize(screen(with_strays), "link-screened")
+        groups = summary(members)
     strays = members.join(stray_rows.select("group", "node"), ["group", "node"])
     split = materialize(
         strays.groupBy("group").agg(blocks_needed().alias("stray_blocks")).join(groups, "group"),

@@ -7,6 +7,7 @@
 3. Within a posting list, collisions are counted over whole signatures, skipping members that are
    connected already. Matching nodes form clusters of candidates.
 4. Within a cluster, matches are confirmed on the full sets, and the confirmed links give the groups.
+   A set with too many shingles that no other set has is ruled out without any comparison.
 
 Pairs are never written out, and no list or cluster has to fit one task (see ``linking``). Shingles
 and sets are told apart by 64-bit hashes.
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm import binomial
@@ -87,6 +88,10 @@ class MinHash:
                 )
         return least
 
+    def reach[Number: (np.ndarray, Column)](self, size: Number, private: Number) -> Number:
+        """The size of the largest set that can link with one of which no other has the ``private`` shingles."""
+        return (100 * size - (100 + self.min_percent) * private) / self.min_percent
+
     def linker(self, rows: pa.RecordBatch) -> Callable[[int, np.ndarray], np.ndarray]:
         """Counts collisions on a byte per coordinate, and confirms on ``shingles`` if the rows have them."""
         sketches = flat_bytes(rows.column("sketch"))[0].reshape(len(rows), self.coordinates)
@@ -102,9 +107,11 @@ class MinHash:
         numbers, bounds = coded.indices.to_numpy(), bounds // 8
         sets, sizes = binary_array(numbers, bounds), np.diff(bounds)
         marked = np.zeros(len(coded.dictionary), bool)
+        reach = self.reach(sizes, sums((np.bincount(numbers) == 1)[numbers], bounds))
 
         def confirms(one: int, others: np.ndarray) -> np.ndarray:
-            linked = collides(one, others)
+            linked = (sizes[others] <= reach[one]) & (sizes[one] <= reach[others])
+            linked[linked] = collides(one, others[linked])
             if linked.any():
                 own, near = numbers[bounds[one] : bounds[one + 1]], others[linked]
                 marked[own] = True
@@ -167,6 +174,30 @@ def _prefixes(nodes: DataFrame, method: MinHash) -> DataFrame:
     )
 
 
+def _within_reach(members: DataFrame, method: MinHash) -> DataFrame:
+    """The members whose cluster has a set within their reach that has them within its own."""
+
+    def listed(packed: pa.Array) -> list:
+        data, bounds = flat_bytes(packed)
+        return [list_array(data.view(np.int64), bounds // 8)]
+
+    held = map_slices(members, ["group", "node"], "shingle array<long>", listed, "shingles")
+    holders = held.withColumn("shingle", F.explode("shingle")).groupBy("group", "shingle")
+    lone = holders.agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
+    private = lone.groupBy("node").agg(F.count("*").alias("private"))
+    size = (F.col("size") / 8).cast("long")
+    reach = F.floor(method.reach(size, F.coalesce("private", F.lit(0))))
+    sets = members.select("group", "node", "size").join(private, "node", "left")
+    sets = materialize(sets.select("group", "node", size.alias("size"), reach.alias("reach")), "minhash-reach")
+
+    # A cluster has a row per distinct size here, however many members it has.
+    sizes = sets.select("group", F.col("size").alias("up_to"), "reach").union(sets.select("group", "reach", F.lit(None)))
+    farthest = F.max(F.max("reach")).over(Window.partitionBy("group").orderBy("up_to"))
+    offers = sizes.groupBy("group", "up_to").agg(farthest.alias("farthest")).withColumnRenamed("up_to", "reach")
+    hopeful = sets.join(materialize(offers, "minhash-offers"), ["group", "reach"]).where("farthest >= size")
+    return members.join(hopeful, "node", "left_semi")
+
+
 def _with_roots(components: DataFrame) -> DataFrame:
     return components.union(components.select("root", "root").distinct())
 
@@ -201,7 +232,8 @@ def _groups(rows: DataFrame, method: MinHash) -> DataFrame:
         lambda own: [[one.tobytes() for one in method.sets(own)]],
     )
     members = materialize(members.withColumn("size", F.length("shingles")), "minhash-sets")
-    groups = _with_roots(connected_components(spanning_links(members, method.linker, method.block_members)))
+    links = spanning_links(members, method.linker, method.block_members, lambda own: _within_reach(own, method))
+    groups = _with_roots(connected_components(links))
 
     linked = posted.join(groups, "node").select("fingerprint", "root", "first")
     group_firsts = linked.groupBy("root").agg(F.min("first").alias("group_first"))

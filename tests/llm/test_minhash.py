@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from postflow.llm import minhash, queries
+from postflow.llm import linking, minhash, queries
 from postflow.llm.components import connected_components
 from postflow.session import settings
 from tests.llm.support import documents, edited, odd_rows, prose, sample_rows, words_of
@@ -62,6 +62,23 @@ def test_large_groups_chains_and_shared_passages(spark, size, block_members):
         assert_same(found, all_pairs(rows, size))
 
 
+def test_pages_that_share_only_a_template_do_not_meet_one_another(spark, monkeypatch):
+    rng, connect, compared = random.Random(0), linking._connect, []
+    template = prose(rng, 85)
+    texts = [f"{template} {prose(rng, 16)}" for _ in range(600)]
+    rows = list(enumerate(texts + [f"{text} more" for text in texts[:8]]))
+
+    def counted(tiles, linker):
+        if "shingles" in tiles.columns:
+            compared.append(tiles.count())
+        return connect(tiles, linker)
+
+    monkeypatch.setattr(linking, "_connect", counted)
+    found = minhash.near_duplicates(documents(spark, rows), minhash.MinHash(2, block_members=50))
+    assert_same(found, all_pairs(rows, 2))
+    assert len(compared) == 2 and sum(compared) < 1.2 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(0), 200)
     rows = [
