@@ -119,13 +119,8 @@ def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to a store in scratch space, and report what is read back."""
-    store = scratch_folder(spark, "token-store")
-    token_store.write_tokens(
-        token_store.tokenize(
-            table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT
-        ),
-        store,
-    )
+    docs, store = table(spark, data_dir, "documents"), scratch_folder(spark, "token-store")
+    token_store.write_texts(docs, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT, store)
     return token_store.read_tokens(spark, store).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

@@ -12,94 +12,52 @@ the files exactly once on any file system and split them for reading:
 
 from __future__ import annotations
 
-import os
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from postflow.llm import varint
-from postflow.llm.batches import binary_array, bounds_of, flat_bytes, map_slices, slices
-from postflow.llm.segments import ID, cut_before_spaces, encode_segments, with_marks
-from postflow.llm.words import AS_WRITTEN, mapped_bytes
+from postflow.llm.batches import binary_array, bounds_of, flat_bytes, limit_batches, map_slices, slices
+from postflow.llm.segments import ID, with_marks
+from postflow.llm.word_encoder import WordEncoder
 from postflow.session import scratch_folder
 
 SHARD = "doc_id long, shard int, offset long, n_tokens long, control binary, data binary"
 VOCABULARY = "rank int, token_id int, uses long"
 INDEX = "shard int, start long"
 
-# Encoded as a whole and word by word, this shows whether a tokenizer looks across cuts.
-PROBE = "It's  a test.\nof, a.b,. x.'s 12\x0bwords ,\r\n  é \u0301x\x0c<b>\t漢 字 "
-PLAIN_PROBES = [b"a", b"the", b"abcdefghijklmnopqrstuvwxyz" * 5]
+# Documents with their ids coded but not yet ranked, and a last row per task with its ``uses`` of every id.
+_STAGED = "doc_id long, n_tokens long, control binary, data binary, uses array<long>"
 
+# Turns a column into the ids of all its rows, and where those of each row begin.
+IdSource = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
-    decoded = [text.decode(errors="replace") for text in texts]
-    encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-    return [array("I", own.ids).tobytes() for own in encodings]
 
+def _tokenizing(spark: SparkSession, tokenizer_path: str, end_id: int) -> IdSource:
+    shared = spark.sparkContext.broadcast({})
+    encoder = WordEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
-    """The same, but words of only a-z go straight to the tokenizer's model, in a third of the time."""
-    words, tokenize = [word.strip() for word in words], tokenizer.model.tokenize
-    is_plain = [word.isalpha() and word.islower() for word in words]
-    others = iter(_encode_each(tokenizer, [word for word, plain in zip(words, is_plain) if not plain]))
-    return [
-        array("I", [token.id for token in tokenize(word.decode())]).tobytes() if plain else next(others)
-        for word, plain in zip(words, is_plain)
-    ]
+    def ids_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # A worker keeps its first encoder, and so its cache of words, from task to task.
+        return with_marks(*shared.value.setdefault("encoder", encoder).encode(texts), [], [end_id])
 
-
-def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut at white space, and before a full stop or comma that follows a-z."""
-    data, bounds = mapped_bytes(texts, AS_WRITTEN)
-    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-    return cut_before_spaces(
-        data, bounds, marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
-    )
-
-
-def _works_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether ``_cut_words`` and ``_encode_words`` give this tokenizer's own ids."""
-    added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
-    texts = [PROBE.encode(), *PLAIN_PROBES, *added, *(b"x" + token + b"x" for token in added)]
-    by_word = [_encode_words(tokenizer, _cut_words(pa.array([text]))[0].to_pylist()) for text in texts]
-    return _encode_each(tokenizer, texts) == [b"".join(ids) for ids in by_word]
+    return ids_of
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id``, and as ``ids`` the text's ids and ``end_id`` in little-endian unsigned 32-bit integers.
 
     ``tokenizer_path`` is a JSON file of the tokenizers library on the driver. No special tokens
-    are added, and a null text is empty. If the tokenizer drops white space, each distinct word is
-    encoded once.
+    are added, and a null text is empty.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    by_word = _works_by_word(Tokenizer.from_str(definition))
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition, "memory": {}})
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        if "tokenizer" not in shared.value:
-            shared.value["tokenizer"] = tokenizer = Tokenizer.from_str(shared.value["definition"])
-            tokenizer.no_truncation()
-            tokenizer.no_padding()
-        return (_encode_words if by_word else _encode_each)(shared.value["tokenizer"], texts)
-
-    def compute(texts: pa.Array) -> list:
-        if by_word:
-            segments = _cut_words(texts)
-        else:
-            segments = binary_array(*flat_bytes(texts)), np.arange(len(texts) + 1)
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids, bounds = encode_segments(*segments, encode, shared.value["memory"])
-        return [binary_array(*with_marks(ids, bounds, [], [end_id]))]
-
-    return map_slices(docs, ["doc_id"], "ids binary", compute)
+    ids_of = _tokenizing(docs.sparkSession, tokenizer_path, end_id)
+    return map_slices(docs, ["doc_id"], "ids binary", lambda texts: [binary_array(*ids_of(texts))])
 
 
 def _ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,9 +65,9 @@ def _ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID), bounds // ID.itemsize
 
 
-def _coded(values: np.ndarray, bounds: np.ndarray) -> list:
-    control, data = varint.encode(values, bounds)
-    return [np.diff(bounds), binary_array(*control), binary_array(*data)]
+def _coded(values: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    coded = [binary_array(*part).cast(pa.binary()) for part in varint.encode(values, bounds)]
+    return [pa.array(np.diff(bounds)), *coded]
 
 
 def _decoded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -118,22 +76,27 @@ def _decoded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return varint.decode(control, data, bounds), bounds
 
 
-def _count_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    uses = np.zeros(0, np.int64)
-    for batch in slices(batches, "data"):
-        more = np.bincount(_decoded(batch)[0], minlength=len(uses))
-        more[: len(uses)] += uses
-        uses = more
-    seen = np.flatnonzero(uses)
-    yield pa.record_batch({"token_id": seen.astype(np.int32), "uses": uses[seen]})
+def _staged(rows: DataFrame, column: str, ids_of: IdSource) -> DataFrame:
+    """Get, count and code the ids in one pass, and keep them in scratch space."""
+    spark, schema = rows.sparkSession, to_arrow_schema(StructType.fromDDL(_STAGED))
 
+    def stage(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(0, np.int64)
+        for batch in slices(batches, column):
+            ids, bounds = ids_of(batch.column(column))
+            more = np.bincount(ids, minlength=len(uses))
+            more[: len(uses)] += uses
+            uses, no_uses = more, pa.nulls(len(batch), schema.field("uses").type)
+            yield pa.record_batch([batch.column("doc_id"), *_coded(ids, bounds), no_uses], schema)
+        yield pa.RecordBatch.from_pylist([{"uses": uses}], schema)
 
-def _with_offsets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    done = 0
-    for batch in batches:
-        offsets = done + bounds_of(batch.column("n_tokens").to_numpy())
-        done = offsets[-1]
-        yield batch.add_column(2, "offset", pa.array(offsets[:-1]))
+    limit_batches(spark)
+    path = scratch_folder(spark, "token-ids")
+    staged = rows.select(F.col("doc_id").cast("long"), column).mapInArrow(stage, _STAGED)
+    # These two let a range end inside the rows of one id.
+    ties = {"content": F.xxhash64("control", "data"), "row": F.monotonically_increasing_id()}
+    staged.withColumns(ties).write.parquet(path, compression="zstd")
+    return spark.read.schema(f"{_STAGED}, content long, row long").parquet(path)
 
 
 def write_tokens(tokenized: DataFrame, path: str) -> None:
@@ -143,21 +106,20 @@ def write_tokens(tokenized: DataFrame, path: str) -> None:
     of a hash of their ids. Null ``ids`` are empty. The driver holds one number per id of the
     vocabulary and one per file.
     """
-    spark, fields = tokenized.sparkSession, "n_tokens long, control binary, data binary"
-    staging = scratch_folder(spark, "token-ids")
-    unranked = map_slices(
-        tokenized.select(F.col("doc_id").cast("long"), "ids"),
-        ["doc_id"],
-        fields,
-        lambda ids: _coded(*_ids(ids)),
-        "ids",
-    )
-    unranked.withColumn("row", F.monotonically_increasing_id()).write.parquet(staging, compression="zstd")
-    unranked = spark.read.schema(f"doc_id long, {fields}, row long").parquet(staging)
+    _write(_staged(tokenized, "ids", _ids), path)
+
+
+def write_texts(docs: DataFrame, tokenizer_path: str, end_id: int, path: str) -> None:
+    """The same as ``write_tokens`` of ``tokenize``, with one pass through Python less."""
+    _write(_staged(docs, "text", _tokenizing(docs.sparkSession, tokenizer_path, end_id)), path)
 
-    uses = unranked.select("n_tokens", "control", "data").mapInArrow(_count_uses, "token_id int, uses long")
+
+def _write(staged: DataFrame, path: str) -> None:
+    spark = staged.sparkSession
     uses = (
-        uses.groupBy("token_id")
+        staged.select(F.posexplode("uses").alias("token_id", "uses"))
+        .where("uses > 0")
+        .groupBy("token_id")
         .agg(F.sum("uses").alias("uses"))
         .toArrow()
         .sort_by([("uses", "descending"), ("token_id", "ascending")])
@@ -165,23 +127,20 @@ def write_tokens(tokenized: DataFrame, path: str) -> None:
     token_ids = uses.column("token_id").to_numpy()
     ranks = np.zeros(token_ids.max(initial=0) + 1, ID)
     ranks[token_ids] = np.arange(len(token_ids))
+    names = StructType.fromDDL(SHARD).names
 
     def ranked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
         for batch in slices(batches, "data"):
             ids, bounds = _decoded(batch)
-            _, control, data = _coded(ranks[ids], bounds)
-            batch = batch.set_column(2, "control", control.cast(pa.binary()))
-            yield batch.set_column(3, "data", data.cast(pa.binary()))
-
-    # The last two keys let a range end inside the rows of one id.
-    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("control", "data"), F.col("row")]
-    ordered = (
-        unranked.mapInArrow(ranked, unranked.schema)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
+            place = [batch.column("doc_id"), batch.column("shard"), pa.array(done + bounds[:-1])]
+            done += bounds[-1]
+            yield pa.record_batch([*place, *_coded(ranks[ids], bounds)], names=names)
+
+    order = [F.col("doc_id").asc_nulls_last(), "content", "row"]
+    ordered = staged.where("n_tokens IS NOT NULL").repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.select("doc_id", F.spark_partition_id().alias("shard"), "n_tokens", "control", "data")
-    ordered.mapInArrow(_with_offsets, SHARD).write.parquet(f"{path}/shards", compression="zstd")
+    ordered.mapInArrow(ranked, SHARD).write.parquet(f"{path}/shards", compression="zstd")
 
     vocabulary = uses.add_column(0, "rank", pa.array(np.arange(len(token_ids), dtype=np.int32)))
     spark.createDataFrame(vocabulary, VOCABULARY).coalesce(1).write.parquet(f"{path}/vocabulary")

@@ -2,16 +2,20 @@
 
 import itertools
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
+from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from postflow.llm import queries, token_store, varint
 from postflow.llm.segments import ID, tokenizer_file
+from postflow.llm.word_encoder import WordCache, WordEncoder
 from postflow.session import settings
 from tests.llm.support import ODD_TEXTS, data_folder, documents, odd_rows, sample_rows
 from tests.support import assert_same
@@ -44,6 +48,32 @@ def test_the_bytes_of_the_coding_and_a_cut_off_stream():
         varint.decode(control, data[:-1], bounds)
 
 
+def test_word_by_word_encoding_equals_the_library_on_any_text():
+    path = tokenizer_file(queries.WORD_TOKENIZER)
+    encoder, library = WordEncoder(Path(path).read_text(encoding="utf-8")), Tokenizer.from_file(path)
+    assert encoder.by_word and set("aÉß") <= set(encoder.letters)
+    pieces = [*"aAstéÉßİıΣ×÷ªµ.,'!|= \u0338\n\x00\x1c\x85\xa0\u0301", "<|endoftext|>", "tion" * 6]
+
+    @hypothesis_settings(max_examples=500, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(pieces) | st.characters(codec="utf-8")).map("".join)))
+    def compare(texts):
+        ids, bounds = encoder.encode(pa.array(texts, pa.string()))
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [ids[start:end].tolist() for start, end in itertools.pairwise(bounds)] == expected
+
+    compare()
+
+
+@given(st.lists(st.lists(st.binary(max_size=2) | st.binary(min_size=22, max_size=25), unique=True)))
+def test_a_crowded_cache_never_gives_another_words_ids(rounds):
+    def encode(words):
+        return pa.array([np.array([*word[-10:]], ID).tobytes()[len(word) % 2 * 4 :] for word in words], "large_binary")
+
+    cache = WordCache(slots=3)
+    for words in rounds * 2:
+        assert cache.ids_of(pa.array(words, "large_binary"), lambda new: encode(new.to_pylist())) == encode(words)
+
+
 def test_the_query_equals_the_library(spark, medium_data, tmp_path):
     rows = sorted([*enumerate(ODD_TEXTS, -20), *(row[:2] for row in sample_rows(spark, medium_data))])
     ids = library_ids(queries.WORD_TOKENIZER, [text for _, text in rows])
