@@ -27,12 +27,12 @@ KINDS = (*PATTERN_KINDS, "random")
 ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]++)"""
 MIN_ASSIGNED_CHARS = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}+"
+MIN_ACCESS_CHARS = 20
 HEXADECIMAL = r"[0-9a-f]{24,}+"
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 KEY_CHAR = r"[A-Za-z0-9+/_=-]"
 MIN_RANDOM_CHARS = 20
-CANDIDATE = rf"(?<!{KEY_CHAR}){KEY_CHAR}{{{MIN_RANDOM_CHARS},}}+"
 
 # State 0 stands for the start of a string and for characters outside the alphabet.
 STATES = len(ALPHABET) + 1
@@ -141,27 +141,36 @@ def labelled_samples(docs: DataFrame, max_samples: int = 20_000) -> DataFrame:
     return phrases.select(F.inline(F.array(sample(identifiers, False), sample(keys, True))))
 
 
-def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = 12.0) -> Column:
+def _run_of(least_chars: int) -> str:
+    return rf"(?<!{KEY_CHAR}){KEY_CHAR}{{{least_chars},}}+"
+
+
+def secret_spans(
+    text: Column, model: RandomnessModel, min_log_ratio: float = 12.0, min_random_chars: int = MIN_RANDOM_CHARS
+) -> Column:
     """The spans of secrets in a text that is not null, by position and then in the order of ``KINDS``.
 
-    A run that lies inside the match of a pattern is not reported again as ``random``.
+    The models weigh every run of at least ``min_random_chars`` key-like characters. A shorter key
+    gives less evidence, and lowering the bound makes them weigh ordinary long words too. A run that
+    lies inside the match of a pattern is not reported again as ``random``.
     """
 
     def long_enough(match: Column) -> Column:
         return F.length(F.regexp_extract(match, ASSIGNMENT, 1)) >= MIN_ASSIGNED_CHARS
 
+    def is_random(run: Column) -> Column:
+        return model.log_ratio(run) >= min_log_ratio
+
     def combine(has_run: Column) -> Column:
         base = F.concat(
             spans.find(text, "assign", ASSIGNMENT, long_enough, text.contains("=") | text.contains(":")),
             spans.find(text, "access", ACCESS_KEY, only_if=has_run),
             spans.find(text, "hex", HEXADECIMAL, only_if=has_run),
         )
-        return spans.add_uncovered(
-            base,
-            spans.find(text, "random", CANDIDATE, lambda run: model.log_ratio(run) >= min_log_ratio, has_run),
-        )
+        return spans.add_uncovered(base, spans.find(text, "random", _run_of(min_random_chars), is_random, has_run))
 
-    found = spans.with_replacement(let(text.rlike(CANDIDATE), combine), lambda _: F.lit(REPLACEMENT))
+    any_run = text.rlike(_run_of(min(min_random_chars, MIN_ACCESS_CHARS)))
+    found = spans.with_replacement(let(any_run, combine), lambda _: F.lit(REPLACEMENT))
     ranked = F.transform(
         found,
         lambda span: F.struct(
@@ -171,12 +180,14 @@ def secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float = 12
     return F.sort_array(ranked)["span"]
 
 
-def scan(docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 12.0) -> DataFrame:
-    """The documents with two more columns: ``spans``, and the ``redacted`` text.
+def scan(
+    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 12.0, min_random_chars: int = MIN_RANDOM_CHARS
+) -> DataFrame:
+    """The documents with two more columns: the ``spans`` of ``secret_spans``, and the ``redacted`` text.
 
-    Input columns of those names are replaced. A null text has no spans and stays null.
+    Input columns of those names are replaced. A null text has no spans and stays null. A text of any
+    length is read whole, repeated rows all stay, and an empty table gives no rows.
     """
-    found = with_computed_once(
-        docs.drop("spans", "redacted"), "spans", secret_spans(whole_text(), model, min_log_ratio)
-    )
+    secrets = secret_spans(whole_text(), model, min_log_ratio, min_random_chars)
+    found = with_computed_once(docs.drop("spans", "redacted"), "spans", secrets)
     return found.withColumn("redacted", spans.redact(F.col("text"), F.col("spans")))

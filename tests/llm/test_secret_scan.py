@@ -1,11 +1,15 @@
 """Patterns against plain regular expressions, and the Markov models against held-out strings."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from postflow.llm import queries, secret_scan
 from tests.llm.support import data_folder, documents, odd_rows, prose, runs_python, sample_rows
@@ -73,3 +77,36 @@ def test_an_untrained_model_leaves_the_patterns(spark):
     assert_same(
         secret_scan.scan(docs, model).select("redacted"), [("a [SECRET] b Zq8Xv3Kp1Lm9Wc4Rt7Yb2N",), (None,)]
     )
+
+
+@pytest.mark.parametrize("min_random_chars", [8, 20, 30])
+def test_random_spans_equal_plain_markov_models(spark, min_random_chars):
+    # Made-up keys and names.
+    rng = random.Random(0)
+
+    def drawn(is_random):
+        key = "".join(rng.choices(secret_scan.ALPHABET, k=rng.randint(6, 40)))
+        return key if is_random else prose(rng, rng.randint(1, 7)).replace(" ", "_")
+
+    samples = [(drawn(is_random), is_random) for is_random in [False, True] * 1000]
+    steps = Counter((label, *step) for text, label in samples for step in pairwise("^" + text))
+    starts = Counter((label, before) for text, label in samples for before in "^" + text[:-1])
+
+    def log_ratio(before, after):
+        ordinary, key = (
+            (steps[label, before, after] + 0.5) / (starts[label, before] + secret_scan.STATES / 2) for label in (0, 1)
+        )
+        return round(math.log((0.97 * key + 0.03 * ordinary) / (0.97 * ordinary + 0.03 * key)), 3)
+
+    # Halfway between two possible sums, so that the order of adding cannot decide.
+    least = 12.0005
+    texts = [" é ".join(drawn(rng.random() < 0.5) for _ in range(8)) for _ in range(100)]
+    expected = [
+        (at, run.start(), run.end())
+        for at, text in enumerate(texts)
+        for run in re.finditer(r"[^ é]+", text)
+        if len(run[0]) >= min_random_chars and sum(log_ratio(*step) for step in pairwise("^" + run[0])) >= least
+    ]
+    model = secret_scan.RandomnessModel.fit(spark.createDataFrame(samples, "text string, is_random boolean"))
+    scanned = secret_scan.scan(documents(spark, list(enumerate(texts))), model, least, min_random_chars)
+    assert_same(scanned.selectExpr("doc_id", "inline(spans)").select("doc_id", "start", "end"), expected)
