@@ -26,17 +26,20 @@ SUBJECT, EVERYDAY, WORDLESS = "subject", "everyday", "wordless"
 _NOT_WORDS = r"\brt @\w+|https?://\S+|@\w+|&\w+;"
 _WORD = r"(\p{L}[\p{L}\p{M}\p{Nd}_]+)"
 _THEME = ["kind", "name"]
+_WEIGHT_STEPS = 1000
 
 
 @dataclass(frozen=True)
 class ThemeOptions:
-    """What makes words associated, and how a subject is found and described."""
+    """What makes words associated, and how a subject is found and described.
+
+    Two words stand near each other if they are at most ``reach`` distinct words apart in a post.
+    """
 
     reach: int = 12
     least_texts: int = 4
     least_lift: float = 2.0
     least_words: int = 3
-    most_rounds: int = 10
     typical_words: int = 8
 
 
@@ -125,6 +128,8 @@ def _associations(posts: DataFrame, options: ThemeOptions) -> DataFrame:
     pairs = near.groupBy(
         F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other")
     ).count()
+    # Read from storage, the profiles can be broadcast, or else the pairs of a common word can be split.
+    profiles = materialize(profiles, "word-profiles")
     pairs = (
         pairs.where(F.col("count") >= options.least_texts)
         .join(profiles, "word")
@@ -149,23 +154,29 @@ def _communities(links: DataFrame, options: ThemeOptions) -> DataFrame:
     """Each ``word`` with its ``subject``, which is named after one of its words.
 
     Words take the label with most weight among their neighbours. A word's own label weighs as much
-    as its strongest link, so that two words do not swap labels for ever.
+    as its strongest link, so that two words do not swap labels for ever. Rounds go on until the labels
+    are those of two rounds before. With symmetric weights that always comes about (Poljak and Sůra,
+    1983), and from then on nothing new can happen.
     """
     loops = (
         links.groupBy("word")
         .agg(F.max("weight").alias("weight"))
         .select("word", F.col("word").alias("other"), "weight")
     )
-    looped = materialize(links.union(loops), "word-links")
-    votes = looped.withColumn("label", F.col("other"))
-    for _ in range(options.most_rounds):
-        current = F.max(F.when(F.col("word") == F.col("other"), F.col("label"))).alias("current")
-        tallies = votes.groupBy("word", "label").agg(F.sum("weight").alias("weight"), current)
+    # Whole numbers add up alike in any order, so a tie is a tie in every round.
+    whole = F.ceil(F.col("weight") * _WEIGHT_STEPS)
+    looped = materialize(links.union(loops).withColumn("weight", whole), "word-links")
+    votes = looped.withColumns({"label": F.col("other"), "before": F.col("other")})
+    while True:
+        own = F.max(F.when(F.col("word") == F.col("other"), F.struct("label", "before"))).alias("own")
+        tallies = votes.groupBy("word", "label").agg(F.sum("weight").alias("weight"), own)
         best = F.min(F.struct(-F.col("weight"), "label"))["label"].alias("label")
-        labels = materialize(tallies.groupBy("word").agg(best, F.max("current").alias("before")), "labels")
-        if labels.where(F.col("label") != F.col("before")).isEmpty():
+        history = [F.max("own")["label"].alias("before"), F.max("own")["before"].alias("two_before")]
+        labels = materialize(tallies.groupBy("word").agg(best, *history), "labels")
+        same = {name: F.bool_and(F.col("label") == F.col(name)) for name in ("before", "two_before")}
+        if any(is_same is not False for is_same in measure(labels, **same)):
             break
-        votes = looped.join(labels.select(F.col("word").alias("other"), "label"), "other")
+        votes = looped.join(labels.select(F.col("word").alias("other"), "label", "before"), "other")
     labels = _merged(labels.select("word", "label"), links)
     large = labels.groupBy("label").count().where(F.col("count") >= options.least_words)
     return materialize(
