@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,17 +28,3 @@ def top_per_group(
     """
     ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("rank_no") <= count)
-
-
-def with_fewer_copies(rows: DataFrame) -> DataFrame:
-    """The rows without most repeats, at no shuffle and no state: each Arrow batch is made distinct.
-
-    A stream's ``dropDuplicates`` has no partial step, so all copies of a row would meet in one task.
-    """
-
-    def distinct(batches):
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.text import fold_name, hashtags
-from postflow.functions.times import slot_number, slot_start
-from postflow.plans.reduce import top_per_group, with_fewer_copies
+from postflow.functions.times import floor_div, slot_number, slot_start
+from postflow.plans.barrier import with_computed_once
+from postflow.plans.reduce import top_per_group
 from postflow.schemas import INT, LONG, STRING, TIMESTAMP, record, require_columns
+from postflow.session import settings
 from postflow.sources.tables import FoldedTable
 from postflow.streaming.run import Run
 from postflow.streaming.sinks import to_table
@@ -20,6 +22,12 @@ RANKED = 5
 SLIDE = timedelta(minutes=15)
 SLIDES_PER_WINDOW = 4
 
+# One bitmap has a bit for each of so many consecutive windows.
+BLOCK_WINDOWS = 64
+
+# Spark warns against counting the output of an aggregate, which may repeat. Here it holds only what is new.
+_CHAINED_AGGREGATES = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 
 def ranking_table(spark: SparkSession, path: str) -> FoldedTable:
     """Where ``track_hashtags`` keeps each window's leading hashtags."""
@@ -32,8 +40,8 @@ def track_hashtags(statuses: DataFrame, table: FoldedTable, run: Run) -> Streami
 
     No status is too late to count. Counts only grow, so a window's new leaders are among its
     old leaders and the hashtags that the batch changed; a batch therefore stores just the best
-    of those it changed, and never reads the table. The state is each window's authors per
-    hashtag, and their counts.
+    of those it changed, and never reads the table. The state is the counts, and one row per hashtag,
+    author and 16 hours with bitmaps of the windows that have counted the author.
     """
     require_columns(statuses, "text", "created_at", "author.screen_name")
     uses = (
@@ -45,15 +53,47 @@ def track_hashtags(statuses: DataFrame, table: FoldedTable, run: Run) -> Streami
             F.explode(hashtags(F.col("text"))).alias("hashtag"),
         )
     )
-    first_slots = F.sequence(F.col("slot") - (SLIDES_PER_WINDOW - 1), F.col("slot"))
     counts = (
-        with_fewer_copies(uses)
-        .select("hashtag", "author", F.explode(first_slots).alias("first_slot"))
-        .dropDuplicates()
+        _first_appearances(uses)
         .groupBy(slot_start(F.col("first_slot"), SLIDE).alias("window_start"), "hashtag")
         .agg(F.count("*").alias("authors"))
     )
-    return to_table(counts, table, run, _leaders, "update")
+    with settings(statuses.sparkSession, _CHAINED_AGGREGATES):
+        return to_table(counts, table, run, _leaders, "update")
+
+
+def _first_appearances(uses: DataFrame) -> DataFrame:
+    """A row of ``hashtag`` and ``first_slot`` whenever an author is new to that hashtag in that window.
+
+    An aggregate does not tell what it held before a batch. So each bitmap is kept with the time of its
+    batch, and the new windows are those that no other batch has set. Tasks combine their own rows first,
+    so a flood of one author's uses does not meet in one place.
+    """
+    first_slot = F.col("slot") - (SLIDES_PER_WINDOW - 1)
+    blocks = F.sequence(floor_div(first_slot, BLOCK_WINDOWS), floor_div(F.col("slot"), BLOCK_WINDOWS))
+    offset = (first_slot - F.col("block") * BLOCK_WINDOWS).cast("int")
+    run_of_bits = F.lit(2**SLIDES_PER_WINDOW - 1).cast("long")
+    windows = F.when(offset >= 0, F.call_function("shiftleft", run_of_bits, offset)).otherwise(
+        F.call_function("shiftright", run_of_bits, -offset)
+    )
+    bitmap = F.struct(F.current_timestamp().alias("batch"), windows.alias("windows"))
+    state = (
+        uses.withColumn("block", F.explode(blocks))
+        .withColumn("bitmap", bitmap)
+        .groupBy("hashtag", "author", "block")
+        .agg(F.collect_set("bitmap").alias("bitmaps"))
+        .withColumn("batch", F.current_timestamp())
+    )
+
+    def union(bitmaps: Column) -> Column:
+        return F.aggregate(bitmaps, F.lit(0).cast("long"), lambda bits, own: bits.bitwiseOR(own["windows"]))
+
+    before = union(F.filter("bitmaps", lambda own: own["batch"] != F.col("batch")))
+    gained = with_computed_once(state, "new", union(F.col("bitmaps")).bitwiseXOR(before))
+    bits = gained.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(BLOCK_WINDOWS - 1))))
+    return bits.where(F.getbit("new", "bit") == 1).select(
+        "hashtag", (F.col("block") * BLOCK_WINDOWS + F.col("bit")).alias("first_slot")
+    )
 
 
 def _leaders(counts: DataFrame) -> DataFrame:
