@@ -1,47 +1,144 @@
-"""Matching many keywords at once."""
+"""Matching many keywords at once: configured routes in one pass, and a table of any size by a join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import math
+import string
+import zlib
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
+from os.path import commonprefix
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.text import has_token
+from postflow.errors import PostflowError
+from postflow.functions.text import fingerprint, has_token, tokens
 from postflow.plans.barrier import with_computed_once
+from postflow.plans.materialize import materialize
 from postflow.schemas import require_columns
 
-# No label is written like this in hexadecimal.
-_NO_MATCH = "-"
+# Routes become part of the plan, which every task receives.
+MOST_ROUTES = 100_000
+
+# A node of the keyword tree tries so many children in turn. More are first told apart by ranges of characters.
+_TRIED_IN_TURN = 9
+_RANGES = 4
+
+_DIGEST_BYTES = 32
 
 
 class KeywordMatcher:
     """Finds the routes whose keyword a text mentions, by the rule of ``matches_keyword``.
 
-    ``label`` is the column of ``routes`` to report: the keyword itself, or its topic. The routes
-    are configuration. They are read once and become one projection, which works on a stream and
-    never shuffles. Its cost per text grows with their number.
+    ``label`` is the column of ``routes`` to report: the keyword itself, or its topic. The keywords are
+    merged into a tree, written as one regular expression, which walks a text once and gives the longest
+    keyword at each place. A hash table then gives the labels of that keyword and of those it begins
+    with. So the cost per text hardly depends on the number of routes. It is all one projection in the
+    JVM, which works on a stream and never shuffles. For more than ``MOST_ROUTES``, use a ``Watchlist``.
     """
 
     def __init__(self, routes: DataFrame, label: str = "keyword"):
         usable = require_columns(routes, "keyword", label).where(~F.col("keyword").contains(" "))
-        self._pairs = sorted({(row[0], row[1]) for row in usable.select(label, "keyword").collect()})
+        pairs = usable.select(label, "keyword").take(MOST_ROUTES + 1)
+        if len(pairs) > MOST_ROUTES:
+            raise PostflowError(f"more than {MOST_ROUTES} keywords are no configuration; use a watchlist")
+        self._labels: dict[str, set[str]] = defaultdict(set)
+        for name, keyword in pairs:
+            self._labels[keyword].add(name)
+        self._labels_of_any_token = sorted(self._labels.pop("", []))
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``labels``: the distinct labels of the routes that match ``text``, in order, maybe none."""
-        require_columns(rows, "text")
-        # Searching bytes is several times faster than searching text.
-        prepared = rows.withColumns(
-            {"_bytes": F.col("text").cast("binary"), "_any": has_token(F.col("text"))}
-        )
-        outcomes = F.expr(
-            f"array({', '.join(_outcome(*pair) for pair in self._pairs)})"
-        ).cast("array<string>")
-        labels = F.transform(
-            F.array_distinct(F.array_remove(outcomes, _NO_MATCH)), lambda own: F.unhex(own).cast("string")
-        )
-        return with_computed_once(prepared, "labels", labels).drop("_bytes", "_any")
+        text, none = require_columns(rows, "text")["text"], F.array().cast("array<string>")
+        labels = F.when(has_token(text), F.lit(self._labels_of_any_token)).otherwise(none)
+        if self._labels:
+            longest = F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(sorted(self._labels))}))"), 1)
+            found = F.transform(longest, lambda keyword: _look_up(_with_prefixes(self._labels), keyword))
+            labels = F.concat(labels, F.coalesce(F.flatten(found), none))
+        return with_computed_once(rows, "labels", F.sort_array(F.array_distinct(labels)))
+
+
+def _longest_of(keywords: Sequence[str]) -> str:
+    """A pattern for the longest of some sorted, distinct keywords. It reads each character once."""
+    shared = commonprefix(keywords)
+    rests = [keyword[len(shared) :] for keyword in keywords]
+    children = [list(child) for _, child in groupby(filter(None, rests), itemgetter(0))]
+    if not children:
+        return _literal(shared)
+    return _literal(shared) + f"(?:{_one_of(children)})" + ("" if rests[0] else "?")
+
+
+def _one_of(children: Sequence[list[str]]) -> str:
+    """Alternatives for groups of keywords by first character. Texts are mostly a-z, so these come first."""
+    if len(children) <= _TRIED_IN_TURN:
+        return "|".join(map(_longest_of, children))
+    usual = [child for child in children if child[0][0] in string.ascii_lowercase]
+    others = [child for child in children if child[0][0] not in string.ascii_lowercase]
+    if usual and others:
+        return f"{_one_of(usual)}|(?=[^a-z])(?:{_one_of(others)})"
+    ranges = batched(children, max(_TRIED_IN_TURN, math.ceil(len(children) / _RANGES)))
+    return "|".join(f"(?=[{_literal(own[0][0][0])}-{_literal(own[-1][0][0])}])(?:{_one_of(own)})" for own in ranges)
+
 
+def _literal(text: str) -> str:
+    return "".join(char if char.isalnum() else rf"\x{{{ord(char):x}}}" for char in text)
 
-def _outcome(label: str, keyword: str) -> str:
-    """One route as SQL. Its texts are written in hexadecimal, so that nothing needs escaping."""
-    test = f"contains(_bytes, X'{keyword.encode().hex()}')" if keyword else "_any"
-    return f"if({test}, '{label.encode().hex()}', '{_NO_MATCH}')"
+
+def _with_prefixes(labels: Mapping[str, set[str]]) -> dict[str, list[str]]:
+    """For each keyword, its own labels and those of the keywords that it begins with."""
+    found, prefixes = {"": []}, [""]
+    for keyword in sorted(labels):
+        while not keyword.startswith(prefixes[-1]):
+            prefixes.pop()
+        found[keyword] = sorted(labels[keyword].union(found[prefixes[-1]]))
+        prefixes.append(keyword)
+    return found
+
+
+def _look_up(table: Mapping[str, list[str]], key: Column) -> Column:
+    """Spark searches a map entry by entry, so the table is cut into as many small maps as it has keys."""
+    buckets: list[dict] = [{} for _ in table]
+    for own, values in table.items():
+        buckets[zlib.crc32(own.encode()) % len(buckets)][own] = values
+    constant = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, array<string>>>")
+    return F.get(constant, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
+
+
+class Watchlist:
+    """Finds the keywords that a text mentions, where the keywords are a table of any size.
+
+    ``keywords`` has one column. Null and empty keywords are left out, and so are those with a space,
+    which never match. The others lie within one token. So each distinct token of the texts is cut into
+    all pieces that are as long as some keyword, and these are joined with the keywords. The work per
+    text does not grow with the table, and only the keywords' distinct lengths reach the driver.
+    """
+
+    def __init__(self, keywords: DataFrame):
+        keyword = F.col("keyword")
+        usable = keywords.toDF("keyword").where((keyword != "") & ~keyword.contains(" "))
+        # As bytes, a piece is cut out of a long token without counting the characters before it.
+        self._pieces = materialize(usable.select(keyword.cast("binary").alias("piece")).distinct(), "watchlist")
+        self._lengths = sorted(row[0] for row in self._pieces.select(F.length("piece")).distinct().collect())
+
+    def hits(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``keyword`` in its ``text``. ``rows`` is a table, and is read three times."""
+        texts = require_columns(rows, "text").withColumn("_text", fingerprint(F.col("text")))
+        used = texts.select("_text", F.explode(tokens(F.col("text")).cast("array<binary>")).alias("token"))
+        # Every piece carries the name of its token through the join, so that must be short.
+        name = F.when(F.length("token") < _DIGEST_BYTES, F.col("token")).otherwise(fingerprint(F.col("token")))
+        used = used.where(F.length("token") >= min(self._lengths, default=0)).withColumn("name", name)
+        room = F.length("token") - F.col("length")
+        pieces = (
+            used.select("name", "token")
+            .distinct()
+            .withColumn("length", F.explode(F.lit(self._lengths).cast("array<int>")))
+            .withColumn("skipped", F.explode(F.when(room >= 0, F.sequence(F.lit(0), room))))
+            .select("name", F.substr("token", F.col("skipped") + 1, "length").alias("piece"))
+        )
+        in_tokens = pieces.join(self._pieces, "piece").distinct()
+        in_texts = used.join(in_tokens, "name").select("_text", F.col("piece").cast("string").alias("keyword"))
+        return texts.drop("keyword").join(in_texts.distinct(), "_text").drop("_text")
