@@ -3,7 +3,9 @@
 The vocabulary is a table of exact counts that grows with the corpus. The weights of ``maxent`` are
 trained by iterative parameter mixing (McDonald, Hall and Mann, 2010): in each round every task
 runs gradient updates over its share of the texts, starting from the common weights, and Spark
-averages the changes. All rounds together make one pass over all texts.
+merges the changes. A row's steps shrink with its updates, so each change is first scaled back to the
+sum of its gradients, and the total takes the step that one task would have given it. The model thus
+learns about as much from many tasks as from one. All rounds together make one pass over all texts.
 
 Words are separated by ASCII white space, with A-Z in lower case, and are told apart by a 64-bit
 hash. Each text ends with an end token.
@@ -22,8 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.batches import bounds_of, combined, flat_bytes, list_array, map_slices, slices, sums, tally
-from postflow.llm.maxent import ENDINGS, OWN_SLOTS, SLOTS, WIDTH, MaxEnt, tokens_of
+from postflow.llm.maxent import ENDINGS, OWN_SLOTS, PRIOR_UPDATES, SLOTS, WIDTH, MaxEnt, tokens_of
 from postflow.plans.materialize import materialize, measure
+from postflow.plans.reduce import top_per_group
 
 # Tasks hold the counts of the words that make up at least one in so many tokens, of which there
 # cannot be more than that many. Rarer words are looked up by a join.
@@ -47,27 +50,37 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens.view(np.int64), "uses": uses})
 
 
-def _slots(vocabulary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens with a slot of their own, and each slot's add-one count. Each ending has an unknown word."""
-    top = vocabulary.orderBy(F.desc("uses"), "token").limit(OWN_SLOTS).collect()
-    others = vocabulary.where(~F.col("token").isin([row.token for row in top]))
-    masses = np.zeros(SLOTS)
-    masses[: len(top)] = [row.uses + 1 for row in top]
-    masses[OWN_SLOTS:] = 1
-    by_ending = others.groupBy(F.pmod("token", F.lit(ENDINGS))).agg(F.sum(F.col("uses") + 1))
-    for ending, mass in by_ending.collect():
-        masses[OWN_SLOTS + ending] += mass
-    return np.array([row.token for row in top], np.int64).view(np.uint64), masses
+def _leaves(vocabulary: DataFrame, word_levels: int) -> dict[str, np.ndarray]:
+    """The tokens with a leaf of their own, and each leaf's add-one count. Each ending has an unknown word."""
+    commonest, per_slot = [F.desc("uses"), F.col("token")], WIDTH**word_levels
+    top = vocabulary.orderBy(*commonest).limit(OWN_SLOTS).toArrow()
+    others = vocabulary.where(~F.col("token").isin(top["token"].to_pylist()))
+    others = others.withColumn("first_leaf", (OWN_SLOTS + F.pmod("token", F.lit(ENDINGS))) * per_slot)
+    ranked = top_per_group(others, ["first_leaf"], commonest, per_slot - 1).toArrow()
+    first_leaves, ranks, uses = (ranked[name].to_numpy() for name in ("first_leaf", "rank_no", "uses"))
+
+    masses = np.zeros(SLOTS * per_slot)
+    masses[OWN_SLOTS * per_slot :: per_slot] = 1
+    for first_leaf, mass in others.groupBy("first_leaf").agg(F.sum(F.col("uses") + 1)).collect():
+        masses[first_leaf] += mass
+    np.subtract.at(masses, first_leaves, uses + 1)
+    own_leaves = np.concatenate([np.arange(len(top)) * per_slot, first_leaves + ranks])
+    masses[own_leaves] = np.concatenate([top["uses"].to_numpy(), uses]) + 1
+    own_tokens = np.concatenate([top["token"].to_numpy(), ranked["token"].to_numpy()]).view(np.uint64)
+    return {"own_tokens": own_tokens, "own_leaves": own_leaves, "masses": masses}
 
 
 def _add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and row, the updates and the sum of the changes weighted by them."""
+    """Per block and row, the updates and the sum of the changes times their scales."""
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         changes = flat_bytes(batch.column("changes"))[0].view(np.float16).reshape(-1, BLOCK_ROWS, WIDTH)
-        updates = flat_bytes(batch.column("updates"))[0].view(np.float32).reshape(-1, BLOCK_ROWS, 1)
-        for block, change, count in zip(batch.column("block").to_pylist(), changes, updates):
-            totals[block] = totals.get(block, 0.0) + np.hstack([count, change * count]).astype(np.float64)
+        updates, scales = (
+            flat_bytes(batch.column(name))[0].view(np.float32).reshape(-1, BLOCK_ROWS, 1)
+            for name in ("updates", "scales")
+        )
+        for block, change, count, scale in zip(batch.column("block").to_pylist(), changes, updates, scales):
+            totals[block] = totals.get(block, 0.0) + np.hstack([count, change * scale]).astype(np.float64)
     for block, total in totals.items():
         yield pa.record_batch(
             {"block": pa.array([block], pa.int32()), "total": [total.astype(np.float32).tobytes()]}
@@ -77,7 +90,7 @@ def _add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _train_round(
     texts: DataFrame, parameters: dict[str, np.ndarray], updates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights after one round, and each row's number of updates in an average task."""
+    """The weights after one round, and each row's number of updates so far."""
     shared = texts.sparkSession.sparkContext.broadcast((parameters, updates))
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,27 +99,29 @@ def _train_round(
         for batch in slices(batches):
             model.learn(*tokens_of(batch.column("text")), after)
         changes = (model.weights - start["weights"]).astype(np.float16).reshape(-1, BLOCK_ROWS * WIDTH)
-        counts = (after - before).reshape(-1, BLOCK_ROWS)
+        counts, scales = np.float32([after - before, after + PRIOR_UPDATES]).reshape(2, -1, BLOCK_ROWS)
         blocks = np.flatnonzero(counts.any(axis=1)).astype(np.int32)
-        packed = [pa.array(map(bytes, rows[blocks]), pa.binary()) for rows in (changes, counts)]
-        yield pa.record_batch([pa.array(blocks), *packed], names=["block", "changes", "updates"])
+        packed = [pa.array(map(bytes, rows[blocks]), pa.binary()) for rows in (changes, counts, scales)]
+        yield pa.record_batch([pa.array(blocks), *packed], names=["block", "changes", "updates", "scales"])
 
-    changes = texts.mapInArrow(descend, "block int, changes binary, updates binary")
+    changes = texts.mapInArrow(descend, "block int, changes binary, updates binary, scales binary")
     summed = changes.repartition("block").mapInArrow(_add_blocks, "block int, total binary").toArrow()
     shared.unpersist()
     totals = np.zeros((len(updates) // BLOCK_ROWS, BLOCK_ROWS, 1 + WIDTH), np.float32)
     received, _ = flat_bytes(summed.column("total").combine_chunks())
     totals[summed.column("block").to_numpy()] = received.view(np.float32).reshape(-1, *totals.shape[1:])
     counts, weighted = np.hsplit(totals.reshape(len(updates), -1), [1])
-    tasks = max(texts.rdd.getNumPartitions(), 1)
-    return parameters["weights"] + weighted / np.maximum(counts, 1), updates + counts.ravel() / tasks
+    updates = updates + counts.ravel()
+    return parameters["weights"] + np.float32(weighted / (updates + PRIOR_UPDATES)[:, None]), updates
 
 
-def train(docs: DataFrame, rounds: int = 2, hash_bits: int = 17) -> LanguageModel:
+def train(docs: DataFrame, rounds: int = 2, hash_bits: int = 17, word_levels: int = 1) -> LanguageModel:
     """Learn from every ``text``; a null one is empty. The weights are ``2 ** hash_bits`` rows of 16.
 
-    The counts are exact. The weights depend a little on how the texts are partitioned. Without
-    any text the model is uniform over the unknown words.
+    Context tells ``128 * 16 ** word_levels`` words apart, the commonest of the corpus and of each
+    ending, at the price of one softmax per level. Of any other word it predicts the ending. The counts
+    are exact, whereas the weights depend on how the texts are partitioned. Repeated rows count each
+    time. Without any text the model is uniform over the unknown words.
     """
     texts = docs.select("text")
     counted = (
@@ -116,10 +131,8 @@ def train(docs: DataFrame, rounds: int = 2, hash_bits: int = 17) -> LanguageMode
     )
     vocabulary = materialize(counted, "lm-vocabulary")
     size = measure(vocabulary, tokens=F.coalesce(F.sum("uses"), F.lit(0)), distinct=F.count("*"))
-    own_tokens, masses = _slots(vocabulary)
-    weights = np.zeros((1 << hash_bits, WIDTH), np.float32)
-    parameters = {"own_tokens": own_tokens, "masses": masses, "weights": weights}
-    updates = np.zeros(1 << hash_bits, np.float32)
+    parameters = {**_leaves(vocabulary, word_levels), "weights": np.zeros((1 << hash_bits, WIDTH), np.float32)}
+    updates = np.zeros(1 << hash_bits)
     for number in range(rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
         weights, updates = _train_round(share, parameters, updates)
@@ -136,7 +149,8 @@ def score(
     """The columns ``keep``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the text, and ``base_score`` that of the add-one
-    unigram model. A null text is empty, and has just its end token. ``common_one_in`` trades
+    unigram model. A null text is empty, and has just its end token. A text of any length is scored
+    whole, repeated rows each get a row, and an empty table gives none. ``common_one_in`` trades
     the size of a broadcast against that of a shuffle, and changes no result.
     """
     is_common = F.col("uses") >= model.n_tokens / common_one_in
@@ -160,7 +174,7 @@ def score(
         tokens, bounds = tokens_of(texts)
         places = held["index"].get_indexer(tokens.view(np.int64))
         rare = list_array(tokens[places < 0].view(np.int64), bounds_of(sums(places < 0, bounds)))
-        factors = sums(held["model"].log_slot_factors(tokens, bounds), bounds) / math.log(10)
+        factors = sums(held["model"].log_leaf_factors(tokens, bounds), bounds) / math.log(10)
         return [np.diff(bounds), sums(held["logs"][places], bounds), factors, rare]
 
     packed = docs.select(F.struct(*[f"`{name}`" for name in keep]).alias("kept"), "text")

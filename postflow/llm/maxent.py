@@ -1,19 +1,21 @@
 """The arithmetic of a hashed maximum-entropy language model, on NumPy arrays.
 
 Every word falls in one of ``WIDTH * WIDTH`` slots: a frequent word has its own, and any other
-shares that of its ending. The slots form ``WIDTH`` classes, and
+shares that of its ending. The slots form ``WIDTH`` classes. Below each ending lie further levels of
+``WIDTH`` branches, whose leaves are the ending's commonest words, and one leaf for all its others:
 
-    P(word | history) = P(class | history) * P(slot | class, history) * P(word | slot)
+    P(word | history) = P(class | history) * P(slot | class, history) * ... * P(word | leaf)
 
-The first two factors are softmaxes over ``WIDTH`` outcomes. Their logits are the outcome's log
+Every factor but the last is a softmax over ``WIDTH`` outcomes. Its logits are the outcome's log
 frequency plus one row of weights per feature of the history, found by hashing the feature
-(Mikolov et al., 2011). The last factor is the word's share of its slot's add-one counts. With all
+(Mikolov et al., 2011). The last factor is the word's share of its leaf's add-one counts. With all
 weights zero, this is the add-one unigram model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,10 +24,14 @@ import pyarrow as pa
 from postflow.llm.words import GOLDEN, LOWER_CASE, Words, mix
 
 WIDTH = 16
-SLOTS = WIDTH * WIDTH
+SLOT_LEVELS = 2
+SLOTS = WIDTH**SLOT_LEVELS
 ENDINGS = 128
 OWN_SLOTS = SLOTS - ENDINGS
 
+# Below the slots each node sees few tokens, so it uses only so many of the coarsest features.
+FEATURES_BELOW_SLOTS = 1
+
 # The token that ends every text, and that stands for the history before its first word.
 END = np.uint64(0)
 
@@ -35,6 +41,15 @@ STEP = 4.0
 PRIOR_UPDATES = 150.0
 
 
+class Softmax(NamedTuple):
+    """For some ``tokens`` of a batch: the ``rows`` of weights used, the ``probabilities`` and the true ``outcomes``."""
+
+    tokens: np.ndarray
+    rows: np.ndarray
+    probabilities: np.ndarray
+    outcomes: np.ndarray
+
+
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts in a row, and where those of each text begin.
 
@@ -55,59 +70,62 @@ def _before(values: np.ndarray, bounds: np.ndarray, distance: int) -> np.ndarray
 
 
 class MaxEnt:
-    """``own_tokens`` have a slot each, ``masses`` are the slots' counts, and ``weights`` is hashed."""
+    """``own_tokens`` have the ``own_leaves``, ``masses`` are all leaves' counts, and ``weights`` is hashed.
 
-    def __init__(self, own_tokens: np.ndarray, masses: np.ndarray, weights: np.ndarray):
-        self.own_tokens = pd.Index(own_tokens)
+    Each slot has equally many leaves, of which the first takes the words that have none of their own.
+    """
+
+    def __init__(self, own_tokens: np.ndarray, own_leaves: np.ndarray, masses: np.ndarray, weights: np.ndarray):
+        self.own_tokens, self.own_leaves = pd.Index(own_tokens), np.append(own_leaves, 0)
         self.weights = weights
         self.shift = np.uint64(64 - (len(weights).bit_length() - 1))
+        self.slot_leaves = len(masses) // SLOTS
         self.log_masses = np.log(np.maximum(masses, 1e-30))
-        by_class = masses.reshape(WIDTH, WIDTH)
-        self.class_bias = np.log(np.maximum(by_class.sum(axis=1) / masses.sum(), 1e-30)).astype(np.float32)
-        self.slot_bias = np.log(
-            np.maximum(by_class / np.maximum(by_class.sum(axis=1, keepdims=True), 1), 1e-30)
-        ).astype(np.float32)
-
-    def slots(self, tokens: np.ndarray) -> np.ndarray:
+        self.biases: list[np.ndarray] = []
+        while len(masses) > 1:
+            siblings = masses.reshape(-1, WIDTH)
+            masses = siblings.sum(axis=1)
+            shares = siblings / np.maximum(masses, 1)[:, None]
+            self.biases.insert(0, np.log(np.maximum(shares, 1e-30)).astype(np.float32))
+
+    def leaves(self, tokens: np.ndarray) -> np.ndarray:
         own = self.own_tokens.get_indexer(tokens)
-        return np.where(own >= 0, own, OWN_SLOTS + (tokens % np.uint64(ENDINGS)).view(np.int64))
+        ending = OWN_SLOTS + (tokens % np.uint64(ENDINGS)).view(np.int64)
+        return np.where(own >= 0, self.own_leaves[own], ending * self.slot_leaves)
 
-    def features(self, tokens: np.ndarray, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per token: the word before, the two before, the slot before, and the slot before that (a skip)."""
+    def features(self, tokens: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Per token: the slot before, the slot before that (a skip), the word before, and the two before."""
         one, two = _before(tokens, bounds, 1), _before(tokens, bounds, 2)
+        slots = leaves // self.slot_leaves
         near, far = (_before(slots, bounds, distance).view(np.uint64) for distance in (1, 2))
-        return mix(
-            np.stack(
-                [one + np.uint64(2 * SLOTS), (one + GOLDEN) * GOLDEN + two, near, far + np.uint64(SLOTS)]
-            )
-        )
-
-    def _softmaxes(
-        self, features: np.ndarray, slots: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the class and then the slot: the rows of weights used, the probabilities, and the outcome."""
-        classes, places = np.divmod(slots, WIDTH)
-        class_rows = (features >> self.shift).view(np.int64)
-        slot_rows = (class_rows + classes + 1) & (len(self.weights) - 1)
-        for rows, bias, outcomes in (
-            (class_rows, self.class_bias, classes), (slot_rows, self.slot_bias.take(classes, axis=0), places)
-        ):
-            logits = self.weights.take(rows[0], axis=0)
-            logits += bias
-            for more in rows[1:]:
-                logits += self.weights.take(more, axis=0)
+        both = (one + GOLDEN) * GOLDEN + two
+        return mix(np.stack([near, far + np.uint64(SLOTS), one + np.uint64(2 * SLOTS), both]))
+
+    def _softmaxes(self, features: np.ndarray, leaves: np.ndarray) -> Iterator[Softmax]:
+        """One for each level, from the classes down, over the tokens that get that far."""
+        hashed, tokens, first_node = (features >> self.shift).view(np.int64), np.arange(len(leaves)), 0
+        for level, biases in enumerate(self.biases):
+            if level == SLOT_LEVELS:
+                tokens = np.flatnonzero(leaves >= OWN_SLOTS * self.slot_leaves)
+                hashed, leaves = hashed[:FEATURES_BELOW_SLOTS, tokens], leaves[tokens]
+            nodes, outcomes = np.divmod(leaves // WIDTH ** (len(self.biases) - 1 - level), WIDTH)
+            rows = (hashed + (first_node + nodes)) & (len(self.weights) - 1)
+            first_node += len(biases)
+            logits = biases.take(nodes, axis=0)
+            for own in rows:
+                logits += self.weights.take(own, axis=0)
             odds = np.exp(np.minimum(logits, 60, out=logits), out=logits)
             odds *= (1 / np.einsum("ij->i", odds))[:, None]
-            yield rows, odds, outcomes
+            yield Softmax(tokens, rows, odds, outcomes)
 
-    def log_slot_factors(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log_leaf_factors(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Per token, ``log P(word | history)`` less the log of the word's add-one count."""
-        slots = self.slots(tokens)
-        features, logs = self.features(tokens, slots, bounds), -self.log_masses[slots]
+        leaves = self.leaves(tokens)
+        features, logs = self.features(tokens, leaves, bounds), -self.log_masses[leaves]
         for first in range(0, len(tokens), BATCH_TOKENS):
             part = slice(first, first + BATCH_TOKENS)
-            for _, probabilities, outcomes in self._softmaxes(features[:, part], slots[part]):
-                logs[part] += np.log(np.maximum(probabilities[np.arange(len(outcomes)), outcomes], 1e-37))
+            for places, _, probabilities, outcomes in self._softmaxes(features[:, part], leaves[part]):
+                logs[first + places] += np.log(np.maximum(probabilities[np.arange(len(places)), outcomes], 1e-37))
         return logs
 
     def learn(self, tokens: np.ndarray, bounds: np.ndarray, updates: np.ndarray) -> None:
@@ -115,18 +133,18 @@ class MaxEnt:
 
         A batch takes its tokens at a stride, so that no single repetitive text fills it.
         """
-        slots = self.slots(tokens)
-        features = self.features(tokens, slots, bounds)
+        leaves = self.leaves(tokens)
+        features = self.features(tokens, leaves, bounds)
         batches = len(tokens) // BATCH_TOKENS + 1
         # Adding pairs of weights as complex numbers halves the scattered writes.
         pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
         for first in range(batches):
             part = slice(first, None, batches)
-            for rows, gradients, outcomes in self._softmaxes(features[:, part], slots[part]):
+            for _, rows, gradients, outcomes in self._softmaxes(features[:, part], leaves[part]):
                 gradients[np.arange(len(outcomes)), outcomes] -= 1
-                np.add.at(updates, rows.ravel(), np.float32(1))
+                np.add.at(updates, rows.ravel(), 1.0)
                 for own in rows:
-                    steps = gradients * (-STEP / (updates[own] + PRIOR_UPDATES))[:, None]
+                    steps = gradients * np.float32(-STEP / (updates[own] + PRIOR_UPDATES))[:, None]
                     np.add.at(
                         pairs,
                         (own[:, None] * len(columns) + columns).ravel(),

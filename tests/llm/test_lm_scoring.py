@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from postflow.llm import lm_scoring, maxent, queries
-from tests.llm.support import data_folder, documents, odd_rows, sample_rows, words_of
+from tests.llm.support import data_folder, documents, odd_rows, prose, sample_rows, words_of
 
 
 def tokens(text):
@@ -53,11 +53,12 @@ def test_word_order_is_learned_and_rare_words_score_alike_through_the_join(spark
     assert tuple(by_join) == pytest.approx(tuple(ordered))
 
 
-def test_the_next_token_has_a_distribution(spark):
+@pytest.mark.parametrize("word_levels", [0, 2])
+def test_the_next_token_has_a_distribution(spark, word_levels):
     words = [f"w{number}" for number in range(400)]
     rng = random.Random(1)
     model = lm_scoring.train(
-        documents(spark, [(at, " ".join(rng.choices(words, k=50))) for at in range(200)])
+        documents(spark, [(at, " ".join(rng.choices(words, k=50))) for at in range(200)]), word_levels=word_levels
     )
     uses = dict(model.vocabulary.collect())
     history, _ = maxent.tokens_of(pa.array(["w1 w2"]))
@@ -65,10 +66,46 @@ def test_the_next_token_has_a_distribution(spark):
     outcomes = np.array([*uses, *range(maxent.ENDINGS, 2 * maxent.ENDINGS)], np.int64)
     texts = np.array([[*history[:2], outcome, maxent.END] for outcome in outcomes.view(np.uint64)], np.uint64)
     bounds = np.arange(len(texts) + 1) * 4
-    logs = maxent.MaxEnt(**model.parameters).log_slot_factors(texts.ravel(), bounds)[2::4]
+    logs = maxent.MaxEnt(**model.parameters).log_leaf_factors(texts.ravel(), bounds)[2::4]
     assert np.exp(logs) @ [uses.get(outcome, 0) + 1 for outcome in outcomes] == pytest.approx(1, abs=1e-4)
 
 
+def test_many_tasks_learn_about_as_much_as_one(spark, medium_data):
+    docs = queries.table(spark, medium_data, "documents")
+
+    def held_out_gain(tasks):
+        model = lm_scoring.train(docs.where("doc_id % 7 != 0").repartition(tasks))
+        scored = lm_scoring.score(docs.where("doc_id % 7 = 0"), model)
+        return scored.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
+
+    assert held_out_gain(32) > 0.9 * held_out_gain(1) > 0.15
+
+
+def test_the_score_is_the_product_of_the_softmaxes_token_by_token(spark):
+    rng = random.Random(0)
+    texts = [prose(rng, 300) for _ in range(40)]
+    model = lm_scoring.train(documents(spark, list(enumerate(texts))), word_levels=1)
+    held, uses = maxent.MaxEnt(**model.parameters), dict(model.vocabulary.collect())
+    masses, weights = model.parameters["masses"].reshape(16, 16, 16), model.parameters["weights"]
+
+    def plain_score(text):
+        own, bounds = maxent.tokens_of(pa.array([text]))
+        leaves, total = held.leaves(own), 0.0
+        for token, leaf, features in zip(own.view(np.int64), leaves, held.features(own, leaves, bounds).T):
+            path, rows = np.unravel_index(leaf, masses.shape), [int(feature) >> 47 for feature in features]
+            levels = [(masses.sum(axis=(1, 2)), 0, rows), (masses[path[0]].sum(axis=1), 1 + path[0], rows)]
+            levels.append((masses[path[:2]], 17 + leaf // 16, rows[:1]))
+            for (counts, node, used), outcome in zip(levels, path):
+                odds = counts * np.exp(sum(weights[(row + node) % len(weights)] for row in used))
+                total += math.log10(odds[outcome] / odds.sum())
+            total += math.log10((uses.get(token, 0) + 1) / masses[path])
+        return total
+
+    probes = ["", texts[0], prose(rng, 200), prose(rng, 20, "fi")]
+    scored = sorted(lm_scoring.score(documents(spark, list(enumerate(probes))), model).collect())
+    assert [row.score for row in scored] == pytest.approx(list(map(plain_score, probes)), rel=1e-5)
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     model = lm_scoring.train(documents(spark, []))
     assert lm_scoring.score(documents(spark, []), model).collect() == []
