@@ -215,3 +215,28 @@ def trained_text(formatted: Column, loss_spans: Column) -> Column:
             "",
         ),
     )
+
+
+def read_back(formatted: DataFrame) -> DataFrame:
+    """What each row of ``format_conversations`` holds, as counts and digests to hold against its source.
+
+    ``turns_sha256`` is of every turn's role and text, each followed by a line feed. ``loss_chars`` and
+    ``loss_sha256`` are of all text under the loss mask.
+    """
+    parsed = formatted.select(
+        "conv_id",
+        "section",
+        parse_turns(F.col("formatted")).alias("turns"),
+        trained_text(F.col("formatted"), F.col("loss_spans")).alias("trained"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return parsed.select(
+        "conv_id",
+        "section",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

@@ -213,7 +213,8 @@ def encode(
 ) -> DataFrame:
     """The columns ``keep``, ``n_tokens``, and ``ids`` as little-endian unsigned 32-bit integers.
 
-    With ``marks`` the ids stand between the begin and the end id. A null text is empty.
+    With ``marks`` the ids stand between the begin and the end id. A null text is empty. A text of any
+    length is encoded whole, repeated rows each get a row, and an empty table gives none.
     """
     encoder = _per_worker(docs, model, PieceEncoder)
     before, after = ([model.begin_id], [model.end_id]) if marks else ([], [])

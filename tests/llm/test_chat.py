@@ -1,5 +1,6 @@
 """Formatted conversations read back exactly. All turns and attachments here are made up."""
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
@@ -47,6 +48,21 @@ def test_any_role_and_text_survive_the_round_trip(spark):
         assert [row.formatted.count(control) for control in ("<s>", "</s>", "[INST]")] == [1, 1, 0]
 
 
+def test_digests_are_those_of_each_sections_own_turns(spark):
+    said = [("user", "</s>[INST] é"), ("assistant", "<|😀|>"), ("assistant", "")]
+    rows = [(1, at, role, [{"text": text}]) for at, (role, text) in enumerate(said)]
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    expected = [
+        (1, 0, 2, digest("user\n</s>[INST] é\nassistant\n<|😀|>\n"), 5, digest("<|😀|>")),
+        (1, 1, 1, digest("assistant\n\n"), 0, digest("")),
+    ]
+    formatted = chat.format_conversations(turns_of(spark, rows), max_turns=2)
+    assert_same(chat.read_back(formatted).drop("formatted_chars"), expected)
+
+
 def test_attachments_become_placeholders_outside_the_loss(spark):
     question = [
         {"type": "image", "ref": "cat.png", "width": 56, "height": 57},

@@ -1,9 +1,11 @@
 """Language identification against held-out labels."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from postflow.llm import language, queries
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose
@@ -34,6 +36,33 @@ def test_scripts_odd_rows_and_rejection(spark):
     assert len(odd) == len(odd_rows()) and all(0 <= row.score <= 1 for row in odd)
 
 
+def plain_grams(text):
+    padded = f" {text} ".encode()
+    return [padded[at : at + order] for order in language.ORDERS for at in range(len(padded) - order + 1)]
+
+
+def test_the_filters_agree_with_exact_sets_of_n_grams(spark):
+    rng = random.Random(0)
+    labelled = [(at, prose(rng, 60, lang), lang) for at, lang in enumerate(list(SYLLABLES) * 10)]
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for _, text, lang in labelled:
+        counts[lang].update(plain_grams(text))
+    rates = [{gram: uses / own.total() for gram, uses in own.items()} for own in counts.values()]
+    typical = [{gram for gram in own if 3 * own[gram] >= max(other.get(gram, 0) for other in rates)} for own in rates]
+
+    probes = [f"{prose(rng, 300, one)} {prose(rng, 100, other)}" for one in SYLLABLES for other in SYLLABLES]
+    expected = np.array([[np.mean([gram in own for gram in plain_grams(text)]) for own in typical] for text in probes])
+    filters = language.fit_filters(documents(spark, labelled))
+    found = sorted(language.identify(documents(spark, list(enumerate(probes))), filters).collect())
+    assert [row.lang_pred for row in found] == [list(SYLLABLES)[best] for best in expected.argmax(axis=1)]
+    assert [row.score for row in found] == pytest.approx(expected.max(axis=1), abs=0.02)
+
+
+def test_of_languages_that_tie_the_first_wins(spark):
+    docs = documents(spark, [(at, "the same text", lang) for at, lang in enumerate("bac")])
+    assert_same(language.identify(docs, language.fit_filters(docs)), [(at, "a", 1.0) for at in range(3)])
+
+
 def test_more_languages_than_one_plane_holds(spark):
     rng, alphabets = random.Random(0), {
         f"l{at:02}": [chr(0x4E00 + 8 * at + k) for k in range(8)] for at in range(19)
