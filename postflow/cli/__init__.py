@@ -11,14 +11,17 @@ import signal
 import sys
 import threading
 from collections.abc import Sequence
+from contextlib import ExitStack
+from datetime import timedelta
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.cli import publish, read, report, track, upkeep
 from postflow.errors import PostflowError
 from postflow.session import build_session
-from postflow.streaming.run import await_all
+from postflow.streaming.run import keep_renewing
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -35,21 +38,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        started = args.command(build_session(), args)
+        _run(build_session(), args)
     except (PostflowError, AnalysisException) as error:
         print(f"postflow: {error}", file=sys.stderr)
         return 1
-    if started:
-        _await_or_signal([started] if isinstance(started, StreamingQuery) else started)
     return 0
 
 
-def _await_or_signal(queries: Sequence[StreamingQuery]) -> None:
-    stop = threading.Event()
-    signals = (signal.SIGINT, signal.SIGTERM)
-    before = [signal.signal(number, lambda *_: stop.set()) for number in signals]
-    try:
-        await_all(*queries, stop=stop)
-    finally:
-        for number, handler in zip(signals, before):
-            signal.signal(number, handler)
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    stop, minutes = threading.Event(), getattr(args, "renew_minutes", None)
+    with ExitStack() as handlers:
+
+        def start() -> Sequence[StreamingQuery]:
+            """A signal ends the process at once, unless there is a batch to finish."""
+            handlers.close()
+            started = args.command(spark, args) or []
+            for number in (signal.SIGINT, signal.SIGTERM):
+                handlers.callback(signal.signal, number, signal.signal(number, lambda *_: stop.set()))
+            return [started] if isinstance(started, StreamingQuery) else started
+
+        keep_renewing(start, minutes and timedelta(minutes=minutes), stop)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from postflow.errors import PostflowError, UnknownReadMode
 from postflow.operators.feed import STATUS_LINE, classify_lines
-from postflow.schemas import BATCH_INTERVAL, STATUS
+from postflow.schemas import BATCH_INTERVAL, FEED_LINE, STATUS
 from postflow.sources.feed import stream_feed
-from postflow.sources.parquet import stream_parquet
+from postflow.sources.parquet import BatchLimit, stream_parquet
 from postflow.sources.storage import Location
-from postflow.sources.topics import open_stored, stream_messages
-from postflow.streaming.run import EXCLUSIVE, READ_MODES, Run, read_mode
+from postflow.sources.topics import TopicStore, open_stored, stream_messages
+from postflow.streaming.run import EXCLUSIVE, READ_MODES, RENEWAL, Run, read_mode
 from postflow.streaming.subscribers import Subscription
 
 Option = tuple[str, dict]
@@ -81,6 +82,13 @@ def positive(text: str) -> int:
     return int(text)
 
 
+def byte_count(text: str) -> int:
+    """A positive size such as 500, 64k, 128m or 2g."""
+    if not (size := re.fullmatch(r"(\d+)([kmgt]?)", text.lower())):
+        raise argparse.ArgumentTypeError("must be a number of bytes, with k, m, g or t if you like")
+    return positive(size[1]) * 1024 ** " kmgt".index(size[2] or " ")
+
+
 def mode(text: str) -> str:
     try:
         return read_mode(text)
@@ -105,7 +113,18 @@ CADENCE = (
     ),
     optional("--until-drained", "stop once all that has landed is done", action="store_true"),
     optional("--interval", "seconds between batches", type=positive, default=BATCH_INTERVAL.seconds),
-    optional("--files-per-batch", "most source files to take in one batch", type=positive),
+    optional(
+        "--bytes-per-batch",
+        "most bytes of a backlog to take in one batch; by default one input split for every core",
+        type=byte_count,
+    ),
+    optional("--files-per-batch", "most source files to take in one batch, in place of bytes", type=positive),
+    optional(
+        "--renew-minutes",
+        "restart the job this often, to list fewer folders and to reread its configuration",
+        type=positive,
+        default=RENEWAL // timedelta(minutes=1),
+    ),
     optional("--tasks", "most tasks, and so files per topic, in one batch", type=positive),
 )
 STREAMING = (*CADENCE, optional("--mode", f"one of {', '.join(READ_MODES)}", type=mode, default=EXCLUSIVE))
@@ -127,24 +146,38 @@ def subscription_run(spark: SparkSession, args: argparse.Namespace, subscription
     Plain Parquet files keep no subscriptions, so progress on them stays in the destination.
     """
     is_plain = Location(spark, args.source).exists() and open_stored(spark, args.source) is None
-    default = f"{args.destination}/_progress" if is_plain else f"{args.source}/_subscriptions"
+    default = f"{args.destination}/_progress" if is_plain else TopicStore(spark, args.source).subscriptions
     return subscription.run(args.progress or default, args.until_drained, timedelta(seconds=args.interval))
 
 
+def batch_limit(spark: SparkSession, args: argparse.Namespace) -> BatchLimit:
+    """How much one batch may take, so that a job that was down for days catches up in steps."""
+    if args.files_per_batch:
+        return BatchLimit(files=args.files_per_batch)
+    return BatchLimit(bytes=args.bytes_per_batch) if args.bytes_per_batch else BatchLimit.one_wave(spark)
+
+
+def line_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The source's feed lines, classified: landed text files, or a Parquet table of lines."""
+    limit = batch_limit(spark, args)
+    if args.raw_feed:
+        return classify_lines(_with_tasks(stream_feed(spark, args.source, limit), args))
+    return classify_lines(_with_tasks(stream_parquet(spark, args.source, FEED_LINE, limit), args))
+
+
 def status_stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """The source's statuses. Those of a raw feed count as received when their file landed."""
     if args.raw_feed:
-        lines = _with_tasks(stream_feed(spark, args.source, args.files_per_batch), args)
         is_status = F.col("kind") == STATUS_LINE
-        return classify_lines(lines).withColumn("received_at", F.when(is_status, F.col("landed_at")))
-    return _with_tasks(stream_parquet(spark, args.source, STATUS, args.files_per_batch), args)
+        return line_stream(spark, args).withColumn("received_at", F.when(is_status, F.col("landed_at")))
+    return _with_tasks(stream_parquet(spark, args.source, STATUS, batch_limit(spark, args)), args)
 
 
 def message_stream(spark: SparkSession, args: argparse.Namespace, run: Run) -> DataFrame:
     """The source's messages for ``run``. A continuous reader may be started ahead of its publisher."""
     if args.until_drained and not Location(spark, args.source).exists():
         raise PostflowError(f"there is nothing to drain at {args.source}")
-    return _with_tasks(stream_messages(spark, args.source, args.files_per_batch, run.progress), args)
+    return _with_tasks(stream_messages(spark, args.source, batch_limit(spark, args), run.progress), args)
 
 
 def _with_tasks(stream: DataFrame, args: argparse.Namespace) -> DataFrame:

@@ -19,17 +19,17 @@ from postflow.cli.options import (
     TOPIC,
     command,
     instant,
+    line_stream,
     optional,
     required,
     run_of,
     status_stream,
 )
 from postflow.operators import publishing
-from postflow.operators.feed import classify_lines
-from postflow.operators.keywords import KeywordMatcher
-from postflow.schemas import CONTENT_TOPIC, FEED_LINE, INFO_TOPIC, ROUTE, STATUS
+from postflow.operators.keywords import KeywordMatcher, Watchlist
+from postflow.schemas import CONTENT_TOPIC, INFO_TOPIC, ROUTE, STATUS
 from postflow.sources.feed import read_feed
-from postflow.sources.parquet import read_parquet, stream_parquet
+from postflow.sources.parquet import read_parquet
 from postflow.sources.topics import TopicStore, read_messages
 from postflow.streaming import publishers
 
@@ -65,8 +65,9 @@ def publish_records(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 @command(
-    required("--source", "Parquet file or folder of feed lines"),
+    required("--source", "Parquet table of feed lines, or with --raw-feed a folder of landed files"),
     STORE,
+    RAW_FEED,
     *STREAMING,
     optional("--content-topic", "topic for id, text, author and date", default=CONTENT_TOPIC),
     optional("--info-topic", "topic for id, counts, language and country", default=INFO_TOPIC),
@@ -74,11 +75,8 @@ def publish_records(spark: SparkSession, args: Namespace) -> StreamingQuery:
 )
 def publish_changes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish the records of matching posts, and a deletion mark for every delete notice."""
-    lines = classify_lines(stream_parquet(spark, args.source, FEED_LINE, args.files_per_batch))
     store, topics = TopicStore(spark, args.destination), (args.content_topic, args.info_topic)
-    return publishers.publish_changes(
-        lines.coalesce(args.tasks) if args.tasks else lines, store, *topics, args.keyword, run_of(args)
-    )
+    return publishers.publish_changes(line_stream(spark, args), store, *topics, args.keyword, run_of(args))
 
 
 @command(*_PUBLISHER, ROUTES)
@@ -89,6 +87,19 @@ def publish_routes(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return publishers.publish_routes(status_stream(spark, args), store, topics, run_of(args))
 
 
+@command(
+    *_PUBLISHER,
+    TOPIC,
+    required("--keywords", "Parquet table of any size that holds the keywords"),
+    optional("--column", "its column of keywords", default="keyword"),
+)
+def publish_watchlist(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish each post under every keyword of a table that it mentions."""
+    watchlist = Watchlist(spark.read.parquet(args.keywords).select(args.column))
+    statuses, store = status_stream(spark, args), TopicStore(spark, args.destination)
+    return publishers.publish_watchlist(statuses, store, args.topic, watchlist, run_of(args))
+
+
 @command(*_PUBLISHER, TOPIC, KEYWORD, STATE_PARTITIONS)
 def publish_once(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish each matching post once, however often the feed delivers it."""
@@ -106,8 +117,8 @@ def publish_fresh(spark: SparkSession, args: Namespace) -> StreamingQuery:
 @command(STATUS_SOURCE, STORE, TOPIC, KEYWORD, _NAME)
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Append the matching stored posts to a text topic, all at once."""
-    texts = publishing.matching_texts(read_parquet(spark, args.source, STATUS), args.topic, args.keyword)
-    _publish_named(spark, args, texts)
+    statuses = read_parquet(spark, args.source, STATUS)
+    _publish_named(spark, args, publishing.backfilled_texts(statuses, args.topic, args.keyword))
 
 
 @command(
@@ -143,6 +154,7 @@ COMMANDS = (
     publish_records,
     publish_changes,
     publish_routes,
+    publish_watchlist,
     publish_once,
     publish_fresh,
     backfill,

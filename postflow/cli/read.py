@@ -56,6 +56,13 @@ def export_ordered(spark: SparkSession, args: Namespace) -> None:
     print(f"exported to {upkeep.export_ordered(read_messages(spark, args.source), args.topic, files)}")
 
 
+@command(_EXPORT)
+def export_files(spark: SparkSession, args: Namespace) -> None:
+    """List the files of the current export, for tools that do not read Spark's manifest."""
+    for file in LineFiles(spark, args.destination).files():
+        print(file)
+
+
 @command(
     MESSAGE_SOURCE, TOPIC, required("--schema", "content, info, or any schema as DDL"), TABLE, *STREAMING
 )
@@ -97,4 +104,4 @@ def validate(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return subscribers.validate_records(message_stream(spark, args, run), store, run)
 
 
-COMMANDS = (export, export_ordered, receive, subscribe, refilter, validate)
+COMMANDS = (export, export_ordered, export_files, receive, subscribe, refilter, validate)

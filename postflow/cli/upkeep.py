@@ -25,7 +25,7 @@ from postflow.cli.options import (
 )
 from postflow.errors import PostflowError
 from postflow.functions.times import HOUR
-from postflow.operators import feed, post_archive, repair, upkeep
+from postflow.operators import dead_letters, feed, post_archive, repair, upkeep
 from postflow.schemas import ARCHIVED_POST, FEED_LINE, STATUS, SUBSCRIPTION, record, require_columns
 from postflow.sources.archive import MessageArchive
 from postflow.sources.feed import read_feed
@@ -33,7 +33,7 @@ from postflow.sources.lines import LineFiles
 from postflow.sources.parquet import read_parquet
 from postflow.sources.tables import Table
 from postflow.sources.topics import TopicStore, open_stored, read_messages
-from postflow.streaming import post_updates, subscribers
+from postflow.streaming import migration, post_updates, subscribers
 
 _MESSAGE_ARCHIVE = required("--archive", "topic store, or folder that the archive command fills")
 _POST_ARCHIVE = required("--archive", "folder of the post archive")
@@ -58,6 +58,21 @@ def archive(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return subscribers.archive_messages(message_stream(spark, args, run), table, run)
 
 
+@command(MESSAGE_SOURCE, SUBSCRIPTIONS, STORE)
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy all topics to a new store, where every subscription then goes on from its place."""
+    subscriptions = read_parquet(spark, args.subscriptions, SUBSCRIPTION)
+    store = TopicStore(spark, args.destination)
+    for reader in migration.migrate(read_messages(spark, args.source), subscriptions, store):
+        print(f"{reader.name} has moved")
+
+
+@command(required("--store", "topic store that the validate command fills"))
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Mend the dead letters whose data is intact, and publish them to <topic>_retry."""
+    dead_letters.redrive(TopicStore(spark, args.store)).groupBy("topic", "outcome").count().show()
+
+
 def _stored(spark: SparkSession, path: str) -> upkeep.Stored:
     if (stored := open_stored(spark, path)) is None:
         raise PostflowError(f"{path} is neither a topic store nor a message archive")
@@ -118,7 +133,7 @@ def repair_pairs(spark: SparkSession, args: Namespace) -> None:
 @command(
     required("--source", "folder of raw feed files"),
     _POST_ARCHIVE,
-    optional("--compact", "also write the table anew without the removed rows", action="store_true"),
+    optional("--compact", "also write their parts anew without the removed rows", action="store_true"),
 )
 def delete_posts(spark: SparkSession, args: Namespace) -> None:
     """Remove the posts that the feed's delete notices name from the post archive."""
@@ -140,6 +155,8 @@ COMMANDS = (
     ingest,
     split_tables,
     archive,
+    migrate,
+    redrive,
     compact,
     expire,
     rewrite_by_day,

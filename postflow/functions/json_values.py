@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
@@ -88,9 +89,11 @@ def as_timestamp(sent: Column, data_type: T.DataType, iso_times: bool) -> Column
     return instant if isinstance(data_type, T.TimestampType) else times.as_wall_clock(instant)
 
 
-def read_members(value: Column, schema: T.StructType, iso_times: bool) -> Typed:
-    """The members of a variant object as a struct. An offending field is null in it."""
-    return as_struct(schema.names, [_read(member(value, f.name), f.dataType, iso_times) for f in schema])
+def read_members(
+    value: Column, schema: T.StructType, iso_times: bool, find: Callable[[Column, str], Column] = member
+) -> Typed:
+    """What ``find`` gives of a variant object for each field, as a struct. An offending field is null in it."""
+    return as_struct(schema.names, [_read(find(value, f.name), f.dataType, iso_times) for f in schema])
 
 
 def _read(value: Column, data_type: T.DataType, iso_times: bool) -> Typed:

@@ -6,20 +6,50 @@ Building messages is kept apart from storing them, so the rows can go to any sin
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflow.functions.json_records import read_record, record_json, with_parsed
+from postflow.functions.ordering import order_key
 from postflow.functions.text import payload_text, text_payload
-from postflow.schemas import PROPERTIES, require_columns
+from postflow.schemas import PROPERTIES, TOPIC_ORDER, require_columns
 
 OK = "ok"
 EMPTY = "empty"
 CORRUPT = "corrupt"
 
 
+@dataclass(frozen=True)
+class Order:
+    """Where a row's messages stand in their topics, whatever the files, tasks and retries.
+
+    ``time`` is their publish time, by default the time of storing. The values in ``key`` order the
+    messages of one time, and can be any that ``order_key`` takes. Rows that tie in both have no set order.
+    """
+
+    time: Column | str | None = None
+    key: Sequence[Column | str] = ()
+
+    def at_time_of_storing(self) -> Order:
+        """The same order among the messages of one publication, which follow all that the topic holds."""
+        return self if self.time is None else Order(key=(self.time, *self.key))
+
+    def columns(self, rows: DataFrame) -> list[Column]:
+        time = F.col(self.time) if isinstance(self.time, str) else self.time
+        parts = {"publish_time": time, "order_key": order_key(rows, self.key) if self.key else None}
+        return [value.alias(name) for name, value in parts.items() if value is not None]
+
+
+UNORDERED = Order()
+
+# For messages that are made from other messages: at their originals' times, or as a new publication.
+IN_TOPIC_ORDER = Order(TOPIC_ORDER[0], TOPIC_ORDER[1:])
+RESENT_IN_TOPIC_ORDER = IN_TOPIC_ORDER.at_time_of_storing()
+
+
 def message(
     topic: str | Column, payload: Column, key: Column | None = None, props: Column | None = None
 ) -> Column:
@@ -45,21 +75,28 @@ def with_properties(props: Column, **values: Column) -> Column:
     return F.map_concat(others, properties(**values))
 
 
-def send(rows: DataFrame, *messages: Column, order: Sequence[Column] = ()) -> DataFrame:
-    """The given messages for each row, from one reading of the rows and without a shuffle.
-
-    ``order`` gives their ``publish_time`` and ``sequence_no``. Without it, they get the time of storing.
-    """
+def send(rows: DataFrame, *messages: Column, order: Order = UNORDERED) -> DataFrame:
+    """The given messages for each row, from one reading of the rows and without a shuffle."""
     if len(messages) == 1:
-        return rows.withColumn("message", messages[0]).select("message.*", *order)
-    return rows.select(F.inline(F.array(*messages)), *order)
+        return rows.withColumn("message", messages[0]).select("message.*", *order.columns(rows))
+    return send_each(rows, F.array(*messages), order)
+
+
+def send_each(rows: DataFrame, messages: Column, order: Order = UNORDERED) -> DataFrame:
+    """The same for an array of messages, which may differ from row to row or be null."""
+    return rows.select(F.inline(messages), *order.columns(rows))
 
 
 def text_messages(
-    rows: DataFrame, topic: str, text: Column, key: Column | None = None, props: Column | None = None
+    rows: DataFrame,
+    topic: str,
+    text: Column,
+    key: Column | None = None,
+    props: Column | None = None,
+    order: Order = UNORDERED,
 ) -> DataFrame:
     """One message per non-null ``text``, whose payload is exactly its UTF-8 bytes."""
-    return send(rows.where(text.isNotNull()), message(topic, text, key, props))
+    return send(rows.where(text.isNotNull()), message(topic, text, key, props), order=order)
 
 
 def record_messages(
@@ -68,11 +105,15 @@ def record_messages(
     schema: StructType,
     key: Column | None = None,
     props: Column | None = None,
+    order: Order = UNORDERED,
 ) -> DataFrame:
-    """One JSON message per row, holding the columns that ``schema`` names."""
+    """One JSON message per row, holding the columns that ``schema`` names.
+
+    Where a ``key`` can repeat within one publication, ``order`` decides which message is its last.
+    """
     require_columns(rows, *schema.names)
     record = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
-    return send(rows, message(topic, record_json(record, schema), key, props))
+    return send(rows, message(topic, record_json(record, schema), key, props), order=order)
 
 
 def decode_records(messages: DataFrame, schema: StructType) -> DataFrame:

@@ -19,21 +19,22 @@ from postflow.schemas import (
     LONG,
     extended,
 )
+from postflow.sources.id_ranges import PART_ROWS, IdRangeTable
 from postflow.sources.parquet import write_parquet
 from postflow.sources.storage import Location
-from postflow.sources.tables import CHANGE, DELETED, KeyedTable
+from postflow.sources.tables import CHANGE, DELETED
 
 INSERTED = "inserted"
 UPDATED = "updated"
 
 
-def post_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table with one row per post, holding both of its records."""
-    return KeyedTable(spark, path, ARCHIVED_POST, ["id"])
+def post_table(spark: SparkSession, path: str, part_rows: int = PART_ROWS) -> IdRangeTable:
+    """A table with one row per post, holding both of its records. Ids grow with time, so news touch few parts."""
+    return IdRangeTable(spark, path, ARCHIVED_POST, part_rows)
 
 
 def merge_records(
-    archive: KeyedTable,
+    archive: IdRangeTable,
     messages: DataFrame,
     content_topic: str = CONTENT_TOPIC,
     info_topic: str = INFO_TOPIC,
@@ -44,12 +45,12 @@ def merge_records(
     ``updated_at``, so a stale message never overwrites newer data and a rerun changes
     nothing. Only the changed rows are written, marked ``inserted`` or ``updated``.
 
-    The archive is first narrowed to the posts in question. If they are few enough to be
-    broadcast, it is scanned but never shuffled.
+    Only the parts of the archive that hold the posts in question are read. If these posts are few
+    enough to be broadcast, no part is shuffled.
     """
     version = archive.version()
     sent = materialize(current_posts(messages, content_topic, info_topic), "sent-posts")
-    stored = archive.read(version).join(sent.select("id"), "id", "left_semi")
+    stored = archive.lookup(sent, version)
     stored_at = F.col("stored.updated_at")
 
     def applied(time_name: str) -> Column:
@@ -72,7 +73,7 @@ def merge_records(
     return archive.commit(changes.where(F.col("updated_at").isNotNull()), version)
 
 
-def honour_delete_notices(archive: KeyedTable, lines: DataFrame) -> int:
+def honour_delete_notices(archive: IdRangeTable, lines: DataFrame) -> int:
     """Remove the posts that the feed's delete notices name, and return the step that did it.
 
     The posts vanish for readers at once. Their bytes leave the table's current files with its
@@ -80,7 +81,7 @@ def honour_delete_notices(archive: KeyedTable, lines: DataFrame) -> int:
     """
     version = archive.version()
     deleted = materialize(deleted_ids(lines), "deleted-ids")
-    named = archive.read(version).select("id").join(deleted, "id", "left_semi")
+    named = archive.lookup(deleted, version).select("id")
     blanks = {f.name: F.lit(None).cast(f.dataType) for f in ARCHIVED_POST if f.name != "id"}
     return archive.commit(named.withColumns({**blanks, CHANGE: F.lit(DELETED)}), version)
 

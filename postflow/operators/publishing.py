@@ -12,8 +12,18 @@ from postflow.functions.json_records import record_json
 from postflow.functions.text import matches_keyword, one_line
 from postflow.functions.times import micros, micros_between
 from postflow.operators import feed, posts
-from postflow.operators.keywords import KeywordMatcher
-from postflow.operators.messages import message, properties, send, with_properties
+from postflow.operators.keywords import KeywordMatcher, Watchlist
+from postflow.operators.messages import (
+    IN_TOPIC_ORDER,
+    RESENT_IN_TOPIC_ORDER,
+    UNORDERED,
+    Order,
+    message,
+    properties,
+    send,
+    send_each,
+    with_properties,
+)
 from postflow.operators.records import valid_content
 from postflow.plans.materialize import materialize
 from postflow.plans.reduce import last_per_key
@@ -25,6 +35,7 @@ from postflow.schemas import (
     TOPIC_ORDER,
     require_columns,
 )
+from postflow.sources.feed import FEED_POSITION
 from postflow.sources.topics import of_topics
 
 QUARANTINE_TOPIC = "feed_quarantine"
@@ -32,14 +43,19 @@ REPLAY_SUFFIX = "_replay"
 LATE_AFTER = timedelta(minutes=10)
 
 
-def feed_order(statuses: DataFrame) -> list[Column]:
-    """The place of each delivery in the feed, as far as the rows tell it, for ``send``.
+def feed_order(statuses: DataFrame) -> Order:
+    """The place of each delivery in the feed, as far as the rows tell it.
 
-    A parsed feed is ordered by ``received_at`` and ``id``, and a raw one by ``landed_at`` and
-    ``line_id``. Topic order then follows the feed, whatever its files, tasks and batches.
+    A parsed feed is ordered by ``received_at`` and ``id``. A raw one is ordered by ``landed_at``, and
+    then by ``line_id`` if it is stored, or by ``FEED_POSITION`` if it comes from files. Topic order
+    then follows the feed, whatever its files, tasks and batches.
     """
-    names = ("landed_at", "line_id") if "raw_line" in statuses.columns else ("received_at", "id")
-    return [F.col(name).alias(part) for name, part in zip(names, TOPIC_ORDER) if name in statuses.columns]
+    present = statuses.columns
+    if "raw_line" in present:
+        time, key = "landed_at", ["line_id"] if "line_id" in present else FEED_POSITION
+    else:
+        time, key = "received_at", ["id"]
+    return Order(time if time in present else None, [name for name in key if name in present])
 
 
 def matching_texts(
@@ -47,7 +63,7 @@ def matching_texts(
     topic: str,
     keyword: str,
     quarantine_topic: str | None = None,
-    order: Sequence[Column] = (),
+    order: Order = UNORDERED,
 ) -> DataFrame:
     """One unkeyed message with the one-line text of each status that mentions ``keyword``.
 
@@ -58,6 +74,11 @@ def matching_texts(
     return _send_matching(statuses, keyword, [text], quarantine_topic, order)
 
 
+def backfilled_texts(statuses: DataFrame, topic: str, keyword: str) -> DataFrame:
+    """``matching_texts`` of stored statuses, in feed order but after all that the topic already holds."""
+    return matching_texts(statuses, topic, keyword, order=feed_order(statuses).at_time_of_storing())
+
+
 def matching_records(
     statuses: DataFrame,
     content_topic: str,
@@ -86,7 +107,7 @@ def feed_changes(
         (F.col("kind") == feed.BAD, [_bad_line(quarantine_topic)]),
     ]
     outgoing = F.concat(*[F.when(test, F.array(*messages)).otherwise(F.array()) for test, messages in cases])
-    return lines.select(F.inline(outgoing), *feed_order(lines))
+    return send_each(lines, outgoing, feed_order(lines))
 
 
 def _record_pair(statuses: DataFrame, content_topic: str, info_topic: str) -> list[Column]:
@@ -106,7 +127,7 @@ def _send_matching(
     keyword: str,
     messages: list[Column],
     quarantine_topic: str | None,
-    order: Sequence[Column],
+    order: Order,
 ) -> DataFrame:
     if quarantine_topic is None:
         return send(posts.keep_matching(statuses, keyword), *messages, order=order)
@@ -114,7 +135,7 @@ def _send_matching(
     outgoing = F.when(F.col("kind") == feed.BAD, F.array(_bad_line(quarantine_topic))).when(
         matches_keyword(F.col("text"), keyword), F.array(*messages)
     )
-    return statuses.select(F.inline(outgoing), *order)
+    return send_each(statuses, outgoing, order)
 
 
 def tagged_texts(statuses: DataFrame, topic: str, keyword: str) -> DataFrame:
@@ -124,6 +145,7 @@ def tagged_texts(statuses: DataFrame, topic: str, keyword: str) -> DataFrame:
     return send(
         posts.keep_matching(statuses, keyword),
         message(topic, one_line(F.col("text")), F.col("id"), tags),
+        order=feed_order(statuses),
     )
 
 
@@ -159,12 +181,22 @@ def routed_texts(statuses: DataFrame, topics: KeywordMatcher) -> DataFrame:
     )
 
 
+def watched_texts(statuses: DataFrame, topic: str, watchlist: Watchlist) -> DataFrame:
+    """One message per status and watched keyword in it, keyed by the keyword and naming the ``post_id``.
+
+    Each key's messages are thus that keyword's timeline, in feed order. ``statuses`` is a table.
+    """
+    require_columns(statuses, "id")
+    alert = message(topic, one_line(F.col("text")), F.col("keyword"), properties(post_id=F.col("id")))
+    return send(watchlist.hits(statuses), alert, order=feed_order(statuses))
+
+
 def refiltered_texts(content: DataFrame, topic: str, keyword: str) -> DataFrame:
     """The one-line texts of the valid content messages that mention a second keyword, in their order."""
     return send(
         posts.keep_matching(valid_content(content), keyword),
         message(topic, one_line(F.col("text")), F.col("id")),
-        order=[F.col("publish_time"), F.coalesce("sequence_no", "message_id").alias("sequence_no")],
+        order=IN_TOPIC_ORDER,
     )
 
 
@@ -182,13 +214,16 @@ def deletion_marks(
     )
     named = keyed.join(materialize(deleted, "deleted-keys"), "msg_key", "left_semi")
     live = last_per_key(named, ["topic", "msg_key"], TOPIC_ORDER).where("is_live")
-    return send(live, message(F.col("topic"), F.lit(None), F.col("msg_key")))
+    # A mark must follow its key's last message even if that was stamped by a clock that runs ahead.
+    after_last = F.greatest(F.current_timestamp(), F.timestamp_micros(F.unix_micros("publish_time") + 1))
+    return send(live, message(F.col("topic"), F.lit(None), F.col("msg_key")), order=Order(after_last))
 
 
 def replayed(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The messages from ``start`` until before ``end``, addressed to ``<topic>_replay``.
 
-    Key and payload stay as they are. The property ``replay_of`` names the original.
+    Key and payload stay as they are. The property ``replay_of`` names the original. The copies get the
+    present time and keep their originals' order, so compacting them gives what compacting the range does.
     """
     published = F.col("publish_time")
     return send(
@@ -199,4 +234,5 @@ def replayed(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
             F.col("msg_key"),
             with_properties(F.col("props"), replay_of=F.col("message_id")),
         ),
+        order=RESENT_IN_TOPIC_ORDER,
     )

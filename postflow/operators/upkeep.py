@@ -85,7 +85,8 @@ def _expire(draft: Draft, cutoff: int, by_topic: dict[str, int]) -> None:
         return (_EPOCH + instant // micros(DAY) * DAY).date().isoformat()
 
     retired = Retired({topic: day(instant) for topic, instant in by_topic.items()}, day(cutoff))
-    touched = draft.laid_out.where(F.col("utc_day") == retired.last_day()).union(draft.appended)
+    appended = draft.appended.where(F.col("utc_day") >= retired.last_day())
+    touched = draft.laid_out.where(F.col("utc_day") == retired.last_day()).union(appended)
     kept = touched.where(F.unix_micros("publish_time") >= per_topic(by_topic, cutoff))
     draft.commit(kept.sortWithinPartitions(*_DAILY_ORDER), retired)
 

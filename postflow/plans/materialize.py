@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Row
 
 from postflow.session import scratch_folder
@@ -21,6 +24,19 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The same for the length of one micro-batch, which should leave nothing behind in scratch space.
+
+    The lineage is kept, so the blocks of a lost executor are computed again.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def measure(rows: DataFrame, **aggregates: Column) -> Row:
     """A few aggregates over all of ``rows``, for a job to decide its next step by.
 

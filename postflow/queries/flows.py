@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from postflow.errors import PostflowError
 from postflow.operators import feed, post_archive, records, upkeep
 from postflow.operators.publishing import QUARANTINE_TOPIC
+from postflow.plans.materialize import measure
 from postflow.plans.positions import with_positions
+from postflow.plans.reduce import last_per_key
 from postflow.queries.workspace import KEYWORD, Workspace
 from postflow.schemas import (
     CONTENT,
@@ -26,7 +28,7 @@ from postflow.schemas import (
     TEXT_TOPIC,
     TOPIC_ORDER,
 )
-from postflow.sources.feed import land_feed, stream_feed
+from postflow.sources.feed import land_feed, land_feed_files, stream_feed
 from postflow.sources.lines import LineFiles
 from postflow.sources.parquet import stream_parquet
 from postflow.sources.topics import of_topics
@@ -40,6 +42,9 @@ logger = logging.getLogger(__name__)
 # In the rehearsals, what is older than this has landed when the job first runs.
 FIRST_LANDING_ENDS = datetime(2024, 3, 7, tzinfo=UTC)
 
+# Each landing of statuses has at least this many files, so that one batch must keep the order of several.
+LANDED_FILES = 4
+
 # No file system takes a folder name of this length.
 _UNWRITABLE_SUFFIX = "_" * 1100
 
@@ -120,8 +125,10 @@ def read_in_send_order(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     store, landing, statuses = work.store(), work.path("statuses"), work.table("statuses")
     is_older = F.col("received_at") < FIRST_LANDING_ENDS
+    files = max(LANDED_FILES, int(spark.conf.get("spark.sql.shuffle.partitions")) // 2)
     for part in (is_older, ~is_older):
-        statuses.where(part).orderBy("received_at", "id").write.mode("append").parquet(landing)
+        ranges = statuses.where(part).repartitionByRange(files, "received_at", "id")
+        ranges.sortWithinPartitions("received_at", "id").write.mode("append").parquet(landing)
         landed = stream_parquet(spark, landing, STATUS)
         publishers.publish_records(
             landed, store, CONTENT_TOPIC, INFO_TOPIC, KEYWORD, work.drain()
@@ -138,6 +145,36 @@ def read_in_send_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.join(current, ["topic", "position_no"], "left").fillna({"is_current": False})
 
 
+def raw_files_to_current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed as its original text files, publish their records, and show each post's last delivery.
+
+    The files land in two goes, and the publisher restarts in between. The positions are those of
+    the post's last messages in their topics.
+    """
+    work = Workspace(spark, data_dir)
+    store, landing, lines = work.store(), work.path("feed"), work.table("feed_lines")
+    later_names = F.when(F.col("landed_at") >= FIRST_LANDING_ENDS, F.col("file_name"))
+    is_older = F.col("file_name") < (measure(lines, first=F.min(later_names)).first or "")
+    for part in (is_older, ~is_older):
+        land_feed_files(lines.where(part), landing)
+        landed = feed.classify_lines(stream_feed(spark, landing))
+        publishers.publish_records(
+            landed, store, CONTENT_TOPIC, INFO_TOPIC, KEYWORD, work.drain(), QUARANTINE_TOPIC
+        ).awaitTermination()
+
+    messages = with_positions(store.read(CONTENT_TOPIC, INFO_TOPIC), ["topic"], TOPIC_ORDER, "position")
+
+    def last_of(topic: str, position: str) -> DataFrame:
+        own = of_topics(messages, topic).select("msg_key", "payload", F.col("position").alias(position))
+        return last_per_key(own, ["msg_key"], [position])
+
+    content = records.decode_content(last_of(CONTENT_TOPIC, "content_position"))
+    info = records.decode_info(last_of(INFO_TOPIC, "info_position")).drop("id")
+    return content.join(info, "msg_key").select(
+        "id", "content_position", "info_position", *CONTENT.names[1:], *INFO.names[1:]
+    )
+
+
 def _landed_feed(work: Workspace) -> DataFrame:
     land_feed(work.table("feed_lines"), work.path("feed"))
     return feed.classify_lines(stream_feed(work.spark, work.path("feed")))

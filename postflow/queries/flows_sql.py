@@ -73,3 +73,13 @@ candidates AS (SELECT *, true AS loaded FROM archive UNION ALL BY NAME SELECT *,
 SELECT id, text, screen_name, tweet_date, fav_count, retweet_count, tweet_lang, country, updated_at
 FROM candidates ANTI JOIN (SELECT {json_integer("delete.status.id")} AS id FROM feed_documents) USING (id)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC, loaded DESC) = 1"""
+
+RAW_FILES_TO_CURRENT_POSTS = f"""
+WITH {FEED},
+sent AS (
+    SELECT *, row_number() OVER (ORDER BY file_name, line_id) AS place
+    FROM feed WHERE kind = 'status' AND {MATCHES_STREAM})
+SELECT id, place AS content_position, place AS info_position, {ONE_LINE} AS text, screen_name,
+       {floor_to("created_at", 1000)} AS tweet_date, favorite_count AS fav_count, retweet_count,
+       lang AS tweet_lang, country
+FROM sent QUALIFY place = max(place) OVER (PARTITION BY id)"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from postflow.functions.times import as_instant
 from postflow.operators import post_archive, publishing
-from postflow.operators.keywords import KeywordMatcher
-from postflow.operators.messages import by_property, decode_records, record_messages, text_messages
+from postflow.operators.keywords import KeywordMatcher, Watchlist
+from postflow.operators.messages import Order, by_property, decode_records, record_messages, text_messages
+from postflow.plans.positions import with_positions
 from postflow.queries.workspace import KEYWORD, Workspace, payload_as_text, payload_bytes, payload_hex
-from postflow.schemas import CONTENT_TOPIC, INFO_TOPIC, STATUS, TEXT_TOPIC
+from postflow.schemas import CONTENT_TOPIC, INFO_TOPIC, STATUS, TEXT_TOPIC, TOPIC_ORDER
 from postflow.sources.topics import of_topics
 from postflow.streaming import publishers
 from postflow.streaming.sinks import to_topics
@@ -46,6 +47,18 @@ def route_keywords_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().select("topic", payload_as_text())
 
 
+def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the feed for the name of every archived author, and number each name's timeline."""
+    work = Workspace(spark, data_dir)
+    store, names = work.store(), Watchlist(work.table("post_archive").select("screen_name"))
+    publishers.publish_watchlist(
+        work.stream("statuses"), store, "tweets_watched", names, work.drain()
+    ).awaitTermination()
+    post_id = F.col("props")["post_id"].cast("long").alias("post_id")
+    timelines = with_positions(store.read(), ["msg_key"], TOPIC_ORDER, "position_no")
+    return timelines.select("msg_key", "position_no", post_id, payload_as_text())
+
+
 def stream_split_late(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream matching texts to the live topic, and late or undated ones to side topics."""
     work = Workspace(spark, data_dir)
@@ -74,7 +87,7 @@ def backfill_text_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     store = work.store()
     store.publish(of_topics(work.table("topic_messages"), TEXT_TOPIC), "history")
-    backfill = publishing.matching_texts(work.table("statuses"), TEXT_TOPIC, KEYWORD)
+    backfill = publishing.backfilled_texts(work.table("statuses"), TEXT_TOPIC, KEYWORD)
     for _ in range(2):
         store.publish(backfill, f"backfill-{KEYWORD}")
     return store.read(TEXT_TOPIC).select("msg_key", payload_hex())
@@ -125,7 +138,8 @@ def publish_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream events as JSON records keyed by user, repeats of a key included, and decode them."""
     work = Workspace(spark, data_dir)
     store, topic, events = work.store(), "event_records", work.stream("events")
-    messages = record_messages(events, topic, events.schema, key=F.col("user_id"))
+    by_event_time = Order(key=["ts", "event_id"])
+    messages = record_messages(events, topic, events.schema, key=F.col("user_id"), order=by_event_time)
     to_topics(messages, store, work.drain()).awaitTermination()
     received = decode_records(store.read(topic), events.schema).select("msg_key", "record.*")
     return _with_epoch_millis(received, "ts").select(
@@ -136,8 +150,8 @@ def publish_keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def mirror_nested_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every status whole, as nested JSON, and show what a typed reader gets."""
     work = Workspace(spark, data_dir)
-    store, topic = work.store(), "statuses_full"
-    store.publish(record_messages(work.table("statuses"), topic, STATUS, key=F.col("id")))
+    store, topic, statuses = work.store(), "statuses_full", work.table("statuses")
+    store.publish(record_messages(statuses, topic, STATUS, F.col("id"), order=publishing.feed_order(statuses)))
     return (
         decode_records(store.read(topic), STATUS)
         .select("msg_key", "record.*")

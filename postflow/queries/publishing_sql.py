@@ -79,3 +79,10 @@ SELECT id::VARCHAR AS msg_key, id, text, {floor_to("created_at", 1000)} AS creat
        favorite_count, retweet_count, lang, has_author, screen_name, has_place, country,
        {floor_to("received_at", 1000)} AS received_at
 FROM deliveries"""
+
+STREAM_WATCHLIST_ALERTS = f"""
+WITH names AS (
+    SELECT DISTINCT screen_name AS name FROM post_archive WHERE screen_name <> '' AND NOT contains(screen_name, ' '))
+SELECT name AS msg_key, row_number() OVER (PARTITION BY name ORDER BY received_at, id) AS position_no,
+       id AS post_id, {ONE_LINE} AS payload
+FROM statuses JOIN names ON contains(text, name)"""

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from postflow.operators import post_archive, publishing, records, repair, upkeep
+from postflow.operators import dead_letters, post_archive, publishing, records, repair, upkeep
+from postflow.plans.positions import with_positions
 from postflow.queries.workspace import Workspace, payload_bytes, payload_hex
-from postflow.schemas import CONTENT, CONTENT_TOPIC, INFO, INFO_TOPIC
+from postflow.schemas import CONTENT, CONTENT_TOPIC, INFO, INFO_TOPIC, TOPIC_ORDER
 from postflow.sources.archive import MessageArchive, with_day
-from postflow.sources.tables import CHANGE, KeyedTable
+from postflow.sources.id_ranges import IdRangeTable
+from postflow.sources.tables import CHANGE
+from postflow.sources.topics import TopicStore, of_topics
+from postflow.streaming import migration, subscribers
+from postflow.streaming.run import await_all
 from postflow.streaming.sinks import to_topics
 
 REPLAY_START = datetime(2024, 3, 6, tzinfo=UTC)
@@ -88,6 +95,58 @@ def repair_half_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.join(sent, ["id", "missing_topic"], "left")
 
 
+def migrate_topic_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move all topics and subscriptions to a new store, let the readers resume, and list its messages.
+
+    ``delivered`` counts how often a moved reader received the message, and ``is_current`` tells
+    whether compaction would keep it.
+    """
+    work = Workspace(spark, data_dir)
+    store = work.store()
+    readers = migration.migrate(work.table("topic_messages"), work.table("subscriptions"), store)
+    inboxes = {reader: TopicStore(spark, reader.folder(work.path("inboxes"))) for reader in readers}
+
+    def resume(reader: subscribers.Subscription) -> StreamingQuery:
+        run = reader.run(store.subscriptions, until_drained=True)
+        return subscribers.deliver(store.stream(progress=run.progress), reader, inboxes[reader], run)
+
+    await_all(*map(resume, readers))
+    identity = ["topic", "message_id"]
+    received = reduce(DataFrame.union, [inbox.read() for inbox in inboxes.values()], store.read().limit(0))
+    delivered = received.groupBy(*identity).agg(F.count("*").alias("delivered"))
+    current = upkeep.compacted(store.read()).select(*identity, F.lit(True).alias("is_current"))
+    return (
+        with_positions(store.read(), ["topic"], TOPIC_ORDER, "position_no")
+        .join(delivered, identity, "left")
+        .join(current, identity, "left")
+        .fillna({"delivered": 0, "is_current": False})
+        .select(
+            "topic",
+            "position_no",
+            "msg_key",
+            payload_hex(),
+            F.coalesce(_property_count(), F.lit(0)).alias("prop_count"),
+            "delivered",
+            "is_current",
+        )
+    )
+
+
+def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the record topics' dead letters, redrive those that can be mended, and show each one's fate."""
+    work = Workspace(spark, data_dir)
+    store = work.store()
+    store.publish(of_topics(records.divert_faulty(work.table("topic_messages")), records.DEAD_LETTER_TOPIC))
+    outcomes = dead_letters.redrive(store)
+    envelope = (dead_letters.original_id(), "msg_key")
+    content = records.decode_content(store.read(CONTENT_TOPIC + dead_letters.RETRY_SUFFIX))
+    info = records.decode_info(store.read(INFO_TOPIC + dead_letters.RETRY_SUFFIX))
+    sent = content.select(*envelope, *CONTENT.names).unionByName(
+        info.select(*envelope, *INFO.names), allowMissingColumns=True
+    )
+    return outcomes.join(sent, "message_id", "left")
+
+
 def _archived(work: Workspace, messages: DataFrame) -> MessageArchive:
     archive = MessageArchive(work.spark, work.path("archive"))
     archive.commit(with_day(messages))
@@ -132,7 +191,7 @@ def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read()
 
 
-def _copied_post_archive(work: Workspace) -> KeyedTable:
+def _copied_post_archive(work: Workspace) -> IdRangeTable:
     archive = post_archive.post_table(work.spark, work.path("posts"))
     archive.replace(work.table("post_archive"))
     return archive

@@ -10,6 +10,7 @@ from postflow.queries.common_sql import (
     json_integer,
     utc,
 )
+from postflow.schemas import CONTENT_RECORD, INFO_RECORD
 
 _ARCHIVE = f"""archive AS (
     SELECT * REPLACE ({utc("tweet_date")} AS tweet_date, {utc("updated_at")} AS updated_at)
@@ -117,3 +118,42 @@ sent AS (
     SELECT id, 'tweets_info' AS missing_topic, 'repaired' AS outcome, fav_count, retweet_count, tweet_lang, country
     FROM archive)
 SELECT * FROM judged LEFT JOIN sent USING (id, missing_topic, outcome)"""
+
+MIGRATE_TOPIC_STORE = """
+SELECT topic, row_number() OVER (PARTITION BY topic ORDER BY publish_time, message_id) AS position_no,
+       msg_key, hex(payload) AS payload_hex, coalesce(cardinality(props), 0)::INT AS prop_count,
+       (reader IS NOT NULL AND (read_until IS NULL OR read_until < publish_time))::BIGINT AS delivered,
+       msg_key IS NULL OR (payload IS NOT NULL AND row_number() OVER (
+           PARTITION BY topic, msg_key ORDER BY publish_time DESC, message_id DESC) = 1) AS is_current
+FROM topic_messages LEFT JOIN (SELECT topic, topic AS reader, read_until FROM subscriptions) USING (topic)"""
+
+
+def _mended(name: str) -> str:
+    """The JSON under ``name``, or where that is absent, under its lower-case form."""
+    return f"CASE WHEN json_exists(doc, '$.{name}') THEN doc -> '$.{name}' ELSE doc -> '$.{name.lower()}' END"
+
+
+_FIELDS = [name for name in (*CONTENT_RECORD.names, *INFO_RECORD.names) if name != "Id"]
+
+# The mended records are read by the same rules as any others, under the name of the table of messages.
+REDRIVE_DEAD_LETTERS = f"""
+WITH letters AS (
+    WITH {RECORDS},
+    sound AS (
+        SELECT message_id FROM valid_content WHERE msg_key = id::VARCHAR
+        UNION ALL SELECT message_id FROM valid_info WHERE msg_key = id::VARCHAR)
+    SELECT *, {_mended("Id")} AS given_id FROM documents ANTI JOIN sound USING (message_id) WHERE payload IS NOT NULL),
+retries AS (
+    WITH topic_messages AS (
+        SELECT message_id, topic, msg_key, props, publish_time, encode(json_object(
+            'Id', CASE WHEN regexp_full_match(given_id, '"[0-9]+"')
+                       THEN coalesce(try_cast(given_id ->> '$' AS BIGINT)::JSON, given_id) ELSE given_id END,
+            {", ".join(f"'{name}', {_mended(name)}" for name in _FIELDS)})::VARCHAR) AS payload
+        FROM letters WHERE doc IS NOT NULL),
+    {RECORDS}
+    SELECT message_id, id, text, screen_name, tweet_date FROM valid_content
+    UNION ALL BY NAME
+    SELECT message_id, id, fav_count, retweet_count, tweet_lang, country FROM valid_info)
+SELECT message_id, topic, CASE WHEN id IS NULL THEN 'parked' ELSE 'redriven' END AS outcome, id::VARCHAR AS msg_key,
+       id, text, screen_name, tweet_date, fav_count, retweet_count, tweet_lang, country
+FROM (SELECT message_id, topic FROM letters) LEFT JOIN retries USING (message_id)"""

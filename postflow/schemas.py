@@ -79,17 +79,17 @@ INFO = record(id=LONG, fav_count=INT, retweet_count=INT, tweet_lang=STRING, coun
 ARCHIVED_POST = StructType(CONTENT.fields + INFO.fields[1:] + record(updated_at=TIMESTAMP).fields)
 
 # A null payload under a key deletes that key. Topic order is publish_time, then the sender's
-# optional sequence_no, then message_id.
+# optional order_key, then message_id.
 MESSAGE = record(
     message_id=LONG,
     msg_key=STRING,
     payload=BINARY,
     props=PROPERTIES,
     publish_time=TIMESTAMP,
-    sequence_no=LONG,
+    order_key=BINARY,
     topic=STRING,
 )
-TOPIC_ORDER = ("publish_time", "sequence_no", "message_id")
+TOPIC_ORDER = ("publish_time", "order_key", "message_id")
 
 ROUTE = record(route_id=LONG, topic=STRING, keyword=STRING)
 SUBSCRIPTION = record(topic=STRING, sub_mode=STRING, read_until=TIMESTAMP)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.times import utc_day
 from postflow.schemas import DATE, MESSAGE, extended
-from postflow.sources.parquet import file_stream
+from postflow.sources.parquet import UNLIMITED, BatchLimit, file_stream
 from postflow.sources.storage import Location
 from postflow.sources.tables import Table, Version
 
@@ -97,7 +97,7 @@ class MessageArchive(Table):
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
         parts = [
-            retired.applied_to(self._read([self.layer(revision)], self.schema))
+            retired.applied_to(self._read_layer(revision))
             for revision, retired in self._retired(version).items()
         ]
         if version.steps:
@@ -125,26 +125,22 @@ class MessageArchive(Table):
         layers = [[revision, asdict(retired)] for revision, retired in self._retired(version).items()]
         return {"layers": layers, "first_step": min(version.steps, default=version.next_step)}
 
-    def stream_layers(self, start: dict, files_per_batch: int | None = None) -> list[DataFrame]:
+    def stream_layers(self, start: dict, limit: BatchLimit = UNLIMITED) -> list[DataFrame]:
         """A stream of messages for each layer. One that has been read and removed since is empty."""
         streams = []
         for revision, retired in start.get("layers", []):
             self.layer(revision).make_folder()
-            files = (
-                file_stream(self.spark, files_per_batch)
-                .schema(self.schema)
-                .parquet(self.layer(revision).path)
-            )
+            files = file_stream(self.spark, limit).schema(self.schema).parquet(self.layer(revision).path)
             streams.append(Retired(**retired).applied_to(files).select(*MESSAGE.names))
         return streams
 
-    def stream(self, files_per_batch: int | None = None, progress: str | None = None) -> DataFrame:
+    def stream(self, limit: BatchLimit = UNLIMITED, progress: str | None = None) -> DataFrame:
         """The messages as a stream. ``progress`` is as for ``TopicStore.stream``."""
         start = pinned_start(self.spark, progress, lambda: self.start(self.version()))
-        deltas = file_stream(self.spark, files_per_batch).schema(self.schema).parquet(f"{self.root}/delta-*")
+        deltas = file_stream(self.spark, limit).schema(self.schema).parquet(f"{self.root}/delta-*")
         step = F.regexp_extract("_metadata.file_path", r"delta-(\d+)/[^/]*$", 1).cast("long")
         appended = with_topic_names(deltas.where(step >= start.get("first_step", 0))).select(*MESSAGE.names)
-        return reduce(DataFrame.union, self.stream_layers(start, files_per_batch), appended)
+        return reduce(DataFrame.union, self.stream_layers(start, limit), appended)
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer needs, its layers' retired days included."""

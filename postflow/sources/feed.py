@@ -1,33 +1,92 @@
-"""The raw feed: landed files with one JSON document per line."""
+"""The raw feed: landed files with one JSON document per line.
+
+The files carry no line numbers, so a line's place in the feed is its ``FEED_POSITION``: the name of
+its file, the byte at which its input split begins, and its number within that split. Files that landed
+at different times go by time first. This order is the same however Spark splits and packs the files.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import time
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.schemas import LONG
+from postflow.session import settings
 from postflow.sources.lines import write_lines
-from postflow.sources.parquet import file_stream, stream_path
+from postflow.sources.parquet import UNLIMITED, BatchLimit, file_stream, stream_path
+from postflow.sources.storage import Location
+
+FEED_POSITION = ("file_name", "split_start", "split_line")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Each line in ``raw_line``, byte for byte, with its ``file_name`` and when the file ``landed_at``."""
-    return _with_file_names(spark.read.text(path, lineSep="\n"))
+    """Each line in ``raw_line``, byte for byte, with its ``FEED_POSITION`` and when its file ``landed_at``."""
+    return _with_positions(spark.read.text(path, lineSep="\n"))
 
 
-def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_feed(spark: SparkSession, path: str, limit: BatchLimit = UNLIMITED) -> DataFrame:
     """The same as a stream. A file must be complete when it appears in the folder."""
-    reader = file_stream(spark, files_per_batch).option("lineSep", "\n")
-    return _with_file_names(reader.text(stream_path(spark, path)))
+    reader = file_stream(spark, limit).option("lineSep", "\n")
+    return _with_positions(reader.text(stream_path(spark, path)))
 
 
 def land_feed(lines: DataFrame, path: str) -> None:
-    """Write stored ``raw_line`` values to a new folder as feed files, to run them again."""
+    """Write stored ``raw_line`` values to a new folder as feed files, in no order."""
     write_lines(lines.select("raw_line"), path)
 
 
-def _with_file_names(lines: DataFrame) -> DataFrame:
+def land_feed_files(lines: DataFrame, path: str) -> None:
+    """Add stored lines to a feed folder as they once came: a file per ``file_name``, in ``line_id`` order.
+
+    The files appear whole, in the order of their names and with one modification time. Each name gets
+    a serial number in front, so that it keeps its place where characters have to be replaced.
+    """
+    folder = Location(lines.sparkSession, path)
+    filed = lines.withColumn("file", F.md5("file_name"))
+    in_order = filed.repartition("file").sortWithinPartitions("file", "line_id").select("file", "raw_line")
+    names = filed.select("file_name", "file").distinct().orderBy("file_name")
+    first_serial, landed_at = len(folder.names()), time.time()
+    with folder.staging() as staging:
+        with settings(folder.spark, {"spark.sql.files.maxRecordsPerFile": "0"}):
+            in_order.write.partitionBy("file").text(staging.path, lineSep="\n")
+        written = {file.split("/")[-2].removeprefix("file="): file for file in staging.matching("*/part-*")}
+        for serial, (name, file) in enumerate(names.toLocalIterator(), first_serial):
+            staged, plain_name = Location(folder.spark, written[file]), re.sub("[^A-Za-z0-9-]", "_", name)
+            staged.touch(landed_at)
+            staged.rename(folder / f"{serial:012d}-{plain_name:.100}.txt")
+
+
+def _with_positions(lines: DataFrame) -> DataFrame:
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
     return lines.select(
-        "_metadata.file_name",
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        _number_within(split).alias("split_line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("raw_line"),
     )
+
+
+def _number_within(split: Column) -> Column:
+    """Counts the rows of each ``split`` from 0, in the order in which their task reads them.
+
+    Spark has no row index for text files and allows no row counter in a stream. So Python counts, and
+    sees eight bytes per line. A plan that does not use the number does not run it.
+    """
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_split, done = None, 0
+        for batch in batches:
+            splits, places = batch.to_numpy(), np.arange(len(batch))
+            begins = np.concatenate([[splits[0] != last_split], splits[1:] != splits[:-1]])
+            numbers = places - np.maximum.accumulate(np.where(begins, places, -done))
+            last_split, done = splits[-1], numbers[-1] + 1
+            yield pa.array(numbers)
+
+    return F.arrow_udf(count, LONG).asNondeterministic()(split)

@@ -2,48 +2,50 @@
 
 ::
 
-    <destination>/export-<number>/part-...             a batch export
-    <destination>/export-<number>/batch-<id>/part-...  a continuous one
-    <destination>/_CURRENT                             the name of the newest export
+    <destination>/export-<number>-<id>/part-...           the lines
+    <destination>/export-<number>-<id>/_spark_metadata/   in a continuous export, the files of whole batches
+    <destination>/export-<number>-<id>/_ready             the export may be read
+    <destination>/_CURRENT                                the name of the newest export that may
 
-The export with the highest number is the destination's content. A fresh export takes the
-next number and so replaces its predecessor in one step; if it fails, the old one is still
-whole. Nothing that the destination held is ever deleted: other tools follow ``_CURRENT``, and
+The newest ready export is the destination's content. A fresh export takes the next number and
+so replaces its predecessor in one step; if it fails, the old one is still whole. No folder is
+renamed, so this holds on object stores too. A continuous export is Spark's own file sink: a batch
+counts once the sink's manifest names its files, and the files of a crashed batch are never read.
+
+Nothing that the destination held is ever deleted: other tools follow ``_CURRENT``, and
 ``superseded`` names the older exports for the retention job of the storage.
 """
 
 from __future__ import annotations
 
 import codecs
-from collections.abc import Callable
+import re
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postflow.errors import ConcurrentUpdate
-from postflow.sources.storage import OWNER_FOLDER, Location
+from postflow.sources.storage import OWNER_FOLDER, Location, input_files
 
 CURRENT_FILE = "_CURRENT"
+MANIFEST_FOLDER = "_spark_metadata"
 
-# Spark's text reader drops a byte-order mark that begins a file. This folder names such files.
-_MARKED_FOLDER = "_marked"
+_READY_FILE = "_ready"
+_EXPORT_NAME = re.compile(r"export-(\d{6})-[0-9a-f]{8}")
 _SPLIT = ["file_path", "file_block_start"]
 
+# A file of Spark's manifest is this line and one more per data file. Every so often one repeats all before it.
+_MANIFEST_HEADER = b"v1"
+_CUMULATIVE = ".compact"
+_CUMULATIVE_EVERY = "spark.sql.streaming.fileSink.log.compactInterval"
+
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a single string column to a path that does not exist yet."""
     lines.write.text(path, lineSep="\n")
 
 
-def write_export_lines(lines: DataFrame, path: str) -> None:
-    """The same, noting what ``LineFiles`` needs to read every line back exactly."""
-    write_lines(lines, path)
-    folder = Location(lines.sparkSession, path)
-    for name in folder.names():
-        if name.startswith("part-") and (folder / name).read_bytes(3) == codecs.BOM_UTF8:
-            (folder / _MARKED_FOLDER / name).make_folder()
-
-
 class LineFiles:
     """The destination of text exports."""
 
@@ -53,25 +55,32 @@ class LineFiles:
 
     def current(self) -> Location | None:
         """The folder of the newest export."""
-        number = self._newest_number()
-        return self._export(number) if number else None
+        return next((export for export in reversed(self._exports()) if (export / _READY_FILE).exists()), None)
 
     def replace(self, lines: DataFrame) -> Location:
         """Make ``lines`` the destination's content."""
-        return self._begin(lambda path: write_export_lines(lines, path))
+        export = self._next_export()
+        write_lines(lines, export.path)
+        return self._make_current(export)
+
+    def open_for(self, owner: str, next_batch: int) -> Location:
+        """A folder for a stream's file sink: the newest export if ``owner`` began it, otherwise a fresh one."""
+        export = self.current()
+        if export is None or not (export / OWNER_FOLDER / owner).exists():
+            export = self._next_export()
+            (export / OWNER_FOLDER / owner).make_folder()
+        _fill_manifest(export / MANIFEST_FOLDER, next_batch)
+        return self._make_current(export)
 
-    def open_for(self, owner: str) -> Location:
-        """The newest export if ``owner`` began it, otherwise a fresh and empty one."""
+    def superseded(self) -> list[str]:
+        """The folders of all exports before the newest, finished or not."""
         current = self.current()
-        if current is not None and (current / OWNER_FOLDER / owner).exists():
-            return self._point_to(current)
-        return self._begin(
-            lambda path: (Location(self.spark, path) / OWNER_FOLDER / owner).make_folder()
-        )
+        return [export.path for export in self._exports() if current and export.name < current.name]
 
-    def superseded(self) -> list[str]:
-        """The folders of all exports but the newest."""
-        return [self._export(number).path for number in sorted(self._numbers())[:-1]]
+    def files(self) -> list[Location]:
+        """The files of the newest export by name, without those that a crashed batch has left."""
+        export = self._readable()
+        return self._files(export, self.spark.read.text(export.path))
 
     def read(self) -> DataFrame:
         """The lines of the newest export in ``line_text``, split at LF only."""
@@ -102,42 +111,67 @@ class LineFiles:
 
     def _lines(self) -> DataFrame:
         """Each line's ``value``, its input split, and a ``read_order`` that rises within the split."""
-        current = self.current()
-        if current is None:
-            raise FileNotFoundError(f"{self.root} holds no export")
-        files = self.spark.read.text(current.path, lineSep="\n", recursiveFileLookup=True)
+        export = self._readable()
+        files = self.spark.read.text(export.path, lineSep="\n")
 
         def lines_of(rows: DataFrame) -> DataFrame:
             read_order = F.monotonically_increasing_id().alias("read_order")
             return rows.select("value", *[f"_metadata.{name}" for name in _SPLIT], read_order)
 
-        marks = current.matching(f"{_MARKED_FOLDER}/*") + current.matching(f"batch-*/{_MARKED_FOLDER}/*")
-        if not marks:
+        # Spark's text reader drops a byte-order mark that begins a file.
+        with ThreadPoolExecutor() as pool:
+            starts = pool.map(lambda file: (file.name, file.read_bytes(3)), self._files(export, files))
+        marked = [name for name, start in starts if start == codecs.BOM_UTF8]
+        if not marked:
             return lines_of(files)
-        is_marked = F.col("_metadata.file_name").isin([path.rpartition("/")[2] for path in marks])
+        is_marked = F.col("_metadata.file_name").isin(marked)
         is_first = F.col("read_order") == F.min("read_order").over(Window.partitionBy(*_SPLIT))
         lost = F.when(is_first & (F.col("file_block_start") == 0), codecs.BOM_UTF8.decode()).otherwise("")
         restored = lines_of(files.where(is_marked)).withColumn("value", F.concat(lost, "value"))
         return lines_of(files.where(~is_marked)).union(restored)
 
-    def _begin(self, write: Callable[[str], None]) -> Location:
-        export = self._export(self._newest_number() + 1)
-        if not export.write_once(write):
-            raise ConcurrentUpdate(f"another export to {self.root} finished first")
-        return self._point_to(export)
+    def _readable(self) -> Location:
+        if (export := self.current()) is None:
+            raise FileNotFoundError(f"{self.root} holds no export")
+        return export
+
+    def _files(self, export: Location, lines: DataFrame) -> list[Location]:
+        return [export / name for name in sorted(uri.rpartition("/")[2] for uri in input_files(lines))]
 
-    def _point_to(self, export: Location) -> Location:
-        pointer, name = self.root / CURRENT_FILE, f"{export.name}\n".encode()
+    def _exports(self) -> list[Location]:
+        return [self.root / name for name in self.root.names() if _EXPORT_NAME.fullmatch(name)]
+
+    def _next_export(self) -> Location:
+        """Its random part keeps apart two exports that begin at the same moment."""
+        newest = max((int(_EXPORT_NAME.fullmatch(export.name)[1]) for export in self._exports()), default=0)
+        return self.root / f"export-{newest + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def _make_current(self, export: Location) -> Location:
+        if not (export / _READY_FILE).exists():
+            (export / _READY_FILE).write_bytes(b"")
+        pointer, name = self.root / CURRENT_FILE, f"{self.current().name}\n".encode()
         if not pointer.exists() or pointer.read_bytes() != name:
             pointer.write_bytes(name)
         return export
 
-    def _newest_number(self) -> int:
-        return max(self._numbers(), default=0)
-
-    def _numbers(self) -> list[int]:
-        numbers = (name.removeprefix("export-") for name in self.root.names() if name.startswith("export-"))
-        return [int(number) for number in numbers if number.isdecimal()]
 
-    def _export(self, number: int) -> Location:
-        return self.root / f"export-{number:06d}"
+def _fill_manifest(manifest: Location, next_batch: int) -> None:
+    """Enter the batches that a stream wrote to other destinations as empty, since Spark allows no gap.
+
+    Spark reads back to the last cumulative file, and learns their spacing from the last two. So no
+    earlier entry is needed.
+    """
+    manifest.make_folder()
+    every = int(manifest.spark.conf.get(_CUMULATIVE_EVERY))
+    names = {int(number): name for name in manifest.names() if (number := name.removesuffix(_CUMULATIVE)).isdecimal()}
+    missing = range(max(max(names, default=-1) + 1, next_batch - 2 * every), next_batch)
+    if not missing:
+        return
+    since = max((batch for batch, name in names.items() if name.endswith(_CUMULATIVE)), default=0)
+    held = [(manifest / names[batch]).read_bytes() for batch in sorted(names) if batch >= since]
+    entries = [entry for content in held for entry in content.splitlines()[1:]]
+    for batch in missing:
+        if (batch + 1) % every:
+            (manifest / str(batch)).write_bytes(_MANIFEST_HEADER)
+        else:
+            (manifest / f"{batch}{_CUMULATIVE}").write_bytes(b"\n".join([_MANIFEST_HEADER, *entries]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,34 @@ UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 ANY_FILE_AGE = "3650000d"
 
 
+@dataclass(frozen=True)
+class BatchLimit:
+    """How much of a backlog one micro-batch takes from a source: so many ``files`` or so many ``bytes``.
+
+    A batch always takes one file, however large. The rest waits for the next batches, oldest first.
+    """
+
+    files: int | None = None
+    bytes: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.files and self.bytes:
+            raise ValueError("a batch is limited by files or by bytes, not by both")
+
+    @classmethod
+    def one_wave(cls, spark: SparkSession) -> BatchLimit:
+        """As much as gives every core of the cluster one full input split."""
+        split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        return cls(bytes=spark.sparkContext.defaultParallelism * split_bytes)
+
+    def options(self) -> dict[str, int]:
+        limits = {"maxFilesPerTrigger": self.files, "maxBytesPerTrigger": self.bytes}
+        return {name: value for name, value in limits.items() if value}
+
+
+UNLIMITED = BatchLimit()
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns that the files hold."""
     stored = _stored(spark, path, schema)
@@ -38,19 +67,16 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, limit: BatchLimit = UNLIMITED
 ) -> DataFrame:
     """The same as a stream: each file of a folder, present or yet to land, is read once."""
-    reader = file_stream(spark, files_per_batch).schema(
-        present_fields(schema, _stored(spark, path, schema).schema)
-    )
-    return reader.parquet(stream_path(spark, path))
+    present = present_fields(schema, _stored(spark, path, schema).schema)
+    return file_stream(spark, limit).schema(present).parquet(stream_path(spark, path))
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, limit: BatchLimit = UNLIMITED) -> DataStreamReader:
     """A reader that takes every file once, whatever its modification time."""
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge=ANY_FILE_AGE, **limit.options())
 
 
 def stream_path(spark: SparkSession, path: str) -> str:

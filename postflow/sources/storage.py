@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # In a destination that a streaming job writes, this folder names that job's progress.
 OWNER_FOLDER = "_owner"
@@ -65,11 +66,16 @@ class Location:
         """The sorted names in this folder, none if it does not exist."""
         if not self.exists():
             return []
-        # The paths are joined inside the JVM, since every call across to it takes its time.
         entries = self._file_system.listStatus(self._hadoop_path)
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+        return sorted(path.rpartition("/")[2] for path in self._paths(entries))
+
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers that follow ``prefix`` in this folder's names, in order."""
+        endings = (name.removeprefix(prefix) for name in self.names() if name.startswith(prefix))
+        return sorted(int(ending) for ending in endings if ending.isdecimal())
+
+    def _paths(self, entries) -> list[str]:
+        return _texts(self.spark, self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries))
 
     def make_folder(self) -> None:
         if not self._file_system.mkdirs(self._hadoop_path):
@@ -100,8 +106,40 @@ class Location:
 
     def matching(self, pattern: str) -> list[str]:
         """The paths under this folder that match a glob pattern."""
-        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return [entry.getPath().toString() for entry in entries]
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path)
+        depth = pattern.count("/") + 1
+        found = [] if entries is None else self._paths(entries)
+        return ["/".join([self.path, *path.split("/")[-depth:]]) for path in found]
+
+    def touch(self, seconds: float) -> None:
+        """Set the modification time of a file that this run has written."""
+        self._file_system.setTimes(self._hadoop_path, round(seconds * 1000), -1)
+
+    def rename(self, target: Location) -> None:
+        if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not rename {self} to {target}")
+
+    @contextmanager
+    def staging(self, beside: bool = False) -> Iterator[Location]:
+        """A new hidden path in or ``beside`` this folder. What is left there at the end is removed."""
+        name = f"_staging-{uuid.uuid4().hex}"
+        staging = self.sibling(name) if beside else self / name
+        try:
+            yield staging
+        finally:
+            self._file_system.delete(staging._hadoop_path, True)
+
+    def become_one_of(self, targets: Iterable[Location]) -> bool:
+        """Rename this staging folder to the first of ``targets`` that nobody has taken, if there is one."""
+        for target in targets:
+            if target.exists():
+                continue
+            self.rename(target)
+            # A rename onto a folder that another writer has just made lands inside it.
+            if not (target / self.name).exists():
+                return True
+            (target / self.name).rename(self)
+        return False
 
     def write_once(self, write: Callable[[str], None]) -> bool:
         """Create this folder in one step from what ``write`` puts at the path it is given.
@@ -111,18 +149,9 @@ class Location:
         """
         if self.exists():
             return False
-        staging = self.sibling(f"_staging-{uuid.uuid4().hex}")
-        try:
+        with self.staging(beside=True) as staging:
             write(staging.path)
-            if self.exists():
-                return False
-            if not self._file_system.rename(staging._hadoop_path, self._hadoop_path):
-                raise OSError(f"could not rename {staging} to {self}")
-            # A rename onto a folder that another writer has just made lands inside it.
-            staging = self / staging.name
-            return not staging.exists()
-        finally:
-            self._file_system.delete(staging._hadoop_path, True)
+            return staging.become_one_of([self])
 
 
 class Marker:
@@ -134,3 +163,14 @@ class Marker:
 
     def remove(self) -> None:
         self._location._file_system.delete(self._location._hadoop_path, False)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The files that ``rows`` is made of, without opening any. Those of a file sink come from its manifest."""
+    return _texts(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def _texts(spark: SparkSession, array) -> list[str]:
+    """The items of a Java array, joined inside the JVM since every call across to it takes its time."""
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\n")
+    return [text for text in listing.split("\n") if text]

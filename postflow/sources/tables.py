@@ -37,6 +37,9 @@ DELETED = "deleted"
 _LAYER_FOLDER = "_layer"
 _NOTES_FILE = "_notes.json"
 
+# Under this name a layer may note the files that make it up, also those in the folders of older layers.
+PARTS_NOTE = "parts"
+
 Transform = Callable[[DataFrame], DataFrame]
 Split = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
 
@@ -84,9 +87,9 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, by default the current one."""
         version = version or self.version()
-        layers = [self._read([self.layer(revision)], self.schema) for revision in version.layers]
+        layers = [self._read_layer(revision) for revision in version.layers]
         if not version.steps and len(layers) < 2:
-            return layers[0] if layers else self.spark.createDataFrame([], self.schema)
+            return layers[0] if layers else self._read([], self.schema)
         return self._combine(layers, version.steps)
 
     def deltas(self, *steps: int) -> DataFrame:
@@ -116,17 +119,12 @@ class Table:
 
         Steps that have been written since ``version`` stay. ``notes`` appear together with the rows.
         """
-        version = version or self.version()
-        label = f"{version.next_step}-{max(version.layers[:keep_layers], default=0)}"
 
-        def write(path: str) -> None:
+        def write(path: str) -> dict | None:
             write_parquet(rows.select(*self.schema.names), path, self.partition_by)
-            (Location(self.spark, path) / _LAYER_FOLDER / label).make_folder()
-            if notes:
-                (Location(self.spark, path) / _NOTES_FILE).write_json(notes)
+            return notes
 
-        if not self.layer(version.next_revision).write_once(write):
-            raise ConcurrentUpdate(f"{self.root} was rewritten by another job")
+        self._add_layer(write, version or self.version(), keep_layers)
 
     def rewrite(self, transform: Transform = lambda rows: rows, keep_layers: int = 0) -> None:
         """Replace the rows above the ``keep_layers`` oldest layers with ``transform`` of them."""
@@ -144,11 +142,17 @@ class Table:
         self.rewrite(arrange, keep_layers=self.version().next_revision.bit_count() - 1)
 
     def superseded(self) -> list[str]:
-        """The folders that the current version no longer needs."""
+        """The folders that the current version no longer needs, or their files where it still needs some."""
         stored, version = self.root.names(), self.version()
-        layers = [self.layer(n) for n in _numbers(stored, "base-") if n not in version.layers]
-        deltas = [self._delta(n) for n in _numbers(stored, "delta-") if n not in version.steps]
-        return [folder.path for folder in layers + deltas]
+        needed = {file for revision in version.layers for _, file in self.notes(revision).get(PARTS_NOTE, [])}
+        partly_needed, found = {file.partition("/")[0] for file in needed}, []
+        for layer in (self.layer(n) for n in _numbers(stored, "base-") if n not in version.layers):
+            if layer.name in partly_needed:
+                files = layer.matching("*/part-*")
+                found += [path for path in files if "/".join(path.split("/")[-3:]) not in needed]
+            else:
+                found.append(layer.path)
+        return found + [self._delta(n).path for n in _numbers(stored, "delta-") if n not in version.steps]
 
     def notes(self, revision: int) -> dict:
         """What ``replace`` noted about a layer."""
@@ -157,6 +161,21 @@ class Table:
     def layer(self, revision: int) -> Location:
         return self.root / f"base-{revision:012d}"
 
+    def _add_layer(self, write: Callable[[str], dict | None], version: Version, keep_layers: int = 0) -> None:
+        """``write`` puts the layer's rows at the path that it is given, and returns its notes."""
+        label = f"{version.next_step}-{max(version.layers[:keep_layers], default=0)}"
+
+        def write_labelled(path: str) -> None:
+            if notes := write(path):
+                (Location(self.spark, path) / _NOTES_FILE).write_json(notes)
+            (Location(self.spark, path) / _LAYER_FOLDER / label).make_folder()
+
+        if not self.layer(version.next_revision).write_once(write_labelled):
+            raise ConcurrentUpdate(f"{self.root} was rewritten by another job")
+
+    def _read_layer(self, revision: int) -> DataFrame:
+        return self._read([self.layer(revision)], self.schema)
+
     def _delta(self, step: int) -> Location:
         return self.root / f"delta-{step:012d}"
 
@@ -171,6 +190,8 @@ class Table:
         return self._delta(step).write_once(lambda path: write_parquet(columns, path))
 
     def _read(self, folders: list[Location], schema: StructType) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*map(str, folders)).select(*schema.names)
 
 
@@ -189,11 +210,6 @@ class FoldedTable(Table):
         self.fold = fold
         self.split = split
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows of the given keys, without folding any others. ``fold`` must work key by key."""
-        parts = Table(self.spark, self.root.path, self.schema).read()
-        return self.fold(parts.join(keys, keys.columns, "left_semi")).select(*self.schema.names)
-
     def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
         if not (self.split and layers):
             return self.fold(super()._combine(layers, steps)).select(*self.schema.names)
@@ -218,14 +234,14 @@ class KeyedTable(Table):
         self.rewrite(arrange)
 
     def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
-        changes = self.deltas(*steps)
+        return self._changed(layers[0] if layers else self._read([], self.schema), self.deltas(*steps), steps)
+
+    def _changed(self, base: DataFrame, changes: DataFrame, steps: tuple[int, ...]) -> DataFrame:
+        """``base`` after the ``changes`` of the given steps."""
         newest = last_per_key(changes, self.keys, ["step"]) if len(steps) > 1 else changes
         stored = newest.where(F.col(CHANGE) != DELETED).select(*self.schema.names)
-        if not layers:
-            return stored
-        (base,) = layers
         same_key = reduce(operator.and_, [base[key].eqNullSafe(changes[key]) for key in self.keys])
-        return base.join(changes, same_key, "left_anti").union(stored)
+        return base.join(changes, same_key, "left_anti").unionByName(stored)
 
     def _delta_schema(self) -> StructType:
         return extended(self.schema, **{CHANGE: STRING, "step": LONG})

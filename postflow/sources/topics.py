@@ -2,9 +2,10 @@
 
 ::
 
-    <store>/live/topic=<name>/...                 what the store's streaming publisher sent
-    <store>/batches/batch=<name>/topic=<name>/... one folder per batch publication
-    <store>/settled/base-<revision>/...           what upkeep has made of those two so far
+    <store>/live/topic=<name>/utc_day=<day>/stored_at=<batch>/  what the store's streaming publisher sent
+    <store>/batches/segment=<n>/number=<n>/topic=<name>/        one folder per batch publication
+    <store>/settled/base-<revision>/                            what upkeep has made of those two so far
+    <store>/_subscriptions/<name>/                              the progress of its named readers
 
 ``live`` is Spark's streaming file sink, whose log shows readers whole micro-batches only. A
 batch publication appears by one rename. Either way, messages that were sent together become
@@ -12,32 +13,50 @@ visible together, even across topics, and a reader of one topic opens no other's
 
 Those two are the log, which is only ever appended to. Compaction and retention write their result
 to ``settled`` and note how much of the log it covers. Batch readers and new subscribers take
-``settled`` and the rest of the log. A subscriber that began earlier goes on in the log, and so
-never gets a message twice.
+``settled`` and the rest of the log, and open no file that is covered. A subscriber that began earlier
+goes on in the log, and so never gets a message twice.
 """
 
 from __future__ import annotations
 
-import uuid
+from dataclasses import asdict, dataclass
+from datetime import datetime
 from functools import reduce
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.schemas import LONG, MESSAGE, STRING, record, require_columns
+from postflow.schemas import BINARY, DATE, LONG, MESSAGE, STRING, record, require_columns
 from postflow.session import settings
 from postflow.sources.archive import Draft, MessageArchive, pinned_start, with_day, with_topic_names
-from postflow.sources.parquet import UNSORTED_WRITE, file_stream, read_parquet, stream_parquet, write_parquet
-from postflow.sources.storage import Location
+from postflow.sources.parquet import (
+    UNLIMITED,
+    UNSORTED_WRITE,
+    BatchLimit,
+    file_stream,
+    read_parquet,
+    stream_parquet,
+    write_parquet,
+)
+from postflow.sources.publications import Publications
+from postflow.sources.storage import Location, input_files
 from postflow.sources.tables import Version
 
 # When a row's micro-batch began, in microseconds. It tells the batches of ``live`` apart.
 STORED_AT = "stored_at"
+LIVE_PARTITIONS = record(topic=STRING, utc_day=DATE, stored_at=LONG)
 
-_LIVE_MESSAGE = StructType(MESSAGE.fields[:-1] + record(stored_at=LONG, topic=STRING).fields)
-_BATCHED_MESSAGE = StructType(MESSAGE.fields[:-1] + record(batch=STRING, topic=STRING).fields)
+_LIVE_MESSAGE = StructType(MESSAGE.fields[:-1] + LIVE_PARTITIONS.fields)
+_BATCHED_MESSAGE = StructType(MESSAGE.fields[:-1] + record(segment=LONG, number=LONG, topic=STRING).fields)
+
+
+@dataclass(frozen=True)
+class _Covered:
+    """How much of the log has been settled: ``live`` up to a micro-batch, and so many ``publications``."""
+
+    live: int = 0
+    publications: int = 0
 
 
 class TopicStore:
@@ -47,11 +66,12 @@ class TopicStore:
         self.spark = spark
         self.root = Location(spark, path)
         self.live = self.root / "live"
-        self.batches = self.root / "batches"
+        self.batches = Publications(self.root / "batches")
         self.settled = MessageArchive(spark, f"{self.root}/settled")
+        self.subscriptions = f"{self.root}/_subscriptions"
 
     def exists(self) -> bool:
-        return self.live.exists() or self.batches.exists()
+        return self.live.exists() or self.batches.root.exists()
 
     def publish(self, messages: DataFrame, name: str | None = None) -> bool:
         """Append ``messages`` so that readers see all of them or none.
@@ -59,91 +79,98 @@ class TopicStore:
         A publication with a ``name`` happens once: submitted again it adds nothing and
         returns False, whereas after a failure it starts afresh.
         """
-        folder = self.batches / f"batch={quote(name or uuid.uuid4().hex, safe='')}"
         with settings(messages.sparkSession, UNSORTED_WRITE):
-            return folder.write_once(lambda path: write_parquet(stamped(messages), path, ["topic"]))
+            return self.batches.append(lambda path: write_parquet(stamped(messages), path, ["topic"]), name)
 
     def read(self, *topics: str) -> DataFrame:
         """The messages of the given topics, or of all."""
         version = self.settled.version()
         covered = self._covered(version)
-        parts = self._log(self._read_live(), self._read_batches(self._publications(), covered), covered)
+        parts = self._read_live(covered) + self._read_batches(covered, self.batches.next_number())
         if version.layers:
-            parts.append(self.settled.read(version).select(*MESSAGE.names))
-        return of_topics(self._union(parts), *topics)
+            parts.append(self.settled.read(version))
+        return of_topics(self._union(parts, MESSAGE), *topics)
 
-    def stream(
-        self, *topics: str, files_per_batch: int | None = None, progress: str | None = None
-    ) -> DataFrame:
+    def stream(self, *topics: str, limit: BatchLimit = UNLIMITED, progress: str | None = None) -> DataFrame:
         """The same as a stream. It may be started before the first publisher is.
 
         ``progress`` is the folder of the run that will read the stream. A new reader then starts
-        from the store as upkeep has left it, and keeps that start for good. Without it, the stream
-        is the whole log.
+        from the store as upkeep has left it, and keeps that start for good. An old one no longer lists
+        the segments of publications that it has finished, so a job that never ends should be
+        started through ``keep_renewing``. Without ``progress``, the stream is the whole log.
         """
-
-        def present() -> dict:
-            version = self.settled.version()
-            return {**self.settled.start(version), "covered": self._covered(version)}
-
-        def files(folder: Location, schema: StructType) -> DataFrame:
+        start = pinned_start(self.spark, progress, self._present)
+        covered = _Covered(**start.get("covered", {}))
+        for folder in (self.live, self.batches.root):
             folder.make_folder()
-            return file_stream(self.spark, files_per_batch).schema(schema).parquet(folder.path)
-
-        live, batches = files(self.live, _LIVE_MESSAGE), files(self.batches, _BATCHED_MESSAGE)
-        start = pinned_start(self.spark, progress, present)
-        covered = start.get("covered", {})
-        if covered.get("batches"):
-            batches = batches.where(~F.col("batch").isin([unquote(name) for name in covered["batches"]]))
-        parts = self._log(live, batches, covered) + self.settled.stream_layers(start, files_per_batch)
-        return of_topics(self._union(parts), *topics)
+        live = file_stream(self.spark, limit).schema(_LIVE_MESSAGE).parquet(self.live.path)
+        batches = file_stream(self.spark, limit).schema(_BATCHED_MESSAGE).option("basePath", self.batches.root.path)
+        batches = batches.parquet(self.batches.unread_pattern(covered.publications, progress))
+        parts = [
+            _identified(live.where(F.col(STORED_AT) > covered.live)),
+            _identified(batches.where(F.col("number") >= covered.publications)),
+            *self.settled.stream_layers(start, limit),
+        ]
+        messages = of_topics(self._union(parts, MESSAGE), *topics)
+        if start.get("read_until") is None:
+            return messages
+        return messages.where(F.col("publish_time") > datetime.fromisoformat(start["read_until"]))
+
+    def place_reader(self, progress: str, read_until: datetime | None) -> None:
+        """Record that a new reader has already had what was published up to and including ``read_until``.
+
+        A reader that has a place in this store keeps it.
+        """
+        place = {"read_until": read_until and read_until.isoformat()}
+        pinned_start(self.spark, progress, lambda: self._present() | place)
 
     def draft(self) -> Draft:
         """The store's messages for upkeep. What is published meanwhile stays in the log."""
         version = self.settled.version()
-        covered, live, names = self._covered(version), self._read_live(), self._publications()
-        newest = None
-        if live is not None:
-            newest = _after(live, covered).agg(F.max(F.coalesce(STORED_AT, F.lit(0)))).first()[0]
-        batches = self._read_batches(names, covered)
-        appended = with_day(self._union(self._log(live, batches, covered)))
-        covers = {"live": covered.get("live") if newest is None else newest, "batches": names}
-        return self.settled.draft_of(
-            version, appended, newest is not None or batches is not None, {"covered": covers}
-        )
+        covered, publications = self._covered(version), self.batches.next_number()
+        live = self._read_live(covered)
+        micro_batches = {_micro_batch_of(file) for part in live for file in input_files(part)}
+        covers = _Covered(max({covered.live, *micro_batches}), publications)
+        appended = self._union(live + self._read_batches(covered, publications), self.settled.schema)
+        return self.settled.draft_of(version, appended, covers != covered, {"covered": asdict(covers)})
 
     def superseded(self) -> list[str]:
-        """The folders that only subscribers from before the last upkeep can still need."""
-        covered = set(self._covered(self.settled.version()).get("batches", []))
-        publications = [self.batches / f"batch={name}" for name in self._publications() if name in covered]
-        return self.settled.superseded() + [folder.path for folder in publications]
+        """The folders that only subscribers from before the last upkeep can still need.
 
-    def _covered(self, version: Version) -> dict:
-        """The last micro-batch of ``live``, and the names of the publications, that ``version`` holds."""
-        return self.settled.notes(version.layers[-1])["covered"] if version.layers else {}
+        A day of ``live`` is given as the folders of its micro-batches. These never change, whereas a
+        late message may still land in the folder of the day.
+        """
+        covered = self._covered(self.settled.version())
+        stored = self.live.matching("/".join(f"{name}=*" for name in LIVE_PARTITIONS.names))
+        live = [path for path in stored if _micro_batch_of(path) <= covered.live]
+        return self.settled.superseded() + self.batches.removable(covered.publications) + live
 
-    def _publications(self) -> list[str]:
-        return [name.removeprefix("batch=") for name in self.batches.names() if name.startswith("batch=")]
+    def _present(self) -> dict:
+        version = self.settled.version()
+        return {**self.settled.start(version), "covered": asdict(self._covered(version))}
 
-    def _read_live(self) -> DataFrame | None:
-        return self.spark.read.schema(_LIVE_MESSAGE).parquet(self.live.path) if self.live.exists() else None
+    def _covered(self, version: Version) -> _Covered:
+        return _Covered(**self.settled.notes(version.layers[-1])["covered"]) if version.layers else _Covered()
 
-    def _read_batches(self, names: list[str], covered: dict) -> DataFrame | None:
-        paths = [f"{self.batches}/batch={name}" for name in sorted({*names} - {*covered.get("batches", [])})]
-        reader = self.spark.read.schema(_BATCHED_MESSAGE).option("basePath", self.batches.path)
-        return reader.parquet(*paths) if paths else None
+    def _read_live(self, covered: _Covered) -> list[DataFrame]:
+        if not self.live.exists():
+            return []
+        live = self.spark.read.schema(_LIVE_MESSAGE).parquet(self.live.path)
+        return [_identified(live.where(F.col(STORED_AT) > covered.live))]
 
-    def _log(self, live: DataFrame | None, batches: DataFrame | None, covered: dict) -> list[DataFrame]:
-        parts = [None if live is None else _after(live, covered), batches]
-        return [_identified(part) for part in parts if part is not None]
+    def _read_batches(self, covered: _Covered, end: int) -> list[DataFrame]:
+        folders = self.batches.folders(covered.publications, end)
+        reader = self.spark.read.schema(_BATCHED_MESSAGE).option("basePath", self.batches.root.path)
+        return [with_day(_identified(reader.parquet(*folders)))] if folders else []
 
-    def _union(self, parts: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, parts) if parts else self.spark.createDataFrame([], MESSAGE)
+    def _union(self, parts: list[DataFrame], schema: StructType) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return reduce(DataFrame.union, [part.select(*schema.names) for part in parts])
 
 
-def _after(live: DataFrame, covered: dict) -> DataFrame:
-    """Every file is of one micro-batch, so Parquet's statistics skip the covered ones."""
-    return live if covered.get("live") is None else live.where(F.col(STORED_AT) > covered["live"])
+def _micro_batch_of(path: str) -> int:
+    return int(path.rpartition(f"/{STORED_AT}=")[2].partition("/")[0])
 
 
 def stamped(messages: DataFrame) -> DataFrame:
@@ -158,7 +185,7 @@ def _identified(stored: DataFrame) -> DataFrame:
     """Give each message that came without an id one from its place in its immutable file."""
     file_base = F.shiftrightunsigned(F.xxhash64("_metadata.file_name", "topic"), 2)
     message_id = F.coalesce("message_id", file_base + F.col("_metadata.row_index"))
-    return with_topic_names(stored.withColumn("message_id", message_id)).select(*MESSAGE.names)
+    return with_topic_names(stored.withColumn("message_id", message_id))
 
 
 def of_topics(messages: DataFrame, *topics: str) -> DataFrame:
@@ -175,13 +202,13 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_messages(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, progress: str | None = None
+    spark: SparkSession, path: str, limit: BatchLimit = UNLIMITED, progress: str | None = None
 ) -> DataFrame:
     """The same as a stream. A path that does not exist yet is taken to be a future store."""
     stored = open_stored(spark, path) if Location(spark, path).exists() else TopicStore(spark, path)
     if stored is None:
-        return _whole(stream_parquet(spark, path, MESSAGE, files_per_batch))
-    return stored.stream(files_per_batch=files_per_batch, progress=progress)
+        return _whole(stream_parquet(spark, path, MESSAGE, limit))
+    return stored.stream(limit=limit, progress=progress)
 
 
 def open_stored(spark: SparkSession, path: str) -> TopicStore | MessageArchive | None:
@@ -190,7 +217,7 @@ def open_stored(spark: SparkSession, path: str) -> TopicStore | MessageArchive |
 
 
 def _whole(messages: DataFrame) -> DataFrame:
-    """Plain files may lack the sequence number, but no other part of a message."""
-    if "sequence_no" not in messages.columns:
-        messages = messages.withColumn("sequence_no", F.lit(None).cast(LONG))
+    """Plain files may lack the order key, but no other part of a message."""
+    if "order_key" not in messages.columns:
+        messages = messages.withColumn("order_key", F.lit(None).cast(BINARY))
     return require_columns(messages, *MESSAGE.names).select(*MESSAGE.names)

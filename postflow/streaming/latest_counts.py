@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postflow.operators.records import decode_info, is_valid
 from postflow.plans.reduce import last_per_key
-from postflow.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, TOPIC_ORDER, record
+from postflow.schemas import BINARY, BOOLEAN, INT, LONG, STRING, TIMESTAMP, TOPIC_ORDER, record
 from postflow.sources.tables import FoldedTable
 from postflow.streaming.run import Run
 from postflow.streaming.sinks import to_table
@@ -20,7 +20,7 @@ _DECISION = record(
     fav_count=INT,
     retweet_count=INT,
     publish_time=TIMESTAMP,
-    sequence_no=LONG,
+    order_key=BINARY,
     message_id=LONG,
 )
 

@@ -3,6 +3,9 @@
 Beside the archive lies what has been received of each post: its last record of either kind,
 whether it was ever deleted, and how new its row was before any message touched it. All of these
 are greatest or least values, so neither batches nor the order of arrival matter.
+
+Both tables are cut by id range. A batch reads only the parts that hold its own posts, and writes only
+the rows that it changes. Every hundredth batch merges those rows into their parts and leaves the rest.
 """
 
 from __future__ import annotations
@@ -14,13 +17,15 @@ from pyspark.sql.types import StructType
 
 from postflow.operators.post_archive import INSERTED, UPDATED
 from postflow.operators.records import valid_content, valid_info
-from postflow.schemas import BOOLEAN, CONTENT, CONTENT_TOPIC, INFO, INFO_TOPIC, LONG, TIMESTAMP, record
-from postflow.sources.tables import CHANGE, DELETED, FoldedTable, KeyedTable
+from postflow.plans.materialize import cached
+from postflow.schemas import BINARY, BOOLEAN, CONTENT, CONTENT_TOPIC, INFO, INFO_TOPIC, LONG, TIMESTAMP, record
+from postflow.sources.id_ranges import IdRangeTable
+from postflow.sources.tables import CHANGE, DELETED
 from postflow.sources.topics import of_topics
 from postflow.streaming.run import Run
 from postflow.streaming.sinks import claim_table, compact_if_due, for_each_batch
 
-_PLACE = record(publish_time=TIMESTAMP, sequence_no=LONG)
+_PLACE = record(publish_time=TIMESTAMP, order_key=BINARY)
 _RECEIVED = record(
     id=LONG,
     content=record(place=_PLACE, message_id=LONG, fields=CONTENT),
@@ -33,7 +38,7 @@ _ABSENT = -(2**63)
 
 def update_posts(
     messages: DataFrame,
-    archive: KeyedTable,
+    archive: IdRangeTable,
     run: Run,
     content_topic: str = CONTENT_TOPIC,
     info_topic: str = INFO_TOPIC,
@@ -41,21 +46,19 @@ def update_posts(
     """Apply each batch of records and deletion marks to ``archive``, in one step.
 
     A post's last pair of records sets its whole row, unless the row that the archive began with
-    is at least as new. A record waits until the other one of its pair has come. A deleted post
-    is gone for good, whatever is published after the mark.
+    is at least as new. A record waits until the other one of its pair, which has the same publish time
+    and order key, has come. A deleted post is gone for good, whatever is published after the mark.
     """
     claim_table(archive, run)
 
     def write(batch: DataFrame, batch_id: int) -> bool:
         posts = archive.using(batch.sparkSession)
-        received = FoldedTable(posts.spark, f"{posts.root}/_received", _RECEIVED, _latest)
+        received = IdRangeTable(posts.spark, f"{posts.root}/_received", _RECEIVED, posts.part_rows)
+        if not received.has_step(batch_id):
+            with cached(_latest(_arrivals(batch, content_topic, info_topic))) as arrivals:
+                received.write_step(_with_history(arrivals, received, posts), batch_id)
         if not posts.has_step(batch_id):
-            stored = posts.read().select("id", F.unix_micros("updated_at").alias("stored_as_of"))
-            arrivals = _latest(_arrivals(batch, content_topic, info_topic)).join(stored, "id", "left")
-            received.write_step(
-                arrivals.withColumn("loaded_as_of", F.coalesce("stored_as_of", F.lit(_ABSENT))), batch_id
-            )
-            posts.write_step(_changes(received.lookup(received.deltas(batch_id).select("id"))), batch_id)
+            posts.write_step(_changes(received.deltas(batch_id)), batch_id)
         compact_if_due(received)
         compact_if_due(posts)
         return True
@@ -83,6 +86,14 @@ def _arrivals(messages: DataFrame, content_topic: str, info_topic: str) -> DataF
     )
 
 
+def _with_history(arrivals: DataFrame, received: IdRangeTable, posts: IdRangeTable) -> DataFrame:
+    """All that is known of the posts in ``arrivals``, as a step of ``received``."""
+    stored = posts.lookup(arrivals).select("id", F.unix_micros("updated_at").alias("stored_as_of"))
+    as_of = F.coalesce("stored_as_of", F.lit(_ABSENT))
+    dated = arrivals.join(stored, "id", "left").withColumn("loaded_as_of", as_of).drop("stored_as_of")
+    return _latest(dated.unionByName(received.lookup(arrivals))).withColumn(CHANGE, F.lit(UPDATED))
+
+
 def _latest(received: DataFrame) -> DataFrame:
     greatest = [F.max(name).alias(name) for name in ("content", "info", "is_deleted")]
     return received.groupBy("id").agg(*greatest, F.min("loaded_as_of").alias("loaded_as_of"))

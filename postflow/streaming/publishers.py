@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.functions.json_records import record_json
 from postflow.functions.text import one_line
 from postflow.operators import publishing
-from postflow.operators.keywords import KeywordMatcher
+from postflow.operators.keywords import KeywordMatcher, Watchlist
 from postflow.operators.messages import message, send
 from postflow.operators.posts import keep_matching
 from postflow.schemas import INT, STRING, record, require_columns
@@ -83,23 +83,34 @@ def publish_routes(
     return to_topics(publishing.routed_texts(statuses, topics), store, run)
 
 
+def publish_watchlist(
+    statuses: DataFrame, store: TopicStore, topic: str, watchlist: Watchlist, run: Run
+) -> StreamingQuery:
+    """Publish a timeline for every keyword of a table, from one reading of the feed."""
+    order = publishing.feed_order(require_columns(statuses, "id", "text"))
+    needed = statuses.select(*dict.fromkeys(filter(None, ["id", "text", order.time, *order.key])))
+    return to_topics_by_batch(
+        needed, store, run, lambda batch: publishing.watched_texts(batch, topic, watchlist), reread=True
+    )
+
+
 def publish_first_deliveries(
     statuses: DataFrame, store: TopicStore, topic: str, keyword: str, run: Run
 ) -> StreamingQuery:
     """Publish each matching post once, however often and however late it is delivered again.
 
     The first batch that has a post publishes its earliest delivery, which is the earliest of
-    all as long as the feed lands in order of ``received_at``. The state keeps ids, for good.
+    all as long as the feed lands in order of ``received_at``. The topic is in feed order. The state
+    keeps ids, for good.
     """
     require_columns(statuses, "id", "received_at", *FIRST_DELIVERY_RECORD.names)
     post = F.struct(one_line(F.col("text")).alias("text"), "favorite_count", "retweet_count")
-    deliveries = keep_matching(statuses, keyword).select("id", "received_at", post.alias("post"))
+    delivery = message(topic, record_json(post, FIRST_DELIVERY_RECORD), F.col("id"))
+    deliveries = send(keep_matching(statuses, keyword), delivery, order=publishing.feed_order(statuses))
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
-        posts = batch.groupBy("id").agg(
-            F.min_by("post", "received_at").alias("post"), F.bool_or("is_new").alias("is_new")
-        )
-        payload = record_json(F.col("post"), FIRST_DELIVERY_RECORD)
-        return send(posts.where("is_new"), message(topic, payload, F.col("id")))
+        first = F.min(F.when(F.col("is_new").isNull(), F.struct("publish_time", "order_key", "topic", "payload")))
+        posts = batch.groupBy("msg_key").agg(first.alias("first"), F.bool_or("is_new").alias("is_new"))
+        return posts.where("is_new").select("msg_key", "first.*")
 
-    return to_topics_by_batch(with_key_history(deliveries, ["id"]), store, run, first_deliveries, "update")
+    return to_topics_by_batch(with_key_history(deliveries, ["msg_key"]), store, run, first_deliveries, "update")

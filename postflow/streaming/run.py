@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import threading
 import time
 import uuid
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -26,6 +27,8 @@ FAILOVER = "failover"
 EXCLUSIVE = "exclusive"
 READ_MODES = (SHARED, FAILOVER, EXCLUSIVE)
 
+RENEWAL = timedelta(hours=1)
+
 _IDENTITY_FOLDER = "_identity"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -87,6 +90,10 @@ class Run:
         folder.write_once(lambda path: (Location(spark, path) / uuid.uuid4().hex).make_folder())
         return folder.names()[0]
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number of the first batch that this progress does not record as done."""
+        return max((Location(spark, self.progress) / "commits").numbers(""), default=-1) + 1
+
     def claim(self, destination: Location, holds_batches: Callable[[], bool]) -> None:
         """Bind ``destination`` to this progress, or refuse if either is bound elsewhere.
 
@@ -161,17 +168,39 @@ class Run:
         return {**chosen, **WRITE_SETTINGS}
 
 
-def await_all(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
-    """Wait until the queries have ended or ``stop`` is set. If one fails, all are stopped."""
-    running = list(queries)
+def await_all(
+    *queries: StreamingQuery, stop: threading.Event | None = None, at_most: timedelta | None = None
+) -> bool:
+    """Wait until the queries have ended, ``stop`` is set or the time is up. If one fails, all are stopped.
+
+    Returns whether all of them ended by themselves.
+    """
+    running, deadline = list(queries), time.monotonic() + (at_most.total_seconds() if at_most else math.inf)
     try:
-        while running and not (stop and stop.is_set()):
+        while running and not (stop and stop.is_set()) and time.monotonic() < deadline:
             query = running.pop(0)
             if not query.awaitTermination(1):
                 running.append(query)
     finally:
         for query in running:
             stop_between_batches(query)
+    return not running
+
+
+def keep_renewing(
+    start: Callable[[], Sequence[StreamingQuery]],
+    every: timedelta | None = RENEWAL,
+    stop: threading.Event | None = None,
+) -> None:
+    """Run the queries that ``start`` starts until they end or ``stop`` is set, starting them anew now and then.
+
+    Spark fixes the folders that a stream lists when the stream starts. Each renewal lets a subscriber
+    leave out those that it has finished, so that its triggers cost the same after years as on the
+    first day. It happens between two batches, and loses or repeats nothing.
+    """
+    while not await_all(*start(), stop=stop, at_most=every):
+        if stop and stop.is_set():
+            return
 
 
 def stop_between_batches(query: StreamingQuery) -> None:

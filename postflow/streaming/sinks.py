@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from postflow.plans.materialize import cached
 from postflow.session import settings
-from postflow.sources.lines import LineFiles, write_export_lines
+from postflow.sources.archive import with_day
+from postflow.sources.lines import MANIFEST_FOLDER, LineFiles
 from postflow.sources.parquet import UNSORTED_WRITE
 from postflow.sources.tables import Table, Transform
-from postflow.sources.topics import STORED_AT, TopicStore, stamped
+from postflow.sources.topics import LIVE_PARTITIONS, STORED_AT, TopicStore, stamped
 from postflow.streaming.run import Run
 
 # A table is compacted once this many batches have been written on top of its layers.
@@ -24,22 +26,31 @@ BatchWrite = Callable[[DataFrame, int], bool]
 
 def to_topics(messages: DataFrame, store: TopicStore, run: Run) -> StreamingQuery:
     """Publish a stream of messages. All topics of a batch become visible together."""
-    stored = stamped(messages).withColumn(STORED_AT, F.unix_micros(F.current_timestamp()))
-    writer = stored.writeStream.format("parquet").partitionBy("topic")
+    stored = with_day(stamped(messages)).withColumn(STORED_AT, F.unix_micros(F.current_timestamp()))
+    writer = stored.writeStream.format("parquet").partitionBy(*LIVE_PARTITIONS.names)
     claim_store(store, run)
     with settings(messages.sparkSession, UNSORTED_WRITE):
         return run.start(messages.sparkSession, writer.option("path", store.live.path))
 
 
 def to_topics_by_batch(
-    stream: DataFrame, store: TopicStore, run: Run, messages_of: Transform, mode: str = "append"
+    stream: DataFrame,
+    store: TopicStore,
+    run: Run,
+    messages_of: Transform,
+    mode: str = "append",
+    reread: bool = False,
 ) -> StreamingQuery:
-    """The same for messages that take batch operators, such as joins, to compute."""
+    """The same for messages that take batch operators, such as joins, to compute.
+
+    With ``reread`` each batch is cached, so that ``messages_of`` can use it often and the source is read once.
+    """
     claim_store(store, run)
     identity = run.identity(stream.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> bool:
-        return store.publish(messages_of(batch), f"{identity}-{batch_id:012d}")
+        with cached(batch) if reread else nullcontext(batch) as rows:
+            return store.publish(messages_of(rows), f"{identity}-{batch_id:012d}")
 
     return for_each_batch(stream, run, write, mode)
 
@@ -66,7 +77,7 @@ def to_table(
 
 def claim_store(store: TopicStore, run: Run) -> None:
     """Make ``run`` the store's one streaming publisher."""
-    run.claim(store.root, lambda: bool((store.live / "_spark_metadata").names()))
+    run.claim(store.root, lambda: bool((store.live / MANIFEST_FOLDER).names()))
 
 
 def claim_table(table: Table, run: Run) -> None:
@@ -86,24 +97,20 @@ def to_lines(lines: DataFrame, destination: LineFiles, run: Run) -> StreamingQue
     The run continues the destination's export if it began it, and otherwise replaces it. Old
     progress may be pointed at a new destination, which then gets only the new lines.
     """
-    identity = run.identity(lines.sparkSession)
-    export = functools.cache(lambda: destination.open_for(identity))
+    spark, writer = lines.sparkSession, lines.writeStream.format("text").option("lineSep", "\n")
 
-    def write(batch: DataFrame, batch_id: int) -> bool:
-        return (export() / f"batch-{batch_id:012d}").write_once(lambda path: write_export_lines(batch, path))
+    def open_export() -> None:
+        writer.option("path", destination.open_for(run.identity(spark), run.next_batch(spark)).path)
 
-    return run.start(lines.sparkSession, _batch_writer(lines, write), export, destination.root.path)
+    return run.start(spark, writer, open_export, destination.root.path)
 
 
 def for_each_batch(stream: DataFrame, run: Run, write: BatchWrite, mode: str = "append") -> StreamingQuery:
     """Call ``write`` for each batch. It returns False if it found the batch already stored."""
-    return run.start(stream.sparkSession, _batch_writer(stream, write).outputMode(mode))
-
 
-def _batch_writer(stream: DataFrame, write: BatchWrite) -> DataStreamWriter:
     def process(batch: DataFrame, batch_id: int) -> None:
         if not write(batch, batch_id):
             # The stream's state advances only if the batch is computed, stored or not.
             batch.write.format("noop").mode("append").save()
 
-    return stream.writeStream.foreachBatch(process)
+    return run.start(stream.sparkSession, stream.writeStream.foreachBatch(process).outputMode(mode))

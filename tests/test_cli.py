@@ -7,7 +7,7 @@ import pytest
 
 from postflow import cli
 from postflow.operators import feed, post_archive
-from postflow.queries import live_sql, publishing_sql, reports_sql
+from postflow.queries import consuming_sql, live_sql, publishing_sql, reports_sql
 from postflow.schemas import INFO_RECORD
 from postflow.sources.archive import MessageArchive
 from postflow.sources.lines import LineFiles
@@ -222,3 +222,28 @@ def test_two_exports_of_one_topic_are_one_subscription(spark, postflow, tmp_path
     finally:
         first.stop()
     assert "already has a reader" in capsys.readouterr().err and not (tmp_path / "two").exists()
+
+
+def test_a_store_is_validated_redriven_and_migrated(spark, postflow, tmp_path, awkward_data, capsys):
+    postflow("validate --source @topic_messages --destination ~/clean --until-drained --bytes-per-batch 1g")
+    postflow("redrive --store ~/clean")
+    assert TopicStore(spark, tmp_path / "clean").read("tweets_info_retry").count() > 0
+
+    postflow("migrate --source @topic_messages --subscriptions @subscriptions --destination ~/new")
+    postflow("export --source ~/new --topic tweets --destination ~/lines --until-drained")
+    unread = f"{consuming_sql.EXPORT_TOPIC_LINES} AND epoch(publish_time) > epoch(TIMESTAMP '2024-03-06')"
+    lines = assert_matches_sql(LineFiles(spark, tmp_path / "lines").read(), unread, awkward_data)
+    capsys.readouterr()
+    postflow("export-files --destination ~/lines")
+    assert sum(Path(file).read_bytes().count(b"\n") for file in capsys.readouterr().out.split()) == lines > 0
+
+
+def test_landed_files_feed_a_watchlist_and_the_post_archive(spark, postflow, tmp_path, raw_feed):
+    feed_options = "--source ~/feed --raw-feed --until-drained"
+    postflow(f"publish-watchlist {feed_options} --destination ~/watched --topic t --keywords @keyword_routes")
+    watched = TopicStore(spark, tmp_path / "watched").read().select("msg_key", "props.post_id")
+    assert_same(watched, [("live", "1"), ("stream", "1"), ("stream", "2")])
+
+    postflow(f"publish-changes {feed_options} --destination ~/topics --keyword stream")
+    postflow("update-posts --source ~/topics --destination ~/posts --until-drained")
+    assert_same(post_archive.post_table(spark, tmp_path / "posts").read().select("id", "text"), [(1, "live stream")])

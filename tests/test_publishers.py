@@ -16,7 +16,7 @@ from postflow.operators.feed import classify_lines
 from postflow.operators.keywords import KeywordMatcher
 from postflow.schemas import ROUTE, STATUS
 from postflow.sources.feed import stream_feed
-from postflow.sources.parquet import stream_parquet
+from postflow.sources.parquet import BatchLimit, stream_parquet
 from postflow.sources.topics import TopicStore
 from postflow.streaming import publishers
 from postflow.streaming.run import Run, stop_between_batches
@@ -46,7 +46,7 @@ def store(spark, tmp_path):
 
 
 def statuses_in(spark, folder):
-    return stream_parquet(spark, str(folder), STATUS, files_per_batch=1)
+    return stream_parquet(spark, str(folder), STATUS, BatchLimit(files=1))
 
 
 def keys(store, *topics):
@@ -105,7 +105,7 @@ def test_files_that_a_lost_executor_left_are_not_read(spark, tmp_path, source, s
     publishers.publish_text(
         statuses_in(spark, source), store, "t", "stream", drain(tmp_path)
     ).awaitTermination()
-    (written,) = Path(store.live.path).glob("topic=t/*.parquet")
+    (written,) = Path(store.live.path).glob("topic=t/*/*/*.parquet")
     shutil.copy(written, written.with_name("part-orphan.parquet"))
     inbox = TopicStore(spark, tmp_path / "inbox")
     to_topics(store.stream(), inbox, drain(tmp_path, "reader")).awaitTermination()

@@ -182,7 +182,8 @@ def test_an_export_continues_under_its_progress_and_is_replaced_under_another(sp
     export("one")
     lines = [("first",), ("a�",), ("b\r",), ("",)]
     assert_same(files.read(), lines)
-    written = b"".join(path.read_bytes() for path in sorted(Path(files.current().path).glob("*/part-*")))
+    by_age = sorted(Path(files.current().path).glob("part-*"), key=lambda path: path.stat().st_mtime)
+    written = b"".join(path.read_bytes() for path in by_age)
     assert written == "first\na�\nb\r\n\n".encode()
     first_export = files.current().path
     export("two")

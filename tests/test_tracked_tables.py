@@ -5,7 +5,7 @@ import pytest
 from postflow.operators.keywords import KeywordMatcher
 from postflow.queries import live_sql
 from postflow.schemas import CONTENT_TOPIC, INFO_TOPIC, MESSAGE, ROUTE, STATUS
-from postflow.sources.parquet import stream_parquet
+from postflow.sources.parquet import BatchLimit, stream_parquet
 from postflow.sources.topics import of_topics
 from postflow.streaming import hashtags, keyword_traffic, latest_counts, record_join, sessions, sinks
 from postflow.streaming.subscribers import Subscription
@@ -81,7 +81,7 @@ def test_after_every_run(spark, tmp_path, monkeypatch, awkward_tables, job, sour
     for landing in ([first, second], [third, first.slice(0, 0)], [fourth, fifth]):
         for part in landing:
             folder = land(data / f"{source}.parquet", part)
-        stream = stream_parquet(spark, folder, schema, files_per_batch=1)
+        stream = stream_parquet(spark, folder, schema, BatchLimit(files=1))
         rows = assert_matches_sql(job(spark, stream, str(tmp_path / "table"), run, awkward_tables), sql, data)
         forget_last_commit(run)
     assert rows > 0 and any((tmp_path / "table").glob("base-*"))
@@ -124,7 +124,7 @@ def test_the_alert_of_an_hour_in_three_batches_is_written_once(spark, tmp_path):
     keywords = KeywordMatcher(frame(spark, [(1, "t", "stream")], ROUTE))
     for hour, rows in ((0, 1), (24, 10), (24, 1), (24, 1), (25, 1)):
         folder = land(tmp_path / "statuses", [status(1, received_at=at(hours=hour))] * rows, STATUS)
-    stream = stream_parquet(spark, folder, STATUS, files_per_batch=1)
+    stream = stream_parquet(spark, folder, STATUS, BatchLimit(files=1))
     keyword_traffic.watch_spikes(stream, keywords, alerts, drain(tmp_path)).awaitTermination()
     written = alerts.deltas(*alerts.version().steps)
     assert_same(written.select("keyword", "hour_start"), [("stream", at(hours=24))])

@@ -12,6 +12,7 @@ from postflow.queries.workspace import Workspace
 from postflow.schemas import MESSAGE, STATUS
 from postflow.sources.archive import MessageArchive, with_day
 from postflow.sources.lines import LineFiles
+from postflow.sources.parquet import BatchLimit
 from postflow.sources.topics import stream_messages
 from postflow.streaming import subscribers
 from tests.support import assert_same, drain, status, statuses_of
@@ -25,7 +26,7 @@ def work(spark, awkward_data):
 @pytest.fixture
 def archive(spark, tmp_path, awkward_data):
     archive = MessageArchive(spark, tmp_path / "archive")
-    messages = stream_messages(spark, f"{awkward_data}/topic_messages.parquet", files_per_batch=1)
+    messages = stream_messages(spark, f"{awkward_data}/topic_messages.parquet", BatchLimit(files=1))
     subscribers.archive_messages(messages, archive, drain(tmp_path)).awaitTermination()
     return archive
 
