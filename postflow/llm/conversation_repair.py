@@ -99,7 +99,8 @@ class _Edits:
                     if (state, role) in NEXT_STATE:
                         options.append(("K", staying, NEXT_STATE[state, role]))
                 for edit, cost, after in options:
-                    cell, offer = (symbol, entry, after), (cost + inserts * costs.insert, "I" * inserts + edit)
+                    cell = symbol, entry, after
+                    offer = cost + inserts * costs.insert, "I" * inserts + edit
                     self.cost[cell], self.audit[cell] = min(offer, (self.cost[cell], self.audit[cell]))
         self.closing = np.array([0 if state in ENDS else 1 if _due(state) in ENDS else 2 for state in STATES])
         self.closing_cost = self.closing * costs.insert
@@ -175,7 +176,7 @@ def _junctions(sections: DataFrame, edits: _Edits) -> DataFrame:
 
 
 def _solved(sections: DataFrame, edits: _Edits) -> DataFrame:
-    """The sections with their ``cost``, and each turn's ``steps`` of the audit and the ``states`` before them."""
+    """The sections with their ``cost``, each turn's ``steps`` of the audit, and the ``states`` before."""
     kept = sections.drop("symbols").schema
     step_texts = pa.array([step + "I" * closing for step in edits.audit.ravel() for closing in range(3)])
 
@@ -206,8 +207,8 @@ def _edited(ordered: DataFrame, solved: DataFrame) -> DataFrame:
         F.col("plan.steps").alias("step"),
         (F.col("plan.states") == AFTER_USER).cast("int").alias("answer_due"),
     )
-    edits = F.split(F.coalesce("step", F.lit("K")), "")
-    rows = join_summary(ordered, changes, "place", "left").select("*", F.posexplode(edits).alias("at", "edit"))
+    edits = F.posexplode(F.split(F.coalesce("step", F.lit("K")), "")).alias("at", "edit")
+    rows = join_summary(ordered, changes, "place", "left").select("*", edits)
     # Each edit of a step passes the word to the other side, unless it deletes a turn or keeps the system's.
     earlier = F.substr("step", F.lit(1), "at")
     was_silent = earlier.contains("D") | (earlier.contains("K") & F.col("role").startswith("s"))
@@ -303,5 +304,6 @@ def audit_report(repair: Repair, conv_ids: DataFrame) -> DataFrame:
     for found in (repair.report, transcript_digests(repair.turns)):
         same = F.col("conv_id").eqNullSafe(F.col("found"))
         rows = rows.join(found.withColumnRenamed("conv_id", "found"), same, "left").drop("found")
-    absent = {**dict.fromkeys(repair.report.columns[1:], 0), "audit": "", "sha256": hashlib.sha256().hexdigest()}
-    return rows.fillna(absent).withColumnRenamed("sha256", "repaired_sha256")
+    no_texts = {"audit": "", "sha256": hashlib.sha256().hexdigest()}
+    filled = rows.fillna(0, repair.report.columns[1:]).fillna(no_texts)
+    return filled.withColumnRenamed("sha256", "repaired_sha256")

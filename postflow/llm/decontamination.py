@@ -224,7 +224,9 @@ def find_contamination(
     least = F.least(perfect, F.greatest(similar, F.lit(max(min_score, MATCH + 1))))
     items = materialize(_items(benchmark).withColumn("least", least), "benchmark-items")
     if too_short := items.where(F.size("words") < min_item_words).count():
-        logger.warning("%d benchmark items have under %d words and are not looked for", too_short, min_item_words)
+        logger.warning(
+            "%d benchmark items have under %d words and are not looked for", too_short, min_item_words
+        )
     items = items.where(F.size("words") >= min_item_words)
 
     rare = materialize(_rare_seeds(rows, items), "benchmark-seeds")

@@ -131,7 +131,8 @@ def train(docs: DataFrame, rounds: int = 2, hash_bits: int = 17, word_levels: in
     )
     vocabulary = materialize(counted, "lm-vocabulary")
     size = measure(vocabulary, tokens=F.coalesce(F.sum("uses"), F.lit(0)), distinct=F.count("*"))
-    parameters = {**_leaves(vocabulary, word_levels), "weights": np.zeros((1 << hash_bits, WIDTH), np.float32)}
+    weights = np.zeros((1 << hash_bits, WIDTH), np.float32)
+    parameters = {**_leaves(vocabulary, word_levels), "weights": weights}
     updates = np.zeros(1 << hash_bits)
     for number in range(rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)

@@ -42,7 +42,7 @@ PRIOR_UPDATES = 150.0
 
 
 class Softmax(NamedTuple):
-    """For some ``tokens`` of a batch: the ``rows`` of weights used, the ``probabilities`` and the true ``outcomes``."""
+    """For some ``tokens``: the ``rows`` of weights used, the ``probabilities`` and the true ``outcomes``."""
 
     tokens: np.ndarray
     rows: np.ndarray
@@ -75,7 +75,9 @@ class MaxEnt:
     Each slot has equally many leaves, of which the first takes the words that have none of their own.
     """
 
-    def __init__(self, own_tokens: np.ndarray, own_leaves: np.ndarray, masses: np.ndarray, weights: np.ndarray):
+    def __init__(
+        self, own_tokens: np.ndarray, own_leaves: np.ndarray, masses: np.ndarray, weights: np.ndarray
+    ):
         self.own_tokens, self.own_leaves = pd.Index(own_tokens), np.append(own_leaves, 0)
         self.weights = weights
         self.shift = np.uint64(64 - (len(weights).bit_length() - 1))
@@ -125,7 +127,8 @@ class MaxEnt:
         for first in range(0, len(tokens), BATCH_TOKENS):
             part = slice(first, first + BATCH_TOKENS)
             for places, _, probabilities, outcomes in self._softmaxes(features[:, part], leaves[part]):
-                logs[first + places] += np.log(np.maximum(probabilities[np.arange(len(places)), outcomes], 1e-37))
+                chosen = probabilities[np.arange(len(places)), outcomes]
+                logs[first + places] += np.log(np.maximum(chosen, 1e-37))
         return logs
 
     def learn(self, tokens: np.ndarray, bounds: np.ndarray, updates: np.ndarray) -> None:

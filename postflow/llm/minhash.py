@@ -188,12 +188,13 @@ def _within_reach(members: DataFrame, method: MinHash) -> DataFrame:
     size = (F.col("size") / 8).cast("long")
     reach = F.floor(method.reach(size, F.coalesce("private", F.lit(0))))
     sets = members.select("group", "node", "size").join(private, "node", "left")
-    sets = materialize(sets.select("group", "node", size.alias("size"), reach.alias("reach")), "minhash-reach")
+    sets = materialize(sets.withColumns({"size": size, "reach": reach}), "minhash-reach")
 
-    # A cluster has a row per distinct size here, however many members it has.
-    sizes = sets.select("group", F.col("size").alias("up_to"), "reach").union(sets.select("group", "reach", F.lit(None)))
-    farthest = F.max(F.max("reach")).over(Window.partitionBy("group").orderBy("up_to"))
-    offers = sizes.groupBy("group", "up_to").agg(farthest.alias("farthest")).withColumnRenamed("up_to", "reach")
+    # For each distinct reach in a cluster, the farthest reach of any set of up to that size.
+    asked = sets.select("group", "reach", F.lit(None).alias("offered"))
+    offered = sets.select("group", "size", "reach")
+    farthest = F.max(F.max("offered")).over(Window.partitionBy("group").orderBy("reach"))
+    offers = asked.union(offered).groupBy("group", "reach").agg(farthest.alias("farthest"))
     hopeful = sets.join(materialize(offers, "minhash-offers"), ["group", "reach"]).where("farthest >= size")
     return members.join(hopeful, "node", "left_semi")
 
@@ -232,7 +233,9 @@ def _groups(rows: DataFrame, method: MinHash) -> DataFrame:
         lambda own: [[one.tobytes() for one in method.sets(own)]],
     )
     members = materialize(members.withColumn("size", F.length("shingles")), "minhash-sets")
-    links = spanning_links(members, method.linker, method.block_members, lambda own: _within_reach(own, method))
+    links = spanning_links(
+        members, method.linker, method.block_members, lambda own: _within_reach(own, method)
+    )
     groups = _with_roots(connected_components(links))
 
     linked = posted.join(groups, "node").select("fingerprint", "root", "first")

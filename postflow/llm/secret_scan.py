@@ -146,7 +146,10 @@ def _run_of(least_chars: int) -> str:
 
 
 def secret_spans(
-    text: Column, model: RandomnessModel, min_log_ratio: float = 12.0, min_random_chars: int = MIN_RANDOM_CHARS
+    text: Column,
+    model: RandomnessModel,
+    min_log_ratio: float = 12.0,
+    min_random_chars: int = MIN_RANDOM_CHARS,
 ) -> Column:
     """The spans of secrets in a text that is not null, by position and then in the order of ``KINDS``.
 
@@ -167,7 +170,9 @@ def secret_spans(
             spans.find(text, "access", ACCESS_KEY, only_if=has_run),
             spans.find(text, "hex", HEXADECIMAL, only_if=has_run),
         )
-        return spans.add_uncovered(base, spans.find(text, "random", _run_of(min_random_chars), is_random, has_run))
+        return spans.add_uncovered(
+            base, spans.find(text, "random", _run_of(min_random_chars), is_random, has_run)
+        )
 
     any_run = text.rlike(_run_of(min(min_random_chars, MIN_ACCESS_CHARS)))
     found = spans.with_replacement(let(any_run, combine), lambda _: F.lit(REPLACEMENT))
@@ -181,7 +186,10 @@ def secret_spans(
 
 
 def scan(
-    docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 12.0, min_random_chars: int = MIN_RANDOM_CHARS
+    docs: DataFrame,
+    model: RandomnessModel,
+    min_log_ratio: float = 12.0,
+    min_random_chars: int = MIN_RANDOM_CHARS,
 ) -> DataFrame:
     """The documents with two more columns: the ``spans`` of ``secret_spans``, and the ``redacted`` text.
 

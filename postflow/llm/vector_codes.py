@@ -87,9 +87,9 @@ def _refined(vectors: DataFrame, codebooks: Codebooks) -> Codebooks:
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((parts, size, 1 + width), np.int64)
         for block in _blocks(batches, codebooks.dimension):
-            for own, points, entries in zip(totals, codebooks.parts_of(block["embedding"]), codebooks.entries):
-                assigned = dual_tree.assign(points, entries)
-                own += np.column_stack([assigned.counts, assigned.sums])
+            for part, points in enumerate(codebooks.parts_of(block["embedding"])):
+                assigned = dual_tree.assign(points, codebooks.entries[part])
+                totals[part] += np.column_stack([assigned.counts, assigned.sums])
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "total": totals.ravel()[cells]})
 

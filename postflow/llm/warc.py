@@ -140,7 +140,11 @@ def _responses_and_revisits(pages: DataFrame, min_revisit_bytes: int) -> DataFra
     precedence = [F.isnull("page_id").alias("has_no_id"), "page_id", "url"]
 
     described = shareable.withColumns(
-        {"sha1": F.unhex(F.sha1("payload")), "size": F.length("payload"), "row": F.monotonically_increasing_id()}
+        {
+            "sha1": F.unhex(F.sha1("payload")),
+            "size": F.length("payload"),
+            "row": F.monotonically_increasing_id(),
+        }
     )
     described = materialize(described.drop("payload"), "page-digests")
     originals = described.groupBy("fingerprint").agg(

@@ -51,7 +51,8 @@ def header(first_line: str, fields: Mapping[str, object]) -> bytes:
 def header_fields(head: bytes) -> dict[str, str]:
     """The fields after a header's first line. Folded lines are joined, and of equal names the last counts."""
     lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
-    return {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines[1:])}
+    fields = (line.partition(":") for line in lines[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in fields}
 
 
 def compressed_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
@@ -145,5 +146,6 @@ class MemberReader:
     def _read(self, start: int, size: int) -> bytes:
         held_until = self._window_start + len(self._window)
         if start < self._window_start or min(start + size, self.size) > held_until:
-            self._window, self._window_start = self.file.read_at(min(READ_BYTES, self.size - start), start), start
+            self._window = self.file.read_at(min(READ_BYTES, self.size - start), start)
+            self._window_start = start
         return self._window[start - self._window_start : start - self._window_start + size]

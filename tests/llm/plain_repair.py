@@ -47,7 +47,9 @@ def cheapest_repair(turns, faults, costs):
         if fault in (None, "truncated"):
             edits.append(("K", staying, [(role, text)]))
             edits += [("R", staying + costs.rerole, [(other, text)]) for other in ADDED_ROLES]
-        plans = extended(plans, [[a + b for a, b in zip(before, edit)] for before in insertions for edit in edits])
+        plans = extended(
+            plans, [[a + b for a, b in zip(before, edit)] for before in insertions for edit in edits]
+        )
     return min(plan for initials, plan in extended(plans, insertions).items() if SOUND.fullmatch(initials))
 
 

@@ -64,15 +64,13 @@ def test_the_repaired_turns_show_each_edit(spark):
     assert_same(repair.report, [(1, 2, 0, 1, 0, 3, 10, "KKDIKR")])
 
 
-def test_a_lone_system_turn_is_completed_where_that_is_cheaper(spark):
-    rows, costs = [(1, 0, "system", "Be brief."), (2, 0, "system", "Hm."), (2, 1, "user", "")], EditCosts(delete=9)
-    turns = turns_of(spark, rows)
-    expected = list(audits_of(rows, costs=costs))
-    assert [row[-2] for row in expected] == ["IR", "IRD"]
-    assert_same(audit_report(repair_conversations(turns, costs), turns), expected)
-    costs = EditCosts(rerole=9, delete=9)
-    expected = list(audits_of(rows, costs=costs))
-    assert [row[-2] for row in expected] == ["KII", "KDII"]
+@pytest.mark.parametrize(
+    "costs, audits", [(EditCosts(delete=9), ["IR", "IRD"]), (EditCosts(rerole=9, delete=9), ["KII", "KDII"])]
+)
+def test_a_lone_system_turn_is_completed_where_that_is_cheaper(spark, costs, audits):
+    rows = [(1, 0, "system", "Be brief."), (2, 0, "system", "Hm."), (2, 1, "user", "")]
+    turns, expected = turns_of(spark, rows), list(audits_of(rows, costs=costs))
+    assert [row[-2] for row in expected] == audits
     assert_same(audit_report(repair_conversations(turns, costs), turns), expected)
 
 

@@ -158,10 +158,21 @@ def test_the_search_equals_aligning_every_document_with_every_item(spark, min_sc
 
 def test_short_items_of_common_words_flag_only_true_copies_and_all_items_are_accounted_for(spark, caplog):
     rng = random.Random(0)
-    items = [(1, "Capital of the moon?"), (2, "which one of the four is in the right order"), (3, "of the"), (4, None)]
+    items = [
+        (1, "Capital of the moon?"),
+        (2, "which one of the four is in the right order"),
+        (3, "of the"),
+        (4, None),
+    ]
     rows = [(at, f"{prose(rng, 40)} one of the {prose(rng, 2)} in the {prose(rng, 40)}") for at in range(50)]
-    rows += [(100, "The CAPITAL of the moon."), (101, "capital of the"), (102, "which one of the 4 is in the right order")]
+    rows += [
+        (100, "The CAPITAL of the moon."),
+        (101, "capital of the"),
+        (102, "which one of the 4 is in the right order"),
+    ]
     docs, benchmark = documents(spark, rows), spark.createDataFrame(items, BENCHMARK)
-    assert_same(decontamination.find_contamination(docs, benchmark).select("doc_id", "item_id"), [(100, 1), (102, 2)])
+    assert_same(
+        decontamination.find_contamination(docs, benchmark).select("doc_id", "item_id"), [(100, 1), (102, 2)]
+    )
     assert_same(decontamination.unchecked_items(benchmark), [(3, 2), (4, 0)])
     assert "2 benchmark items" in caplog.text

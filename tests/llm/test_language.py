@@ -48,10 +48,14 @@ def test_the_filters_agree_with_exact_sets_of_n_grams(spark):
     for _, text, lang in labelled:
         counts[lang].update(plain_grams(text))
     rates = [{gram: uses / own.total() for gram, uses in own.items()} for own in counts.values()]
-    typical = [{gram for gram in own if 3 * own[gram] >= max(other.get(gram, 0) for other in rates)} for own in rates]
+    typical = [
+        {gram for gram in own if 3 * own[gram] >= max(other.get(gram, 0) for other in rates)} for own in rates
+    ]
 
     probes = [f"{prose(rng, 300, one)} {prose(rng, 100, other)}" for one in SYLLABLES for other in SYLLABLES]
-    expected = np.array([[np.mean([gram in own for gram in plain_grams(text)]) for own in typical] for text in probes])
+    expected = np.array(
+        [[np.mean([gram in own for gram in plain_grams(text)]) for own in typical] for text in probes]
+    )
     filters = language.fit_filters(documents(spark, labelled))
     found = sorted(language.identify(documents(spark, list(enumerate(probes))), filters).collect())
     assert [row.lang_pred for row in found] == [list(SYLLABLES)[best] for best in expected.argmax(axis=1)]

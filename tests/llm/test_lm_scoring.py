@@ -57,9 +57,8 @@ def test_word_order_is_learned_and_rare_words_score_alike_through_the_join(spark
 def test_the_next_token_has_a_distribution(spark, word_levels):
     words = [f"w{number}" for number in range(400)]
     rng = random.Random(1)
-    model = lm_scoring.train(
-        documents(spark, [(at, " ".join(rng.choices(words, k=50))) for at in range(200)]), word_levels=word_levels
-    )
+    docs = documents(spark, [(at, " ".join(rng.choices(words, k=50))) for at in range(200)])
+    model = lm_scoring.train(docs, word_levels=word_levels)
     uses = dict(model.vocabulary.collect())
     history, _ = maxent.tokens_of(pa.array(["w1 w2"]))
     # The known tokens, and the one unknown word of each ending.

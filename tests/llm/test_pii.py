@@ -105,7 +105,8 @@ def test_a_name_far_from_the_identifier_is_unsafe(spark):
 
 def plain_terms(text):
     """The terms outside e-mail addresses, as matches."""
-    return list(re.finditer(r"[^\W_]+", re.sub(RULES["email"][0], lambda found: " " * len(found[0]), text).lower()))
+    outside = re.sub(RULES["email"][0], lambda found: " " * len(found[0]), text)
+    return list(re.finditer(r"[^\W_]+", outside.lower()))
 
 
 def plain_unsafe_terms(family_by_text, alpha=1.05):
@@ -132,7 +133,10 @@ def plain_unsafe_terms(family_by_text, alpha=1.05):
 def test_spans_equal_plain_pmi_and_copies_are_no_evidence(spark, tmp_path):
     # Made-up people, who are named in one to four stories each and all listed in one directory.
     rng = random.Random(0)
-    people = [(f"{prose(rng, 1)}{rng.choice(['', 'x' * at])}q{at}".title(), f"p{at}@example.org") for at in range(90)]
+    people = [
+        (f"{prose(rng, 1)}{rng.choice(['', 'x' * at])}q{at}".title(), f"p{at}@example.org")
+        for at in range(90)
+    ]
     stories = [prose(rng, 60) for _ in range(200)] + [f"{prose(rng, 60)} {name}" for name, _ in people[::7]]
     for at, (name, address) in enumerate(people):
         stories += [f"{name} {prose(rng, 80)} {address} Z{at}z" for _ in range(1 + at % 4)]
@@ -143,12 +147,15 @@ def test_spans_equal_plain_pmi_and_copies_are_no_evidence(spark, tmp_path):
         families[f"{first} {edited(rng, ' '.join(middle), 0.03)} {before_last} {last}"] = at
 
     unsafe = plain_unsafe_terms(families)
-    assert people[1][0].lower() in unsafe and people[4][0].lower() not in unsafe and len(unsafe) < 3 * len(people)
+    assert people[1][0].lower() in unsafe and people[4][0].lower() not in unsafe
+    assert len(unsafe) < 3 * len(people)
 
     def spans(text):
         found = [("email", match) for match in re.finditer(RULES["email"][0], text)]
         for term in (term for term in plain_terms(text) if term[0] in unsafe):
-            found.append(("removed" if term[0][:2] + "*" in unsafe or len(term[0]) < 3 else "generalised", term))
+            found.append(
+                ("removed" if term[0][:2] + "*" in unsafe or len(term[0]) < 3 else "generalised", term)
+            )
         return ",".join(f"{kind}:{match.start()}:{match.end()}" for kind, match in found)
 
     rows = list(enumerate([*families] * 2))

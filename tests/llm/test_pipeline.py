@@ -48,7 +48,9 @@ def test_every_stage_takes_any_documents(spark, small_data, name, stage, rows):
     result = stage(spark, documents(spark, [(*row, "en") for row in rows]), small_data)
     if name == "pieces":
         library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
-        ids = [np.array(library.encode(text or "", add_bos=True, add_eos=True), ID).tobytes() for _, text in rows]
+        ids = [
+            np.array(library.encode(text or "", add_bos=True, add_eos=True), ID).tobytes() for _, text in rows
+        ]
         assert_same(result.select("doc_id", "ids"), [(row[0], own) for row, own in zip(rows, ids)])
         return
     expected = {

@@ -80,19 +80,28 @@ def test_the_query_separates_the_labelled_documents(spark, medium_data):
 def test_verdicts_equal_a_plain_calibration_and_hold_on_unseen_labels(spark):
     rng, risk, error = random.Random(0), 0.05, 0.05
     is_good = [rng.random() < 0.7 for _ in range(3000)]
-    symbols = [int(rng.expovariate(1 / (3 + 3 * (at % 2)))) + (0 if good else 8) for at, good in enumerate(is_good)]
+    symbols = [
+        int(rng.expovariate(1 / (3 + 3 * (at % 2)))) + (0 if good else 8) for at, good in enumerate(is_good)
+    ]
     rows = [(at, f"{prose(rng, 40)} {'#' * count}", "ab"[at % 2]) for at, count in enumerate(symbols)]
     labelled, unseen = range(2000), range(2000, 3000)
-    docs, labels = documents(spark, rows), spark.createDataFrame([(at, int(is_good[at])) for at in labelled], LABELS)
-    first_levels = quality.measure_texts(docs).select("doc_id", *[rule.first_failed_level() for rule in quality.RULES])
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(at, int(is_good[at])) for at in labelled], LABELS)
+    first_levels = quality.measure_texts(docs).select(
+        "doc_id", *[rule.first_failed_level() for rule in quality.RULES]
+    )
     fails_at = {row[0]: min(row[1:]) for row in first_levels.collect()}
 
     def plain_level(stratum):
-        good, bad = ([fails_at[at] for at in labelled[stratum::2] if is_good[at] == wanted] for wanted in (1, 0))
+        good, bad = (
+            [fails_at[at] for at in labelled[stratum::2] if is_good[at] == wanted] for wanted in (1, 0)
+        )
         benefits = [0]
         for level in range(1, quality.LEVELS + 1):
             wrong, caught = (sum(own <= level for own in some) for some in (good, bad))
-            chance = sum(math.comb(len(good), k) * risk**k * (1 - risk) ** (len(good) - k) for k in range(wrong + 1))
+            chance = sum(
+                math.comb(len(good), k) * risk**k * (1 - risk) ** (len(good) - k) for k in range(wrong + 1)
+            )
             # The error is shared among the two strata and the pool.
             if chance > error / 3:
                 break

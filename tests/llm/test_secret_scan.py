@@ -92,10 +92,11 @@ def test_random_spans_equal_plain_markov_models(spark, min_random_chars):
     steps = Counter((label, *step) for text, label in samples for step in pairwise("^" + text))
     starts = Counter((label, before) for text, label in samples for before in "^" + text[:-1])
 
-    def log_ratio(before, after):
-        ordinary, key = (
-            (steps[label, before, after] + 0.5) / (starts[label, before] + secret_scan.STATES / 2) for label in (0, 1)
-        )
+    def chance(label, before, after):
+        return (steps[label, before, after] + 0.5) / (starts[label, before] + secret_scan.STATES / 2)
+
+    def log_ratio(step):
+        ordinary, key = chance(False, *step), chance(True, *step)
         return round(math.log((0.97 * key + 0.03 * ordinary) / (0.97 * ordinary + 0.03 * key)), 3)
 
     # Halfway between two possible sums, so that the order of adding cannot decide.
@@ -105,7 +106,7 @@ def test_random_spans_equal_plain_markov_models(spark, min_random_chars):
         (at, run.start(), run.end())
         for at, text in enumerate(texts)
         for run in re.finditer(r"[^ é]+", text)
-        if len(run[0]) >= min_random_chars and sum(log_ratio(*step) for step in pairwise("^" + run[0])) >= least
+        if len(run[0]) >= min_random_chars and sum(map(log_ratio, pairwise("^" + run[0]))) >= least
     ]
     model = secret_scan.RandomnessModel.fit(spark.createDataFrame(samples, "text string, is_random boolean"))
     scanned = secret_scan.scan(documents(spark, list(enumerate(texts))), model, least, min_random_chars)

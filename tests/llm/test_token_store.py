@@ -67,11 +67,14 @@ def test_word_by_word_encoding_equals_the_library_on_any_text():
 @given(st.lists(st.lists(st.binary(max_size=2) | st.binary(min_size=22, max_size=25), unique=True)))
 def test_a_crowded_cache_never_gives_another_words_ids(rounds):
     def encode(words):
-        return pa.array([np.array([*word[-10:]], ID).tobytes()[len(word) % 2 * 4 :] for word in words], "large_binary")
+        return pa.array(
+            [np.array([*word[-10:]], ID).tobytes()[len(word) % 2 * 4 :] for word in words], "large_binary"
+        )
 
     cache = WordCache(slots=3)
     for words in rounds * 2:
-        assert cache.ids_of(pa.array(words, "large_binary"), lambda new: encode(new.to_pylist())) == encode(words)
+        found = cache.ids_of(pa.array(words, "large_binary"), lambda new: encode(new.to_pylist()))
+        assert found == encode(words)
 
 
 def test_the_query_equals_the_library(spark, medium_data, tmp_path):

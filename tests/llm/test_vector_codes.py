@@ -21,7 +21,9 @@ def nearest_by_brute_force(points, entries):
 
 
 def codes_by_brute_force(rows, parts=16, size=64, rounds=2):
-    rows = [row for row in rows if row[1] is not None and all(x is not None and math.isfinite(x) for x in row[1])]
+    rows = [
+        row for row in rows if row[1] is not None and all(x is not None and math.isfinite(x) for x in row[1])
+    ]
     rows.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
     dimension = math.ceil(max(len(row[1]) for row in rows) / parts) * parts
     padded = [[math.floor(256 * x) for x in row[1]] + [0] * (dimension - len(row[1])) for row in rows]
@@ -33,7 +35,9 @@ def codes_by_brute_force(rows, parts=16, size=64, rounds=2):
             for index in set(nearest):
                 book[index] = own[nearest == index].sum(axis=0) // (nearest == index).sum()
     codes = np.array([nearest_by_brute_force(own, book) for own, book in zip(points, books)])
-    errors = sum(((own - book[code]) ** 2).sum(axis=1) for own, book, code in zip(points, books, codes)).tolist()
+    errors = sum(
+        ((own - book[code]) ** 2).sum(axis=1) for own, book, code in zip(points, books, codes)
+    ).tolist()
     by_label = Counter()
     for row, error in zip(rows, errors):
         by_label[row[2]] += error
@@ -103,7 +107,8 @@ def test_decoding_gives_vectors_that_are_off_by_the_reported_error(spark, medium
     codes = vector_codes.encode(vectors, codebooks)
     given_vectors = {row.vec_id: np.array(row.embedding) for row in vectors.collect()}
     for vec_id, error, restored in vector_codes.decode(codes, codebooks, ("vec_id", "error")).collect():
-        assert ((np.floor(given_vectors.pop(vec_id) * 256) - np.floor(np.array(restored) * 256)) ** 2).sum() == error
+        off_by = np.floor(given_vectors.pop(vec_id) * 256) - np.floor(np.array(restored) * 256)
+        assert (off_by**2).sum() == error
     assert not given_vectors
 
 

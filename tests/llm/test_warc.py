@@ -70,7 +70,8 @@ def test_small_splits_give_every_page_back_and_plain_gzip_reads_the_files(spark,
     assert sum(file.records for file in manifest) == len(rows)
     for file in manifest:
         data = (folder / file.file).read_bytes()
-        assert len(data) == file.bytes and gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
+        assert len(data) == file.bytes
+        assert gzip.decompress(data).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo")
 
     records = warc.read_archives(spark, str(folder), split_bytes=20_000)
     pages = records.where(F.col("record_type") != "warcinfo")
