@@ -12,13 +12,14 @@ from postflow.functions.binding import let
 from postflow.functions.json_records import with_parsed
 from postflow.functions.json_values import json_object, json_type, member, read_members
 from postflow.functions.text import payload_text
-from postflow.operators.messages import RESENT_IN_TOPIC_ORDER, message, send, with_properties
+from postflow.operators.messages import RESENT_IN_TOPIC_ORDER, message, properties, send, with_properties
 from postflow.operators.records import DEAD_LETTER_TOPIC, REASON_PROPERTY, RECORD_SCHEMAS, SOURCE_PROPERTY
 from postflow.plans.materialize import materialize
 from postflow.sources.topics import TopicStore
 
 RETRY_SUFFIX = "_retry"
 ORIGINAL_PROPERTY = "redrive_of"
+RECEIPT_TOPIC = f"{DEAD_LETTER_TOPIC}_redriven"
 
 REDRIVEN = "redriven"
 PARKED = "parked"
@@ -53,15 +54,18 @@ def mended_record(text: Column, schema: StructType, key_field: str = "Id") -> Co
 def retries(letters: DataFrame, schemas: Mapping[str, StructType] = RECORD_SCHEMAS) -> DataFrame:
     """A message to ``<topic>_retry`` for each dead letter that can be mended, in the letters' order.
 
-    It has the properties that the letter first came with, and names the letter in ``redrive_of``.
+    It has the properties that the letter first came with, and names the letter in ``redrive_of``. An
+    empty message to the receipt topic names the letter too. That one has no key, so compaction keeps it.
     """
     topic, text = F.col("props")[SOURCE_PROPERTY], payload_text(F.col("payload"))
     attempts = [F.when(topic == name, mended_record(text, schema)) for name, schema in schemas.items()]
     mended = with_parsed(letters, "mended", F.coalesce(*attempts)).where(F.col("mended").isNotNull())
     removed = dict.fromkeys([REASON_PROPERTY, SOURCE_PROPERTY], F.lit(None))
-    props = with_properties(F.col("props"), **removed, **{ORIGINAL_PROPERTY: F.col("message_id")})
+    original = {ORIGINAL_PROPERTY: F.col("message_id")}
+    props = with_properties(F.col("props"), **removed, **original)
     retry = message(F.concat(topic, F.lit(RETRY_SUFFIX)), F.col("mended.payload"), F.col("mended.key"), props)
-    return send(mended, retry, order=RESENT_IN_TOPIC_ORDER)
+    receipt = message(RECEIPT_TOPIC, F.lit(""), props=properties(**original))
+    return send(mended, retry, receipt, order=RESENT_IN_TOPIC_ORDER)
 
 
 def original_id() -> Column:
@@ -70,14 +74,14 @@ def original_id() -> Column:
 
 
 def redrive(store: TopicStore, schemas: Mapping[str, StructType] = RECORD_SCHEMAS) -> DataFrame:
-    """Publish the store's mendable dead letters. Returns each letter's ``message_id``, ``topic`` and ``outcome``.
+    """Publish the mendable dead letters. Returns each letter's ``message_id``, ``topic`` and ``outcome``.
 
-    The dead-letter topic is left as it is, so parked letters keep their keys and bytes. The retries
-    appear in one step, and a letter that has one already is passed over, so a rerun repeats nothing.
+    The dead-letter topic is left as it is, so parked letters keep their keys and bytes. Retries and their
+    receipts appear in one step, and a letter with a receipt is passed over, so a rerun repeats nothing.
     """
 
     def retried() -> DataFrame:
-        return store.read(*[topic + RETRY_SUFFIX for topic in schemas]).select(original_id()).distinct()
+        return store.read(RECEIPT_TOPIC).select(original_id()).distinct()
 
     letters = store.read(DEAD_LETTER_TOPIC)
     due = materialize(retries(letters.join(retried(), "message_id", "left_anti"), schemas), "retries")

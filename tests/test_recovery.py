@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from postflow.operators import dead_letters, records
+from postflow.operators import dead_letters, records, upkeep
 from postflow.schemas import INFO_TOPIC, MESSAGE, SUBSCRIPTION, TOPIC_ORDER
 from postflow.session import settings
 from postflow.sources.lines import LineFiles
@@ -35,11 +35,15 @@ LETTERS = [
 
 
 def failing(rows, when):
-    return rows.withColumn("payload", F.when(when, F.raise_error("made-up failure")).otherwise(F.col("payload")))
+    return rows.withColumn(
+        "payload", F.when(when, F.raise_error("made-up failure")).otherwise(F.col("payload"))
+    )
 
 
 def test_letters_are_mended_once_and_the_others_stay_as_they_are(spark, tmp_path):
-    letters = [stored(n, INFO_TOPIC, payload, "wrong", props={"k": "v"}) for n, (payload, _) in enumerate(LETTERS)]
+    letters = [
+        stored(n, INFO_TOPIC, payload, "wrong", props={"k": "v"}) for n, (payload, _) in enumerate(LETTERS)
+    ]
     store = TopicStore(spark, tmp_path)
     for some in (letters[:2], letters[2:], []):
         store.publish(records.divert_faulty(messages_of(spark, *some)))
@@ -48,12 +52,24 @@ def test_letters_are_mended_once_and_the_others_stay_as_they_are(spark, tmp_path
     assert_same(outcomes, [(n, INFO_TOPIC, fate) for n, fate in enumerate(fates)])
     sent = store.read(f"{INFO_TOPIC}_retry").orderBy(*TOPIC_ORDER).collect()
     assert [(row.msg_key, json.loads(row.payload), row.props) for row in sent] == [
-        (str(mended["Id"]), mended, {"k": "v", "redrive_of": str(n)}) for n, (_, mended) in enumerate(LETTERS) if mended
+        (str(mended["Id"]), mended, {"k": "v", "redrive_of": str(n)})
+        for n, (_, mended) in enumerate(LETTERS)
+        if mended
     ]
     parked = store.read(records.DEAD_LETTER_TOPIC).select("msg_key", "payload")
     assert_same(parked, [("wrong", letter["payload"]) for letter in letters])
 
 
+def test_a_retry_that_compaction_has_dropped_is_not_sent_again(spark, tmp_path):
+    store = TopicStore(spark, tmp_path)
+    letters = [stored(count, INFO_TOPIC, {"Id": 1, "favCount": count}) for count in (1, 2)]
+    store.publish(records.divert_faulty(messages_of(spark, *letters)))
+    dead_letters.redrive(store)
+    upkeep.compact_messages(store)
+    dead_letters.redrive(store)
+    assert_same(records.decode_info(store.read(f"{INFO_TOPIC}_retry")).select("fav_count"), [(2,)])
+
+
 def test_a_migration_that_failed_is_completed_and_its_readers_go_on(spark, tmp_path):
     store = TopicStore(spark, tmp_path / "new")
     messages = messages_of(spark, *[stored(n, "a/b", str(n), time=at(microseconds=n)) for n in range(4)])
@@ -83,7 +99,7 @@ def test_a_crashed_export_shows_no_part_of_its_batch_and_renames_no_folder(spark
             subscribers.export_lines(messages, Subscription("t"), files, run).awaitTermination()
 
     files.replace(spark.createDataFrame([("old",)], "value string"))
-    land(source, [stored(1, "t", "﻿one")], MESSAGE)
+    land(source, [stored(1, "t", "\ufeffone")], MESSAGE)
     export()
     land(source, [stored(n, "t", str(n)) for n in (2, 3, 4)], MESSAGE)
     with pytest.raises(StreamingQueryException, match="made-up failure"):
@@ -91,9 +107,9 @@ def test_a_crashed_export_shows_no_part_of_its_batch_and_renames_no_folder(spark
     # A task that fails removes its files, whereas a lost executor leaves them behind, like this one.
     (whole,) = files.files()
     shutil.copy(whole.path, Path(whole.path).with_name("part-orphan.txt"))
-    assert_same(files.read(), [("﻿one",)])
+    assert_same(files.read(), [("\ufeffone",)])
     export()
-    assert_same(files.read(), [("﻿one",), ("2",), ("3",), ("4",)])
+    assert_same(files.read(), [("\ufeffone",), ("2",), ("3",), ("4",)])
     assert len(files.files()) == 4
 
 
@@ -104,7 +120,8 @@ def test_an_export_may_change_its_destination_and_come_back(spark, tmp_path):
             land(source, [stored(number, "t", str(number))], MESSAGE)
             expected[name].append((str(number),))
         first += batches
-        files, messages = LineFiles(spark, tmp_path / name), stream_messages(spark, str(source), BatchLimit(files=1))
+        files = LineFiles(spark, tmp_path / name)
+        messages = stream_messages(spark, str(source), BatchLimit(files=1))
         with settings(spark, {"spark.sql.streaming.fileSink.log.compactInterval": "2"}):
             subscribers.export_lines(messages, Subscription("t"), files, run).awaitTermination()
             assert_same(files.read(), expected[name])
