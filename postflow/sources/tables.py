@@ -210,6 +210,10 @@ class FoldedTable(Table):
         self.fold = fold
         self.split = split
 
+    def unfolded(self, version: Version) -> DataFrame:
+        """The partial results as they are stored, so that a filter on them reaches the scan."""
+        return Table(self.spark, self.root.path, self.schema).read(version)
+
     def _combine(self, layers: list[DataFrame], steps: tuple[int, ...]) -> DataFrame:
         if not (self.split and layers):
             return self.fold(super()._combine(layers, steps)).select(*self.schema.names)

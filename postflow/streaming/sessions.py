@@ -57,15 +57,21 @@ def track_sessions(statuses: DataFrame, table: FoldedTable, run: Run) -> Streami
 
 
 def current_sessions(table: FoldedTable) -> DataFrame:
-    """Every session, open ones included, with its first and last post and its distinct posts."""
-    stored = materialize(table.read(), "sessions")
-    sessions = stored.where(F.col("stray_id").isNull()).drop("stray_id", "stray_home")
-    first, last = F.col("first_post"), F.col("last_post")
-    strays = stored.where(F.col("stray_id").isNotNull()).select(
+    """Every session, open ones included, with its first and last post and its distinct posts.
+
+    Only the strays are copied, and only their authors' sessions are merged a second time to place them.
+    """
+    version, first, last = table.version(), F.col("first_post"), F.col("last_post")
+    sessions = table.read(version).where(F.col("stray_id").isNull())
+    pieces = table.unfolded(version)
+    strays = pieces.where(F.col("stray_id").isNotNull()).select(
         "screen_name", "stray_id", "stray_home", first.alias("seen_at"), slot_number(first, DAY).alias("day")
     )
+    strays = materialize(strays, "stray-posts")
+    hosts = _merge_pieces(pieces.join(strays, "screen_name", "left_semi")).where(F.col("stray_id").isNull())
     visitors = (
-        sessions.withColumn("day", F.explode(F.sequence(slot_number(first, DAY), slot_number(last, DAY))))
+        hosts.select("screen_name", first, last)
+        .withColumn("day", F.explode(F.sequence(slot_number(first, DAY), slot_number(last, DAY))))
         .join(strays, ["screen_name", "day"])
         .where(F.col("seen_at").between(first, last) & ~F.col("stray_home").between(first, last))
         .groupBy("screen_name", first)
