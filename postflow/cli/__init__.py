@@ -53,7 +53,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
             """A signal ends the process at once, unless there is a batch to finish."""
             handlers.close()
             started = args.command(spark, args) or []
-            for number in (signal.SIGINT, signal.SIGTERM):
+            for number in (signal.SIGINT, signal.SIGTERM) if started else ():
                 handlers.callback(signal.signal, number, signal.signal(number, lambda *_: stop.set()))
             return [started] if isinstance(started, StreamingQuery) else started
 

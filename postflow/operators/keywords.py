@@ -81,7 +81,9 @@ def _one_of(children: Sequence[list[str]]) -> str:
     if usual and others:
         return f"{_one_of(usual)}|(?=[^a-z])(?:{_one_of(others)})"
     ranges = batched(children, max(_TRIED_IN_TURN, math.ceil(len(children) / _RANGES)))
-    return "|".join(f"(?=[{_literal(own[0][0][0])}-{_literal(own[-1][0][0])}])(?:{_one_of(own)})" for own in ranges)
+    return "|".join(
+        f"(?=[{_literal(own[0][0][0])}-{_literal(own[-1][0][0])}])(?:{_one_of(own)})" for own in ranges
+    )
 
 
 def _literal(text: str) -> str:
@@ -121,7 +123,8 @@ class Watchlist:
         keyword = F.col("keyword")
         usable = keywords.toDF("keyword").where((keyword != "") & ~keyword.contains(" "))
         # As bytes, a piece is cut out of a long token without counting the characters before it.
-        self._pieces = materialize(usable.select(keyword.cast("binary").alias("piece")).distinct(), "watchlist")
+        pieces = usable.select(keyword.cast("binary").alias("piece"))
+        self._pieces = materialize(pieces.distinct(), "watchlist")
         self._lengths = sorted(row[0] for row in self._pieces.select(F.length("piece")).distinct().collect())
 
     def hits(self, rows: DataFrame) -> DataFrame:
@@ -129,9 +132,10 @@ class Watchlist:
         texts = require_columns(rows, "text").withColumn("_text", fingerprint(F.col("text")))
         used = texts.select("_text", F.explode(tokens(F.col("text")).cast("array<binary>")).alias("token"))
         # Every piece carries the name of its token through the join, so that must be short.
-        name = F.when(F.length("token") < _DIGEST_BYTES, F.col("token")).otherwise(fingerprint(F.col("token")))
-        used = used.where(F.length("token") >= min(self._lengths, default=0)).withColumn("name", name)
-        room = F.length("token") - F.col("length")
+        token, size = F.col("token"), F.length("token")
+        name = F.when(size < _DIGEST_BYTES, token).otherwise(fingerprint(token))
+        used = used.where(size >= min(self._lengths, default=0)).withColumn("name", name)
+        room = size - F.col("length")
         pieces = (
             used.select("name", "token")
             .distinct()
@@ -140,5 +144,6 @@ class Watchlist:
             .select("name", F.substr("token", F.col("skipped") + 1, "length").alias("piece"))
         )
         in_tokens = pieces.join(self._pieces, "piece").distinct()
-        in_texts = used.join(in_tokens, "name").select("_text", F.col("piece").cast("string").alias("keyword"))
-        return texts.drop("keyword").join(in_texts.distinct(), "_text").drop("_text")
+        keyword = F.col("piece").cast("string").alias("keyword")
+        in_texts = used.join(in_tokens, "name").select("_text", keyword).distinct()
+        return texts.drop("keyword").join(in_texts, "_text").drop("_text")

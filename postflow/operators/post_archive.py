@@ -29,7 +29,7 @@ UPDATED = "updated"
 
 
 def post_table(spark: SparkSession, path: str, part_rows: int = PART_ROWS) -> IdRangeTable:
-    """A table with one row per post, holding both of its records. Ids grow with time, so news touch few parts."""
+    """A table with both records of each post in one row. Ids grow with time, so new posts share few parts."""
     return IdRangeTable(spark, path, ARCHIVED_POST, part_rows)
 
 

@@ -104,7 +104,7 @@ def feed_to_typed_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_post_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the raw feed's matching records and its deletions, and keep the post archive current from them."""
+    """Publish the raw feed's matching records and deletions, and keep the post archive current."""
     work = Workspace(spark, data_dir)
     store, archive = work.store(), post_archive.post_table(spark, work.path("posts"))
     archive.replace(work.table("post_archive"))

@@ -151,7 +151,9 @@ def mirror_nested_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every status whole, as nested JSON, and show what a typed reader gets."""
     work = Workspace(spark, data_dir)
     store, topic, statuses = work.store(), "statuses_full", work.table("statuses")
-    store.publish(record_messages(statuses, topic, STATUS, F.col("id"), order=publishing.feed_order(statuses)))
+    store.publish(
+        record_messages(statuses, topic, STATUS, F.col("id"), order=publishing.feed_order(statuses))
+    )
     return (
         decode_records(store.read(topic), STATUS)
         .select("msg_key", "record.*")

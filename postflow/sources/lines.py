@@ -163,7 +163,11 @@ def _fill_manifest(manifest: Location, next_batch: int) -> None:
     """
     manifest.make_folder()
     every = int(manifest.spark.conf.get(_CUMULATIVE_EVERY))
-    names = {int(number): name for name in manifest.names() if (number := name.removesuffix(_CUMULATIVE)).isdecimal()}
+    names = {
+        int(number): name
+        for name in manifest.names()
+        if (number := name.removesuffix(_CUMULATIVE)).isdecimal()
+    }
     missing = range(max(max(names, default=-1) + 1, next_batch - 2 * every), next_batch)
     if not missing:
         return

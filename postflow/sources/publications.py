@@ -110,7 +110,7 @@ class Publications:
         return segment
 
     def _holds(self, label: str | None) -> bool:
-        """A segment notes which numbers a name has tried for, and the publication that won one bears the name."""
+        """A segment notes the numbers that a name has tried for, and a publication bears its name."""
         tried = self.root.matching(f"segment=*/{label}/*") if label else []
         return any((self._folder(int(path.rpartition("/")[2])) / label).exists() for path in tried)
 

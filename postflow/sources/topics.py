@@ -101,11 +101,15 @@ class TopicStore:
         """
         start = pinned_start(self.spark, progress, self._present)
         covered = _Covered(**start.get("covered", {}))
-        for folder in (self.live, self.batches.root):
+
+        def files(folder: Location, pattern: str, schema: StructType) -> DataFrame:
             folder.make_folder()
-        live = file_stream(self.spark, limit).schema(_LIVE_MESSAGE).parquet(self.live.path)
-        batches = file_stream(self.spark, limit).schema(_BATCHED_MESSAGE).option("basePath", self.batches.root.path)
-        batches = batches.parquet(self.batches.unread_pattern(covered.publications, progress))
+            reader = file_stream(self.spark, limit).schema(schema)
+            return reader.option("basePath", folder.path).parquet(pattern)
+
+        live = files(self.live, self.live.path, _LIVE_MESSAGE)
+        unread = self.batches.unread_pattern(covered.publications, progress)
+        batches = files(self.batches.root, unread, _BATCHED_MESSAGE)
         parts = [
             _identified(live.where(F.col(STORED_AT) > covered.live)),
             _identified(batches.where(F.col("number") >= covered.publications)),

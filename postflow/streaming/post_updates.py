@@ -18,7 +18,17 @@ from pyspark.sql.types import StructType
 from postflow.operators.post_archive import INSERTED, UPDATED
 from postflow.operators.records import valid_content, valid_info
 from postflow.plans.materialize import cached
-from postflow.schemas import BINARY, BOOLEAN, CONTENT, CONTENT_TOPIC, INFO, INFO_TOPIC, LONG, TIMESTAMP, record
+from postflow.schemas import (
+    BINARY,
+    BOOLEAN,
+    CONTENT,
+    CONTENT_TOPIC,
+    INFO,
+    INFO_TOPIC,
+    LONG,
+    TIMESTAMP,
+    record,
+)
 from postflow.sources.id_ranges import IdRangeTable
 from postflow.sources.tables import CHANGE, DELETED
 from postflow.sources.topics import of_topics

@@ -109,8 +109,9 @@ def publish_first_deliveries(
     deliveries = send(keep_matching(statuses, keyword), delivery, order=publishing.feed_order(statuses))
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
-        first = F.min(F.when(F.col("is_new").isNull(), F.struct("publish_time", "order_key", "topic", "payload")))
-        posts = batch.groupBy("msg_key").agg(first.alias("first"), F.bool_or("is_new").alias("is_new"))
+        sent = F.when(F.col("is_new").isNull(), F.struct("publish_time", "order_key", "topic", "payload"))
+        posts = batch.groupBy("msg_key").agg(F.min(sent).alias("first"), F.bool_or("is_new").alias("is_new"))
         return posts.where("is_new").select("msg_key", "first.*")
 
-    return to_topics_by_batch(with_key_history(deliveries, ["msg_key"]), store, run, first_deliveries, "update")
+    with_history = with_key_history(deliveries, ["msg_key"])
+    return to_topics_by_batch(with_history, store, run, first_deliveries, "update")

@@ -246,4 +246,6 @@ def test_landed_files_feed_a_watchlist_and_the_post_archive(spark, postflow, tmp
 
     postflow(f"publish-changes {feed_options} --destination ~/topics --keyword stream")
     postflow("update-posts --source ~/topics --destination ~/posts --until-drained")
-    assert_same(post_archive.post_table(spark, tmp_path / "posts").read().select("id", "text"), [(1, "live stream")])
+    assert_same(
+        post_archive.post_table(spark, tmp_path / "posts").read().select("id", "text"), [(1, "live stream")]
+    )

@@ -16,7 +16,7 @@ from postflow.streaming import publishers
 from tests.support import assert_same, at, drain, forget_last_commit, land, plan_of, status
 from tests.test_text import some_token_contains
 
-CHARACTERS = "aaaabbbA  \n\x00.*\\]-^&|(é́￿😀😁"
+CHARACTERS = "aaaabbbA  \n\x00.*\\]-^&|(é\u0301\uffff😀😁"
 
 
 def random_texts(seed, count, longest):
@@ -29,11 +29,15 @@ TEXTS = [None, "", "   ", "ab" * 15_000, "aab", "aab", *random_texts(0, 200, 30)
 
 @pytest.mark.parametrize("count", [0, 1, 46, 5000])
 def test_routes_match_as_each_keyword_does_alone(spark, count):
-    wanted = [*random_texts(count, count, 6), *(["ab" * 2000, *("a" * n for n in range(60))] if count > 1 else [])]
+    wanted = [
+        *random_texts(count, count, 6), *(["ab" * 2000, *("a" * n for n in range(60))] if count > 1 else [])
+    ]
     routes = [(f"topic {number % 700}", keyword) for number, keyword in enumerate(wanted)]
     matcher = KeywordMatcher(spark.createDataFrame(routes, "topic string, keyword string"), "topic")
     tagged = matcher.tag(spark.createDataFrame([(text,) for text in TEXTS], "text string"))
-    expected = [(text, sorted({topic for topic, own in routes if some_token_contains(text, own)})) for text in TEXTS]
+    expected = [
+        (text, sorted({topic for topic, own in routes if some_token_contains(text, own)})) for text in TEXTS
+    ]
     assert_same(tagged, expected)
 
 
@@ -58,7 +62,9 @@ def test_a_watchlist_matches_as_each_keyword_does_alone(spark, broadcast_bytes):
     rows = spark.createDataFrame([(text, "extra") for text in TEXTS], "text string, keyword string")
     usable = {name for name in names if name and " " not in name}
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        assert_same(watchlist.hits(rows), [(text, name) for text in TEXTS for name in usable if name in (text or "")])
+        assert_same(
+            watchlist.hits(rows), [(text, name) for text in TEXTS for name in usable if name in (text or "")]
+        )
 
 
 def test_timelines_go_on_in_order_after_a_crash(spark, tmp_path):
@@ -66,7 +72,9 @@ def test_timelines_go_on_in_order_after_a_crash(spark, tmp_path):
     watchlist = Watchlist(spark.createDataFrame([("ann",), ("anna",)], "name string"))
     for landing in ([(2, "@anna ann"), (1, "joanne")], [(4, "anna"), (3, "Ann"), (4, "anna")]):
         rows = [status(post_id, text, received_at=at(seconds=post_id // 3)) for post_id, text in landing]
-        statuses = stream_parquet(spark, land(tmp_path / "statuses", rows, STATUS), STATUS, BatchLimit(files=1))
+        statuses = stream_parquet(
+            spark, land(tmp_path / "statuses", rows, STATUS), STATUS, BatchLimit(files=1)
+        )
         query = publishers.publish_watchlist(statuses, store, "t", watchlist, run)
         query.awaitTermination()
         assert query.lastProgress.numInputRows == len(rows), "the feed is read once"

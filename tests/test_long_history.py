@@ -46,7 +46,10 @@ class Reader:
 
 def write_message(message_id, path, **fields):
     """Writes a publication of one message without starting a Spark job."""
-    land(Path(path) / "topic=t", arrow_table([stored(message_id, "t", "x", **fields)], MESSAGE).drop_columns("topic"))
+    land(
+        Path(path) / "topic=t",
+        arrow_table([stored(message_id, "t", "x", **fields)], MESSAGE).drop_columns("topic"),
+    )
 
 
 def publish(store, message_ids):
@@ -55,7 +58,8 @@ def publish(store, message_ids):
 
 
 def files_listed(spark):
-    return getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED().getCount()
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    return metrics.METRIC_FILES_DISCOVERED().getCount()
 
 
 def test_a_trigger_lists_no_more_after_a_thousand_publications_and_a_late_one_arrives(spark, tmp_path, store):
@@ -140,7 +144,9 @@ def test_expired_days_of_the_streaming_sink_are_never_opened_and_can_be_removed(
     assert Reader(store, drain(tmp_path, "new")).catch_up() == [2, 3, 4, 5]
 
     superseded = list(map(Path, store.superseded()))
-    assert sorted(path.parent.name for path in superseded) == [f"utc_day=2024-03-0{day}" for day in (4, 5, 6, 7)]
+    assert sorted(path.parent.name for path in superseded) == [
+        f"utc_day=2024-03-0{day}" for day in (4, 5, 6, 7)
+    ]
     for folder in superseded:
         shutil.rmtree(folder)
     assert not any(path.exists() for path in expired)
@@ -152,7 +158,9 @@ def test_a_backlog_drains_in_batches_of_bounded_size(spark, tmp_path, store):
     for post_id in range(7):
         folder = land(tmp_path / "statuses", [status(post_id)], STATUS)
     limit = BatchLimit(bytes=int(2.5 * next(Path(folder).iterdir()).stat().st_size))
-    query = publishers.publish_text(stream_parquet(spark, folder, STATUS, limit), store, "t", "stream", drain(tmp_path))
+    query = publishers.publish_text(
+        stream_parquet(spark, folder, STATUS, limit), store, "t", "stream", drain(tmp_path)
+    )
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 2, 1]
     assert store.read().count() == 7

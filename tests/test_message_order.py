@@ -49,11 +49,12 @@ def in_topic_order(messages, value):
 
 
 def test_order_keys_sort_as_their_parts(spark):
-    texts = [None, "", "\x00", "\x00\x01", "a", "a\x00", "ab", "é", "￿", "😀"]
+    texts = [None, "", "\x00", "\x00\x01", "a", "a\x00", "ab", "é", "\uffff", "😀"]
     raw = [None, b"", b"\x00", b"\x00\x00", b"\x01", b"\xf0\x00", b"\xff"]
     numbers = [None, -(2**63), -1, 0, 255, 256, 2**63 - 1]
     times = [None, at(days=-30_000), at(), at(microseconds=1)]
-    days, clocks = [None, date(1969, 1, 1), date(2024, 3, 4)], [None, datetime(1969, 1, 1), datetime(2024, 3, 4)]
+    days = [None, date(1969, 1, 1), date(2024, 3, 4)]
+    clocks = [None, datetime(1969, 1, 1), datetime(2024, 3, 4)]
     for schema, columns in [
         ("a string, b binary, c long", (texts, raw, numbers)),
         ("a boolean, b timestamp, c date, d timestamp_ntz", ([None, False, True], times, days, clocks)),
@@ -92,7 +93,9 @@ def test_the_last_delivery_of_raw_files_is_current(spark, tmp_path, limit):
     for _ in range(2):
         with settings(spark, FRAGMENTED):
             lines = classify_lines(stream_feed(spark, str(feed), limit))
-            publishers.publish_changes(lines, store, CONTENT_TOPIC, INFO_TOPIC, "stream", run).awaitTermination()
+            publishers.publish_changes(
+                lines, store, CONTENT_TOPIC, INFO_TOPIC, "stream", run
+            ).awaitTermination()
         forget_last_commit(run)
 
     assert in_topic_order(records.decode_info(store.read(INFO_TOPIC)), "fav_count") == list(range(800))
@@ -162,7 +165,9 @@ def test_a_replay_has_the_order_and_the_current_state_of_its_range(spark, tmp_pa
 
     def outcome(rows):
         numbered = with_positions(rows, ["topic"], TOPIC_ORDER, "position")
-        return [own.select("position", "msg_key", "payload") for own in (numbered, upkeep.compacted(numbered))]
+        return [
+            own.select("position", "msg_key", "payload") for own in (numbered, upkeep.compacted(numbered))
+        ]
 
     original = messages.where((F.col("publish_time") >= start) & (F.col("publish_time") < end))
     for found, expected in zip(outcome(again.read()), outcome(original)):

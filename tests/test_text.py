@@ -55,7 +55,7 @@ def test_names_fold_ascii_letters_only(spark):
 
 
 def test_hashtags_and_mentions(spark):
-    value = "#Live#live ##a_1 #٣! #ΟΔΟΣ #éx # x@Ann.b @@ann @é"
+    value = "#Live#live ##a_1 #٣! #ΟΔΟΣ #e\u0301x # x@Ann.b @@ann @é"
     assert apply(spark, text.hashtags, [value]) == [["live", "a_1", "٣", "οδος", "e"]]
     assert apply(spark, text.mentions, [value]) == [["ann"]]
 
