@@ -106,7 +106,7 @@ def _sample(terms: Column) -> Column:
 
 
 def _distinct_texts(texts: DataFrame) -> DataFrame:
-    """Each ``key`` with its ``copies`` and ``entities``, and if it has any, the ``terms`` and ``sample`` outside them."""
+    """Each ``key`` and its ``copies``. One with ``entities`` has its other ``terms`` and a ``sample``."""
 
     def entity(span: Column) -> Column:
         is_number = span["kind"].isin("card", "phone")
@@ -115,7 +115,9 @@ def _distinct_texts(texts: DataFrame) -> DataFrame:
 
     def described(terms: Column) -> Column:
         entities = F.array_distinct(F.transform("found", entity))
-        return F.struct(entities.alias("entities"), _forms(terms).alias("terms"), _sample(terms).alias("sample"))
+        return F.struct(
+            entities.alias("entities"), _forms(terms).alias("terms"), _sample(terms).alias("sample")
+        )
 
     text = F.col("text")
     outside = spans.redact(text, spans.with_replacement(F.col("found"), lambda span: F.lit(" ")))
@@ -139,8 +141,8 @@ def _evidence(holders: DataFrame, total: int, min_support: int) -> DataFrame:
         .groupBy("texts", "with_entity")
         .agg(F.min("entity").alias("entity"))
     )
-    runs = join_summary(held, entities, "entity").select("key", "entity", "with_entity", F.explode("sample").alias("run"))
-    runs = runs.withColumn("run", F.xxhash64("entity", "run"))
+    runs = join_summary(held, entities, "entity").withColumn("run", F.explode("sample"))
+    runs = runs.select("key", "entity", "with_entity", F.xxhash64("entity", "run").alias("run"))
     firsts = runs.groupBy("run").agg(F.min("key").alias("first"))
     copied = F.avg((F.col("first") < F.col("key")).cast("int"))
     judged = join_summary(runs, firsts, "run").groupBy("key", "entity", "with_entity")
@@ -160,12 +162,15 @@ def _term_counts(texts: DataFrame, distinct: DataFrame, wanted: DataFrame) -> Da
         return some.distinct().join(holders, "key", "left_anti").select(*texts.columns)
 
     special = distinct.where("entities IS NOT NULL OR copies > 1").select("key")
-    plain = revise(texts, F.col("key"), special, plain_once).select(_forms(_terms(F.col("text"))))
-    used = holders.select("terms").union(plain).select(F.explode("terms").alias("term"))
+    # Exploded from a column, the terms would be computed again for a filter that Spark adds below the joins.
+    plain = revise(texts, F.col("key"), special, plain_once).select(F.explode(_forms(_terms(F.col("text")))))
+    used = holders.select(F.explode("terms").alias("term")).union(plain)
     return narrow_to(used, F.col("term"), wanted).groupBy("term").agg(F.count("*").alias("with_term"))
 
 
-def _co_occurrences(texts: DataFrame, distinct: DataFrame, total: int, alpha: float, min_support: int) -> DataFrame:
+def _co_occurrences(
+    texts: DataFrame, distinct: DataFrame, total: int, alpha: float, min_support: int
+) -> DataFrame:
     """How many texts hold a ``term`` and an entity ``together``, and how many hold each.
 
     Only pairs that cannot be unsafe are left out. A text with very many entities, such as a directory,
@@ -192,9 +197,12 @@ def _co_occurrences(texts: DataFrame, distinct: DataFrame, total: int, alpha: fl
     pairs = portioned.select("entities", F.inline("terms")).select("term", "with_term", F.inline("entities"))
     # A commoner term would be safe even if all of the entity's texts held it.
     commonest = F.ceil(F.col("with_entity") * F.pow(total / F.col("with_entity"), 1 - 1 / alpha))
-    counted = pairs.where(F.col("with_term") <= commonest).groupBy("entity", "with_entity", "term", "with_term")
-    counted = counted.agg(F.count("*").alias("together"), F.count_if("is_independent").alias("support"))
-    return counted.where(F.col("support") >= min_support)
+    return (
+        pairs.where(F.col("with_term") <= commonest)
+        .groupBy("entity", "with_entity", "term", "with_term")
+        .agg(F.count("*").alias("together"), F.count_if("is_independent").alias("support"))
+        .where(F.col("support") >= min_support)
+    )
 
 
 def disclosing_terms(docs: DataFrame, alpha: float = 1.05, min_support: int = 2) -> DataFrame:
