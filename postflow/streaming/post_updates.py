@@ -6,6 +6,7 @@ are greatest or least values, so neither batches nor the order of arrival matter
 
 Both tables are cut by id range. A batch reads only the parts that hold its own posts, and writes only
 the rows that it changes. Every hundredth batch merges those rows into their parts and leaves the rest.
+So does a batch that is larger than a part, lest the small ones after it have to read it all.
 """
 
 from __future__ import annotations
@@ -64,13 +65,17 @@ def update_posts(
     def write(batch: DataFrame, batch_id: int) -> bool:
         posts = archive.using(batch.sparkSession)
         received = IdRangeTable(posts.spark, f"{posts.root}/_received", _RECEIVED, posts.part_rows)
+        is_large = False
         if not received.has_step(batch_id):
             with cached(_latest(_arrivals(batch, content_topic, info_topic))) as arrivals:
                 received.write_step(_with_history(arrivals, received, posts), batch_id)
+                is_large = arrivals.count() > posts.part_rows
         if not posts.has_step(batch_id):
             posts.write_step(_changes(received.deltas(batch_id)), batch_id)
-        compact_if_due(received)
-        compact_if_due(posts)
+        for table in (received, posts):
+            if is_large:
+                table.compact()
+            compact_if_due(table)
         return True
 
     return for_each_batch(of_topics(messages, content_topic, info_topic), run, write)
