@@ -166,7 +166,7 @@ def test_a_backlog_drains_in_batches_of_bounded_size(spark, tmp_path, store):
     assert store.read().count() == 7
 
 
-def test_a_hashtag_use_costs_at_most_one_state_row_and_no_python(spark, tmp_path, capsys):
+def test_an_authors_uses_of_a_hashtag_share_one_state_row_and_need_no_python(spark, tmp_path, capsys):
     table, run = hashtags.ranking_table(spark, tmp_path / "table"), drain(tmp_path)
 
     def state_rows_after(*uses):

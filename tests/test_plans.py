@@ -13,7 +13,7 @@ from postflow.queries.catalog import QUERIES
 from postflow.queries.workspace import Workspace
 from postflow.session import settings
 from postflow.sources.topics import TopicStore, of_topics
-from tests.support import assert_same, plan_of
+from tests.support import assert_same, at, plan_of
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == reports.__name__]
 
@@ -37,8 +37,10 @@ def operators(plan: str) -> list[str]:
             work.table("statuses"), KeywordMatcher(work.table("keyword_routes"), "topic")
         ),
         lambda work: records.divert_faulty(work.table("topic_messages")),
+        lambda work: publishing.tagged_texts(work.table("statuses"), "t", "stream"),
+        lambda work: publishing.replayed(work.table("topic_messages"), at(), at(days=1)),
     ],
-    ids=["text", "records", "lateness", "routes", "dead letters"],
+    ids=["text", "records", "lateness", "routes", "dead letters", "tagged", "replay"],
 )
 def test_publishers_scan_once_and_never_shuffle(work, capsys, messages_of):
     steps = operators(plan_of(messages_of(work), capsys))
