@@ -151,8 +151,8 @@ def _evidence(holders: DataFrame, total: int, min_support: int) -> DataFrame:
     return materialize(join_summary(judged, supported.select("entity"), "entity"), "pii-evidence")
 
 
-def _term_counts(texts: DataFrame, distinct: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How many distinct texts are ``with_term``, for the ``wanted`` terms and a few others.
+def _term_counts(texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """How many distinct texts are ``with_term``, for every ``term`` of the corpus.
 
     The terms of texts with an identifier are stored already, so no pattern is matched again.
     """
@@ -165,7 +165,7 @@ def _term_counts(texts: DataFrame, distinct: DataFrame, wanted: DataFrame) -> Da
     # Exploded from a column, the terms would be computed again for a filter that Spark adds below the joins.
     plain = revise(texts, F.col("key"), special, plain_once).select(F.explode(_forms(_terms(F.col("text")))))
     used = holders.select(F.explode("terms").alias("term")).union(plain)
-    return narrow_to(used, F.col("term"), wanted).groupBy("term").agg(F.count("*").alias("with_term"))
+    return used.groupBy("term").agg(F.count("*").alias("with_term"))
 
 
 def _co_occurrences(
@@ -182,7 +182,7 @@ def _co_occurrences(
     supported = holders.join(evidence.groupBy("key").agg(portions), "key")
     supported = materialize(supported.select("key", "portions", "terms"), "pii-supported")
     beside = supported.select("key", F.explode("terms").alias("term"))
-    counts = _term_counts(texts, distinct, beside.select("term")).where(F.col("with_term") >= min_support)
+    counts = _term_counts(texts, distinct).where(F.col("with_term") >= min_support)
 
     terms = join_summary(beside, counts, "term").groupBy("key").agg(
         F.collect_list(F.struct("term", "with_term")).alias("terms")
