@@ -13,6 +13,8 @@ from postflow.functions.times import as_instant
 
 _NULL, _PRESENT = b"\x00", b"\x01"
 _SIGN_BIT = -(2**63)
+_NUMBER_BYTES = 8
+_ZERO, _ESCAPED_ZERO, _END = "\x00", "\x00\x01", b"\x00\x00"
 
 
 def order_key(rows: DataFrame, parts: Sequence[Column | str]) -> Column:
@@ -26,6 +28,23 @@ def order_key(rows: DataFrame, parts: Sequence[Column | str]) -> Column:
     return F.concat(*[F.coalesce(F.concat(F.lit(_PRESENT), own), F.lit(_NULL)) for own in encoded])
 
 
+def topic_place(key: Column) -> tuple[Column, Column, Column]:
+    """The publish time, order key and id of which ``order_key`` made ``key``.
+
+    A key that was made of other parts gives values without meaning, but no error.
+    """
+    width = len(_PRESENT) + _NUMBER_BYTES
+
+    def number(start: int) -> Column:
+        digits = F.hex(F.substring(key, start, _NUMBER_BYTES))
+        return F.conv(digits, 16, -10).try_cast("long").bitwiseXOR(_SIGN_BIT)
+
+    size = F.length(key) - 2 * width - len(_PRESENT) - len(_END)
+    escaped = F.when(size >= 0, F.substring(key, width + len(_PRESENT) + 1, size))
+    inner = F.replace(escaped.cast("string"), F.lit(_ESCAPED_ZERO), F.lit(_ZERO)).cast("binary")
+    return F.timestamp_micros(number(len(_PRESENT) + 1)), inner, number(-_NUMBER_BYTES)
+
+
 def _sortable(value: Column, data_type: T.DataType) -> Column:
     match data_type:
         case T.IntegralType() | T.BooleanType() | T.NullType():
@@ -38,6 +57,6 @@ def _sortable(value: Column, data_type: T.DataType) -> Column:
             return _sortable(as_instant(value), T.TimestampType())
         case T.StringType() | T.BinaryType():
             # Two zero bytes end the value, and so put it before every longer one that begins alike.
-            escaped = F.replace(value.cast("string"), F.lit("\x00"), F.lit("\x00\x01"))
-            return F.concat(escaped.cast("binary"), F.lit(b"\x00\x00"))
+            escaped = F.replace(value.cast("string"), F.lit(_ZERO), F.lit(_ESCAPED_ZERO))
+            return F.concat(escaped.cast("binary"), F.lit(_END))
     raise SchemaMismatch(f"{data_type.simpleString()} cannot be part of an order key")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.functions.json_records import record_json
+from postflow.functions.ordering import topic_place
 from postflow.functions.text import matches_keyword, one_line
 from postflow.functions.times import micros, micros_between
 from postflow.operators import feed, posts
@@ -236,3 +237,20 @@ def replayed(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
         ),
         order=RESENT_IN_TOPIC_ORDER,
     )
+
+
+def with_replays(messages: DataFrame, topic: str, *others: str) -> DataFrame:
+    """The messages of the given topics, and their ``replayed`` copies put back in their originals' places.
+
+    A copy gets its original's topic, publish time, order key and id, and keeps ``replay_of``. So a reader
+    that goes by topic order can fill a gap from a replay, is unharmed by what it has had before, and never
+    takes an old range for news. A message that reached ``<topic>_replay`` in another way is left out.
+    """
+    topics = (topic, *others)
+    originals = {name + REPLAY_SUFFIX: name for name in topics if name + REPLAY_SUFFIX not in topics}
+    original_topic = F.create_map(*[F.lit(name) for pair in originals.items() for name in pair])[F.col("topic")]
+    place = dict(zip(TOPIC_ORDER, topic_place(F.col("order_key"))), topic=original_topic)
+    is_original = F.col("topic").isin(*topics)
+    is_copy = F.col("props")["replay_of"] == place["message_id"].cast("string")
+    restored = {name: F.when(is_original, F.col(name)).otherwise(value) for name, value in place.items()}
+    return of_topics(messages, *topics, *originals).where(is_original | is_copy).withColumns(restored)

@@ -4,8 +4,8 @@ Beside the archive lies what has been received of each post: its last record of
 whether it was ever deleted, and how new its row was before any message touched it. All of these
 are greatest or least values, so neither batches nor the order of arrival matter.
 
-Both tables are cut by id range. A batch reads only the parts that hold its own posts, and writes only
-the rows that it changes. Every hundredth batch merges those rows into their parts and leaves the rest.
+Both tables are cut by id range. A batch reads only the parts and deltas that can hold its own posts, and
+writes only the rows that it changes. Every hundredth batch merges those rows into their parts and no others.
 So does a batch that is larger than a part, lest the small ones after it have to read it all.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from postflow.operators.post_archive import INSERTED, UPDATED
+from postflow.operators.publishing import with_replays
 from postflow.operators.records import valid_content, valid_info
 from postflow.plans.materialize import cached
 from postflow.schemas import (
@@ -59,6 +60,8 @@ def update_posts(
     A post's last pair of records sets its whole row, unless the row that the archive began with
     is at least as new. A record waits until the other one of its pair, which has the same publish time
     and order key, has come. A deleted post is gone for good, whatever is published after the mark.
+
+    A replay of the two topics counts as its originals do. It fills a gap, and undoes nothing newer.
     """
     claim_table(archive, run)
 
@@ -78,7 +81,7 @@ def update_posts(
             compact_if_due(table)
         return True
 
-    return for_each_batch(of_topics(messages, content_topic, info_topic), run, write)
+    return for_each_batch(with_replays(messages, content_topic, info_topic), run, write)
 
 
 def _arrivals(messages: DataFrame, content_topic: str, info_topic: str) -> DataFrame:

@@ -174,6 +174,22 @@ def test_a_replay_has_the_order_and_the_current_state_of_its_range(spark, tmp_pa
         assert_same(found, expected)
 
 
+def test_a_replay_can_be_put_back_in_the_places_of_its_originals(spark, tmp_path, capsys):
+    keys = [None, b"", b"\x00", b"\x00\x00", b"\x00\x01", b"\x00\x01\x01", b"\xf0\x00", b"\xff" * 40]
+    places = itertools.product([at(days=-30_000), at(microseconds=1)], keys, [-(2**63), -1, 0, 2**63 - 1])
+    rows = [stored(number, "t", "text", 1, time) | {"order_key": key} for time, key, number in places]
+    originals, store = messages_of(spark, *rows), TopicStore(spark, tmp_path)
+    store.publish(publishing.replayed(originals, at(days=-30_000), at(days=1)))
+    strangers = [stored(5, "t_replay", "x", props={"replay_of": "7"}) | {"order_key": key} for key in keys]
+    own = stored(6, "t", "own")
+    store.publish(messages_of(spark, own, stored(7, "other", "x"), *strangers))
+
+    restored = publishing.with_replays(store.read(), "t")
+    assert_same(restored.drop("props"), messages_of(spark, own, *rows).drop("props"))
+    plan = plan_of(restored, capsys)
+    assert "Exchange" not in plan and "IN (t,t_replay)" in plan.partition("PartitionFilters")[2].split("\n")[0]
+
+
 def test_a_deletion_mark_follows_a_message_from_the_future(spark, tmp_path):
     store = TopicStore(spark, tmp_path)
     store.publish(messages_of(spark, stored(1, INFO_TOPIC, {"Id": 7}, 7, at(days=100_000))))

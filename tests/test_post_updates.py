@@ -1,6 +1,6 @@
 """The post archive follows the topics, and half pairs are mended once."""
 
-from postflow.operators import feed, post_archive, repair
+from postflow.operators import feed, post_archive, publishing, repair
 from postflow.queries import flows_sql
 from postflow.queries.workspace import KEYWORD, Workspace
 from postflow.schemas import CONTENT_TOPIC, FEED_LINE, INFO_TOPIC
@@ -16,6 +16,8 @@ from tests.support import (
     forget_last_commit,
     land,
     messages_of,
+    status,
+    statuses_of,
     stored,
 )
 
@@ -60,6 +62,24 @@ def test_a_record_waits_for_its_pair_and_a_deletion_is_for_good(spark, tmp_path)
     assert_same(after(stored(3, INFO_TOPIC, {"Id": 1, "favCount": 5}, 1), *late), [(1, "a", 5)])
 
 
+def test_a_replay_fills_a_gap_and_undoes_nothing_newer(spark, tmp_path):
+    def records_of(day, *post_ids):
+        rows = [status(n, f"stream {day}", favorite_count=day, received_at=at(days=day)) for n in post_ids]
+        return publishing.matching_records(statuses_of(spark, *rows), CONTENT_TOPIC, INFO_TOPIC, "stream")
+
+    missed, store = TopicStore(spark, tmp_path / "missed"), TopicStore(spark, tmp_path / "topics")
+    missed.publish(records_of(0, 2).union(records_of(1, 1, 2)))
+    missed.publish(messages_of(spark, stored(1, INFO_TOPIC, None, 3, at(days=1))))
+    archive = post_archive.post_table(spark, tmp_path / "posts")
+    for messages in (records_of(2, 1, 3), publishing.replayed(missed.read(), at(), at(days=2))):
+        store.publish(messages)
+        follow(store, archive, tmp_path)
+    assert_same(
+        archive.read().select("id", "text", "fav_count", "updated_at"),
+        [(1, "stream 2", 2, at(days=2)), (2, "stream 1", 1, at(days=1))],
+    )
+
+
 def test_repairing_again_publishes_nothing(spark, tmp_path, awkward_data):
     work, store = Workspace(spark, awkward_data), TopicStore(spark, tmp_path)
     archive = work.table("post_archive")
