@@ -4,11 +4,18 @@ Spark sorts the rows by range and caps the rows of a file. Each file is a *part*
 ids from its own first one until the next part's. The ranges thus follow the data, however the ids are
 spread, and a part that has grown is split when it is next written. A layer notes the current parts,
 among them those of older layers that it had no reason to write again.
+
+A delta notes a few *spans* of ids outside which it has no row, and repeats those of the deltas that
+still wait to be merged. So one small file tells a lookup which deltas it can leave unopened.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +28,9 @@ from postflow.sources.storage import Location
 from postflow.sources.tables import PARTS_NOTE, KeyedTable, Transform, Version
 
 PART_ROWS = 500_000
+SPANS_PER_DELTA = 64
+
+_SPANS_FILE = "_spans.json"
 
 
 class Part(NamedTuple):
@@ -30,6 +40,13 @@ class Part(NamedTuple):
     file: str
 
 
+class Span(NamedTuple):
+    """The ids from ``low`` to ``high``, both included."""
+
+    low: int
+    high: int
+
+
 class IdRangeTable(KeyedTable):
     """One row per ``id``, which is an integer and never null, in parts of at most ``part_rows`` rows."""
 
@@ -42,16 +59,22 @@ class IdRangeTable(KeyedTable):
         return [part for revision in (version or self.version()).layers for part in self._parts_of(revision)]
 
     def lookup(self, ids: DataFrame, version: Version | None = None) -> DataFrame:
-        """The rows of the given ``id`` values, read from their own parts and from the deltas.
+        """The rows of the given ``id`` values, read from the parts and deltas that can hold them.
 
         ``ids`` is read several times, so it should be stored or cached. Spark then knows its size,
         and shuffles the parts only if it is too large to broadcast.
         """
         version, ids = version or self.version(), ids.select("id")
-        stored = self._read_parts(_holding(self.parts(version), ids)).join(ids, "id", "left_semi")
+        parts = self.parts(version)
         if not version.steps:
+            return self._read_parts(_holding(parts, ids)).join(ids, "id", "left_semi")
+        asked, noted = _spans_by_part(parts, ids), self._noted_spans(version)
+        holding = [part for number, part in enumerate(parts) if number in asked]
+        stored, spans = self._read_parts(holding).join(ids, "id", "left_semi"), sorted(asked.values())
+        steps = tuple(step for step in version.steps if step not in noted or _overlap(noted[step], spans))
+        if not steps:
             return stored
-        return self._changed(stored, self.deltas(*version.steps).join(ids, "id", "left_semi"), version.steps)
+        return self._changed(stored, self.deltas(*steps).join(ids, "id", "left_semi"), steps)
 
     def replace(self, rows: DataFrame, version: Version | None = None) -> None:
         """Put ``rows`` in the place of ``version``."""
@@ -89,6 +112,18 @@ class IdRangeTable(KeyedTable):
 
         self._add_layer(write, version)
 
+    def _annotate_delta(self, folder: Location, step: int) -> None:
+        version = self.version()
+        files = [folder / name for name in folder.names() if name.startswith("part-")]
+        own = _spans_by_part(self.parts(version), self._read(files, self.schema))
+        (folder / _SPANS_FILE).write_json(self._noted_spans(version) | {step: _fewer(sorted(own.values()))})
+
+    def _noted_spans(self, version: Version) -> dict[int, list[Span]]:
+        """The spans of the steps of ``version``. A step that is missing here may hold any id."""
+        noted = (self._delta(version.steps[-1]) / _SPANS_FILE).read_json() if version.steps else {}
+        known = (step for step in version.steps if str(step) in noted)
+        return {step: [Span(*span) for span in noted[str(step)]] for step in known}
+
     def _parts_of(self, revision: int) -> list[Part]:
         return [Part(*part) for part in self.notes(revision)[PARTS_NOTE]]
 
@@ -100,11 +135,27 @@ class IdRangeTable(KeyedTable):
 
 
 def _holding(parts: list[Part], rows: DataFrame) -> list[Part]:
-    """The parts that answer for some ``id`` of ``rows``. The first one also answers for all lower ids."""
-    if len(parts) < 2:
-        return parts
-    numbers = rows.select(F.greatest(_parts_begun(parts) - 1, F.lit(0))).distinct().collect()
-    return sorted(parts[number] for (number,) in numbers)
+    """The parts that answer for some ``id`` of ``rows``."""
+    return parts if len(parts) < 2 else [parts[number] for number in sorted(_spans_by_part(parts, rows))]
+
+
+def _spans_by_part(parts: list[Part], rows: DataFrame) -> dict[int, Span]:
+    """The span of ``rows`` in each part, by its number. The first part also answers for all lower ids."""
+    number = F.greatest(_parts_begun(parts) - 1, F.lit(0)).alias("number")
+    spans = rows.where(F.col("id").isNotNull()).groupBy(number).agg(F.min("id"), F.max("id"))
+    return {number: Span(low, high) for number, low, high in spans.collect()}
+
+
+def _fewer(spans: list[Span]) -> list[Span]:
+    """At most ``SPANS_PER_DELTA`` spans that cover the ordered ``spans``, and leave their widest gaps open."""
+    gaps = nlargest(SPANS_PER_DELTA - 1, range(1, len(spans)), lambda at: spans[at].low - spans[at - 1].high)
+    runs = pairwise([0, *sorted(gaps), len(spans)])
+    return [Span(spans[first].low, spans[end - 1].high) for first, end in runs if end > first]
+
+
+def _overlap(few: list[Span], ordered: list[Span]) -> bool:
+    nearest = ((span, bisect_left(ordered, span.low, key=attrgetter("high"))) for span in few)
+    return any(at < len(ordered) and ordered[at].low <= span.high for span, at in nearest)
 
 
 def _parts_begun(parts: Sequence[Part]) -> Column:

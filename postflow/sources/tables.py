@@ -186,8 +186,14 @@ class Table:
         return self.schema
 
     def _write_delta(self, rows: DataFrame, step: int) -> bool:
-        columns = rows.select(*self._delta_schema().names)
-        return self._delta(step).write_once(lambda path: write_parquet(columns, path))
+        def write(path: str) -> None:
+            write_parquet(rows.select(*self._delta_schema().names), path)
+            self._annotate_delta(Location(self.spark, path), step)
+
+        return self._delta(step).write_once(write)
+
+    def _annotate_delta(self, folder: Location, step: int) -> None:
+        """Lets a kind of table add notes to a written delta before it appears."""
 
     def _read(self, folders: list[Location], schema: StructType) -> DataFrame:
         if not folders:
