@@ -248,8 +248,8 @@ def read_archives(
     """One row of ``RECORD`` for each record of the ``*.warc.gz`` files at or below ``path``.
 
     Each task takes about ``split_bytes`` of the files, needs no index, and owns the records whose
-    gzip members begin there. It holds one member at a time, so a file that was compressed as a
-    whole is read by one task and must fit in its memory.
+    gzip members begin there. A file that was compressed as a whole is one member, and so is read by one
+    task. Only its longest record must fit in memory, and none is given before its checksum is confirmed.
 
     ``payload`` is the content after any HTTP header, as it was sent. ``payload_digest`` is its
     SHA-1 in base 32, and ``is_intact`` whether the record declares the same. A revisit has no

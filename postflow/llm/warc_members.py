@@ -10,7 +10,7 @@ further back. Every split of a file thus gives what reading it from the beginnin
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +26,9 @@ BLANK_LINE = b"\r\n\r\n"
 READ_BYTES = 1 << 20
 INFLATE_BYTES = 1 << 13
 
+# A member that inflates to more is checked first, and then inflated again a record at a time.
+HELD_BYTES = 8 << 20
+
 
 class Record(NamedTuple):
     """A record's header fields under their lower-case names, and its content block."""
@@ -35,11 +38,11 @@ class Record(NamedTuple):
 
 
 class Member(NamedTuple):
-    """The bytes from ``start`` until ``end``. They are damaged if they hold no ``records``."""
+    """The bytes from ``start`` until ``end``. Its ``records`` can be read once, and damage has none."""
 
     start: int
     end: int
-    records: list[Record]
+    records: Iterable[Record]
 
 
 def header(first_line: str, fields: Mapping[str, object]) -> bytes:
@@ -61,26 +64,54 @@ def compressed_record(fields: Mapping[str, object], block: bytes, level: int) ->
     return zlib.compress(record, level, GZIP_WRAPPER)
 
 
-def _records(data: bytes) -> list[Record]:
-    """The records that make up ``data``, or none if it holds anything else."""
-    records, at = [], 0
-    while at < len(data):
-        head_end = data.find(BLANK_LINE, at)
-        if head_end < 0 or not data.startswith(ANY_VERSION, at):
-            return []
-        fields, start = header_fields(data[at:head_end]), head_end + len(BLANK_LINE)
-        if "warc-type" not in fields or not fields.get("content-length", "").isdecimal():
-            return []
-        end = start + int(fields["content-length"])
-        if not data.startswith(BLANK_LINE, end):
-            return []
-        records.append(Record(fields, data[start:end]))
-        at = end + len(BLANK_LINE)
-    return records
+class _Inflation:
+    """One pass over the gzip member at ``start``, which holds one record at a time.
+
+    It raises ``zlib.error`` or ``ValueError`` at the first bytes that are no part of a record.
+    """
+
+    def __init__(self, read: Callable[[int, int], bytes], start: int):
+        self.end, self.inflated = start, 0
+        self._read, self._inflater, self._data = read, zlib.decompressobj(GZIP_WRAPPER), bytearray()
+
+    def records(self) -> Iterator[Record]:
+        data = self._data
+        while self._has(1):
+            if not self._has(len(ANY_VERSION)) or not data.startswith(ANY_VERSION):
+                raise ValueError("no WARC header")
+            head_end = self._head_end()
+            fields, start = header_fields(data[:head_end]), head_end + len(BLANK_LINE)
+            if "warc-type" not in fields or not fields.get("content-length", "").isdecimal():
+                raise ValueError("a header without type or length")
+            end = start + int(fields["content-length"])
+            if not self._has(end + len(BLANK_LINE)) or not data.startswith(BLANK_LINE, end):
+                raise ValueError("a block of another length than declared")
+            block = bytes(memoryview(data)[start:end])
+            del data[: end + len(BLANK_LINE)]
+            yield Record(fields, block)
+
+    def _head_end(self) -> int:
+        searched = 0
+        while (found := self._data.find(BLANK_LINE, searched)) < 0:
+            searched = len(self._data) - len(BLANK_LINE)
+            if not self._has(len(self._data) + 1):
+                raise ValueError("a header without an end")
+        return found
+
+    def _has(self, size: int) -> bool:
+        """Inflate until ``size`` bytes are at hand. False if the member ends before."""
+        while len(self._data) < size and not self._inflater.eof:
+            if not (chunk := self._read(self.end, INFLATE_BYTES)):
+                raise ValueError("a member that is cut short")
+            inflated = self._inflater.decompress(chunk)
+            self._data += inflated
+            self.inflated += len(inflated)
+            self.end += len(chunk) - len(self._inflater.unused_data)
+        return len(self._data) >= size
 
 
 class MemberReader:
-    """Reads members at any offset of an open file. It holds one window of the file and one member."""
+    """Reads members at any offset of an open file. It holds a window of it, and a small member or a record."""
 
     def __init__(self, file: pa.NativeFile):
         self.file, self.size = file, file.size()
@@ -130,18 +161,16 @@ class MemberReader:
         return None
 
     def _member_at(self, start: int) -> Member | None:
-        inflater, data, at = zlib.decompressobj(GZIP_WRAPPER), bytearray(), start
-        while not inflater.eof:
-            chunk = self._read(at, INFLATE_BYTES)
-            at += len(chunk)
-            try:
-                data += inflater.decompress(chunk)
-            except zlib.error:
-                return None
-            if not chunk or not ANY_VERSION.startswith(data[: len(ANY_VERSION)]):
-                return None
-        records = _records(bytes(data))
-        return Member(start, at - len(inflater.unused_data), records) if records else None
+        inflation, held = _Inflation(self._read, start), []
+        try:
+            for record in inflation.records():
+                if inflation.inflated <= HELD_BYTES:
+                    held.append(record)
+        except (zlib.error, ValueError):
+            return None
+        if inflation.inflated > HELD_BYTES:
+            return Member(start, inflation.end, _Inflation(self._read, start).records())
+        return Member(start, inflation.end, held) if held else None
 
     def _read(self, start: int, size: int) -> bytes:
         held_until = self._window_start + len(self._window)

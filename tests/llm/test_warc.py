@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from postflow.llm import queries, warc
-from postflow.llm.warc_members import GZIP_MAGIC, MemberReader, compressed_record
+from postflow.llm.warc_members import GZIP_MAGIC, HELD_BYTES, MemberReader, compressed_record
 from tests.llm.support import ODD_TEXTS
 from tests.support import assert_same, bag
 
@@ -111,6 +112,31 @@ def test_an_archive_inside_a_payload_and_damage_read_as_from_the_beginning(size)
     assert [data[member.start : member.end] for member in members if not member.records] == damage
 
 
+def test_a_file_that_was_compressed_as_a_whole_is_read_a_record_at_a_time():
+    block, count = random.Random(0).randbytes(100_000), 8 * HELD_BYTES // 100_000
+    whole = gzip.compress(gzip.decompress(record(block)) * count, 0)
+    data = record(b"before") + whole + record(b"after")
+    tracemalloc.start()
+    try:
+        members = MemberReader(pa.BufferReader(data)).owned(0, len(data))
+        sizes = [[len(own.block) for own in member.records] for member in members]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sizes == [[6], [len(block)] * count, [5]]
+    assert peak < 2 * HELD_BYTES
+
+    wrong_checksum = whole[:-8] + bytes(8)
+    assert members_by_ranges(wrong_checksum, len(whole) // 3) == [(0, len(whole), [])]
+
+
+@pytest.mark.parametrize("length", ["1", "3", "9" * 30, "9" * 5000, "-2", ""], ids=lambda text: text[:31])
+def test_a_wrong_content_length_is_damage(length):
+    wrong = gzip.compress(f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {length}\r\n\r\nok\r\n\r\n".encode())
+    members = members_by_ranges(wrong + record(b"after"), 50)
+    assert [[own.block for own in member.records] for member in members] == [[], [b"after"]]
+
+
 def test_damage_is_an_error_or_a_row_and_foreign_records_are_read(spark, tmp_path):
     foreign = (
         b"WARC/1.0\r\nwarc-type: metadata\r\nWARC-Target-URI:\r\n https://example.org/\r\n"
