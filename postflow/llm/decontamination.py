@@ -7,12 +7,16 @@ From one matching word to the next, an alignment gains 2 if they are neighbours
 at most one word lies between them, and otherwise nothing or less. Such pairs of an item's words are
 its seeds, so the gains of the seeds in a passage bound its score. Their uses are counted over the
 whole corpus. The rare ones join documents to items, and the commonest are taken to be everywhere.
+
+That join happens inside the tasks that read the texts, against a block of items of bounded size. So
+neither texts nor hits are shuffled or stored. The corpus is read once to count, and once for each block.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postflow.llm.batches import list_array, map_slices, slices
-from postflow.llm.joins import narrow_to, row_key, without
+from postflow.llm.batches import bounds_of, combined, limit_batches, list_array, map_slices, slices, tally
+from postflow.llm.joins import row_key, without
+from postflow.llm.seed_index import FILTER_BITS, SeedFilter, SeedIndex
 from postflow.llm.words import ALPHANUMERIC, GOLDEN, Words, mix
 from postflow.plans.materialize import materialize
 
@@ -37,8 +42,10 @@ STEPS = (1, 2)
 # An alignment covers fewer than so many words of a document for each word of its item.
 STRETCH = 1 + MATCH // -GAP
 
-# Tasks hold one bit for each of so many hash buckets, set where the benchmark has a seed.
-FILTER_BITS = 1 << 27
+# A block has items of so many words in all, and takes a task about 70 bytes for each.
+BLOCK_WORDS = 1 << 20
+# Items are dealt to so many hash buckets, and whole buckets to blocks.
+ITEM_BUCKETS = 1 << 16
 # Hits in one stretch of so many words of a document share an alignment.
 BAND = 32
 
@@ -85,54 +92,49 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(plain), ALPHANUMERIC)
 
 
-def _word_pairs(words: Words, wanted: Callable[[np.ndarray], np.ndarray | bool]) -> list:
-    """Of each text's ``wanted`` pairs of words, the hashes, the places, and the most that each can gain."""
+def _word_pairs(words: Words, wanted: Callable[[np.ndarray], np.ndarray | bool]) -> tuple[np.ndarray, ...]:
+    """Of the ``wanted`` pairs of words within a text, the hashes, the first words, and the most they gain."""
     hashes = words.hashes()
     pairs = mix(np.stack([hashes * GOLDEN + np.roll(hashes, -step) for step in STEPS], axis=1)).view(np.int64)
     left = np.repeat(words.bounds[1:], words.counts) - np.arange(len(hashes))
     firsts, skipped = np.nonzero((left[:, None] > STEPS) & wanted(pairs))
-    bounds = np.searchsorted(firsts, words.bounds)
-    places = firsts - np.repeat(words.bounds[:-1], np.diff(bounds))
-    return [list_array(column, bounds) for column in (pairs[firsts, skipped], places, MATCH + GAP * skipped)]
+    return pairs[firsts, skipped], firsts, MATCH + GAP * skipped
 
 
 def _item_features(texts: pa.Array) -> list:
     words = _words(texts)
-    seeds, _, gains = _word_pairs(words, lambda pairs: True)
-    return [list_array(words.hashes().view(np.int64), words.bounds), seeds, gains]
+    seeds, firsts, gains = _word_pairs(words, lambda pairs: True)
+    of_items = [list_array(column, np.searchsorted(firsts, words.bounds)) for column in (seeds, gains)]
+    return [list_array(words.hashes().view(np.int64), words.bounds), *of_items]
 
 
-def _seed_hits(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Every use of a seed in a document, and a few others: ``key``, ``seed``, ``place`` and ``gain``."""
+def _seed_uses(docs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The ``uses`` of every ``seed`` that occurs in the documents, and of a few other pairs."""
     bucket = F.pmod("seed", F.lit(FILTER_BITS))
     bit = F.expr("shiftleft(1L, int(seed & 63))")
-    bits = seeds.groupBy(F.shiftright(bucket, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(
-        {name: bits.column(name).to_numpy() for name in bits.column_names}
-    )
+    bits = seeds.groupBy(F.shiftright(bucket, 6)).agg(F.bit_or(bit)).toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(SeedFilter(*(own.to_numpy() for own in bits.columns)))
 
-    def is_seed(pairs: np.ndarray) -> np.ndarray:
-        held = shared.value
-        if "filter" not in held:
-            held["filter"] = np.zeros(FILTER_BITS // 64, np.int64)
-            held["filter"][held["word"]] = held["bits"]
-        return (held["filter"][(pairs & (FILTER_BITS - 1)) >> 6] >> (pairs & 63) & 1).astype(bool)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits = (_word_pairs(_words(batch["text"]), shared.value)[0] for batch in slices(batches))
+        for found, uses in combined(map(tally, hits)):
+            yield pa.record_batch({"seed": found, "uses": uses})
 
-    added = "seed array<long>, place array<int>, gain array<int>"
-    found = map_slices(docs, ["key"], added, lambda texts: _word_pairs(_words(texts), is_seed))
-    return found.select("key", F.inline(F.arrays_zip("seed", "place", "gain")))
+    counted = docs.select("text").mapInArrow(count, "seed long, uses long")
+    return counted.groupBy("seed").agg(F.sum("uses").alias("uses"))
 
 
 def _rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The seeds to look for, each with the gain that a copy of its item has ``needed`` from them.
+    """The items with the ``seeds`` to look for, their ``gains``, and what a copy has ``needed`` from them.
 
     An item's commonest seeds are left out as long as they could bring at most half of the gain of a
-    copy, and all that they could bring is taken off what is needed.
+    copy, and all that they could bring is taken off what is needed. An item whose other seeds occur
+    nowhere has no copy, and no row.
     """
     seeds = items.select(
         "item", "least", F.size("words").alias("size"), F.inline(F.arrays_zip("seed", "gain"))
     )
-    uses = _seed_hits(docs, seeds).groupBy("seed").agg(F.count("*").alias("uses"))
+    uses = _seed_uses(docs, seeds)
     seeds = seeds.groupBy("item", "least", "size", "seed").agg(
         F.max("gain").alias("item_gain"), F.sum("gain").alias("worth")
     )
@@ -141,23 +143,24 @@ def _rare_seeds(docs: DataFrame, items: DataFrame) -> DataFrame:
     counted = seeds.join(uses, "seed").withColumn("is_rare", so_far > gain / 2)
     granted = F.sum(F.when(F.col("is_rare"), 0).otherwise(F.col("worth"))).over(of_item)
     counted = counted.withColumn("needed", (gain - granted).cast("int"))
-    return counted.where("is_rare").select("item", "size", "needed", "seed", "item_gain")
-
-
-def _candidates(hits: DataFrame, rare: DataFrame) -> DataFrame:
-    """For each ``key`` and ``item``, the ``bands`` from which hits gain enough within one alignment."""
-    # A place is listed once for each point that it can gain.
-    points = F.explode(F.array_repeat("place", F.least("gain", "item_gain"))).alias("point")
-    pairs = hits.join(rare, "seed").select("key", "item", "size", "needed", points)
-    pairs = pairs.groupBy("key", "item", "size", "needed").agg(F.collect_list("point").alias("points"))
-    pairs = pairs.where(F.size("points") >= F.col("needed")).withColumn("points", F.sort_array("points"))
-    bands = F.zip_with(
-        "points",
-        F.slice("points", F.col("needed"), F.size("points")),
-        lambda first, last: F.when(last - first < F.col("size") * STRETCH, F.floor(first / BAND)),
+    rare = counted.where("is_rare").groupBy("item", "needed").agg(
+        F.collect_list(F.struct("seed", "item_gain")).alias("rare")
     )
-    pairs = pairs.select("key", "item", F.array_distinct(F.array_compact(bands)).alias("bands"))
-    return pairs.where(F.size("bands") > 0)
+    found = F.col("rare.seed").alias("seeds"), F.col("rare.item_gain").alias("gains")
+    return items.join(rare, "item").select("item", "item_id", "words", "least", "needed", *found)
+
+
+def _blocks(items: DataFrame, block_words: int) -> Iterator[DataFrame]:
+    """The items in parts of at most ``block_words`` words. A bucket that has more is a part by itself."""
+    bucket = F.pmod("item", F.lit(ITEM_BUCKETS))
+    first, held = 0, 0
+    for number, size in sorted(items.groupBy(bucket).agg(F.sum(F.size("words"))).collect()):
+        if held and held + size > block_words:
+            yield items.where(bucket.between(first, number - 1))
+            first, held = number, 0
+        held += size
+    if held:
+        yield items.where(bucket >= first)
 
 
 def _passages(bands: list[int], item_words: int, text_words: int) -> list[list[int]]:
@@ -180,6 +183,57 @@ def _best_copy(item: np.ndarray, text: np.ndarray, bands: list[int], least: floa
     return best
 
 
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    return pc.list_flatten(lists).to_numpy(), bounds_of(pc.list_value_length(lists).to_numpy())
+
+
+class _Block:
+    """Some items of ``_rare_seeds``, in the form in which a task looks for them."""
+
+    def __init__(self, items: pa.Table):
+        self.item_ids, self.least = items["item_id"].to_pylist(), items["least"].to_numpy()
+        self.words, self.bounds = _flat(items["words"])
+        (seeds, bounds), (gains, _) = _flat(items["seeds"]), _flat(items["gains"])
+        self.index = SeedIndex(seeds, gains, bounds, items["needed"].to_numpy(), np.diff(self.bounds) * STRETCH)
+
+    def matches(self, docs: pa.RecordBatch) -> Iterator[tuple]:
+        """The rows of ``MATCHES`` for a slice of documents."""
+        words = _words(docs["text"])
+        suspects = list(self._suspects(words))
+        hashes = words.hashes().view(np.int64) if suspects else None
+        for number, row, bands in suspects:
+            item = self.words[self.bounds[number] : self.bounds[number + 1]]
+            text = hashes[words.bounds[row] : words.bounds[row + 1]]
+            if best := _best_copy(item, text, bands, self.least[number]):
+                figures = best.score, best.score / (MATCH * len(item)), best.start, best.end
+                yield docs["doc_id"][row].as_py(), self.item_ids[number], *figures, docs["key"][row].as_py()
+
+    def _suspects(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
+        """Each item and text to align, with the bands from which hits gain enough within one alignment."""
+        for items, places in self.index.candidates(*_word_pairs(words, self.index.filter)):
+            rows = np.searchsorted(words.bounds, places, "right") - 1
+            bands = (places - words.bounds[rows]) // BAND
+            firsts = np.flatnonzero(np.diff(items, prepend=-1) | np.diff(rows, prepend=-1))
+            for first, own in zip(firsts, np.split(bands, firsts[1:])):
+                yield items[first], rows[first], sorted(set(own.tolist()))
+
+
+def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The matches of one block. They are stored, so that tasks never hold two blocks."""
+    shared = docs.sparkSession.sparkContext.broadcast(_Block(items.toArrow()))
+    schema = to_arrow_schema(StructType.fromDDL(MATCHES))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [dict(zip(schema.names, match)) for match in shared.value.matches(batch)]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    try:
+        return materialize(docs.mapInArrow(search, MATCHES), "benchmark-matches")
+    finally:
+        shared.unpersist()
+
+
 def _items(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     keyed = items.withColumn("item", F.xxhash64("item_id", "text"))
@@ -200,6 +254,7 @@ def find_contamination(
     long_score: int = 26,
     min_score: int = 14,
     min_item_words: int = MIN_ITEM_WORDS,
+    block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
     """One row for each document row and item that it holds, with the best alignment.
 
@@ -214,7 +269,7 @@ def find_contamination(
     however often it is repeated. Null and empty texts match nothing. Repeated items count once, and
     repeated documents give repeated rows. Items of fewer than ``min_item_words`` words, which must be
     at least two, are too short to tell a copy from ordinary use. Their number is logged, and
-    ``unchecked_items`` lists them.
+    ``unchecked_items`` lists them. ``block_words`` bounds the memory of a task and changes no result.
     """
     if min_item_words < 2:
         raise ValueError("an item needs two words to have a seed")
@@ -229,34 +284,10 @@ def find_contamination(
         )
     items = items.where(F.size("words") >= min_item_words)
 
-    rare = materialize(_rare_seeds(rows, items), "benchmark-seeds")
-    hits = materialize(_seed_hits(rows, rare), "benchmark-hits")
-    pairs = materialize(_candidates(hits, rare), "benchmark-pairs").join(items, "item")
-    to_align = F.collect_list(F.struct("item_id", "words", "least", "bands")).alias("items")
-    suspects = materialize(pairs.groupBy("key").agg(to_align), "benchmark-suspects")
-
-    schema = to_arrow_schema(StructType.fromDDL(MATCHES))
-
-    def matches(text: np.ndarray, row: dict) -> Iterator[dict]:
-        for suspect in row["items"]:
-            item = np.array(suspect["words"], np.int64)
-            if best := _best_copy(item, text, suspect["bands"], suspect["least"]):
-                figures = best.score, best.score / (MATCH * len(item)), best.start, best.end
-                yield dict(zip(schema.names, (row["doc_id"], suspect["item_id"], *figures, row["key"])))
-
-    def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = _words(batch.column("text"))
-            texts = np.split(words.hashes().view(np.int64), words.bounds[1:-1])
-            described = batch.select(["doc_id", "key", "items"]).to_pylist()
-            found = [match for text, row in zip(texts, described) for match in matches(text, row)]
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-    return (
-        narrow_to(rows, F.col("key"), suspects.select("key"))
-        .join(suspects, "key")
-        .mapInArrow(confirm, MATCHES)
-    )
+    limit_batches(docs.sparkSession)
+    seeded = materialize(_rare_seeds(rows, items), "benchmark-seeds")
+    found = [_search(rows, block) for block in _blocks(seeded, block_words)]
+    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], MATCHES)
 
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from postflow.llm import decontamination, queries
+from postflow.llm import decontamination, queries, seed_index
 from tests.llm.support import documents, edited, odd_rows, prose, sample_rows
 from tests.support import assert_same
 
@@ -176,3 +176,35 @@ def test_short_items_of_common_words_flag_only_true_copies_and_all_items_are_acc
     )
     assert_same(decontamination.unchecked_items(benchmark), [(3, 2), (4, 0)])
     assert "2 benchmark items" in caplog.text
+
+
+def test_blocks_of_items_change_no_result(spark):
+    # Made-up items that begin alike, as the questions of one test do.
+    rng = random.Random(0)
+    items = [(at or None, f"which of the following is {prose(rng, 20)}") for at in range(12)]
+    rows = [(at, f"{prose(rng, 50)} {text} {items[at - 1][1]}") for at, (_, text) in enumerate(items)]
+    docs, benchmark = documents(spark, rows + odd_rows()), spark.createDataFrame(items, BENCHMARK)
+    matches = decontamination.find_contamination(docs, benchmark, block_words=100)
+    expected = [(at, items[at - back][0], 50 + 25 * back) for at in range(12) for back in (0, 1)]
+    assert_same(matches.select("doc_id", "item_id", "start_word"), expected)
+    assert len({file.rpartition("/")[0] for file in matches.inputFiles()}) == 3
+
+
+@pytest.mark.parametrize("joined_rows", [1, 200, seed_index.JOINED_ROWS])
+def test_the_index_equals_adding_up_the_hits_of_each_item(monkeypatch, joined_rows):
+    monkeypatch.setattr(seed_index, "JOINED_ROWS", joined_rows)
+    rng = np.random.default_rng(0)
+    seeds = np.array([rng.choice(40, 6, replace=False) - 20 for _ in range(30)])
+    worth, needed, reach = rng.integers(1, 3, seeds.shape), rng.integers(1, 9, 30), rng.integers(2, 30, 30)
+    hashes, places, gains = rng.integers(-30, 30, 400), np.arange(400) // 2, rng.integers(1, 3, 400)
+
+    expected = set()
+    for item in range(30):
+        own = dict(zip(seeds[item], worth[item]))
+        gained = np.minimum(gains, [own.get(seed, 0) for seed in hashes])
+        for place in places[gained > 0]:
+            if gained[(places >= place) & (places < place + reach[item])].sum() >= needed[item]:
+                expected.add((item, place))
+    index = seed_index.SeedIndex(seeds.ravel(), worth.ravel(), np.arange(31) * 6, needed, reach)
+    assert expected and index.filter(seeds).all()
+    assert {pair for part in index.candidates(hashes, places, gains) for pair in zip(*part)} == expected
