@@ -3,6 +3,10 @@
 The files carry no line numbers, so a line's place in the feed is its ``FEED_POSITION``: the name of
 its file, the byte at which its input split begins, and its number within that split. Files that landed
 at different times go by time first. This order is the same however Spark splits and packs the files.
+
+A feed may lie in several folders, through a pattern such as ``feed/*/*`` or in folders such as
+``feed/hour=07``. A file's name is then its path below ``feed``, since a receiver that begins a folder
+every hour uses the same names in each.
 """
 
 from __future__ import annotations
@@ -27,13 +31,13 @@ FEED_POSITION = ("file_name", "split_start", "split_line")
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Each line in ``raw_line``, byte for byte, with its ``FEED_POSITION`` and when its file ``landed_at``."""
-    return _with_positions(spark.read.text(path, lineSep="\n"))
+    return _with_positions(spark.read.text(path, lineSep="\n"), Location(spark, path))
 
 
 def stream_feed(spark: SparkSession, path: str, limit: BatchLimit = UNLIMITED) -> DataFrame:
     """The same as a stream. A file must be complete when it appears in the folder."""
     reader = file_stream(spark, limit).option("lineSep", "\n")
-    return _with_positions(reader.text(stream_path(spark, path)))
+    return _with_positions(reader.text(stream_path(spark, path)), Location(spark, path))
 
 
 def land_feed(lines: DataFrame, path: str) -> None:
@@ -62,10 +66,12 @@ def land_feed_files(lines: DataFrame, path: str) -> None:
             staged.rename(folder / f"{serial:012d}-{plain_name:.100}.txt")
 
 
-def _with_positions(lines: DataFrame) -> DataFrame:
+def _with_positions(lines: DataFrame, feed: Location) -> DataFrame:
+    scheme_and_host, shared_folders = "^[^/]*(?://[^/]*)?", f"(?:/[^/]+){{0,{feed.fixed_depth()}}}/"
+    name = F.regexp_extract("_metadata.file_path", f"{scheme_and_host}{shared_folders}(.*)", 1)
     split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
     return lines.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         _number_within(split).alias("split_line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -54,6 +55,11 @@ class Location:
     def is_local(self) -> bool:
         return self._file_system.getUri().getScheme() == "file"
 
+    def fixed_depth(self) -> int:
+        """How many names lead from the file system's root to this path, or to where it becomes a pattern."""
+        absolute = self._file_system.makeQualified(self._hadoop_path).toUri().getPath()
+        return re.split(r"[*?\[{]", absolute.rstrip("/") + "/")[0].count("/") - 1
+
     def resolved(self) -> Location:
         """The same existing file or folder, on the file system behind any mount point or link."""
         return Location(self.spark, self._file_system.resolvePath(self._hadoop_path).toString())

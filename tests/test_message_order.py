@@ -80,6 +80,22 @@ def test_lines_have_one_order_however_their_files_are_split(spark, tmp_path):
             assert numbers == list(range(len(numbers)))
 
 
+def test_files_of_one_name_in_several_folders_go_by_their_paths(spark, tmp_path):
+    feed, store = tmp_path / "a feed", TopicStore(spark, tmp_path / "topics")
+    names = [f"hour={hour}/{name}.jsonl" for hour in ("07", "08") for name in ("a", "b")]
+    for number, name in enumerate(names):
+        lines = [json.dumps({"id": 1, "text": f"stream {2 * number + line}"}) for line in range(2)]
+        (feed / name).parent.mkdir(parents=True, exist_ok=True)
+        (feed / name).write_text("\n".join(lines))
+        os.utime(feed / name, (at().timestamp(),) * 2)
+    for path, expected in [(feed, names), (f"file://{feed}/h*/a*", names[::2]), (feed / names[0], ["a.jsonl"])]:
+        assert_same(read_feed(spark, str(path)).select("file_name"), [(name,) for name in expected] * 2)
+
+    lines = classify_lines(stream_feed(spark, f"{feed}/*/*"))
+    publishers.publish_text(lines, store, "t", "stream", drain(tmp_path)).awaitTermination()
+    assert in_topic_order(store.read(), F.col("payload").cast("string")) == [f"stream {n}" for n in range(8)]
+
+
 @pytest.mark.parametrize("limit", [BatchLimit(), BatchLimit(files=3)], ids=["one batch", "several"])
 def test_the_last_delivery_of_raw_files_is_current(spark, tmp_path, limit):
     """Deliveries 0 to 799 of one post lie in one large and seven small files of one modification time."""
