@@ -30,7 +30,7 @@ from postflow.operators.keywords import KeywordMatcher, Watchlist
 from postflow.schemas import CONTENT_TOPIC, INFO_TOPIC, ROUTE, STATUS
 from postflow.sources.feed import read_feed
 from postflow.sources.parquet import read_parquet
-from postflow.sources.topics import TopicStore, read_messages
+from postflow.sources.topics import TopicStore, read_messages, read_period
 from postflow.streaming import publishers
 
 _PUBLISHER = (STATUS_SOURCE, STORE, RAW_FEED, *STREAMING)
@@ -130,7 +130,8 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 )
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Republish a time range of every topic to <topic>_replay."""
-    _publish_named(spark, args, publishing.replayed(read_messages(spark, args.source), args.start, args.end))
+    messages = read_period(spark, args.source, args.start, args.end)
+    _publish_named(spark, args, publishing.replayed(messages, args.start, args.end))
 
 
 @command(required("--source", "folder of raw feed files"), STORE, _NAME)

@@ -20,13 +20,14 @@ goes on in the log, and so never gets a message twice.
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postflow.functions.times import utc_day
 from postflow.schemas import BINARY, DATE, LONG, MESSAGE, STRING, record, require_columns
 from postflow.session import settings
 from postflow.sources.archive import Draft, MessageArchive, pinned_start, with_day, with_topic_names
@@ -84,15 +85,14 @@ class TopicStore:
 
     def read(self, *topics: str) -> DataFrame:
         """The messages of the given topics, or of all."""
-        version = self.settled.version()
-        covered = self._covered(version)
-        parts = self._read_live(covered) + self._read_batches(covered, self.batches.next_number())
-        if version.layers:
-            parts.append(self.settled.read(version))
-        return of_topics(self._union(parts, MESSAGE), *topics)
+        return of_topics(self._union(self._parts(), MESSAGE), *topics)
+
+    def read_with_days(self) -> DataFrame:
+        """All messages with their ``utc_day``, by which a filter skips whole folders."""
+        return self._union(self._parts(), self.settled.schema)
 
     def stream(self, *topics: str, limit: BatchLimit = UNLIMITED, progress: str | None = None) -> DataFrame:
-        """The same as a stream. It may be started before the first publisher is.
+        """``read`` as a stream. It may be started before the first publisher is.
 
         ``progress`` is the folder of the run that will read the stream. A new reader then starts
         from the store as upkeep has left it, and keeps that start for good. An old one no longer lists
@@ -149,6 +149,14 @@ class TopicStore:
         live = [path for path in stored if _micro_batch_of(path) <= covered.live]
         return self.settled.superseded() + self.batches.removable(covered.publications) + live
 
+    def _parts(self) -> list[DataFrame]:
+        version = self.settled.version()
+        covered = self._covered(version)
+        parts = self._read_live(covered) + self._read_batches(covered, self.batches.next_number())
+        if version.layers:
+            parts.append(self.settled.read(version))
+        return parts
+
     def _present(self) -> dict:
         version = self.settled.version()
         return {**self.settled.start(version), "covered": asdict(self._covered(version))}
@@ -205,10 +213,25 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return stored.read().select(*MESSAGE.names)
 
 
+def read_period(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """``read_messages`` for those published from ``start`` until before ``end``.
+
+    Where messages lie in folders by day, no file of another day is opened. Elsewhere the times reach
+    Parquet's statistics.
+    """
+    in_period = (F.col("publish_time") >= start) & (F.col("publish_time") < end)
+    stored = open_stored(spark, path)
+    if stored is None:
+        return read_messages(spark, path).where(in_period)
+    days = [utc_day(F.lit(time)) for time in (start, end - timedelta.resolution)]
+    dated = stored.read_with_days() if isinstance(stored, TopicStore) else stored.read()
+    return dated.where(in_period & F.col("utc_day").between(*days)).select(*MESSAGE.names)
+
+
 def stream_messages(
     spark: SparkSession, path: str, limit: BatchLimit = UNLIMITED, progress: str | None = None
 ) -> DataFrame:
-    """The same as a stream. A path that does not exist yet is taken to be a future store."""
+    """``read_messages`` as a stream. A path that does not exist yet is taken to be a future store."""
     stored = open_stored(spark, path) if Location(spark, path).exists() else TopicStore(spark, path)
     if stored is None:
         return _whole(stream_parquet(spark, path, MESSAGE, limit))

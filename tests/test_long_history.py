@@ -14,7 +14,7 @@ from postflow.schemas import MESSAGE, STATUS
 from postflow.session import settings
 from postflow.sources import publications
 from postflow.sources.parquet import BatchLimit, stream_parquet
-from postflow.sources.topics import TopicStore, stream_messages
+from postflow.sources.topics import TopicStore, read_period, stream_messages
 from postflow.streaming import hashtags, publishers
 from postflow.streaming.run import Run, keep_renewing
 from postflow.streaming.sinks import for_each_batch, to_topics
@@ -183,3 +183,19 @@ def test_an_authors_uses_of_a_hashtag_share_one_state_row_and_need_no_python(spa
     assert state_rows_after(*[("ann", minute) for minute in (120, 135, 135, 300)]) == 2
     authors = {75: 2, 90: 2, 105: 2, 120: 2, 135: 1, 255: 1, 270: 1, 285: 1, 300: 1}
     assert_same(table.read(), [(at(minutes=minute), 1, "a", count) for minute, count in authors.items()])
+
+
+def test_reading_a_period_opens_no_file_of_another_day(spark, tmp_path, store):
+    start, end = at(days=1), at(days=2)
+    times = [start - timedelta.resolution, start, end - timedelta.resolution, end]
+    plain = land(tmp_path / "plain", [stored(n, "t", "x", time=time) for n, time in enumerate(times)], MESSAGE)
+    to_topics(stream_messages(spark, plain), store, drain(tmp_path)).awaitTermination()
+    for message_id, time in [(4, at(hours=30)), (5, at())]:
+        store.batches.append(lambda path: write_message(message_id, path, time=time))
+    others = list(Path(store.live.path).glob("*/utc_day=2024-03-0[46]/*/part-*"))
+    assert len(others) == 2
+    # Made-up damage in the other days, which reading them would trip over.
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert_same(read_period(spark, store.root.path, start, end).select("message_id"), [(1,), (2,), (4,)])
+    assert_same(read_period(spark, plain, start, end).select("message_id"), [(1,), (2,)])
