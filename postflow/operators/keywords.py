@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from postflow.errors import PostflowError
 from postflow.functions.text import fingerprint, has_token, tokens
 from postflow.plans.barrier import with_computed_once
-from postflow.plans.materialize import materialize
+from postflow.plans.materialize import materialize, measure
 from postflow.schemas import require_columns
 
 # Routes become part of the plan, which every task receives.
@@ -114,9 +114,10 @@ class Watchlist:
     """Finds the keywords that a text mentions, where the keywords are a table of any size.
 
     ``keywords`` has one column. Null and empty keywords are left out, and so are those with a space,
-    which never match. The others lie within one token. So each distinct token of the texts is cut into
-    all pieces that are as long as some keyword, and these are joined with the keywords. The work per
-    text does not grow with the table, and only the keywords' distinct lengths reach the driver.
+    which never match. No match can span a character that is in no keyword, so texts are split into tokens
+    at all of those. Each distinct token is cut into all pieces that are as long as some keyword, and these
+    are joined with the keywords. The work per text does not grow with the table, and only the keywords'
+    distinct lengths and characters reach the driver.
     """
 
     def __init__(self, keywords: DataFrame):
@@ -125,12 +126,16 @@ class Watchlist:
         # As bytes, a piece is cut out of a long token without counting the characters before it.
         pieces = usable.select(keyword.cast("binary").alias("piece"))
         self._pieces = materialize(pieces.distinct(), "watchlist")
-        self._lengths = sorted(row[0] for row in self._pieces.select(F.length("piece")).distinct().collect())
+        spelled = self._pieces.withColumn("char", F.explode(F.split(F.col("piece").cast("string"), "")))
+        found = measure(spelled, lengths=F.collect_set(F.length("piece")), chars=F.collect_set("char"))
+        self._lengths = sorted(found.lengths)
+        self._separators = _separators("".join(sorted(found.chars)))
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``keyword`` in its ``text``. ``rows`` is a table, and is read three times."""
         texts = require_columns(rows, "text").withColumn("_text", fingerprint(F.col("text")))
-        used = texts.select("_text", F.explode(tokens(F.col("text")).cast("array<binary>")).alias("token"))
+        spaced = F.regexp_replace("text", self._separators, " ")
+        used = texts.select("_text", F.explode(tokens(spaced).cast("array<binary>")).alias("token"))
         # Every piece carries the name of its token through the join, so that must be short.
         token, size = F.col("token"), F.length("token")
         name = F.when(size < _DIGEST_BYTES, token).otherwise(fingerprint(token))
@@ -147,3 +152,12 @@ class Watchlist:
         keyword = F.col("piece").cast("string").alias("keyword")
         in_texts = used.join(in_tokens, "name").select("_text", keyword).distinct()
         return texts.drop("keyword").join(in_texts, "_text").drop("_text")
+
+
+def _separators(alphabet: str) -> str:
+    """A pattern for runs of characters that are neither spaces nor in ``alphabet``.
+
+    Those beyond ASCII are kept all or none, since a long list of them would be tried one by one.
+    """
+    beyond_ascii = "" if alphabet.isascii() else r"\x{80}-\x{10ffff}"
+    return f"[^ {_literal(''.join(filter(str.isascii, alphabet)))}{beyond_ascii}]+"

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postflow.schemas import MESSAGE, STATUS
+from postflow.session import settings
 from postflow.streaming.run import Run
 
 START = datetime(2024, 3, 4, tzinfo=UTC)
@@ -126,6 +127,20 @@ def plan_of(rows: DataFrame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def shuffled(rows: DataFrame, metric: str = "shuffleRecordsWritten") -> int:
+    """Compute ``rows`` without broadcasts, and add up one metric over all their shuffles."""
+
+    def total(step) -> int:
+        own = step.metrics().apply(metric).value() if step.nodeName() == "Exchange" else 0
+        return own + sum(total(step.children().apply(n)) for n in range(step.children().size()))
+
+    fixed_plan = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(rows.sparkSession, fixed_plan):
+        rows = rows.select("*")
+        rows.collect()
+        return total(rows._jdf.queryExecution().executedPlan())
+
+
 def drain(folder: Path, name: str = "job") -> Run:
     return Run(str(folder / "progress" / name), until_drained=True)
 

@@ -13,7 +13,7 @@ from postflow.session import settings
 from postflow.sources.parquet import BatchLimit, stream_parquet
 from postflow.sources.topics import TopicStore
 from postflow.streaming import publishers
-from tests.support import assert_same, at, drain, forget_last_commit, land, plan_of, status
+from tests.support import assert_same, at, drain, forget_last_commit, land, plan_of, shuffled, status
 from tests.test_text import some_token_contains
 
 CHARACTERS = "aaaabbbA  \n\x00.*\\]-^&|(é\u0301\uffff😀😁"
@@ -67,6 +67,31 @@ def test_a_watchlist_matches_as_each_keyword_does_alone(spark, broadcast_bytes):
         )
 
 
+@pytest.mark.parametrize(
+    "names",
+    [[], [None, "", "a b"], ["ab", "ab", "bA"], ["a]", "^", "-b", "\\", "&&"], ["a\n", "\x00"], ["aé", "😀"]],
+    ids=["none", "unusable", "repeated", "pattern syntax", "controls", "beyond ASCII"],
+)
+def test_characters_that_no_keyword_has_hide_no_match(spark, names):
+    watchlist = Watchlist(spark.createDataFrame([(name,) for name in names], "name string"))
+    rows = spark.createDataFrame([(text,) for text in TEXTS], "text string")
+    usable = {name for name in names if name and " " not in name}
+    assert_same(
+        watchlist.hits(rows), [(text, name) for text in TEXTS for name in usable if name in (text or "")]
+    )
+
+
+def test_text_that_no_keyword_can_lie_in_is_not_cut_into_pieces(spark):
+    watchlist = Watchlist(spark.createDataFrame([("anna",), ("hannah",)], "name string"))
+    # The posts and the link are made up.
+    bare, padded = (
+        watchlist.hits(spark.createDataFrame([(text,)], "text string"))
+        for text in ("anna", "森の空を@anna, https://a.example/2024/03/04")
+    )
+    assert_same(padded.select("keyword"), [("anna",)])
+    assert shuffled(padded) == shuffled(bare)
+
+
 def test_timelines_go_on_in_order_after_a_crash(spark, tmp_path):
     store, run = TopicStore(spark, tmp_path / "topics"), drain(tmp_path)
     watchlist = Watchlist(spark.createDataFrame([("ann",), ("anna",)], "name string"))
