@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.times import as_instant
+from postflow.functions.times import HOUR, as_instant
 from postflow.operators import post_archive, publishing
 from postflow.operators.keywords import KeywordMatcher, Watchlist
 from postflow.operators.messages import Order, by_property, decode_records, record_messages, text_messages
@@ -55,7 +55,7 @@ def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         work.stream("statuses"), store, "tweets_watched", names, work.drain()
     ).awaitTermination()
     post_id = F.col("props")["post_id"].cast("long").alias("post_id")
-    timelines = with_positions(store.read(), ["msg_key"], TOPIC_ORDER, "position_no")
+    timelines = with_positions(store.read(), ["msg_key"], TOPIC_ORDER, "position_no", slot=HOUR)
     return timelines.select("msg_key", "position_no", post_id, payload_as_text())
 
 
