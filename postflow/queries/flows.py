@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.errors import PostflowError
+from postflow.functions.times import MINUTE
 from postflow.operators import feed, post_archive, records, upkeep
 from postflow.operators.publishing import QUARANTINE_TOPIC
 from postflow.plans.materialize import measure
@@ -134,15 +135,18 @@ def read_in_send_order(spark: SparkSession, data_dir: str) -> DataFrame:
             landed, store, CONTENT_TOPIC, INFO_TOPIC, KEYWORD, work.drain()
         ).awaitTermination()
 
-    messages = with_positions(store.read(), ["topic"], TOPIC_ORDER, "position_no")
-    current = upkeep.compacted(messages).select("topic", "position_no", F.lit(True).alias("is_current"))
-    envelope = ("topic", "position_no", "msg_key")
+    stored, identity = store.read(), ["message_id", "topic"]
+    # Compaction asks only whether a payload is null, so the bytes stay out of its shuffle.
+    emptied = stored.select("topic", "msg_key", *TOPIC_ORDER, F.substring("payload", 1, 0).alias("payload"))
+    current = upkeep.compacted(emptied).select(*identity, F.lit(True).alias("is_current"))
+    messages = with_positions(stored, ["topic"], TOPIC_ORDER, "position_no", slot=MINUTE)
+    envelope = (*identity, "position_no", "msg_key")
     content = records.decode_content(of_topics(messages, CONTENT_TOPIC)).select(*envelope, "text")
     info = records.decode_info(of_topics(messages, INFO_TOPIC)).select(
         *envelope, "fav_count", "retweet_count"
     )
     both = content.unionByName(info, allowMissingColumns=True)
-    return both.join(current, ["topic", "position_no"], "left").fillna({"is_current": False})
+    return both.join(current, identity, "left").drop("message_id").fillna({"is_current": False})
 
 
 def raw_files_to_current_posts(spark: SparkSession, data_dir: str) -> DataFrame:

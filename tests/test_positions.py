@@ -1,4 +1,4 @@
-"""Rows get the same positions however their groups are cut, and timelines get them without a copy."""
+"""Rows get the same positions however their groups are cut, and stored messages get them without a copy."""
 
 import itertools
 
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from postflow.functions.times import HOUR
 from postflow.plans import positions
 from postflow.plans.positions import with_positions
-from postflow.queries import publishing
+from postflow.queries import flows, flows_sql, publishing
+from postflow.schemas import CONTENT_TOPIC, STATUS
 from postflow.session import settings
-from tests.support import assert_same, at, shuffled
+from tests.support import assert_matches_sql, assert_same, at, land, shuffled, status
 
 ROW = "key string, time timestamp, number long"
 ORDER = ["time", "number"]
@@ -43,3 +44,15 @@ def test_timelines_go_from_their_topic_through_one_shuffle(spark, small_data):
     assert any("/topic=tweets_watched/" in file for file in timelines.inputFiles())
     # Each message is shuffled once, and so is the size of each slot that has one.
     assert shuffled(timelines) <= 2 * timelines.count()
+
+
+def test_records_are_numbered_and_compacted_straight_from_their_topics(spark, tmp_path):
+    # Made-up deliveries: copies, a post that comes again after the restart, and missing values.
+    again = status(1, "a stream\nagain", received_at=at(days=5), favorite_count=None)
+    rows = [status(2), status(1), status(1), status(3, text=None), status(4, name=None), again, again]
+    land(tmp_path / "statuses.parquet", rows, STATUS)
+    sent = flows.read_in_send_order(spark, tmp_path)
+    assert assert_matches_sql(sent, flows_sql.READ_IN_SEND_ORDER, tmp_path) == 12
+    assert any(f"/topic={CONTENT_TOPIC}/" in file for file in sent.inputFiles())
+    others = [file for file in sent.inputFiles() if "/topic=" not in file]
+    assert "payload" not in spark.read.parquet(*others, mergeSchema=True).columns
