Build session pieces without regrouping a batch by post

Symptom: stream_author_sessions shuffled 197 MB for 0.08 GB of input.
Evidence: after the state's shuffle by author and post, each batch was shuffled by post twice more (57 and 58 MB), only to put each row beside its post's history.
Fix: the state also keeps the half hours in which a post was dated, usually one, so rows and histories go straight into one aggregation by author and half hour. Older track-sessions progress cannot be resumed; its table stays readable.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 743 -> 746 s, shuffle 2.18 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2620 -> 2123 s, shuffle 12.88 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.20 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 790 -> 703 s, shuffle 2.18 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -6,9 +6,11 @@ without anything being rewritten. An author has at most one piece per batch and
 an account that never pauses is no heavier than the calendar is long. Compaction stores merged
 sessions, and only those that newer pieces can reach are merged again.
 
-A post is counted once, at the creation time it first came with: its *home*. If a redelivery
-dates it elsewhere, that sighting is stored as a *stray*, and counts in its own session unless
-the home lies in the same one.
+A post is counted once, in the half hour that it first came with: its *home*. If a redelivery
+dates it in another, that is stored as a *stray*, and counts in its own session unless the home
+lies in the same one. An author's posts of one half hour all share a session, so homes and strays
+need no exact times. The stream's state keeps each post's half hours, and a batch thus never has to
+bring a post's rows together again.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.text import fold_name
-from postflow.functions.times import DAY, micros, micros_between, slot_number
+from postflow.functions.times import DAY, micros, micros_between, slot_number, slot_start
 from postflow.plans.materialize import materialize
 from postflow.schemas import LONG, STRING, TIMESTAMP, record, require_columns
+from postflow.session import settings
 from postflow.sources.tables import FoldedTable
 from postflow.streaming.history import BATCH_TIME, with_key_history
 from postflow.streaming.run import Run
@@ -39,6 +42,9 @@ _PIECE = record(
     stray_home=TIMESTAMP,
 )
 
+# The state's three aggregation steps share one sort. With object hashing, each would fall back to its own.
+_ONE_SORT = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 def session_table(spark: SparkSession, path: str) -> FoldedTable:
     """Where ``track_sessions`` keeps the sessions. Read it with ``current_sessions``."""
@@ -51,9 +57,11 @@ def track_sessions(statuses: DataFrame, table: FoldedTable, run: Run) -> Streami
     sightings = statuses.select(
         fold_name(F.col("author.screen_name")).alias("screen_name"), "id", "created_at"
     ).dropna()
-    home = F.min(F.struct(BATCH_TIME, "created_at"))["created_at"]
-    with_homes = with_key_history(sightings, ["screen_name", "id"], home=home)
-    return to_table(with_homes, table, run, _pieces, "update")
+    slot = _slot_of("created_at")
+    home = F.min(F.struct(BATCH_TIME, slot.alias("slot")))["slot"]
+    with_homes = with_key_history(sightings, ["screen_name", "id"], home=home, slots=F.collect_set(slot))
+    with settings(statuses.sparkSession, _ONE_SORT):
+        return to_table(with_homes, table, run, _pieces, "update")
 
 
 def current_sessions(table: FoldedTable) -> DataFrame:
@@ -69,11 +77,12 @@ def current_sessions(table: FoldedTable) -> DataFrame:
     )
     strays = materialize(strays, "stray-posts")
     hosts = _merge_pieces(pieces.join(strays, "screen_name", "left_semi")).where(F.col("stray_id").isNull())
+    span = _slot_of("first_post"), _slot_of("last_post")
     visitors = (
         hosts.select("screen_name", first, last)
         .withColumn("day", F.explode(F.sequence(slot_number(first, DAY), slot_number(last, DAY))))
         .join(strays, ["screen_name", "day"])
-        .where(F.col("seen_at").between(first, last) & ~F.col("stray_home").between(first, last))
+        .where(_slot_of("seen_at").between(*span) & ~_slot_of("stray_home").between(*span))
         .groupBy("screen_name", first)
         .agg(F.count_distinct("stray_id").alias("visitors"))
     )
@@ -82,29 +91,26 @@ def current_sessions(table: FoldedTable) -> DataFrame:
     )
 
 
+def _slot_of(time: str) -> Column:
+    return slot_number(F.col(time), LONGEST_PAUSE)
+
+
 def _pieces(batch: DataFrame) -> DataFrame:
-    post = Window.partitionBy("screen_name", "id")
-    sightings = (
-        batch.groupBy("screen_name", "id", slot_number(F.col("created_at"), LONGEST_PAUSE).alias("slot"))
-        .agg(
-            F.min("created_at").alias("first_post"),
-            F.max("created_at").alias("last_post"),
-            F.max("is_new").alias("is_new"),
-            F.max("home").alias("home"),
-        )
-        .withColumns({"is_new": F.max("is_new").over(post), "home": F.max("home").over(post)})
-        .where(F.col("slot").isNotNull())
-    )
-    at_home = F.col("slot") == slot_number(F.col("home"), LONGEST_PAUSE)
-    return sightings.groupBy(
+    """The sightings give a piece its times, and the posts' history rows give the counts and the strays.
+
+    A stray has the start of its half hour as ``first_post``, and no ``last_post``.
+    """
+    slot, home = F.col("slot"), F.col("home")
+    placed = batch.withColumn("slot", F.explode(F.coalesce("slots", F.array(_slot_of("created_at")))))
+    return placed.groupBy(
         "screen_name",
         "slot",
-        F.when(~at_home, F.col("id")).alias("stray_id"),
-        F.when(~at_home, F.col("home")).alias("stray_home"),
+        F.when(slot != home, F.col("id")).alias("stray_id"),
+        F.when(slot != home, slot_start(home, LONGEST_PAUSE)).alias("stray_home"),
     ).agg(
-        F.min("first_post").alias("first_post"),
-        F.max("last_post").alias("last_post"),
-        F.count_if(at_home & F.col("is_new")).alias("posts"),
+        F.coalesce(F.min("created_at"), slot_start(slot, LONGEST_PAUSE)).alias("first_post"),
+        F.max("created_at").alias("last_post"),
+        F.count_if((slot == home) & F.col("is_new")).alias("posts"),
     )
 
 
@@ -112,7 +118,7 @@ def _split_by_reach(sessions: DataFrame, pieces: DataFrame) -> tuple[DataFrame,
     """The sessions that end at most a pause before their author's first new piece, or later, and the rest."""
     earliest = pieces.groupBy(F.col("screen_name").alias("author")).agg(F.min("first_post").alias("since"))
     earliest = materialize(earliest, "active-authors")
-    pause = micros_between(F.col("last_post"), F.col("since"))
+    pause = micros_between(F.coalesce("last_post", "first_post"), F.col("since"))
     in_reach = (F.col("screen_name") == F.col("author")) & (pause <= micros(LONGEST_PAUSE))
     return sessions.join(earliest, in_reach, "left_semi"), sessions.join(earliest, in_reach, "left_anti")
 
@@ -129,7 +135,7 @@ def _merge_pieces(pieces: DataFrame) -> DataFrame:
     active_until = F.max("last_post").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_pause = micros_between(active_until, F.col("first_post")) > micros(LONGEST_PAUSE)
     numbered = (
-        joined(pieces, slot_number(F.col("first_post"), LONGEST_PAUSE))
+        joined(pieces.where(F.col("last_post").isNotNull()), _slot_of("first_post"))
         .withColumn("after_pause", after_pause)
         .withColumn("session_no", F.count_if("after_pause").over(in_order))
     )

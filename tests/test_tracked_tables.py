@@ -99,6 +99,39 @@ def test_a_late_post_joins_two_sessions_and_a_redated_one_counts_once(spark, tmp
     assert_same(after((2, 30)), [(at(), at(minutes=60), 2)])
 
 
+def test_redated_and_incomplete_posts_leave_session_borders_exact(spark, tmp_path):
+    def post(post_id, minute, name="ann"):
+        return status(post_id, name=name, created_at=None if minute is None else at(minutes=minute))
+
+    # Made-up deliveries. The half hour of minute 55 begins within a pause of minute 10, but 55 is not.
+    landings = [
+        [post(1, 10), post(1, 10), post(1, 55, "Ann"), post(2, None), post(3, 30, None), post(1, 0, "")],
+        [post(1, 59), post(1, 5), post(4, 200), post(4, 215), post(4, -31)],
+        [post(1, 5), post(5, 30), post(4, 60)],
+    ]
+    data, path, run = tmp_path / "data", str(tmp_path / "table"), drain(tmp_path)
+    for rows in landings:
+        stream = stream_parquet(spark, land(data / "statuses.parquet", rows, STATUS), STATUS)
+        found = author_sessions(spark, stream, path, run, None)
+        assert_matches_sql(found, live_sql.STREAM_AUTHOR_SESSIONS, data)
+        sessions.session_table(spark, path).compact()
+
+
+def test_a_batch_of_sessions_is_shuffled_once_after_its_state(spark, tmp_path):
+    table, plans = sessions.session_table(spark, tmp_path / "table"), []
+    write_step = table.write_step
+
+    def recorded(rows, step):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_step(rows, step)
+
+    table.write_step = recorded
+    stream = stream_parquet(spark, land(tmp_path / "statuses", [status(1), status(None)], STATUS), STATUS)
+    sessions.track_sessions(stream, table, drain(tmp_path)).awaitTermination()
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert_same(sessions.current_sessions(table), [("ann", at(), at(), 1)])
+
+
 def test_stored_sessions_out_of_reach_are_not_merged_again(spark, tmp_path):
     table, run = sessions.session_table(spark, str(tmp_path / "table")), drain(tmp_path)
 
