@@ -133,7 +133,7 @@ class Watchlist:
 
     def hits(self, rows: DataFrame) -> DataFrame:
         """Each row once for every ``keyword`` in its ``text``. ``rows`` is a table, and is read three times."""
-        texts = require_columns(rows, "text").withColumn("_text", fingerprint(F.col("text")))
+        texts = require_columns(rows, "text").withColumn("_text", F.xxhash64("text"))
         spaced = F.regexp_replace("text", self._separators, " ")
         used = texts.select("_text", F.explode(tokens(spaced).cast("array<binary>")).alias("token"))
         # Every piece carries the name of its token through the join, so that must be short.
@@ -151,7 +151,9 @@ class Watchlist:
         in_tokens = pieces.join(self._pieces, "piece").distinct()
         keyword = F.col("piece").cast("string").alias("keyword")
         in_texts = used.join(in_tokens, "name").select("_text", keyword).distinct()
-        return texts.drop("keyword").join(in_texts, "_text").drop("_text")
+        # Texts that share a hash get each other's keywords, so every hit is confirmed.
+        candidates = texts.drop("keyword").join(in_texts, "_text").drop("_text")
+        return candidates.where(F.make_valid_utf8("text").contains(F.col("keyword")))
 
 
 def _separators(alphabet: str) -> str:

@@ -92,6 +92,21 @@ def test_text_that_no_keyword_can_lie_in_is_not_cut_into_pieces(spark):
     assert shuffled(padded) == shuffled(bare)
 
 
+def test_texts_with_one_hash_keep_their_own_hits(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    watchlist = Watchlist(spark.createDataFrame([("ann",), ("bob",)], "name string"))
+    rows = spark.createDataFrame([("ann",), ("ann",), ("bob",), ("nob",), ("",), (None,)], "text string")
+    assert_same(watchlist.hits(rows), [("ann", "ann"), ("ann", "ann"), ("bob", "bob")])
+
+
+def test_tokens_carry_less_than_a_digest_of_their_text(spark):
+    watchlist = Watchlist(spark.createDataFrame([(str(digit) * 3,) for digit in range(10)], "name string"))
+    hundred_tokens = " ".join(map(str, range(400, 500)))
+    rows = spark.range(0, 1000, 1, 1).select(F.concat(F.lit(hundred_tokens + " "), F.hex("id")).alias("text"))
+    # A shuffled row with a short token and a 32-byte digest would take 64 bytes.
+    assert shuffled(watchlist.hits(rows), "dataSize") < 100_000 * 64
+
+
 def test_timelines_go_on_in_order_after_a_crash(spark, tmp_path):
     store, run = TopicStore(spark, tmp_path / "topics"), drain(tmp_path)
     watchlist = Watchlist(spark.createDataFrame([("ann",), ("anna",)], "name string"))
