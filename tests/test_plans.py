@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postflow.operators import publishing, records, upkeep
 from postflow.operators.keywords import KeywordMatcher
 from postflow.plans.lookup import look_up
+from postflow.plans.materialize import cached
 from postflow.queries import reports
 from postflow.queries.catalog import QUERIES
 from postflow.queries.workspace import Workspace
@@ -102,3 +103,16 @@ def test_heavy_keys_of_a_lookup_are_never_shuffled(spark):
         assert_same(found, rows.join(table, "key", "left").select(*found.columns))
         # Two thirds of the rows have one of two keys. They stay in the six tasks that read them.
         assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 1000
+
+
+def test_a_batch_is_cached_whole_by_one_stage(spark):
+    context, computed = spark.sparkContext, spark.sparkContext.accumulator(0)
+    source = context.parallelize([(1,), (1,), (None,)], 4).map(lambda row: computed.add(1) or row)
+    context.setJobGroup("filling", "")
+    with cached(spark.createDataFrame(source, "id long")) as rows:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert computed.value == 3
+        assert_same(rows, [(1,), (1,), (None,)])
+        assert computed.value == 3
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("filling")] == [1]
